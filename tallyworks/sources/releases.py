@@ -1,0 +1,102 @@
+"""Publishing several tables at once, so that readers see all of a run or none of it.
+
+Each run writes its tables as Parquet into a folder of its own, and marks it when all are there::
+
+    <output folder>/release-0000000002-5f1c09ab/<table>/part-*.parquet
+    <output folder>/release-0000000002-5f1c09ab/_PUBLISHED
+
+The marked release with the highest number replaces all before it. Nothing is changed in place or
+deleted, so a run that stops half way harms nothing, and a query that is still reading an older
+release can finish. An output folder must have one writer at a time.
+"""
+
+import uuid
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyworks.session import in_parallel
+from tallyworks.sources import filesystem
+
+_MARKER = "_PUBLISHED"
+
+TableOrBuilder = DataFrame | Callable[[], DataFrame]
+
+
+class Release:
+    """The tables of one run."""
+
+    def __init__(self, spark: SparkSession, folder: str, number: int):
+        self.spark = spark
+        self.folder = folder
+        self.number = number
+        self._written: dict[str, DataFrame] = {}
+
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}"
+
+    def has(self, table: str) -> bool:
+        return filesystem.exists(self.spark, self.path(table))
+
+    def read(self, table: str) -> DataFrame:
+        if table in self._written:
+            return self._written[table]
+        return self.spark.read.parquet(self.path(table))
+
+    def write(self, table: str, rows: DataFrame) -> DataFrame:
+        """Write a table and return it as stored, so that later steps don't compute it again."""
+        rows.write.parquet(self.path(table))
+        self._written[table] = self.spark.read.schema(rows.schema).parquet(self.path(table))
+        return self._written[table]
+
+    def write_all(self, tables: Mapping[str, TableOrBuilder]) -> None:
+        """Write independent tables at the same time.
+
+        Give a function for a table whose building already runs Spark jobs, as ranking does.
+        """
+
+        def write(table: str) -> None:
+            rows = tables[table]
+            self.write(table, rows if isinstance(rows, DataFrame) else rows())
+
+        in_parallel(self.spark, write, tables)
+
+
+def published(spark: SparkSession, output_dir: str) -> Iterator[Release]:
+    """The finished releases of an output folder, newest first."""
+    for name in filesystem.names_descending(spark, f"{output_dir}/release-*"):
+        release = Release(spark, f"{output_dir}/{name}", int(name.split("-")[1]))
+        if release.has(_MARKER):
+            yield release
+
+
+def latest(spark: SparkSession, output_dir: str) -> Release:
+    """The current release of an output folder."""
+    for release in published(spark, output_dir):
+        return release
+    raise FileNotFoundError(f"nothing has been published in {output_dir}")
+
+
+def latest_number(spark: SparkSession, output_dir: str) -> int:
+    """The number of the current release; 0 before the first."""
+    return next((release.number for release in published(spark, output_dir)), 0)
+
+
+def read_all(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
+    """The rows of all releases, for a table to which each release adds instead of replacing it."""
+    schema = latest(spark, output_dir).read(table).schema
+    paths = [release.path(table) for release in published(spark, output_dir)]
+    return spark.read.schema(schema).parquet(*paths)
+
+
+@contextmanager
+def publish(spark: SparkSession, output_dir: str, number: int | None = None) -> Iterator[Release]:
+    """A release to write into. It becomes the current one if the block ends without an error."""
+    current = latest_number(spark, output_dir)
+    number = current + 1 if number is None else number
+    if number <= current:
+        raise ValueError(f"release {number} would not replace release {current} of {output_dir}")
+    release = Release(spark, f"{output_dir}/release-{number:010d}-{uuid.uuid4().hex[:8]}", number)
+    yield release
+    filesystem.touch(spark, release.path(_MARKER))

@@ -1,0 +1,48 @@
+"""Keeping intermediate results in ways that survive the loss of an executor."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every machine of the cluster can reach.
+
+    Only a session that runs on one machine may leave it unset; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyworks-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and keep them, in their partitions, in the shared folder."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute the rows once for all actions in the block. Lost parts are recomputed."""
+    rows.persist()
+    try:
+        rows.select().write.format("noop").mode("append").save()
+        yield rows
+    finally:
+        rows.unpersist()
