@@ -1,7 +1,7 @@
 """Loading CSV exports into typed tables that keep their constraints.
 
-A release holds the CSV files under ``csv/``, each table under its name, and the rows that were
-refused, with their reason, under ``rejected/``.
+A release holds each table under its name, and the rows that were refused, with their reason, under
+``rejected/``. The three jobs that export the tables first keep those files under ``csv/``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,17 +20,39 @@ from tallyworks.sources import schemas
 from tallyworks.sources.csv_files import MALFORMED, read_csv, write_csv
 from tallyworks.sources.releases import Release, publish
 from tallyworks.sources.schemas import TableSpec
-from tallyworks.sources.tables import read_checked, register_tables
+from tallyworks.sources.tables import locate, point_catalog_at, read_checked, register_tables
 from tallyworks.sources.workspace import cached, new_folder
 
+NAMESPACES = {
+    "sales": schemas.SHOP_TABLES,
+    "subs": schemas.SUBSCRIPTION_TABLES,
+    "ops": schemas.FULFILMENT_TABLES,
+}
+
+
+def load_exports(
+    spark: SparkSession, namespace: str, csv_dir: str, output_dir: str, *, catalog: bool = False
+) -> DataFrame:
+    """Load the CSV tables of one of the ``NAMESPACES``, and account for every row read.
+
+    SQL can then query them as ``<namespace>_<name>`` in this session, and with ``catalog`` also as
+    ``<namespace>.<name>`` in every session that shares the catalog.
+    """
+    with publish(spark, output_dir) as release:
+        load = CsvLoad(release, csv_dir, NAMESPACES[namespace]).run()
+    register_tables(namespace, load.tables)
+    if catalog:
+        point_catalog_at(spark, namespace, {name: release.path(name) for name in load.tables})
+    return stack(map(load.account, load.specs))
+
 
 def load_sales_star(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the shop's five tables as CSV and load them as ``sales_<name>``.
 
     Returns one row per table that accounts for every row read.
     """
-    load = _export_and_load(spark, data_dir, output_dir, "sales", schemas.SHOP_TABLES)
-    return stack(load.account(spec) for spec in schemas.SHOP_TABLES)
+    load = _export_and_load(spark, "sales", data_dir, output_dir)
+    return stack(map(load.account, load.specs))
 
 
 def load_subscription_tables(
@@ -40,7 +62,7 @@ def load_subscription_tables(
 
     Returns one row per table with its row counts, and its dates and total as control figures.
     """
-    load = _export_and_load(spark, data_dir, output_dir, "subs", schemas.SUBSCRIPTION_TABLES)
+    load = _export_and_load(spark, "subs", data_dir, output_dir)
     return stack(
         load.account(
             spec,
@@ -60,7 +82,7 @@ def load_shipment_tables(
     The feed lands with all its defects, except texts that are too long. Returns one row per table
     with its row counts, and its null cities and dispatch dates as control figures.
     """
-    load = _export_and_load(spark, data_dir, output_dir, "ops", schemas.FULFILMENT_TABLES)
+    load = _export_and_load(spark, "ops", data_dir, output_dir)
     return stack(
         load.account(
             spec,
@@ -68,37 +90,40 @@ def load_shipment_tables(
             first_ship_date=F.min("ship_date"),
             last_ship_date=F.max("ship_date"),
         )
-        for spec in schemas.FULFILMENT_TABLES
+        for spec in load.specs
     ).drop("rows_repeated")
 
 
 class CsvLoad:
-    """Loads the ``<name>.csv`` tables of a folder into a release, parents before their children."""
+    """Loads CSV tables from a folder into a release, parents before their children."""
 
-    def __init__(self, release: Release, csv_dir: str):
+    def __init__(self, release: Release, csv_dir: str, specs: Sequence[TableSpec]):
         self.release = release
         self.csv_dir = csv_dir
+        self.specs = specs
         self.tables: dict[str, DataFrame] = {}
         self._counts: dict[str, Mapping[str, int]] = {}
 
-    def run(self, specs: Sequence[TableSpec]) -> None:
-        by_name = {spec.name: spec for spec in specs}
-        order = TopologicalSorter({spec.name: spec.parents for spec in specs})
+    def run(self) -> "CsvLoad":
+        by_name = {spec.name: spec for spec in self.specs}
+        order = TopologicalSorter({spec.name: spec.parents for spec in self.specs})
         order.prepare()
         while ready := order.get_ready():
             in_parallel(self.release.spark, self._load, [by_name[name] for name in ready])
             order.done(*ready)
+        return self
 
     def account(self, spec: TableSpec, **controls: Column) -> DataFrame:
         """One row: what became of the table's rows, and further aggregates of those loaded."""
-        counts = {name: F.lit(rows).cast("bigint") for name, rows in self._counts[spec.name].items()}
+        counts = {name: F.lit(n).cast("bigint") for name, n in self._counts[spec.name].items()}
         return self.tables[spec.name].agg(
             *named(table_name=F.lit(spec.name), **counts, rows_loaded=F.count("*"), **controls)
         )
 
     def _load(self, spec: TableSpec) -> None:
-        path = f"{self.csv_dir}/{spec.name}.csv"
-        rows = read_csv(self.release.spark, path, spec, keep_malformed=True)
+        spark = self.release.spark
+        path = locate(spark, self.csv_dir, spec, formats=["csv"])
+        rows = read_csv(spark, path, spec, keep_malformed=True)
         if spec is schemas.SHIPMENTS_RAW:
             rows = with_whole_dates(rows)
         reason = F.when(F.isnotnull(MALFORMED), "malformed").otherwise(F.col("reason"))
@@ -120,17 +145,16 @@ class CsvLoad:
 
 
 def _export_and_load(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None,
-    namespace: str,
-    specs: Sequence[TableSpec],
+    spark: SparkSession, namespace: str, data_dir: str, output_dir: str | None
 ) -> CsvLoad:
+    specs = NAMESPACES[namespace]
     sources = dict(zip(specs, read_checked(spark, data_dir, *specs)))
     with publish(spark, output_dir or new_folder(spark, f"load-{namespace}")) as release:
-        csv_dir = release.path("csv")
-        in_parallel(spark, lambda spec: write_csv(sources[spec], f"{csv_dir}/{spec.name}.csv"), specs)
-        load = CsvLoad(release, csv_dir)
-        load.run(specs)
+
+        def export(spec: TableSpec) -> None:
+            write_csv(sources[spec], release.path(f"csv/{spec.name}.csv"))
+
+        in_parallel(spark, export, specs)
+        load = CsvLoad(release, release.path("csv"), specs).run()
     register_tables(namespace, load.tables)
     return load

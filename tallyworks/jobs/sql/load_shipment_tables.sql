@@ -6,7 +6,8 @@ WITH exported AS (
 judged AS (
     SELECT *,
         (
-            greatest(length(shipment_id), length(order_id), length(warehouse_id), length(status)) > 16
+            greatest(length(shipment_id), length(order_id), length(warehouse_id), length(status))
+                > 16
             OR greatest(length(region), length(carrier), length(product_line)) > 32
             OR length(warehouse_city) > 64
             OR (table_name = 'shipments' AND status NOT IN ('On-time', 'Late', 'Failed'))

@@ -8,9 +8,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +17,11 @@ from tallyworks.functions.arithmetic import or_zero, ratio
 from tallyworks.functions.columns import named
 from tallyworks.sources.workspace import cached
 
-# The precision of a normal prior on each effect, which keeps rare values from extreme estimates.
-PRIOR_PRECISION = 1.0
+# Effects are pulled towards 0 as if by this many neutral cases, which tames rare values.
+PRIOR_CASES = 10
+
+# The most features that Spark fits by Newton steps. Rarer values count as unseen.
+MAX_RISK_LEVELS = 4096
 
 
 def with_levels(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -28,9 +30,9 @@ def with_levels(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn("levels", F.array(*words))
 
 
-def fit_encoder(cells: DataFrame) -> CountVectorizerModel:
+def level_encoder() -> CountVectorizer:
     """One indicator in ``features`` per word in ``levels``. An unseen word sets none."""
-    return CountVectorizer(inputCol="levels", outputCol="features").fit(cells)
+    return CountVectorizer(inputCol="levels", outputCol="features")
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,7 @@ class RiskModel:
         if self.regression is None:
             return rows.withColumn(name, F.lit(self.base_rate))
         scored = self.regression.transform(with_levels(rows, self.features))
-        return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
+        return scored.select(*rows.columns, F.col("prediction").alias(name))
 
 
 def fit_risk(history: DataFrame, features: Sequence[str]) -> RiskModel:
@@ -56,13 +58,10 @@ def fit_risk(history: DataFrame, features: Sequence[str]) -> RiskModel:
         base_rate = (events + 1) / (cases + 2)
         if events in (0, cases):
             return RiskModel(features, base_rate)
-        encoder = fit_encoder(cells)
-        examples = encoder.transform(cells).selectExpr(
-            "features", "stack(2, 1, events, 0, cases - events) AS (label, weight)"
-        )
-        regression = LogisticRegression(
-            weightCol="weight", regParam=PRIOR_PRECISION / cases, standardization=False
-        ).fit(examples.where("weight > 0"))
+        encoder = level_encoder().setVocabSize(MAX_RISK_LEVELS).fit(cells)
+        regression = GeneralizedLinearRegression(
+            family="binomial", weightCol="cases", regParam=PRIOR_CASES / cases
+        ).fit(encoder.transform(cells).withColumn("label", ratio("events", "cases")))
     return RiskModel(features, base_rate, PipelineModel([encoder, regression]))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.arithmetic import ratio
 from tallyworks.functions.columns import named
-from tallyworks.models.categorical import fit_encoder, with_levels
+from tallyworks.models.categorical import level_encoder, with_levels
 from tallyworks.operators.reshape import grand_total
 from tallyworks.sources.workspace import checkpoint
 
@@ -46,7 +46,7 @@ def _with_uncentred_effects(cells: DataFrame) -> DataFrame:
     if cells.isEmpty():
         return cells.withColumns({name: F.lit(0.0) for name in EFFECTS.values()})
     examples = with_levels(cells, list(EFFECTS))
-    encoder = fit_encoder(examples)
+    encoder = level_encoder().fit(examples)
     model = LinearRegression(
         labelCol="avg_days", weightCol="shipments", regParam=TIE_BREAKING_PENALTY, tol=1e-12
     ).fit(encoder.transform(examples))

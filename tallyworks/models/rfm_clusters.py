@@ -33,18 +33,25 @@ def rfm_clusters(rfm: DataFrame, clusters: int = 5) -> DataFrame:
         .agg(F.array(*map(F.avg, point)).alias("centre"), F.count("*").alias("payers"))
         .select(array_to_vector("centre").alias("features"), "payers")
     )
+    centres = sorted(_centres(cells, clusters), key=lambda centre: -centre[-1])
+    distances = F.array(*(_squared_distance(point, centre) for centre in centres))
+    nearest = F.array_position("distances", F.array_min("distances")) - 1
+    return rfm.withColumn("distances", distances).select(
+        *rfm.columns, nearest.cast("int").alias("cluster_id")
+    )
+
+
+def _centres(cells: DataFrame, clusters: int) -> list[list[float]]:
+    first_cells = cells.take(clusters + 1)
+    if len(first_cells) <= clusters:
+        return [cell.features.toArray().tolist() for cell in first_cells]
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=clusters, weightCol="payers", seed=seed, maxIter=100, tol=2e-3).fit(cells)
 
-    models = in_parallel(rfm.sparkSession, fit, range(STARTS))
+    models = in_parallel(cells.sparkSession, fit, range(STARTS))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    centres = sorted(best.clusterCenters(), key=lambda centre: -centre[-1])
-    distances = F.array(*(_squared_distance(point, centre.tolist()) for centre in centres))
-    nearest = F.array_position("distances", F.array_min("distances")) - 1
-    return rfm.withColumn("distances", distances).select(
-        *rfm.columns, nearest.cast("int").alias("cluster_id")
-    )
+    return [centre.tolist() for centre in best.clusterCenters()]
 
 
 def _standardised(rfm: DataFrame) -> list[Column]:

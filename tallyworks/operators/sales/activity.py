@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyworks.functions.arithmetic import or_zero
+from tallyworks.functions.arithmetic import or_zero, whole_quotient
 from tallyworks.operators.reshape import calendar_gaps
 from tallyworks.operators.sales.facts import has_status
 from tallyworks.operators.sales.kpis import ACTIVE_DAYS
@@ -31,15 +31,16 @@ def approx_active_customers(orders: DataFrame, days: int = ACTIVE_DAYS) -> DataF
         .groupBy("as_of", "channel")
         .agg(F.hll_union_agg("sketch").alias("sketch"))
     )
-    block = Window.partitionBy("channel", F.floor(F.unix_date("as_of") / (days + 1)))
-    unions = calendar_gaps(daily, "as_of", by=["channel"]).withColumns(
-        {
-            "from_start": _running_union(block.orderBy("as_of")),
-            "to_end": _running_union(block.orderBy(F.desc("as_of"))),
-        }
+    by_day = Window.partitionBy("channel").orderBy("as_of")
+    block = Window.partitionBy("channel", "block")
+    unions = (
+        calendar_gaps(daily, "as_of", by=["channel"])
+        .withColumn("block", whole_quotient(F.row_number().over(by_day) - 1, days + 1))
+        .withColumn("from_start", _running_union(block.orderBy("as_of")))
+        .withColumn("to_end", _running_union(block.orderBy(F.desc("as_of"))))
     )
-    first_day_on = F.lag("to_end", days).over(Window.partitionBy("channel").orderBy("as_of"))
-    window = F.coalesce(F.hll_union("from_start", first_day_on), "from_start")
+    first_day_on = F.lag("to_end", days).over(by_day)
+    window = F.coalesce(F.hll_union("from_start", first_day_on), "from_start", first_day_on)
     return unions.select(
         "as_of", "channel", or_zero(F.hll_sketch_estimate(window)).alias("active_customers")
     )

@@ -4,5 +4,6 @@ SELECT stage,
     round(quantile_cont(days::DOUBLE, 0.95)::DECIMAL(28,9), 2)::DOUBLE AS p95_days
 FROM (VALUES ('Processing', 'processing_days'), ('Transit', 'transit_days'))
     AS stages (stage, source)
-LEFT JOIN (FROM shipments UNPIVOT (days FOR source IN (processing_days, transit_days))) USING (source)
+LEFT JOIN (FROM shipments UNPIVOT (days FOR source IN (processing_days, transit_days)))
+    USING (source)
 GROUP BY stage

@@ -7,10 +7,11 @@ WITH net AS (
 lines AS (
     SELECT category, order_date, gross_revenue FROM net JOIN shop_products USING (product_id)
 ),
+span AS (
+    SELECT generate_series(min(order_date), max(order_date), INTERVAL 1 DAY) AS days FROM lines
+),
 calendar AS (
-    SELECT category,
-        unnest((SELECT generate_series(min(order_date), max(order_date), INTERVAL 1 DAY) FROM lines))
-            ::DATE AS order_date
+    SELECT category, unnest((SELECT days FROM span))::DATE AS order_date
     FROM (SELECT DISTINCT category FROM lines)
 ),
 dated AS (

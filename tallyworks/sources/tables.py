@@ -3,7 +3,7 @@
 A data folder holds each table as ``<name>.parquet`` or ``<name>.csv``, a file or a folder of files.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +17,7 @@ FORMATS = ("parquet", "csv")
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """One table of a data folder, with its declared columns and types. Nothing is inferred."""
-    path = _locate(spark, data_dir, spec)
+    path = locate(spark, data_dir, spec)
     if path.endswith(".csv"):
         return read_csv(spark, path, spec)
     return spark.read.schema(spec.ddl).parquet(path)
@@ -55,8 +55,26 @@ def register_tables(namespace: str, tables: Mapping[str, DataFrame]) -> None:
         rows.createOrReplaceTempView(f"{namespace}_{name}")
 
 
-def _locate(spark: SparkSession, data_dir: str, spec: TableSpec) -> str:
-    names = [f"{spec.name}.{file_format}" for file_format in FORMATS]
+def point_catalog_at(spark: SparkSession, namespace: str, paths: Mapping[str, str]) -> None:
+    """Let SQL in any session query each Parquet folder as ``<namespace>.<name>``.
+
+    The tables are external. One that exists is moved to its new folder, and never dropped.
+    """
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": namespace})
+    for name, path in paths.items():
+        table = f"{namespace}.{name}"
+        if spark.catalog.tableExists(table):
+            arguments = {"table": table, "path": path}
+            spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :path", arguments)
+        else:
+            spark.catalog.createTable(table, path, "parquet")
+
+
+def locate(
+    spark: SparkSession, data_dir: str, spec: TableSpec, formats: Sequence[str] = FORMATS
+) -> str:
+    """Where a data folder holds a table, in the first of the formats that it has."""
+    names = [f"{spec.name}.{file_format}" for file_format in formats]
     if spec.csv_name:
         names.append(f"{spec.csv_name}.csv")
     for name in names:
@@ -66,7 +84,7 @@ def _locate(spark: SparkSession, data_dir: str, spec: TableSpec) -> str:
 
 
 def _check_schema(spark: SparkSession, data_dir: str, spec: TableSpec) -> None:
-    path = _locate(spark, data_dir, spec)
+    path = locate(spark, data_dir, spec)
     if path.endswith(".csv"):
         return  # Reading a CSV table always checks its header.
     stored = dict(spark.read.parquet(path).dtypes)

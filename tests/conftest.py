@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward_data import awkward_tables
+from tests.support import store
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +31,14 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the sample tables in sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return store(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1, size=300))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    specs = awkward_tables(seed=1, size=10)
+    return store(tmp_path_factory.mktemp("empty"), dict.fromkeys(specs, []))

@@ -7,12 +7,15 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.sources import filesystem
 from tallyworks.sources.schemas import TableSpec
 
 _ARROW_TYPES = {
@@ -123,6 +126,17 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stop_before_publishing(after: int = 0) -> Iterator[None]:
+    """Let ``after`` releases through, then stop the block with the next one written in full."""
+    outcomes = [mock.DEFAULT] * after + [RuntimeError("stopped by the test")]
+    with (
+        mock.patch.object(filesystem, "touch", wraps=filesystem.touch, side_effect=outcomes),
+        pytest.raises(Exception, match="stopped by the test"),
+    ):
+        yield
+
+
 def _arrow_array(items: list, type_name: str) -> pa.Array:
     if digits := re.fullmatch(r"decimal\((\d+),(\d+)\)", type_name):
         exact = [None if item is None else Decimal(str(item)) for item in items]

@@ -3,20 +3,15 @@
 import pytest
 
 from tallyworks.catalog import JOBS, REPORTS, sql_definition
-from tests.awkward_data import awkward_tables
-from tests.support import assert_matches_sql, store
+from tests.support import assert_matches_sql
 
 DEFINED = {name: query for name, query in (REPORTS | JOBS).items() if sql_definition(query)}
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def data_dir(request, data_root, tmp_path_factory) -> str:
-    if request.param == "sample":
-        return str(data_root / "sf0.01")
-    tables = awkward_tables(seed=1, size=300)
-    if request.param == "empty":
-        tables = dict.fromkeys(tables, [])
-    return store(tmp_path_factory.mktemp(request.param), tables)
+def data_dir(request, data_root, awkward_dir, empty_dir) -> str:
+    folders = {"sample": str(data_root / "sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
+    return folders[request.param]
 
 
 @pytest.mark.parametrize("name", DEFINED)
