@@ -7,7 +7,16 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from tallyworks.jobs import analyses, dashboards, feed, loads, orders, payments, predictions, refresh
+from tallyworks.jobs import (
+    analyses,
+    dashboards,
+    feed,
+    loads,
+    orders,
+    payments,
+    predictions,
+    refresh,
+)
 from tallyworks.plans import fulfilment, quality, retention, sales
 from tallyworks.streaming import replay
 

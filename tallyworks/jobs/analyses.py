@@ -24,7 +24,7 @@ def sales_analysis_run(
     """
     inputs = read_checked(spark, data_dir, *SHOP_TABLES)
     *star, visits = inputs
-    orders = star[1]
+    _, orders, products, shop_customers = star
     with publish(spark, output_dir or new_folder(spark, "sales-analysis")) as release:
         release.write_all(
             {
@@ -35,16 +35,18 @@ def sales_analysis_run(
             }
         )
         fact = release.read("fact")
-        products = breakdowns.product_totals_of_fact(fact)
-        with cached(facts.buyers_of_fact(fact)) as buyers:
+        with (
+            cached(facts.product_months(fact, products)) as sold,
+            cached(facts.buyers_of_fact(fact, shop_customers)) as buyers,
+        ):
             headline = kpis.sales_headline(buyers, orders)
             release.write_all(
                 {
                     "concentration": lambda: customers.pareto_share(buyers),
                     "headline": side_by_side(headline, funnel.overall_conversion(visits)),
-                    "months": trends.monthly_revenue_of_fact(fact),
-                    "categories": breakdowns.category_performance(products),
-                    "top_products": breakdowns.top_product_names(products),
+                    "months": trends.monthly_revenue_of_products(sold),
+                    "categories": breakdowns.category_performance(sold),
+                    "top_products": breakdowns.top_product_names(sold),
                     "regions": breakdowns.region_share(buyers),
                 }
             )

@@ -68,7 +68,8 @@ def sales_dashboard_refresh(
         _long("top_product", top_products, "product_name", "revenue", units="units_sold"),
         _long("funnel", read("funnel"), "channel", *funnel.STAGES),
     ]
-    return stack(panels).fillna({"detail": ""}).select("panel", "label", "detail", "metric", "value")
+    rows = stack(panels).fillna({"detail": ""})
+    return rows.select("panel", "label", "detail", "metric", "value")
 
 
 def retention_dashboard_refresh(
@@ -109,16 +110,18 @@ def _write_sales_panels(
     shop_customers: DataFrame,
     visits: DataFrame,
 ) -> None:
-    lines = items.select("order_id", "product_id", "quantity", "gross_revenue", "gross_profit")
-    star = facts.sales_fact(lines, orders, products, shop_customers).drop("channel", "status")
-    with cached(star) as fact, cached(facts.buyers_of_fact(fact)) as buyers:
-        product_totals = breakdowns.product_totals_of_fact(fact)
+    # Two aggregations of a few columns each cost less than keeping the wide fact between them.
+    star = (items, orders, products, shop_customers)
+    with (
+        cached(facts.product_months(facts.sales_fact(*star), products)) as sold,
+        cached(facts.buyers(*star)) as buyers,
+    ):
         release.write_all(
             {
                 "kpi": kpis.sales_headline(buyers, orders),
-                "month": trends.monthly_revenue_of_fact(fact),
-                "category": breakdowns.category_performance(product_totals),
-                "top_product": breakdowns.top_product_names(product_totals),
+                "month": trends.monthly_revenue_of_products(sold),
+                "category": breakdowns.category_performance(sold),
+                "top_product": breakdowns.top_product_names(sold),
                 "region": breakdowns.region_share(buyers),
                 "top_customer": customers.top_customers_net(buyers),
                 "funnel": funnel.channel_funnel(visits),
@@ -158,6 +161,7 @@ def _write_retention_panels(release: Release, payments: DataFrame, subscribers:
 
 def _write_operations_panels(release: Release, shipments: DataFrame, feed: DataFrame) -> None:
     sites = scorecards.service_levels(shipments, "warehouse_id", "warehouse_city")
+    days = scorecards.daily_on_time(shipments, min_days=MIN_ROLLING_DAYS, rounded=False)
     with cached(checks.rule_counts(feed)) as counts:
         score = checks.dq_score(counts, rules.DASHBOARD)
         release.write_all(
@@ -165,7 +169,7 @@ def _write_operations_panels(release: Release, shipments: DataFrame, feed: DataF
                 "kpi": scorecards.service_levels(shipments),
                 "warehouse": threshold_bands(sites, "on_time_pct", scorecards.ON_TIME_BANDS),
                 "carrier": scorecards.service_levels(shipments, "carrier"),
-                "day": scorecards.daily_on_time(shipments, min_days=MIN_ROLLING_DAYS, rounded=False),
+                "day": days,
                 "product_line": scorecards.status_mix(shipments),
                 "quality": threshold_bands(score, "dq_score_pct", rules.SCORE_BANDS),
                 "quality_rule": checks.dq_rule_breakdown(counts),

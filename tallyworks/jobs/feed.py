@@ -75,7 +75,8 @@ def merge_shipment_feed(
         with publish(spark, output_dir) as release:
             table.upsert(release, shipments.withColumn("outcome", F.lit(UNCHANGED)))
 
-    reason = F.coalesce(F.nullif("outcome", F.lit(KEPT)), first_broken(SHIPMENTS, [NOT_NULL, CHECK]))
+    dropped_by_cleaning = F.nullif("outcome", F.lit(KEPT))
+    reason = F.coalesce(dropped_by_cleaning, first_broken(SHIPMENTS, [NOT_NULL, CHECK]))
     with (
         publish(spark, output_dir) as release,
         cached(cleaning.with_outcome(feed).withColumn("reason", reason).drop("outcome")) as judged,

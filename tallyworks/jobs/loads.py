@@ -5,6 +5,7 @@ A release holds each table under its name, and the rows that were refused, with
 """
 
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from graphlib import TopologicalSorter
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,15 +13,22 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.arithmetic import money, or_zero
 from tallyworks.functions.columns import named
+from tallyworks.operators.keys import repeated_keys
 from tallyworks.operators.quality.cleaning import with_whole_dates
 from tallyworks.operators.quality.constraints import screen
 from tallyworks.operators.reshape import stack
 from tallyworks.session import in_parallel
 from tallyworks.sources import schemas
-from tallyworks.sources.csv_files import MALFORMED, read_csv, write_csv
+from tallyworks.sources.csv_files import MALFORMED, read_csv
 from tallyworks.sources.releases import Release, publish
 from tallyworks.sources.schemas import TableSpec
-from tallyworks.sources.tables import locate, point_catalog_at, read_checked, register_tables
+from tallyworks.sources.tables import (
+    locate,
+    point_catalog_at,
+    read_checked,
+    register_tables,
+    write_table,
+)
 from tallyworks.sources.workspace import cached, new_folder
 
 NAMESPACES = {
@@ -126,22 +134,31 @@ class CsvLoad:
         rows = read_csv(spark, path, spec, keep_malformed=True)
         if spec is schemas.SHIPMENTS_RAW:
             rows = with_whole_dates(rows)
-        reason = F.when(F.isnotnull(MALFORMED), "malformed").otherwise(F.col("reason"))
-        with cached(screen(rows, spec, self.tables).withColumn("reason", reason)) as screened:
-            self.release.write_all(
-                {
-                    spec.name: screened.where(F.isnull("reason")).select(spec.columns),
-                    f"rejected/{spec.name}": screened.where(F.isnotnull("reason")),
-                }
-            )
-            rows_read = or_zero(F.sum("copies"))
-            counts = named(
-                rows_read=rows_read,
-                rows_repeated=rows_read - F.count("*"),
-                rows_rejected=F.count("reason"),
-            )
-            self._counts[spec.name] = screened.agg(*counts).first().asDict()
+        with ExitStack() as caches:
+            repeated = None
+            if spec.key:
+                # Cached, their size is known, and Spark can choose to broadcast them.
+                keys = caches.enter_context(cached(repeated_keys(rows, spec.key)))
+                repeated = None if keys.isEmpty() else keys
+            reason = F.when(F.isnotnull(MALFORMED), "malformed").otherwise(F.col("reason"))
+            screened = screen(rows, spec, self.tables, repeated).withColumn("reason", reason)
+            self._store(spec, caches.enter_context(cached(screened)))
+
+    def _store(self, spec: TableSpec, screened: DataFrame) -> None:
+        self.release.write_all(
+            {
+                spec.name: screened.where(F.isnull("reason")).select(spec.columns),
+                f"rejected/{spec.name}": screened.where(F.isnotnull("reason")),
+            }
+        )
         self.tables[spec.name] = self.release.read(spec.name)
+        rows_read = or_zero(F.sum("copies"))
+        counts = named(
+            rows_read=rows_read,
+            rows_repeated=rows_read - F.count("*"),
+            rows_rejected=F.count("reason"),
+        )
+        self._counts[spec.name] = screened.agg(*counts).first().asDict()
 
 
 def _export_and_load(
@@ -152,7 +169,7 @@ def _export_and_load(
     with publish(spark, output_dir or new_folder(spark, f"load-{namespace}")) as release:
 
         def export(spec: TableSpec) -> None:
-            write_csv(sources[spec], release.path(f"csv/{spec.name}.csv"))
+            write_table(sources[spec], release.path(f"csv/{spec.name}.csv"), "csv")
 
         in_parallel(spark, export, specs)
         load = CsvLoad(release, release.path("csv"), specs).run()

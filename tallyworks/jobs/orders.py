@@ -51,7 +51,8 @@ def upsert_orders(spark: SparkSession, data_dir: str, output_dir: str | None = N
     with cached(unique_orders(orders)) as start, cached(parse_order_files(files)) as lines:
         accepted = accepted_lines(lines)
         if not table.exists():
-            no_origin = {name: F.lit(None).cast(accepted.schema[name].dataType) for name in LINE_ORIGIN}
+            types = dict(accepted.dtypes)
+            no_origin = {name: F.lit(None).cast(types[name]) for name in LINE_ORIGIN}
             with publish(spark, output_dir) as release:
                 table.upsert(release, start.withColumns({**no_origin, "outcome": F.lit(UNCHANGED)}))
         newer = _newer_than_stored(latest_order_states(accepted), table.read())

@@ -12,7 +12,7 @@ Categories share the first two because a single category's days are too noisy to
 A month that was not seen a year earlier counts as an average recent one.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.arithmetic import money, or_zero, ratio, sum_where
@@ -44,7 +44,7 @@ def forecast_with_backtest(daily: DataFrame, horizon: int = HORIZON_DAYS) -> Dat
     actuals = daily.select("category", F.col("order_date").alias("day"), "revenue")
     forecast = F.col("weight") * ratio("recent_revenue", "recent_weight")
     return (
-        levels.withColumn("day", _days_between(F.date_add("origin", 1), horizon))
+        levels.withColumn("day", _days_to_horizon(F.date_add("origin", 1), horizon))
         .join(_day_weights(seen.where(age >= 0), horizon), ["origin", "day"], "left")
         .join(actuals, ["category", "day"], "left")
         .select(
@@ -90,7 +90,7 @@ def _day_weights(history: DataFrame, horizon: int) -> DataFrame:
     days = (
         shop.groupBy("origin")
         .agg(first_day.alias("first_day"))
-        .withColumn("day", _days_between(F.col("first_day"), horizon))
+        .withColumn("day", _days_to_horizon(F.col("first_day"), horizon))
         .withColumns({"month": month_of("day"), "weekday": F.weekday("day")})
         .join(seasons, ["origin", "month"], "left")
         .join(weekdays, ["origin", "weekday"], "left")
@@ -100,10 +100,13 @@ def _day_weights(history: DataFrame, horizon: int) -> DataFrame:
     usual_season = F.avg(F.when(is_past, F.col("season"))).over(per_origin)
     season = F.coalesce(ratio("season", usual_season), F.lit(1.0))
     recent_weight = F.sum(F.when(is_past, F.col("weight"))).over(per_origin)
-    return days.select("origin", "day", (season * or_zero("weekday_revenue")).alias("weight")).select(
-        "*", recent_weight.alias("recent_weight")
+    return (
+        days.withColumn("weight", season * or_zero("weekday_revenue"))
+        .withColumn("recent_weight", recent_weight)
+        .select("origin", "day", "weight", "recent_weight")
     )
 
 
-def _days_between(first_day, horizon: int):
+def _days_to_horizon(first_day: Column, horizon: int) -> Column:
+    """A row per day, from the first to the last one that is forecast from the row's origin."""
     return F.explode(F.sequence(first_day, F.date_add("origin", horizon)))

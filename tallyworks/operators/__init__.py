@@ -1,4 +1,5 @@
 """Transformations from DataFrames to a DataFrame.
 
-Operators are lazy, except those that rank: they checkpoint their input when they are called.
+Operators are lazy, except the few that need one result several times, as ranking does. Those
+checkpoint it when they are called.
 """

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.functions.arithmetic import or_zero
 from tallyworks.functions.columns import ColumnOrName, first_match
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
@@ -41,6 +42,21 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.count("*").alias("occurrences")).where("occurrences > 1")
 
 
+def count_extra_rows(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """One row and column: how many rows there are beyond the first of each non-null key.
+
+    Integer keys are shuffled as the bits of 64-bit words. Serial ids fill their words, which
+    makes that shuffle up to 64 times smaller, and scattered ids cost no more rows than otherwise.
+    """
+    keys = rows.select(*key).dropna()
+    if [column_type for _, column_type in keys.dtypes] in (["int"], ["bigint"]):
+        words = keys.toDF("id").groupBy(F.shiftright("id", 6))
+        groups = words.agg(F.expr("count(*) - bit_count(bit_or(1L << int(id & 63))) AS extra"))
+    else:
+        groups = keys.groupBy(*key).agg(F.expr("count(*) - 1 AS extra"))
+    return groups.agg(or_zero(F.sum("extra")).alias(name))
+
+
 def count_orphans(rows: DataFrame, parent: DataFrame, key: str, name: str) -> DataFrame:
     """One row and column: how many rows have a key that is null or absent from the parent.
 
@@ -48,7 +64,7 @@ def count_orphans(rows: DataFrame, parent: DataFrame, key: str, name: str) -> Da
     """
     per_key = rows.groupBy(key).count()
     orphans = per_key.join(parent.select(key).distinct(), key, "left_anti")
-    return orphans.agg(F.coalesce(F.sum("count"), F.lit(0)).alias(name))
+    return orphans.agg(or_zero(F.sum("count")).alias(name))
 
 
 def lookup_enrich(

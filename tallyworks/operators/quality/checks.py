@@ -20,25 +20,31 @@ from tallyworks.operators.quality.rules import (
 from tallyworks.operators.reshape import side_by_side
 
 
+def rule_hits(rows: DataFrame, *by: str, rules: Mapping[str, str] = ROW_RULES) -> DataFrame:
+    """Per group: ``rows_total``, and under each rule's name the rows that break it."""
+    hits = [F.expr(f"count_if({broken}) AS {name}") for name, broken in rules.items()]
+    return rows.groupBy(*by).agg(F.count("*").alias("rows_total"), *hits)
+
+
 def rule_counts(
     rows: DataFrame, *by: str, key: str = FEED_KEY, rules: Mapping[str, str] = ROW_RULES
 ) -> DataFrame:
-    """Per group: ``rows_total``, the hits of each rule, and two counts of repeated keys.
+    """The ``rule_hits`` with two counts of repeated keys. Any table can be checked this way.
 
     ``duplicate_keys`` counts the keys seen more than once in the group, null being one key, and
-    ``extra_duplicate_rows`` their rows beyond the first. Any table can be checked by passing its
-    own key and rules.
+    ``extra_duplicate_rows`` their rows beyond the first.
 
     The rules and the keys are counted apart. They read different columns, and that way only the
     key is shuffled, not a counter per rule along with it.
     """
-    hits = rows.groupBy(*by).agg(
-        F.count("*").alias("rows_total"),
-        *(F.expr(f"count_if({broken}) AS {name}") for name, broken in rules.items()),
+    repeats = {"duplicate_keys": "count(*)", "extra_duplicate_rows": "sum(occurrences - 1)"}
+    duplicates = (
+        repeated_keys(rows, [*by, key])
+        .groupBy(*by)
+        .agg(*(F.expr(f"{count} AS {name}") for name, count in repeats.items()))
     )
-    repeats = {"duplicate_keys": F.count("*"), "extra_duplicate_rows": F.expr("sum(occurrences - 1)")}
-    duplicates = repeated_keys(rows, [*by, key]).groupBy(*by).agg(*named(**repeats))
-    return side_by_side(hits, duplicates, on=by).fillna(0, list(repeats))
+    counts = side_by_side(rule_hits(rows, *by, rules=rules), duplicates, on=by)
+    return counts.fillna(0, list(repeats))
 
 
 def issue_count(profile: ScoreProfile) -> Column:
@@ -93,7 +99,10 @@ def dq_rule_breakdown(counts: DataFrame) -> DataFrame:
 
 
 def dq_check(counts: DataFrame, check_name: str) -> DataFrame:
-    """One check of the ``dq_check_suite`` as a single row, with a column per metric."""
+    """One check of the ``dq_check_suite`` as a single row, with a column per metric.
+
+    For any check but 'uniqueness' the cheaper ``rule_hits`` will do as counts.
+    """
     return counts.select(*named(check_name=F.lit(check_name), **_metrics_by_check()[check_name]))
 
 
@@ -120,7 +129,8 @@ def daily_dq_alerts(feed: DataFrame, target_pct: float = SCORE_TARGET_PCT) -> Da
 
 def dq_freshness(feed: DataFrame, hours: int = 24) -> DataFrame:
     """One row: how much of the feed landed more than ``hours`` after dispatch."""
-    late_rows = F.count_if(seconds_between("ship_date", "load_timestamp") > hours * SECONDS_PER_HOUR)
+    delay = seconds_between("ship_date", "load_timestamp")
+    late_rows = F.count_if(delay > hours * SECONDS_PER_HOUR)
     return feed.agg(
         *named(
             check_name=F.lit("freshness"),

@@ -8,11 +8,17 @@ Text is compared exactly and nothing is repaired: kept rows are unchanged.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.arithmetic import or_zero, rounded_percent
+from tallyworks.functions.arithmetic import or_zero, percent, rounded_percent, sum_where
 from tallyworks.functions.columns import first_match, named
 from tallyworks.functions.dates import day_of
 from tallyworks.operators.keys import first_arrivals, first_per_key, mark_repeats
-from tallyworks.operators.quality.rules import CLEANING_RULES, FEED_KEY, FEED_SEQUENCE, ROW_RULES
+from tallyworks.operators.quality.rules import (
+    CLEANING_RULES,
+    DASHBOARD,
+    FEED_KEY,
+    FEED_SEQUENCE,
+    ROW_RULES,
+)
 from tallyworks.sources.schemas import FEED_INSTANTS, SHIPMENTS
 
 KEPT = "kept"
@@ -26,8 +32,7 @@ def cleaning_outcome() -> Column:
 
 def with_outcome(feed: DataFrame) -> DataFrame:
     """Every row of the feed with its ``cleaning_outcome`` as ``outcome``."""
-    marked = mark_repeats(feed, first_arrivals(feed, FEED_KEY, FEED_SEQUENCE), FEED_SEQUENCE)
-    return marked.select(*feed.columns, cleaning_outcome().alias("outcome"))
+    return _with_repeats_marked(feed).select(*feed.columns, cleaning_outcome().alias("outcome"))
 
 
 def split_by_outcome(judged: DataFrame) -> dict[str, DataFrame]:
@@ -57,6 +62,36 @@ def summary_columns(raw_rows: Column, clean_rows: Column) -> list[Column]:
     )
 
 
+def dq_fix_impact(feed: DataFrame) -> DataFrame:
+    """Per rule of the dashboard's score, what would change if no row broke it any more.
+
+    ``score_if_fixed`` is the score without the rule's ``hits``. ``rows_recovered`` counts the rows
+    that break no other rule, which cleaning would then keep. It is 0 for repeated ids, since a
+    repeat that is no longer sent adds no shipment.
+    """
+    repeats = "extra_duplicate_rows"
+    conditions = ROW_RULES | {repeats: "is_repeat"}
+    flags = [F.expr(f"({conditions[name]}) IS TRUE AS {name}") for name in DASHBOARD.counts]
+    broken = F.expr(" + ".join(f"int({name})" for name in DASHBOARD.counts))
+    patterns = _with_repeats_marked(feed).groupBy(*flags).count().withColumn("broken", broken)
+
+    is_hit = F.col("is_hit")
+    hits, rows = sum_where(is_hit, "count"), F.sum("count")
+    is_recovered = is_hit & (F.col("broken") == 1) & (F.col("rule") != repeats)
+    return (
+        patterns.unpivot(["count", "broken"], None, "rule", "is_hit")
+        .groupBy("rule")
+        .agg(
+            *named(
+                hits=hits,
+                rows_recovered=sum_where(is_recovered, "count"),
+                score_if_fixed=percent(rows - F.expr("sum(count * broken)") + hits, rows),
+            )
+        )
+        .orderBy(F.desc("hits"), "rule")
+    )
+
+
 def with_whole_dates(feed: DataFrame) -> DataFrame:
     """Feed rows with dispatch and delivery cut to dates, as the curated table holds them."""
     return feed.withColumns({name: day_of(name) for name in FEED_INSTANTS})
@@ -80,5 +115,9 @@ def feed_reconciliation(feed: DataFrame, shipments: DataFrame) -> DataFrame:
     )
 
 
+def _with_repeats_marked(feed: DataFrame) -> DataFrame:
+    return mark_repeats(feed, first_arrivals(feed, FEED_KEY, FEED_SEQUENCE), FEED_SEQUENCE)
+
+
 def _is_sound() -> Column:
     return F.expr(" AND ".join(f"({ROW_RULES[name]}) IS NOT TRUE" for name in CLEANING_RULES))

@@ -6,11 +6,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.arithmetic import or_zero
 from tallyworks.functions.columns import first_match, named
-from tallyworks.operators.keys import count_orphans, lookup_enrich, repeated_keys
+from tallyworks.operators.keys import count_extra_rows, count_orphans, lookup_enrich
 from tallyworks.operators.reshape import stack
 from tallyworks.sources.schemas import TableSpec
+from tallyworks.sources.workspace import checkpoint
 
 PRIMARY_KEY, FOREIGN_KEY = "primary_key", "foreign_key"
 NOT_NULL, CHECK, LENGTH = "not_null", "check", "length"
@@ -39,7 +39,8 @@ def row_constraints(spec: TableSpec, kinds: Collection[str] = KINDS) -> list[Row
         if CHECK in kinds and field.allowed:
             constraints.append(RowConstraint(CHECK, field.name, ~value.isin(*field.allowed)))
         if LENGTH in kinds and field.max_length:
-            constraints.append(RowConstraint(LENGTH, field.name, F.length(value) > field.max_length))
+            is_too_long = F.length(value) > field.max_length
+            constraints.append(RowConstraint(LENGTH, field.name, is_too_long))
     return constraints
 
 
@@ -68,9 +69,8 @@ def constraint_violations(
 
     reports = []
     if PRIMARY_KEY in kinds and spec.key:
-        repeats = repeated_keys(rows.dropna(subset=list(spec.key)), spec.key)
-        extra_rows = or_zero(F.expr("sum(occurrences - 1)"))
-        reports.append(report(repeats, finding(PRIMARY_KEY, ",".join(spec.key), extra_rows)))
+        extra = count_extra_rows(rows, spec.key, "extra")
+        reports.append(report(extra, finding(PRIMARY_KEY, ",".join(spec.key), F.col("extra"))))
     for field in spec.fields:
         if FOREIGN_KEY in kinds and field.parent:
             filled = rows.where(F.isnotnull(field.name))
@@ -82,28 +82,39 @@ def constraint_violations(
     return stack(reports).select(F.lit(spec.name).alias("table_name"), F.inline("findings"))
 
 
-def screen(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
+def screen(
+    rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame], repeated: DataFrame | None
+) -> DataFrame:
     """The rows with the ``reason`` why each cannot be loaded, which is null for those that can.
 
-    In a table with a key, exact copies become one row, and ``copies`` says how many it stands
-    for. Rows that share a key but differ are all refused, since nothing says which is right.
-    ``parents`` are the loaded parent tables, so that a refusal cascades to the children.
+    ``repeated`` are the table's ``repeated_keys``, or None if it has none. Exact copies among
+    their rows become one row, and ``copies`` says how many it stands for. Rows that share a key
+    but differ are all refused, since nothing says which is right.
 
-    This looks for repeated keys when it is called. A table without any, as most are, is then
-    spared a shuffle of all its columns.
+    ``parents`` are the loaded parent tables, so that a refusal cascades to the children.
     """
     columns = rows.columns
     reasons = [first_broken(spec)]
-    if spec.key and not repeated_keys(rows, spec.key).isEmpty():
-        rows = rows.groupBy(*columns).agg(F.count("*").alias("copies"))
-        rows = rows.join(repeated_keys(rows, spec.key), list(spec.key), "left")
-        reasons.append(F.when(F.isnotnull("occurrences"), f"{PRIMARY_KEY}:{','.join(spec.key)}"))
-    else:
-        rows = rows.withColumn("copies", F.lit(1).cast("bigint"))
+    rows = rows.withColumn("copies", F.lit(1).cast("bigint"))
+    if repeated is not None:
+        rows = _merge_copies(rows, list(spec.key), repeated)
+        reasons.append(F.when(F.col("is_contested"), f"{PRIMARY_KEY}:{','.join(spec.key)}"))
     for field in spec.fields:
         if field.parent:
             is_known = f"_known_{field.name}"
-            rows = lookup_enrich(rows, parents[field.parent].select(field.name), field.name, is_known)
+            known = parents[field.parent].select(field.name)
+            rows = lookup_enrich(rows, known, field.name, is_known)
             is_orphan = F.isnotnull(field.name) & ~F.col(is_known)
             reasons.append(F.when(is_orphan, f"{FOREIGN_KEY}:{field.name}"))
     return rows.select(*columns, "copies", F.coalesce(*reasons).alias("reason"))
+
+
+def _merge_copies(rows: DataFrame, key: list[str], repeated: DataFrame) -> DataFrame:
+    """Only the rows of repeated keys, usually few, are compared in all their columns."""
+    versions = checkpoint(
+        rows.join(repeated, key, "left_semi")
+        .groupBy(*rows.drop("copies").columns)
+        .agg(F.count("*").alias("copies"))
+    )
+    verdicts = versions.groupBy(*key).agg(F.expr("max(copies) < sum(copies) AS is_contested"))
+    return stack([rows.join(repeated, key, "left_anti"), versions.join(verdicts, key)])

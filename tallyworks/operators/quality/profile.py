@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import named
-from tallyworks.operators.keys import count_orphans
+from tallyworks.operators.keys import count_extra_rows, count_orphans
 from tallyworks.operators.reshape import side_by_side, stack
 from tallyworks.sources.schemas import TableSpec
 
@@ -36,7 +36,7 @@ def star_integrity(
     return side_by_side(
         count_orphans(orders, customers, "customer_id", "orders_unknown_customer"),
         count_orphans(items, products, "product_id", "lines_unknown_product"),
-        orders.agg((F.count("*") - F.count_distinct("order_id")).alias("duplicate_order_rows")),
+        count_extra_rows(orders, ["order_id"], "duplicate_order_rows"),
         items.agg(
             F.count_if(F.col("quantity") <= 0).alias("non_positive_quantities"),
             F.count_if(F.col("gross_revenue") < 0).alias("negative_revenue_lines"),

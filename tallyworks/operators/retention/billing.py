@@ -86,17 +86,15 @@ def clean_transactions(payments: DataFrame, subscribers: DataFrame) -> DataFrame
     return of_subscribers(firsts, subscribers)
 
 
-def billing_schedule(payments: DataFrame, subscribers: DataFrame) -> DataFrame:
-    """The charges due from each signup through the month of the subscriber's latest payment.
+def monthly_charges(subscribers: DataFrame, months: Column, until: Column) -> DataFrame:
+    """The first ``months`` charges of each subscriber that fall due on or before ``until``.
 
     Offsets always run from the signup date, so 31 January is followed by the last day of February
-    and then by 31 March. Charges that are not yet due on the latest payment's date are left out.
+    and then by 31 March.
     """
-    last_charge = months_apart("signup_date", "last_tx")
     return (
-        subscribers.join(payer_totals(payments), "customer_id")
-        .where(last_charge >= 0)
-        .withColumn("charge_no", F.explode(F.sequence(F.lit(0), last_charge)))
+        subscribers.where(months > 0)
+        .withColumn("charge_no", F.explode(F.sequence(F.lit(0), months - 1)))
         .select(
             "customer_id",
             "charge_no",
@@ -104,7 +102,16 @@ def billing_schedule(payments: DataFrame, subscribers: DataFrame) -> DataFrame:
             "plan",
             F.col("monthly_price").alias("amount"),
         )
-        .where(F.col("charge_date") <= latest_payment_date(payments))
+        .where(F.col("charge_date") <= until)
+    )
+
+
+def billing_schedule(payments: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """The ``monthly_charges`` due by now, through the month of each subscriber's last payment."""
+    return monthly_charges(
+        subscribers.join(payer_totals(payments), "customer_id"),
+        months=months_apart("signup_date", "last_tx") + 1,
+        until=latest_payment_date(payments),
     )
 
 

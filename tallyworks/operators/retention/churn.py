@@ -3,6 +3,8 @@
 ``payer_flows`` reduces the payers to one row per month. Everything else here works on those rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,3 +95,29 @@ def expected_lifetime(observed_churn: DataFrame, months: int = 12) -> DataFrame:
     """The ``trailing_churn`` with the months for which a customer stays at that rate."""
     lifetime = ratio(F.lit(100), "avg_churn_pct")
     return trailing_churn(observed_churn, months).withColumn("expected_lifetime_months", lifetime)
+
+
+def churn_reduction_value(
+    observed_churn: DataFrame, cuts_in_points: Sequence[float] = (0.5, 1.0, 2.0)
+) -> DataFrame:
+    """For each cut in the ``trailing_churn``, how much longer customers would stay.
+
+    Lifetime value grows in proportion, by ``lifetime_gain_pct``. A cut that would leave no churn
+    at all has no row.
+    """
+    lifetime_now, lifetime = F.col("expected_lifetime_months"), ratio(F.lit(100), "churn_pct")
+    return (
+        expected_lifetime(observed_churn)
+        .withColumn("cut_points", F.explode(F.lit([float(cut) for cut in cuts_in_points])))
+        .withColumn("churn_pct", F.expr("avg_churn_pct - cut_points"))
+        .where("churn_pct > 0")
+        .select(
+            "cut_points",
+            "churn_pct",
+            *named(
+                lifetime_months=lifetime,
+                months_gained=lifetime - lifetime_now,
+                lifetime_gain_pct=percent(lifetime - lifetime_now, lifetime_now),
+            ),
+        )
+    )

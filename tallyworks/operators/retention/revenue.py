@@ -11,7 +11,7 @@ from tallyworks.operators.retention.billing import latest_plan, payer_months
 
 
 def billed_months(payments: DataFrame, flows: DataFrame) -> DataFrame:
-    """The ``payer_flows`` with ``mrr``, for every month with a payment, even one without a payer."""
+    """The ``payer_flows`` with ``mrr``, for every month with a payment, even with no payer."""
     revenue = payments.groupBy(month_of("transaction_date").alias("month")).agg(
         money(F.sum("amount")).alias("mrr")
     )
@@ -37,11 +37,9 @@ def mrr_movements(payments: DataFrame) -> DataFrame:
     """
     history = Window.partitionBy("customer_id").orderBy("month")
     paid_before = F.lag("month").over(history)
+    carried = F.when(paid_before == F.add_months("month", -1), F.lag("spend").over(history))
     steps = payer_months(payments, spend=F.sum("amount")).withColumns(
-        {
-            "is_new": paid_before.isNull(),
-            "carried": F.when(paid_before == F.add_months("month", -1), F.lag("spend").over(history)),
-        }
+        {"is_new": paid_before.isNull(), "carried": carried}
     )
     change = F.col("spend") - F.col("carried")
     months = steps.groupBy("month").agg(

@@ -93,8 +93,9 @@ def at_risk_save_list(payers: DataFrame, subscribers: DataFrame) -> DataFrame:
 def approx_rfm_edges(rfm: DataFrame) -> DataFrame:
     """Estimated tertile cuts and median of each measure, from one pass and without any sort."""
     quantiles = {"lower_cut": 1 / 3, "median": 1 / 2, "upper_cut": 2 / 3}
+    fractions = list(quantiles.values())
     estimates = [
-        F.percentile_approx(money(measure), list(quantiles.values()), SKETCH_ACCURACY).alias(measure)
+        F.percentile_approx(money(measure), fractions, SKETCH_ACCURACY).alias(measure)
         for measure in MEASURES
     ]
     return (

@@ -21,7 +21,8 @@ def subscription_headline(
 ) -> DataFrame:
     """One row: size, revenue and LTV of the customer base, and the latest month's billing.
 
-    Here ``payers`` must be those who are subscribers. All other payments are only counted.
+    Here ``payers`` must be those who are subscribers; all other payments are only counted. They
+    are read several times, so pass them cached or checkpointed.
     """
     last_month = month_of(F.max("last_tx"))
     lifetime = payers.agg(
@@ -61,7 +62,10 @@ def subscription_headline(
 def customer_summary(
     payers: DataFrame, subscribers: DataFrame, as_of: Column, active_days: int = ACTIVE_DAYS
 ) -> DataFrame:
-    """Each paying subscriber's history; 'Active' if they paid within ``active_days`` of ``as_of``."""
+    """Each paying subscriber's history.
+
+    They are 'Active' if they paid at most ``active_days`` before ``as_of``, and else 'Churned'.
+    """
     is_active = F.datediff(as_of, "last_tx") <= active_days
     return payers.join(subscribers, "customer_id").select(
         "customer_id",
@@ -160,3 +164,31 @@ def acquisition_payback(payments: DataFrame, subscribers: DataFrame, spend: Data
             "months_observed": months_apart("cohort_month", latest_payment_date(payments)),
         }
     )
+
+
+def plan_upsell_value(payers: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """Per plan, what 1% of its payers is worth as upgrades, and as additional signups.
+
+    An upgrade goes to the plan with the next higher mean price, and is taken to bring that plan's
+    mean lifetime value. The dearest plan has no upgrade.
+    """
+    plans = (
+        payers.join(subscribers, "customer_id")
+        .groupBy("plan")
+        .agg(
+            *named(
+                customers=F.count("*"),
+                avg_price=ratio(F.sum("monthly_price"), F.count("*")),
+                avg_ltv=ratio(F.sum("total_revenue"), F.count("*")),
+            )
+        )
+    )
+    by_price = Window.orderBy("avg_price", "plan")
+    one_percent, ltv = F.col("customers") / 100, F.col("avg_ltv")
+    return plans.withColumns(
+        {
+            "next_plan": F.lead("plan").over(by_price),
+            "upgrade_value": one_percent * (F.lead(ltv).over(by_price) - ltv),
+            "signup_value": one_percent * ltv,
+        }
+    )

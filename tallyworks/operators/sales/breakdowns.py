@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.arithmetic import money, percent, ratio, rounded_percent
+from tallyworks.functions.arithmetic import money, or_zero, percent, ratio, rounded_percent
 from tallyworks.functions.columns import ColumnOrName, named
-from tallyworks.operators.reshape import grand_total
+from tallyworks.operators.reshape import grand_total, side_by_side
 from tallyworks.operators.sales.facts import (
     has_status,
     line_sums,
@@ -17,17 +17,6 @@ from tallyworks.operators.sales.facts import (
 from tallyworks.sources.schemas import RETURNED
 
 
-def product_totals(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per known product with a net line: its name, category and ``line_sums``."""
-    totals = net_lines(items, orders).groupBy("product_id").agg(*line_sums())
-    return totals.join(products.select("product_id", "product_name", "category"), "product_id")
-
-
-def product_totals_of_fact(fact: DataFrame) -> DataFrame:
-    """Rows like those of ``product_totals``, over the lines of a sales fact."""
-    return fact.groupBy("product_id", "product_name", "category").agg(*line_sums())
-
-
 def category_performance(totals: DataFrame) -> DataFrame:
     """Revenue, profit, margin and units per category of the ``product_totals``, largest first."""
     return (
@@ -46,6 +35,30 @@ def category_performance(totals: DataFrame) -> DataFrame:
     )
 
 
+def category_assortment(totals: DataFrame, products: DataFrame) -> DataFrame:
+    """Each category's share of revenue beside the depth and prices of its range.
+
+    A small share with high ``revenue_per_product`` marks a category that is worth extending.
+    ``totals`` are the ``product_totals``; products that never sold count as listed.
+    """
+    listed = products.groupBy("category").agg(
+        *named(listed=F.count("*"), avg_price=ratio(F.sum("unit_price"), F.count("*")))
+    )
+    sold = totals.groupBy("category").agg(*named(sold=F.count("*"), revenue=F.sum("revenue")))
+    revenue = or_zero("revenue")
+    return side_by_side(listed, sold, on=["category"]).select(
+        "category",
+        *named(
+            products_listed="listed",
+            products_sold=or_zero("sold"),
+            avg_list_price="avg_price",
+            revenue=money(revenue),
+            revenue_share_pct=percent(revenue, grand_total("revenue")),
+            revenue_per_product=ratio(revenue, "listed"),
+        ),
+    )
+
+
 def top_products(totals: DataFrame, count: int = 10) -> DataFrame:
     """The ``product_totals`` with most revenue overall, each with its rank in its category.
 

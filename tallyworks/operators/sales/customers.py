@@ -14,21 +14,20 @@ from tallyworks.functions.arithmetic import (
 )
 from tallyworks.functions.columns import named
 from tallyworks.operators.ranking import with_rank, with_running_total
-from tallyworks.operators.sales.facts import customer_totals, has_status
+from tallyworks.operators.sales.facts import customer_totals, has_status, net_orders
 from tallyworks.sources.schemas import COMPLETED
+from tallyworks.sources.workspace import checkpoint
 
 
 def top_customers(
     items: DataFrame, orders: DataFrame, customers: DataFrame, count: int = 20
 ) -> DataFrame:
     """The customers with most revenue from completed orders, and their share of all of it."""
-    totals = customer_totals(items, orders.where(has_status(COMPLETED)), customers)
+    completed = customer_totals(net_orders(items, orders.where(has_status(COMPLETED))), customers)
+    totals = checkpoint(completed.select("customer_id", "country", "segment", "revenue"))
     share = rounded_percent("revenue", totals.agg(F.sum("revenue")).scalar(), places=4)
-    return _largest(totals, count).select(
-        "customer_id",
-        "country",
-        "segment",
-        *named(revenue=money("revenue"), share_of_total_pct=share),
+    return _largest(totals, count).withColumns(
+        {"revenue": money("revenue"), "share_of_total_pct": share}
     )
 
 

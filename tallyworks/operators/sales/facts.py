@@ -1,4 +1,4 @@
-"""The shop's tables joined at line, order and buyer grain, for the reports to aggregate.
+"""The shop's tables joined at line, order, buyer and product grain, for the reports to aggregate.
 
 *Net* means of an order that is not cancelled, so returned orders still count as revenue. A *fact*
 line is a net line whose product and customer are both known. Order exports repeat rows, always as
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.arithmetic import money
 from tallyworks.functions.columns import named
+from tallyworks.functions.dates import month_of
 from tallyworks.sources.schemas import CANCELLED
 
 UNKNOWN_REGION = "(unknown)"
@@ -99,11 +100,10 @@ def sales_fact(
     )
 
 
-def customer_totals(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per known customer with a net line: attributes, ``order_count``, ``line_sums``."""
+def customer_totals(order_totals: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders with ``line_sums``, summed per known customer, with attributes and ``order_count``."""
     return (
-        net_orders(items, orders)
-        .groupBy("customer_id")
+        order_totals.groupBy("customer_id")
         .agg(F.count("*").alias("order_count"), *summed_line_sums())
         .join(customers.select("customer_id", *CUSTOMER_ATTRIBUTES), "customer_id")
     )
@@ -114,14 +114,23 @@ def buyers(
 ) -> DataFrame:
     """The ``customer_totals`` of the fact lines, computed without building the fact."""
     known = items.join(products.select("product_id"), "product_id", "left_semi")
-    return customer_totals(known, orders, customers)
+    return customer_totals(net_orders(known, orders), customers)
 
 
-def buyers_of_fact(fact: DataFrame) -> DataFrame:
-    """The same rows as ``buyers``, from a fact that has already been built."""
-    return fact.groupBy("customer_id", *CUSTOMER_ATTRIBUTES).agg(
-        F.count_distinct("order_id").alias("order_count"), *line_sums()
-    )
+def buyers_of_fact(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """The same rows as ``buyers``, from a fact that has already been written."""
+    return customer_totals(fact.groupBy("order_id", "customer_id").agg(*line_sums()), customers)
+
+
+def product_totals(lines: DataFrame, products: DataFrame, *by: Column) -> DataFrame:
+    """Lines summed per known product and ``by``, with the product's attributes."""
+    totals = lines.groupBy("product_id", *by).agg(*line_sums())
+    return totals.join(products.select("product_id", *PRODUCT_ATTRIBUTES), "product_id")
+
+
+def product_months(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """The ``product_totals`` of a fact per ``month``: one small table for several breakdowns."""
+    return product_totals(fact, products, month_of("order_date").alias("month"))
 
 
 def line_economics(items: DataFrame, products: DataFrame) -> DataFrame:

@@ -23,7 +23,6 @@ from tallyworks.operators.sales.facts import (
     is_net,
     net_orders,
     slice_orders,
-    unique_orders,
     valued_orders,
     with_region,
 )

@@ -29,9 +29,9 @@ def monthly_revenue(items: DataFrame, orders: DataFrame) -> DataFrame:
     return _month_on_month(_net_by(items, orders, month=month_of("order_date")))
 
 
-def monthly_revenue_of_fact(fact: DataFrame) -> DataFrame:
-    """Rows like those of ``monthly_revenue``, over the lines of a sales fact."""
-    return _month_on_month(fact.groupBy(month_of("order_date").alias("month")).agg(*line_sums()))
+def monthly_revenue_of_products(product_months: DataFrame) -> DataFrame:
+    """Rows like those of ``monthly_revenue``, from the ``product_months`` of a sales fact."""
+    return _month_on_month(product_months.groupBy("month").agg(*summed_line_sums()))
 
 
 def yoy_growth(items: DataFrame, orders: DataFrame) -> DataFrame:

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators.quality import checks, cleaning, constraints, profile
 from tallyworks.operators.reshape import stack
+from tallyworks.session import in_parallel
 from tallyworks.sources import schemas
 from tallyworks.sources.schemas import SHIPMENTS, SHIPMENTS_RAW
-from tallyworks.sources.tables import read_table, read_tables
+from tallyworks.sources.tables import read_as_stored, read_table, read_tables
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and date range of each of the nine input tables."""
     specs = (*schemas.SHOP_TABLES, *schemas.SUBSCRIPTION_TABLES, *schemas.FULFILMENT_TABLES)
-    return profile.table_profile(zip(specs, read_tables(spark, data_dir, *specs)))
+    tables = in_parallel(spark, lambda spec: read_as_stored(spark, data_dir, spec), specs)
+    return profile.table_profile(zip(specs, tables))
 
 
 def star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +44,7 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's null dates and cities, and the share of rows that lack a critical field."""
-    return checks.dq_check(_rule_counts(spark, data_dir), "completeness")
+    return checks.dq_check(_rule_hits(spark, data_dir), "completeness")
 
 
 def dq_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,12 +54,12 @@ def dq_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's deliveries before the order, negative costs and extreme lead times."""
-    return checks.dq_check(_rule_counts(spark, data_dir), "validity")
+    return checks.dq_check(_rule_hits(spark, data_dir), "validity")
 
 
 def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's rows that name a carrier outside the contracted ones."""
-    return checks.dq_check(_rule_counts(spark, data_dir), "referential_integrity")
+    return checks.dq_check(_rule_hits(spark, data_dir), "referential_integrity")
 
 
 def dq_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +72,11 @@ def dq_rule_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.dq_rule_breakdown(_rule_counts(spark, data_dir))
 
 
+def dq_fix_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What fixing each defect at its source would do to the score and to the rows kept."""
+    return cleaning.dq_fix_impact(read_table(spark, data_dir, SHIPMENTS_RAW))
+
+
 def dq_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the feed lands more than a day after dispatch."""
     return checks.dq_freshness(read_table(spark, data_dir, SHIPMENTS_RAW))
@@ -90,5 +97,9 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.feed_reconciliation(*read_tables(spark, data_dir, SHIPMENTS_RAW, SHIPMENTS))
 
 
+def _rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.rule_hits(read_table(spark, data_dir, SHIPMENTS_RAW))
+
+
 def _rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.rule_counts(read_table(spark, data_dir, SHIPMENTS_RAW))

@@ -6,6 +6,7 @@ from tallyworks.models import rfm_clusters as clustering
 from tallyworks.operators.retention import billing, churn, cohorts, revenue, segments, value
 from tallyworks.sources.schemas import ACQUISITION_SPEND, PAYMENTS, SUBSCRIBERS
 from tallyworks.sources.tables import read_table, read_tables
+from tallyworks.sources.workspace import checkpoint
 
 
 def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +28,7 @@ def subscription_headline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, revenue, mean and median lifetime value, and the latest month's billing."""
     payments, subscribers = read_tables(spark, data_dir, PAYMENTS, SUBSCRIBERS)
     payers = billing.of_subscribers(billing.payer_totals(payments), subscribers)
-    return value.subscription_headline(payments, subscribers, payers)
+    return value.subscription_headline(payments, subscribers, checkpoint(payers.drop("months")))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +66,11 @@ def expected_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.expected_lifetime(monthly_churn_observed(spark, data_dir))
 
 
+def churn_reduction_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much longer customers would stay with half a point, one or two points less churn."""
+    return churn.churn_reduction_value(monthly_churn_observed(spark, data_dir))
+
+
 def new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's payers, split into first-time and returning ones."""
     return churn.new_vs_returning(_flows(spark, data_dir))
@@ -107,6 +113,11 @@ def ltv_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return value.ltv_index(*_payers_and_subscribers(spark, data_dir), by="country")
 
 
+def plan_upsell_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether upgrading a plan's payers is worth more than winning as many new ones."""
+    return value.plan_upsell_value(*_payers_and_subscribers(spark, data_dir))
+
+
 def acquisition_payback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime value against acquisition cost per channel and cohort, and when it is paid back.
 

@@ -106,6 +106,12 @@ def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.category_performance(_product_totals(spark, data_dir))
 
 
+def category_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's share of net revenue beside the depth and prices of its range."""
+    products = read_table(spark, data_dir, SHOP_PRODUCTS)
+    return breakdowns.category_assortment(_product_totals(spark, data_dir), products)
+
+
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with most net revenue, each with its rank in its category."""
     return breakdowns.top_products(_product_totals(spark, data_dir))
@@ -113,13 +119,14 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten product names, within a category, with most revenue in the fact."""
-    totals = breakdowns.product_totals_of_fact(sales_fact(spark, data_dir))
-    return breakdowns.top_product_names(totals)
+    products = read_table(spark, data_dir, SHOP_PRODUCTS)
+    return breakdowns.top_product_names(facts.product_totals(sales_fact(spark, data_dir), products))
 
 
 def region_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue, buying customers and share of revenue per region."""
-    totals = facts.customer_totals(*read_tables(spark, data_dir, *_SALES, SHOP_CUSTOMERS))
+    orders = facts.net_orders(*read_tables(spark, data_dir, *_SALES))
+    totals = facts.customer_totals(orders, read_table(spark, data_dir, SHOP_CUSTOMERS))
     return breakdowns.region_share(totals)
 
 
@@ -184,4 +191,5 @@ def _buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return breakdowns.product_totals(*read_tables(spark, data_dir, *_SALES, SHOP_PRODUCTS))
+    lines = facts.net_lines(*read_tables(spark, data_dir, *_SALES))
+    return facts.product_totals(lines, read_table(spark, data_dir, SHOP_PRODUCTS))

@@ -1,7 +1,8 @@
 """The Spark session that the command line runs in, and running several actions in one."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,22 +19,28 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting when every partition is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Let small cached results shrink to a few partitions, like any other result.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults, below ``settings`` and those of ``spark-submit``."""
     spark = SparkSession.builder.appName("tallyworks").config(map=settings or {}).getOrCreate()
-    for name, value in unset(spark, DEFAULT_SETTINGS).items():
+    for name, value in _unset(spark, DEFAULT_SETTINGS).items():
         spark.conf.set(name, value)
     return spark
 
 
-def unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
-    """Those of the settings that nobody has given a value in this session."""
-    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+@contextmanager
+def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the session has no value for."""
+    applied = _unset(spark, settings)
+    for name, value in applied.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
 
 
 def in_parallel(
@@ -46,3 +53,7 @@ def in_parallel(
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
+
+
+def _unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}

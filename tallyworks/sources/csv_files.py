@@ -7,14 +7,20 @@ fields, which may hold line breaks. Nothing is trimmed.
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyworks.sources.schemas import SchemaMismatch, TableSpec
 
 MALFORMED = "malformed_record"
 
-# A file whose fields may hold line breaks is read by a single task, so exports stay this small.
-ROWS_PER_FILE = 1_000_000
+WRITE_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    # A file whose fields may hold line breaks is read by a single task, so it must stay small.
+    "maxRecordsPerFile": 1_000_000,
+}
 
 # Spark's reader turns unquoted empty fields into its ``nullValue``, and that text into null. With
 # a value that no file holds, quoted empty text is told apart from null.
@@ -27,16 +33,6 @@ _ARRIVAL_COLUMNS = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).options(
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
-    ).csv(path, mode=mode)
-
-
 def read_csv(
     spark: SparkSession, path: str, spec: TableSpec, *, keep_malformed: bool = False
 ) -> DataFrame:
@@ -51,12 +47,12 @@ def read_csv(
     header = spark.read.csv(path, header=True, escape='"').columns
     declared = {field.csv_name: field for field in spec.fields if field.name not in header}
     declared |= {field.name: field for field in spec.fields}
-    stored = [f"`{name}` {declared[name].type if name in declared else 'string'}" for name in header]
     extra = [MALFORMED] if keep_malformed else []
+    types = {name: declared[name].type if name in declared else "string" for name in header + extra}
 
     rows = spark.read.csv(
         path,
-        schema=", ".join(stored + [f"{name} string" for name in extra]),
+        schema=", ".join(f"`{name}` {column_type}" for name, column_type in types.items()),
         header=True,
         enforceSchema=False,
         escape='"',

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.session import in_parallel
 from tallyworks.sources import filesystem
-from tallyworks.sources.csv_files import read_csv, write_csv
+from tallyworks.sources.csv_files import WRITE_OPTIONS, read_csv
 from tallyworks.sources.schemas import SchemaMismatch, TableSpec
 
 FORMATS = ("parquet", "csv")
@@ -37,16 +37,24 @@ def read_checked(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[
     return read_tables(spark, data_dir, *specs)
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """One table with the columns and types of its Parquet files. CSV has only declared types."""
+    path = locate(spark, data_dir, spec)
+    return read_csv(spark, path, spec) if path.endswith(".csv") else spark.read.parquet(path)
+
+
 def write_table(
-    rows: DataFrame, path: str, file_format: str = "parquet", mode: str = "errorifexists"
+    rows: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    mode: str = "errorifexists",
+    partition_by: Sequence[str] | None = None,
 ) -> None:
     """Write Parquet, or CSV with a header. ``mode`` is one of Spark's save modes."""
     if file_format not in FORMATS:
         raise ValueError(f"file_format must be one of {FORMATS}, not {file_format!r}")
-    if file_format == "csv":
-        write_csv(rows, path, mode)
-    else:
-        rows.write.parquet(path, mode=mode)
+    options = WRITE_OPTIONS if file_format == "csv" else {}
+    rows.write.save(path, file_format, mode, partition_by, **options)
 
 
 def register_tables(namespace: str, tables: Mapping[str, DataFrame]) -> None:
@@ -84,14 +92,11 @@ def locate(
 
 
 def _check_schema(spark: SparkSession, data_dir: str, spec: TableSpec) -> None:
-    path = locate(spark, data_dir, spec)
-    if path.endswith(".csv"):
-        return  # Reading a CSV table always checks its header.
-    stored = dict(spark.read.parquet(path).dtypes)
+    stored = dict(read_as_stored(spark, data_dir, spec).dtypes)
     problems = [
         f"{field.name} should be {field.type} but is {stored.get(field.name, 'missing')}"
         for field in spec.fields
         if stored.get(field.name) != field.type
     ]
     if problems:
-        raise SchemaMismatch(f"{path}: {'; '.join(problems)}")
+        raise SchemaMismatch(f"{spec.name} in {data_dir}: {'; '.join(problems)}")

@@ -7,8 +7,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.session import with_defaults
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without this, Spark neither merges the small partitions of a cached result nor splits hot ones.
+_ADAPTIVE_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine of the cluster can reach.
@@ -40,7 +45,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute the rows once for all actions in the block. Lost parts are recomputed."""
-    rows.persist()
+    with with_defaults(rows.sparkSession, _ADAPTIVE_CACHING):
+        rows.persist()
     try:
         rows.select().write.format("noop").mode("append").save()
         yield rows

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.operators.reshape import stack
-from tallyworks.session import unset
+from tallyworks.session import with_defaults
 from tallyworks.sources.keyed_table import KeyedTable
 from tallyworks.sources.releases import Release, latest_number, publish
 from tallyworks.sources.schemas import TableSpec
@@ -28,6 +28,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 class LiveTable(ABC):
     """A table that follows the Parquet files of ``source`` as they land in a folder."""
@@ -50,14 +52,8 @@ class LiveTable(ABC):
             .foreachBatch(self._publish)
         )
         # A query copies the session's settings as it starts, so they need not stay changed.
-        defaults = unset(self.spark, STATE_SETTINGS)
-        for name, value in defaults.items():
-            self.spark.conf.set(name, value)
-        try:
+        with with_defaults(self.spark, STATE_SETTINGS):
             return writer.start()
-        finally:
-            for name in defaults:
-                self.spark.conf.unset(name)
 
     def catch_up(self, landing_dir: str) -> None:
         """Take in the files that have landed since the last run, and wait until that is done."""
@@ -80,8 +76,16 @@ class LiveTable(ABC):
             # The state store only advances if the repeated batch is computed all the same.
             batch.write.format("noop").mode("append").save()
             return
-        with publish(self.spark, self.output_dir, batch_id + 1) as release:
-            self._store(batch, release)
+        # A query with state has adaptive execution off. Storing a batch is plain batch work,
+        # which needs it to fit its joins and output files to the batch's size.
+        query_settings = batch.sparkSession.conf
+        was_adaptive = query_settings.get(_ADAPTIVE)
+        query_settings.set(_ADAPTIVE, self.spark.conf.get(_ADAPTIVE))
+        try:
+            with publish(self.spark, self.output_dir, batch_id + 1) as release:
+                self._store(batch, release)
+        finally:
+            query_settings.set(_ADAPTIVE, was_adaptive)
 
 
 class LiveTotals(LiveTable):

@@ -1,6 +1,7 @@
 """Live net revenue of the shop."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks.functions.arithmetic import money
 from tallyworks.operators.sales.facts import net_orders, summed_line_sums
@@ -9,12 +10,16 @@ from tallyworks.sources.schemas import ORDER_ITEMS, SHOP_ORDERS
 from tallyworks.sources.tables import read_table
 from tallyworks.streaming.live_table import LiveTotals
 
+# The order ids of a batch of up to this many lines, some tens of megabytes, may be broadcast.
+MAX_BROADCAST_LINES = 1_000_000
+
 
 class DailyRevenue(LiveTotals):
     """Net lines, units, revenue and profit per order date and channel, as order lines land.
 
     Each batch is matched with the orders that ``data_dir`` holds at that time, so an order must
-    be there before its lines land.
+    be there before its lines land. A small batch picks its orders out of the scan, so the order
+    table is not shuffled for it; a large one takes the ordinary join.
     """
 
     source = ORDER_ITEMS
@@ -28,8 +33,10 @@ class DailyRevenue(LiveTotals):
         return arrivals.select("order_id", "quantity", "gross_revenue", "gross_profit")
 
     def _store(self, batch: DataFrame, release: Release) -> None:
-        orders = net_orders(batch, read_table(self.spark, self.data_dir, SHOP_ORDERS))
-        self._add(orders.groupBy(*self.key).agg(*summed_line_sums()), release)
+        orders = read_table(self.spark, self.data_dir, SHOP_ORDERS)
+        if batch.count() <= MAX_BROADCAST_LINES:
+            orders = orders.join(F.broadcast(batch.select("order_id")), "order_id", "left_semi")
+        self._add(net_orders(batch, orders).groupBy(*self.key).agg(*summed_line_sums()), release)
 
     def _finish(self, totals: DataFrame) -> DataFrame:
         return totals.withColumns({name: money(name) for name in ("revenue", "gross_profit")})

@@ -68,7 +68,8 @@ def _shop(rng: random.Random, size: int, people: list[str]) -> dict:
         ],
         schemas.DAILY_FUNNEL: [
             {"funnel_date": date, "channel": channel}
-            | _draw(rng, sessions=counts if channel else [0], add_to_cart=counts if channel else [0])
+            | _draw(rng, sessions=counts if channel else [0])
+            | _draw(rng, add_to_cart=counts if channel else [0])
             | _draw(rng, checkout=counts, purchases=counts)
             for date in (*_DAYS[::3], "2025-06-01")
             for channel in _LABELS[1:6]

@@ -148,7 +148,8 @@ def _arrow_array(items: list, type_name: str) -> pa.Array:
 
 
 def _sort_key(row: tuple) -> tuple:
-    return tuple((0,) if v is None else (1, round(v, 6) if isinstance(v, float) else v) for v in row)
+    steady = (round(value, 6) if isinstance(value, float) else value for value in row)
+    return tuple((value is not None, value) for value in steady)
 
 
 def _is_same(got, wanted) -> bool:

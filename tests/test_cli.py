@@ -39,7 +39,8 @@ def test_a_job_publishes_in_the_output_folder(spark, awkward_dir, tmp_path):
 
 
 def test_one_dashboard_is_refreshed_alone(awkward_dir, tmp_path):
-    cli.main(["refresh", "--data", awkward_dir, "--output", str(tmp_path), "--target", "operations"])
+    folders = ["--data", awkward_dir, "--output", str(tmp_path)]
+    cli.main(["refresh", *folders, "--target", "operations"])
     assert {folder.name for folder in tmp_path.iterdir()} == {"operations", "refreshes"}
 
 

@@ -12,7 +12,8 @@ def test_delivery_at_the_promised_instant_is_on_time(spark):
     feed = frame(spark, SHIPMENTS_RAW, "delivery_date", *delivered)
 
     def verdicts(**promise):
-        return [row[1] for row in values(timeline.classify_sla(feed, **promise), "ingest_seq sla_status")]
+        judged = timeline.classify_sla(feed, **promise)
+        return [verdict for _, verdict in values(judged, "ingest_seq sla_status")]
 
     assert verdicts() == ["On-time", "Late", "Failed"]
     assert verdicts(promise_days=5) == ["Late", "Late", "Failed"]
@@ -46,7 +47,8 @@ def test_stage_spread_and_tail(spark, days, sample, expected):
 )
 def test_the_rolling_rate_is_a_ratio_of_totals(spark, options, rolling):
     shipped = [("2024-01-01", "On-time"), *[("2024-06-01", "Late")] * 3]
-    days = scorecards.daily_on_time(frame(spark, SHIPMENTS, "ship_date status", *shipped), **options)
+    shipments = frame(spark, SHIPMENTS, "ship_date status", *shipped)
+    days = scorecards.daily_on_time(shipments, **options)
     assert [row[-1] for row in values(days)] == rolling
 
 

@@ -46,7 +46,8 @@ def test_equal_values_have_a_deviation_of_exactly_zero(spark):
 
 def test_months_apart_counts_boundaries(spark):
     rows = spark.createDataFrame([(day("2024-01-31"), day("2024-02-01"))], "a date, b date")
-    assert values(rows.select(dates.months_apart("a", "b"), dates.months_apart("b", "a"))) == [(1, -1)]
+    both_ways = rows.select(dates.months_apart("a", "b"), dates.months_apart("b", "a"))
+    assert values(both_ways) == [(1, -1)]
 
 
 def test_durations_ignore_daylight_saving(spark):
@@ -83,7 +84,8 @@ def test_broken_quoting_is_noticed(spark):
 
 
 def test_strict_date_takes_only_real_dates_in_one_spelling(spark):
-    refused = ["2023-02-29", "2024-2-9", " 2024-02-09", "2024-02-09\r", "2024-02-09T00", "0000-01-01"]
+    refused = ["2023-02-29", "0000-01-01", "2024-2-9", " 2024-02-09"]
+    refused += ["2024-02-09\r", "2024-02-09T00"]
     texts = spark.createDataFrame([(text,) for text in [*refused, "2024-02-29"]], "text string")
     parsed = values(texts.select(csv_text.strict_date(F.col("text"))))
     assert parsed == [None] * len(refused) + [day("2024-02-29")]

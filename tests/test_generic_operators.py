@@ -59,6 +59,12 @@ class TestKeys:
         marked = keys.mark_repeats(arrivals, keys.first_arrivals(arrivals, "id", "seq"), "seq")
         assert values(marked.where("is_repeat"), "seq") == [5, 9]
 
+    @pytest.mark.parametrize("key_type", ["bigint", "string"])
+    def test_extra_rows_are_counted_over_the_whole_range_of_ids(self, spark, key_type):
+        ids = [*range(-130, 130), 0, 0, 63, 64, -1, -(2**63), 2**63 - 1, 2**63 - 1, None, None]
+        rows = spark.createDataFrame(zip(ids), "n bigint").select(F.col("n").cast(key_type))
+        assert values(keys.count_extra_rows(rows, ["n"], "extra")) == [6]
+
     def test_repeated_parents_multiply_no_orphans(self, spark, arrivals):
         parent = spark.createDataFrame([("a",), ("a",), (None,)], "id string")
         assert values(keys.count_orphans(arrivals, parent, "id", "orphans")) == [3]

@@ -37,7 +37,7 @@ class TestLoads:
             ",planless,2024-01-01,AA,ads,9.50",
             "Solo,garbled,2024-01-01,AA,ads,nine",
         ]
-        charges = [f"{n},{who},2024-01-01,Solo,1,renewal" for n, who in enumerate(["fine", "far", ""])]
+        charges = [f"{start},2024-01-01,Solo,1,renewal" for start in ("1,fine", "2,far", "3,")]
         csv_dir = self.exports(tmp_path / "csv", subscribers, charges)
         accounts = loads.load_exports(spark, "subs", csv_dir, out)
         assert values(accounts) == [("payments", 3, 0, 1, 2), ("subscribers", 8, 2, 5, 1)]
@@ -93,7 +93,8 @@ class TestFeedJobs:
         score("first", ("2024-01-02", -1), ("2024-01-03", -1), (None, -1))
         scorecard = score("second", ("2024-01-03", 1), (None, -1))
         earlier, rescored = day("2024-01-02"), day("2024-01-03")
-        assert values(scorecard, "ship_day dq_score_pct") == [(None, 0), (earlier, 0), (rescored, 100)]
+        scores = values(scorecard, "ship_day dq_score_pct")
+        assert scores == [(None, 0), (earlier, 0), (rescored, 100)]
         assert values(latest(spark, out).read("alerts"), "ship_day") == [None, earlier]
 
 

@@ -45,7 +45,8 @@ class TestLateDelivery:
 
     def test_outcomes_of_the_scored_month_do_not_change_the_scores(self, spark, data_root):
         shipments = read_table(spark, str(data_root / "sf0.01"), SHIPMENTS)
-        is_scored = F.col("order_date") >= shipments.agg(F.trunc(F.max("order_date"), "mm")).scalar()
+        scored_month = shipments.agg(F.trunc(F.max("order_date"), "mm")).first()[0]
+        is_scored = F.col("order_date") >= scored_month
         all_failed = shipments.withColumn(
             "status", F.when(is_scored, "Failed").otherwise(F.col("status"))
         )
@@ -146,7 +147,8 @@ class TestLeadTimeEffects:
         ],
     )
     def test_designs_without_a_single_solution(self, spark, rows):
-        self.assert_is_least_squares(frame(spark, SHIPMENTS, "warehouse_id carrier total_days", *rows))
+        shipments = frame(spark, SHIPMENTS, "warehouse_id carrier total_days", *rows)
+        self.assert_is_least_squares(shipments)
 
 
 class TestRfmClusters:

@@ -13,15 +13,16 @@ from tallyworks.sources.schemas import ORDER_FILES, SHOP_ORDERS
 from tests.support import assert_same_rows, day, records, stop_before_publishing, store, values
 
 HEADER = "order_id,order_date,customer_id,channel,status"
+REVERSED_HEADER = 'note,"status",channel,customer_id,order_date,order_id'
 
 # Made-up exports, several of them damaged on purpose.
 ODD_FILES = records(
     "received_at content",
     ("2026-01-03", f"{HEADER}\nO1,2024-01-01,C1,web,Returned\n\n \nO5,2024-02-30,,web,Completed"),
     ("2026-01-01", f'{HEADER}\r\nO1,2024-01-01,C1,web,Cancelled\r\n\r\nO3,2024-05-05,"",a ,b\r\n'),
-    ("2026-01-03", 'note,"status",channel,customer_id,order_date,order_id\n"a,""b""",S,c,,2024-03-03,O3'),
+    ("2026-01-03", f'{REVERSED_HEADER}\n"a,""b""",S,c,,2024-03-03,O3'),
     ("2026-01-02", f"{HEADER}\nO2,2024-01-01,,app,Returned\nO2,2024-01-01,,app,Completed\n"),
-    ("2026-01-02", f"{HEADER}\nO6,2024-01-01,C1,web\nO6,2024-01-01,C1,web,S,\n,2024-01-01,C1,web,S"),
+    ("2026-01-02", f"{HEADER}\nO6,2024-01-01,C,web\nO6,2024-01-01,C,web,S,\n,2024-01-01,C,web,S"),
     ("2026-01-02", f"{HEADER},status\nO7,2024-01-01,C1,web,S,S"),
     ("2026-01-02", f"\n{HEADER}\nO8,2024-01-01,C1,web,S"),
     ("2026-01-02", HEADER),

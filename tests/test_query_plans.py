@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.catalog import REPORTS
 from tallyworks.operators.retention import billing
-from tallyworks.operators.sales import breakdowns, facts
+from tallyworks.operators.sales import facts
 from tallyworks.plans import quality, sales
 from tallyworks.sources.schemas import SALES_STAR, SUBSCRIPTION_TABLES
 from tallyworks.sources.tables import read_tables
@@ -85,8 +85,8 @@ class TestHotKeysAreSplit:
 
     def test_product_totals(self, spark, data_dir):
         items, orders, products, _ = read_tables(spark, data_dir, *SALES_STAR)
-        totals = breakdowns.product_totals(self.with_hot(items, "order_id"), orders, products)
-        self.assert_splits(totals, "order_id")
+        lines = facts.net_lines(self.with_hot(items, "order_id"), orders)
+        self.assert_splits(facts.product_totals(lines, products), "order_id")
 
     def test_enriched_payments(self, spark, data_dir):
         payments, subscribers = read_tables(spark, data_dir, *SUBSCRIPTION_TABLES)

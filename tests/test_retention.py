@@ -38,16 +38,15 @@ def test_charges_keep_the_signup_day_where_the_month_has_it(spark):
     subscribers = frame(
         spark, SUBSCRIBERS, "customer_id signup_date", ("A", "2024-01-31"), ("early", "2024-03-01")
     )
-    payments = frame(
-        spark, PAYMENTS, "customer_id transaction_date", ("A", "2024-04-29"), ("early", "2024-02-01")
-    )
+    paid = [("A", "2024-04-29"), ("early", "2024-02-01")]
+    payments = frame(spark, PAYMENTS, "customer_id transaction_date", *paid)
     due = values(billing.billing_schedule(payments, subscribers), "charge_date")
     assert due == [day("2024-01-31"), day("2024-02-29"), day("2024-03-31")]
 
 
 def ascending_payers(spark, count, recency=None):
     rows = [(f"C{n}", n if recency is None else recency, n + 1, n) for n in range(count)]
-    return spark.createDataFrame(rows, "customer_id string, recency int, frequency long, monetary long")
+    return spark.createDataFrame(rows, ["customer_id", "recency", "frequency", "monetary"])
 
 
 @pytest.mark.parametrize(
@@ -62,10 +61,10 @@ def ascending_payers(spark, count, recency=None):
 )
 def test_the_two_scorings_share_out_a_remainder_differently(spark, thirds, quantiles):
     rfm = ascending_payers(spark, len(thirds))
-    for score, expected in [(segments.score_by_thirds, thirds), (segments.score_by_quantiles, quantiles)]:
-        assert [row[1:] for row in values(score(rfm), "customer_id f_score m_score")] == list(
-            zip(expected, expected)
-        )
+    scorings = {segments.score_by_thirds: thirds, segments.score_by_quantiles: quantiles}
+    for score, expected in scorings.items():
+        scores = [row[1:] for row in values(score(rfm), "customer_id f_score m_score")]
+        assert scores == list(zip(expected, expected))
 
 
 def test_only_equal_thirds_split_payers_of_equal_recency(spark):
@@ -83,10 +82,9 @@ def test_only_equal_thirds_split_payers_of_equal_recency(spark):
 
 
 def test_payback_is_the_first_month_in_which_revenue_covers_the_spend(spark, tmp_path):
+    won = [("A", "ads"), ("idle", "ads"), ("B", "fair"), ("C", "friends")]
     tables = {
-        SUBSCRIBERS: records(
-            "customer_id acq_channel", ("A", "ads"), ("idle", "ads"), ("B", "fair"), ("C", "friends")
-        ),
+        SUBSCRIBERS: records("customer_id acq_channel", *won),
         PAYMENTS: records(
             "customer_id transaction_date amount",
             ("A", "2023-12-30", 40),

@@ -15,9 +15,8 @@ def one_line_orders(spark, columns, *rows):
 
 
 def test_returned_orders_are_revenue_and_cancelled_ones_are_not(spark):
-    items, orders = one_line_orders(
-        spark, "status", ("Completed", 100), ("Completed", 200), ("Returned", 600), ("Cancelled", 50)
-    )
+    sold = [("Completed", 100), ("Completed", 200), ("Returned", 600), ("Cancelled", 50)]
+    items, orders = one_line_orders(spark, "status", *sold)
     orders = orders.union(orders.where("status = 'Returned'"))
     assert values(kpis.revenue_margin(items, orders), "net_revenue") == [900]
     assert values(kpis.average_order_value(items, orders)) == [150]
@@ -41,8 +40,9 @@ def test_growth_skips_empty_months_but_not_for_the_yearly_comparison(spark):
     sales = one_line_orders(
         spark, "order_date", ("2024-01-05", 100), ("2024-03-05", 150), ("2025-03-31", 120)
     )
-    assert [row.mom_growth_pct for row in trends.monthly_revenue(*sales).collect()] == [None, 50, -20]
-    assert [row.yoy_growth_pct for row in trends.yoy_growth(*sales).collect()] == [None, None, -20]
+    monthly, yearly = trends.monthly_revenue(*sales), trends.yoy_growth(*sales)
+    assert [row.mom_growth_pct for row in monthly.collect()] == [None, 50, -20]
+    assert [row.yoy_growth_pct for row in yearly.collect()] == [None, None, -20]
 
 
 def test_trading_days_reach_further_back_than_calendar_days(spark):

@@ -21,7 +21,7 @@ class TestCsv:
     def test_every_value_survives_the_trip(self, spark, tmp_path):
         # Made-up texts that CSV writers and readers tend to change.
         texts = [None, "", " ", " a ", '"', '""', "a,b", "a\nb", "a\r\nb", "\r", "\\", '\\"', "\\N"]
-        texts += ["#a", "﻿a", "\0", "null", "😀", "é", "x" * 50_000]
+        texts += ["#a", "\ufeffa", "\0", "null", "😀", "é", "x" * 50_000]
         rows = [(text, text, "2024-03-10 02:30:00.000001", "-0.01") for text in texts]
         feed = frame(spark, SHIPMENTS_RAW, "shipment_id status ship_date shipping_cost", *rows)
         tables.write_table(feed, f"{tmp_path}/shipments_raw.csv", "csv")
@@ -99,9 +99,10 @@ class TestReleases:
         assert releases.read_all(spark, folder, "numbers").count() == 4
 
     def test_a_release_must_be_newer_than_the_current_one(self, spark, tmp_path):
-        with releases.publish(spark, str(tmp_path), 10):
+        folder = str(tmp_path)
+        with releases.publish(spark, folder, 10):
             pass
-        with pytest.raises(ValueError, match="release 10"), releases.publish(spark, str(tmp_path), 9):
+        with pytest.raises(ValueError, match="release 10"), releases.publish(spark, folder, 9):
             pass
 
     def test_upserts_write_only_changes_until_there_are_too_many(self, spark, tmp_path):

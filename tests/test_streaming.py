@@ -79,7 +79,8 @@ def test_a_late_repeat_is_quarantined_even_if_the_first_was_bad(spark, tmp_path,
 
 def test_a_running_query_rewrites_only_the_payers_that_it_touches(spark, tmp_path, land):
     def payments(*rows):
-        return arrow_table(PAYMENTS, records("transaction_id customer_id transaction_date plan", *rows))
+        columns = "transaction_id customer_id transaction_date plan"
+        return arrow_table(PAYMENTS, records(columns, *rows))
 
     table = PayerState(spark, str(tmp_path / "out"))
     landing_dir = land(payments((1, "A", "2024-05-01", "Team"), (2, "B", "2024-05-01", "Solo")))
@@ -99,6 +100,12 @@ def test_a_running_query_rewrites_only_the_payers_that_it_touches(spark, tmp_pat
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
 
 
+def test_batches_too_large_to_broadcast_give_the_same_revenue(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("tallyworks.streaming.revenue.MAX_BROADCAST_LINES", 0)
+    result = replay.stream_daily_revenue(spark, awkward_dir)
+    assert_matches_sql(result, sql_definition(replay.stream_daily_revenue), awkward_dir)
+
+
 def test_a_replay_into_a_table_that_is_in_use_is_refused(spark, empty_dir, tmp_path):
     replay.stream_payer_state(spark, empty_dir, str(tmp_path))
     with pytest.raises(FileExistsError):
