@@ -92,14 +92,17 @@ def operations_analysis_run(
 ) -> DataFrame:
     """Score and clean the raw feed, and report on the curated shipments."""
     shipments, feed = read_checked(spark, data_dir, *FULFILMENT_TABLES)
-    with publish(spark, output_dir or new_folder(spark, "operations-analysis")) as release:
+    with (
+        publish(spark, output_dir or new_folder(spark, "operations-analysis")) as release,
+        cached(scorecards.lane_tallies(shipments)) as lanes,
+    ):
         release.write_all(
             {
                 "cleaned_feed": cleaning.clean_shipments(feed),
                 "rule_counts": checks.rule_counts(feed),
-                "service": scorecards.operations_headline(shipments),
-                "warehouses": scorecards.warehouse_sla(shipments),
-                "carriers": scorecards.carrier_scorecard(shipments),
+                "service": scorecards.operations_headline(lanes),
+                "warehouses": scorecards.warehouse_sla(lanes),
+                "carriers": scorecards.carrier_scorecard(lanes),
                 "stages": lead_times.bottleneck_stages(shipments, sample=True),
             }
         )

@@ -160,17 +160,21 @@ def _write_retention_panels(release: Release, payments: DataFrame, subscribers:
 
 
 def _write_operations_panels(release: Release, shipments: DataFrame, feed: DataFrame) -> None:
-    sites = scorecards.service_levels(shipments, "warehouse_id", "warehouse_city")
-    days = scorecards.daily_on_time(shipments, min_days=MIN_ROLLING_DAYS, rounded=False)
-    with cached(checks.rule_counts(feed)) as counts:
+    tallies = scorecards.shipment_tallies(shipments)
+    days = scorecards.daily_on_time(tallies, min_days=MIN_ROLLING_DAYS, rounded=False)
+    with (
+        cached(scorecards.lane_tallies(shipments)) as lanes,
+        cached(checks.rule_counts(feed)) as counts,
+    ):
+        sites = scorecards.service_levels(lanes, "warehouse_id", "warehouse_city")
         score = checks.dq_score(counts, rules.DASHBOARD)
         release.write_all(
             {
-                "kpi": scorecards.service_levels(shipments),
+                "kpi": scorecards.service_levels(lanes),
                 "warehouse": threshold_bands(sites, "on_time_pct", scorecards.ON_TIME_BANDS),
-                "carrier": scorecards.service_levels(shipments, "carrier"),
+                "carrier": scorecards.service_levels(lanes, "carrier"),
                 "day": days,
-                "product_line": scorecards.status_mix(shipments),
+                "product_line": scorecards.status_mix(lanes),
                 "quality": threshold_bands(score, "dq_score_pct", rules.SCORE_BANDS),
                 "quality_rule": checks.dq_rule_breakdown(counts),
             }

@@ -1,41 +1,49 @@
 """Punctuality and cost of the curated shipments, by their stored status.
 
-Means include failed shipments, whose durations are filled too. Each report is one scan with a
-partial aggregation, so a site that ships most of the volume sends on one row per task, and the
-windows see only a row per site, carrier or day.
+Means include failed shipments, whose durations are filled too.
+
+The reports take *tallies*: rows of counts and sums that add up. Those of single shipments will do,
+and a job with several reports passes them ``lane_tallies`` so that the table is read once. A site
+that ships most of the volume sends on one row per task either way, and the windows see only a row
+per site, carrier or day.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.arithmetic import money, percent, ratio, rounded_percent, rounded_ratio
-from tallyworks.functions.columns import ColumnOrName, named
+from tallyworks.functions.columns import named
 from tallyworks.operators.reshape import grand_total, threshold_bands
 from tallyworks.sources.schemas import FAILED, LATE, ON_TIME
 
 ON_TIME_TARGET_PCT = 90
 ON_TIME_BANDS = (80, ON_TIME_TARGET_PCT)
 
-_SUMMED = ("processing_days", "transit_days", "total_days", "shipping_cost")
+_OUTCOMES = {"on_time": ON_TIME, "late": LATE, "failed": FAILED}
+_AMOUNTS = ("processing_days", "transit_days", "total_days", "shipping_cost")
 
 
-def shipment_totals(shipments: DataFrame, *by: ColumnOrName) -> DataFrame:
-    """Per group: ``shipments``, ``on_time``, ``late`` and ``failed``, and summed days and cost."""
-    status = F.col("status")
-    return shipments.groupBy(*by).agg(
-        *named(
-            shipments=F.count("*"),
-            on_time=F.count_if(status == ON_TIME),
-            late=F.count_if(status == LATE),
-            failed=F.count_if(status == FAILED),
-        ),
-        *(F.sum(name).alias(name) for name in _SUMMED),
-    )
+def shipment_tallies(shipments: DataFrame) -> DataFrame:
+    """Each shipment with 1 in ``shipments``, and 1 or 0 in ``on_time``, ``late`` and ``failed``."""
+    flags = {name: (F.col("status") == status).cast("int") for name, status in _OUTCOMES.items()}
+    return shipments.withColumns({"shipments": F.lit(1), **flags})
+
+
+def add_up(tallies: DataFrame, *by: str) -> DataFrame:
+    """One tally per group."""
+    sums = [f"coalesce(sum({name}), 0) AS {name}" for name in ("shipments", *_OUTCOMES, *_AMOUNTS)]
+    return tallies.groupBy(*by).agg(*map(F.expr, sums))
+
+
+def lane_tallies(shipments: DataFrame) -> DataFrame:
+    """One tally per site, carrier and product line: enough for every report but the daily one."""
+    lane = ("warehouse_id", "warehouse_city", "carrier", "product_line")
+    return add_up(shipment_tallies(shipments), *lane)
 
 
-def service_levels(shipments: DataFrame, *by: str) -> DataFrame:
+def service_levels(tallies: DataFrame, *by: str) -> DataFrame:
     """Unrounded punctuality, failure rate, cost and lead time per group, for charts."""
-    return shipment_totals(shipments, *by).select(
+    return add_up(tallies, *by).select(
         *by,
         "shipments",
         *named(
@@ -47,9 +55,9 @@ def service_levels(shipments: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def operations_headline(shipments: DataFrame) -> DataFrame:
+def operations_headline(tallies: DataFrame) -> DataFrame:
     """One row: the share of each outcome, and the mean durations and cost."""
-    return shipment_totals(shipments).select(
+    return add_up(tallies).select(
         "shipments",
         *named(
             on_time_pct=_share("on_time"),
@@ -63,10 +71,10 @@ def operations_headline(shipments: DataFrame) -> DataFrame:
     )
 
 
-def warehouse_sla(shipments: DataFrame) -> DataFrame:
+def warehouse_sla(tallies: DataFrame) -> DataFrame:
     """Each site and city, worst first, in a ``band`` by its unrounded on-time rate."""
     on_time_pct = percent("on_time", "shipments")
-    sites = shipment_totals(shipments, "warehouse_id", "warehouse_city")
+    sites = add_up(tallies, "warehouse_id", "warehouse_city")
     return (
         threshold_bands(sites, on_time_pct, ON_TIME_BANDS)
         .orderBy(on_time_pct, "warehouse_id", "warehouse_city")
@@ -86,7 +94,7 @@ def warehouse_sla(shipments: DataFrame) -> DataFrame:
     )
 
 
-def carrier_scorecard(shipments: DataFrame) -> DataFrame:
+def carrier_scorecard(tallies: DataFrame) -> DataFrame:
     """Each carrier, best first.
 
     ``cost_per_on_time_delivery`` spreads the carrier's whole cost over its on-time deliveries.
@@ -95,7 +103,7 @@ def carrier_scorecard(shipments: DataFrame) -> DataFrame:
     """
     shipments_times_on_time = F.col("shipments").cast("decimal(18,0)") * F.col("on_time")
     return (
-        shipment_totals(shipments, "carrier")
+        add_up(tallies, "carrier")
         .select(
             "carrier",
             "shipments",
@@ -113,7 +121,7 @@ def carrier_scorecard(shipments: DataFrame) -> DataFrame:
 
 
 def daily_on_time(
-    shipments: DataFrame,
+    tallies: DataFrame,
     days: int = 30,
     *,
     min_days: int = 1,
@@ -131,7 +139,7 @@ def daily_on_time(
     rolling = share(F.sum("on_time").over(recent), F.sum("shipments").over(recent))
     is_settled = F.count("*").over(recent) >= min_days
     return (
-        shipment_totals(shipments, "ship_date")
+        add_up(tallies, "ship_date")
         .select(
             "ship_date",
             "shipments",
@@ -142,18 +150,17 @@ def daily_on_time(
     )
 
 
-def status_mix(shipments: DataFrame, by: str = "product_line") -> DataFrame:
+def status_mix(tallies: DataFrame, by: str = "product_line") -> DataFrame:
     """The count and unrounded share of each outcome per group."""
-    outcomes = ("on_time", "late", "failed")
-    shares = [percent(outcome, "shipments").alias(f"{outcome}_pct") for outcome in outcomes]
-    return shipment_totals(shipments, by).select(by, "shipments", *outcomes, *shares)
+    shares = [percent(outcome, "shipments").alias(f"{outcome}_pct") for outcome in _OUTCOMES]
+    return add_up(tallies, by).select(by, "shipments", *_OUTCOMES, *shares)
 
 
-def on_time_excluding(shipments: DataFrame, by: str = "warehouse_id") -> DataFrame:
+def on_time_excluding(tallies: DataFrame, by: str = "warehouse_id") -> DataFrame:
     """For each group, the on-time rate of all other shipments: how far it drags the whole down."""
     on_time, total = grand_total("on_time"), grand_total("shipments")
     return (
-        shipment_totals(shipments, by)
+        add_up(tallies, by)
         .select(
             by,
             "shipments",
@@ -167,10 +174,10 @@ def on_time_excluding(shipments: DataFrame, by: str = "warehouse_id") -> DataFra
     )
 
 
-def failure_hotspots(shipments: DataFrame) -> DataFrame:
+def failure_hotspots(tallies: DataFrame) -> DataFrame:
     """Each warehouse and carrier's share of all failures, beside its share of all shipments."""
     return (
-        shipment_totals(shipments, "warehouse_id", "carrier")
+        add_up(tallies, "warehouse_id", "carrier")
         .select(
             "warehouse_id",
             "carrier",
@@ -187,7 +194,7 @@ def failure_hotspots(shipments: DataFrame) -> DataFrame:
 
 
 def carrier_switch_savings(
-    shipments: DataFrame, preferred: str = "DHL", failure_cost: int = 40
+    tallies: DataFrame, preferred: str = "DHL", failure_cost: int = 40
 ) -> DataFrame:
     """What each other carrier's volume would cost at the preferred one's rates from that site.
 
@@ -199,7 +206,7 @@ def carrier_switch_savings(
     its_volume = F.col("preferred.shipments")
     at_its_cost = volume * F.col("preferred.cost")
     return (
-        shipment_totals(shipments, "warehouse_id", "carrier")
+        add_up(tallies, "warehouse_id", "carrier")
         .withColumn("cost", F.col("shipping_cost") + F.col("failed") * failure_cost)
         .withColumn("preferred", F.max(record).over(Window.partitionBy("warehouse_id")))
         .where(~is_preferred)

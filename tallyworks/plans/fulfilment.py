@@ -25,42 +25,42 @@ def classify_sla(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def operations_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time, late and failed rates, lead times and shipping cost."""
-    return scorecards.operations_headline(read_table(spark, data_dir, SHIPMENTS))
+    return scorecards.operations_headline(_tallies(spark, data_dir))
 
 
 def warehouse_sla(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each warehouse's punctuality, stage times and cost, banded against the 90% target."""
-    return scorecards.warehouse_sla(read_table(spark, data_dir, SHIPMENTS))
+    return scorecards.warehouse_sla(_tallies(spark, data_dir))
 
 
 def carrier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's punctuality, failures, speed and cost per on-time delivery."""
-    return scorecards.carrier_scorecard(read_table(spark, data_dir, SHIPMENTS))
+    return scorecards.carrier_scorecard(_tallies(spark, data_dir))
 
 
 def daily_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The on-time rate per dispatch day, with its thirty-day rolling rate."""
-    return scorecards.daily_on_time(read_table(spark, data_dir, SHIPMENTS))
+    return scorecards.daily_on_time(_tallies(spark, data_dir))
 
 
 def status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mix of on-time, late and failed shipments per product line."""
-    return scorecards.status_mix(read_table(spark, data_dir, SHIPMENTS))
+    return scorecards.status_mix(_tallies(spark, data_dir))
 
 
 def on_time_excluding(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the overall on-time rate would be without each warehouse."""
-    return scorecards.on_time_excluding(read_table(spark, data_dir, SHIPMENTS))
+    return scorecards.on_time_excluding(_tallies(spark, data_dir))
 
 
 def failure_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse and carrier pairs where failed deliveries cluster."""
-    return scorecards.failure_hotspots(read_table(spark, data_dir, SHIPMENTS))
+    return scorecards.failure_hotspots(_tallies(spark, data_dir))
 
 
 def carrier_switch_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What moving each carrier's volume to the preferred one would do to failures and cost."""
-    return scorecards.carrier_switch_savings(read_table(spark, data_dir, SHIPMENTS))
+    return scorecards.carrier_switch_savings(_tallies(spark, data_dir))
 
 
 def bottleneck_stages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +86,7 @@ def late_cause_by_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def lead_time_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the lead time is due to the warehouse, the carrier and the product line."""
     return effects.lead_time_effects(read_table(spark, data_dir, SHIPMENTS))
+
+
+def _tallies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scorecards.shipment_tallies(read_table(spark, data_dir, SHIPMENTS))

@@ -1,5 +1,6 @@
 """The Spark session that the command line runs in, and running several actions in one."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -21,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
+_CHANGING_SETTINGS = threading.RLock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults, below ``settings`` and those of ``spark-submit``."""
@@ -32,15 +35,19 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of the settings that the session has no value for."""
-    applied = _unset(spark, settings)
-    for name, value in applied.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in applied:
-            spark.conf.unset(name)
+    """Within the block, apply those of the settings that the session has no value for.
+
+    Threads take turns, so that none takes the settings away from another. Keep the block short.
+    """
+    with _CHANGING_SETTINGS:
+        applied = _unset(spark, settings)
+        for name, value in applied.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name in applied:
+                spark.conf.unset(name)
 
 
 def in_parallel(

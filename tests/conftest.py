@@ -18,7 +18,10 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
+        # These three only lower the fixed cost of the many tiny queries.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "3000")
         # A zone with daylight saving, so that results which depended on it would show.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()

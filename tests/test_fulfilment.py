@@ -7,6 +7,10 @@ from tallyworks.sources.schemas import SHIPMENTS, SHIPMENTS_RAW
 from tests.support import frame, values
 
 
+def tallies(spark, columns, *rows):
+    return scorecards.shipment_tallies(frame(spark, SHIPMENTS, columns, *rows))
+
+
 def test_delivery_at_the_promised_instant_is_on_time(spark):
     delivered = ("2024-01-08", "2024-01-08 00:00:00.000001", None)
     feed = frame(spark, SHIPMENTS_RAW, "delivery_date", *delivered)
@@ -20,9 +24,8 @@ def test_delivery_at_the_promised_instant_is_on_time(spark):
 
 
 def test_cost_per_on_time_delivery_spreads_the_whole_cost(spark):
-    shipments = frame(
-        spark, SHIPMENTS, "shipping_cost status", (10, "On-time"), (20, "On-time"), (30, "Late")
-    )
+    shipped = [(10, "On-time"), (20, "On-time"), (30, "Late")]
+    shipments = tallies(spark, "shipping_cost status", *shipped)
     costs = "cost_per_on_time_delivery avg_cost_over_on_time_count"
     assert values(scorecards.carrier_scorecard(shipments), costs) == [(30, 10)]
 
@@ -47,21 +50,20 @@ def test_stage_spread_and_tail(spark, days, sample, expected):
 )
 def test_the_rolling_rate_is_a_ratio_of_totals(spark, options, rolling):
     shipped = [("2024-01-01", "On-time"), *[("2024-06-01", "Late")] * 3]
-    shipments = frame(spark, SHIPMENTS, "ship_date status", *shipped)
+    shipments = tallies(spark, "ship_date status", *shipped)
     days = scorecards.daily_on_time(shipments, **options)
     assert [row[-1] for row in values(days)] == rolling
 
 
 def test_the_band_goes_by_the_unrounded_rate(spark):
     statuses = ["On-time"] * 17_999 + ["Late"] * 2_000
-    sites = scorecards.warehouse_sla(frame(spark, SHIPMENTS, "status", *statuses))
+    sites = scorecards.warehouse_sla(tallies(spark, "status", *statuses))
     assert values(sites, "on_time_pct band") == [(90, "warning")]
 
 
 def test_switching_is_priced_at_the_preferred_carriers_record_at_that_site(spark):
-    shipments = frame(
+    shipments = tallies(
         spark,
-        SHIPMENTS,
         "warehouse_id carrier shipping_cost status",
         ("W1", "UPS", 12, "On-time"),
         ("W1", "UPS", 14, "Failed"),

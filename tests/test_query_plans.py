@@ -10,6 +10,7 @@ from tallyworks.catalog import REPORTS
 from tallyworks.operators.retention import billing
 from tallyworks.operators.sales import facts
 from tallyworks.plans import quality, sales
+from tallyworks.session import in_parallel
 from tallyworks.sources.schemas import SALES_STAR, SUBSCRIPTION_TABLES
 from tallyworks.sources.tables import read_tables
 from tests.support import settings
@@ -26,10 +27,10 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", sorted(set(REPORTS) - {"acquisition_payback"}))
-def test_no_report_pairs_all_rows_or_leaves_the_jvm(spark, awkward_dir, name):
-    plan = plan_of(REPORTS[name](spark, awkward_dir))
-    assert not re.search("CartesianProduct|NestedLoopJoin|Python|InPandas|InArrow", plan)
+def test_no_report_pairs_all_rows_or_leaves_the_jvm(spark, awkward_dir):
+    plans = in_parallel(spark, lambda report: plan_of(report(spark, awkward_dir)), REPORTS.values())
+    unwanted = re.compile("CartesianProduct|NestedLoopJoin|Python|InPandas|InArrow")
+    assert [name for name, plan in zip(REPORTS, plans) if unwanted.search(plan)] == []
 
 
 def test_scans_read_only_what_is_needed(spark, data_dir):

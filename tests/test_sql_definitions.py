@@ -1,5 +1,7 @@
 """Every report and job that SQL can state returns what its SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyworks.catalog import JOBS, REPORTS, sql_definition
@@ -8,13 +10,26 @@ from tests.support import assert_matches_sql
 DEFINED = {name: query for name, query in (REPORTS | JOBS).items() if sql_definition(query)}
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def data_dir(request, data_root, awkward_dir, empty_dir) -> str:
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_root, awkward_dir, empty_dir):
+    """Runs the selected comparisons several at a time, as each leaves most cores idle."""
     folders = {"sample": str(data_root / "sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
-    return folders[request.param]
+
+    def compare(name: str, data: str) -> None:
+        query = DEFINED[name]
+        assert_matches_sql(query(spark, folders[data]), sql_definition(query), folders[data])
+
+    selected = [
+        (test.callspec.params["name"], test.callspec.params["data"])
+        for test in request.session.items
+        if test.module is request.module
+    ]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_result_matches_sql(spark, data_dir, name):
-    query = DEFINED[name]
-    assert_matches_sql(query(spark, data_dir), sql_definition(query), data_dir)
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+def test_result_matches_sql(comparisons, name, data):
+    comparisons[name, data].result()
