@@ -12,6 +12,7 @@ from tallyworks.jobs.loads import NAMESPACES, load_exports
 from tallyworks.jobs.refresh import TARGETS, last_refresh, refresh_dashboards
 from tallyworks.plans.sales import sales_kpi_slices
 from tallyworks.session import build_session
+from tallyworks.sources.schemas import SchemaMismatch
 from tallyworks.sources.tables import FORMATS, write_table
 from tallyworks.streaming.feed import CleanedFeed, DailyQuality, WeeklyOnTime
 from tallyworks.streaming.payers import PayerState
@@ -36,7 +37,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if arguments.command == "stream" and arguments.name == "daily_revenue" and not arguments.data:
         parser.error("daily_revenue needs --data, the folder that holds the orders")
-    arguments.run(build_session(), arguments)
+    try:
+        arguments.run(build_session(), arguments)
+    except (FileNotFoundError, FileExistsError, SchemaMismatch) as problem:
+        parser.exit(1, f"{parser.prog}: {problem}\n")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -78,6 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True, help="the folder in which Parquet files land")
     stream.add_argument("--data", help="for daily_revenue: the folder that holds the orders")
     stream.add_argument("--interval", help="keep running and look this often, e.g. '1 minute'")
+    stream.add_argument("--partitions", type=int, help="of the state; fixed by the first start")
     return parser
 
 
@@ -123,7 +128,7 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Bring a live table up to date, or keep it so."""
     kind = LIVE_TABLES[arguments.name]
     table = kind(spark, arguments.output, *([arguments.data] if kind is DailyRevenue else []))
-    table.start(arguments.landing, arguments.interval).awaitTermination()
+    table.start(arguments.landing, arguments.interval, arguments.partitions).awaitTermination()
 
 
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:

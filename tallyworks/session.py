@@ -28,26 +28,26 @@ _CHANGING_SETTINGS = threading.RLock()
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults, below ``settings`` and those of ``spark-submit``."""
     spark = SparkSession.builder.appName("tallyworks").config(map=settings or {}).getOrCreate()
-    for name, value in _unset(spark, DEFAULT_SETTINGS).items():
-        spark.conf.set(name, value)
+    _apply(spark, _unset(spark, DEFAULT_SETTINGS))
     return spark
 
 
 @contextmanager
-def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of the settings that the session has no value for.
+def temporary_settings(
+    spark: SparkSession, defaults: Mapping[str, str], overrides: Mapping[str, str] | None = None
+) -> Iterator[None]:
+    """Within the block, apply the overrides, and the defaults that the session has no value for.
 
     Threads take turns, so that none takes the settings away from another. Keep the block short.
     """
     with _CHANGING_SETTINGS:
-        applied = _unset(spark, settings)
-        for name, value in applied.items():
-            spark.conf.set(name, value)
+        applied = {**_unset(spark, defaults), **(overrides or {})}
+        before = {name: spark.conf.get(name, None) for name in applied}
+        _apply(spark, applied)
         try:
             yield
         finally:
-            for name in applied:
-                spark.conf.unset(name)
+            _apply(spark, before)
 
 
 def in_parallel(
@@ -64,3 +64,11 @@ def in_parallel(
 
 def _unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

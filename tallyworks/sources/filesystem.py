@@ -10,6 +10,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    storage, location = _resolve(spark, path)
+    return storage.makeQualified(location).toString()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file. Unlike a rename, this is atomic on object stores too."""
     storage, location = _resolve(spark, path)

@@ -69,8 +69,8 @@ def point_catalog_at(spark: SparkSession, namespace: str, paths: Mapping[str, st
     The tables are external. One that exists is moved to its new folder, and never dropped.
     """
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": namespace})
-    for name, path in paths.items():
-        table = f"{namespace}.{name}"
+    for name, folder in paths.items():
+        table, path = f"{namespace}.{name}", filesystem.absolute(spark, folder)
         if spark.catalog.tableExists(table):
             arguments = {"table": table, "path": path}
             spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :path", arguments)

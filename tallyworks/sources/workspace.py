@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.session import with_defaults
+from tallyworks.session import temporary_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -45,7 +45,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute the rows once for all actions in the block. Lost parts are recomputed."""
-    with with_defaults(rows.sparkSession, _ADAPTIVE_CACHING):
+    with temporary_settings(rows.sparkSession, _ADAPTIVE_CACHING):
         rows.persist()
     try:
         rows.select().write.format("noop").mode("append").save()

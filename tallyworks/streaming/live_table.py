@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.operators.reshape import stack
-from tallyworks.session import with_defaults
+from tallyworks.session import temporary_settings
 from tallyworks.sources.keyed_table import KeyedTable
 from tallyworks.sources.releases import Release, latest_number, publish
 from tallyworks.sources.schemas import TableSpec
@@ -28,6 +28,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
@@ -40,8 +41,14 @@ class LiveTable(ABC):
         self.spark = spark
         self.output_dir = output_dir
 
-    def start(self, landing_dir: str, interval: str | None = None) -> StreamingQuery:
-        """Look for new files at every ``interval``, or without one take what is there and stop."""
+    def start(
+        self, landing_dir: str, interval: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Look for new files at every ``interval``, or without one take what is there and stop.
+
+        The first start fixes for good how many ``partitions`` the state has; by default as many as
+        the session has shuffle partitions. Each costs a little time in every batch.
+        """
         arrivals = self.spark.readStream.schema(self.source.ddl).parquet(landing_dir)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
@@ -51,13 +58,14 @@ class LiveTable(ABC):
             .trigger(**trigger)
             .foreachBatch(self._publish)
         )
+        spread = {SHUFFLE_PARTITIONS: str(partitions)} if partitions else {}
         # A query copies the session's settings as it starts, so they need not stay changed.
-        with with_defaults(self.spark, STATE_SETTINGS):
+        with temporary_settings(self.spark, STATE_SETTINGS, spread):
             return writer.start()
 
-    def catch_up(self, landing_dir: str) -> None:
+    def catch_up(self, landing_dir: str, partitions: int | None = None) -> None:
         """Take in the files that have landed since the last run, and wait until that is done."""
-        self.start(landing_dir).awaitTermination()
+        self.start(landing_dir, partitions=partitions).awaitTermination()
 
     @abstractmethod
     def read(self) -> DataFrame:

@@ -14,7 +14,7 @@ from tallyworks.sources import filesystem
 from tallyworks.sources.tables import read_checked
 from tallyworks.sources.workspace import new_folder
 from tallyworks.streaming.feed import CleanedFeed, DailyQuality, WeeklyOnTime
-from tallyworks.streaming.live_table import LiveTable
+from tallyworks.streaming.live_table import SHUFFLE_PARTITIONS, LiveTable
 from tallyworks.streaming.payers import PayerState
 from tallyworks.streaming.revenue import DailyRevenue
 
@@ -25,17 +25,20 @@ def replay(table: LiveTable, data_dir: str, by: str, deliveries: int = DELIVERIE
     """Land the table's source, unchanged, in deliveries of ascending ``by``, a required column.
 
     The stream is started anew for each delivery, and so resumes from its checkpoint every time.
+    Its state gets a partition per input split, up to the session's shuffle partitions.
     """
     if filesystem.exists(table.spark, f"{table.output_dir}/_checkpoint"):
         raise FileExistsError(f"a replay would double the rows of {table.output_dir}")
     (rows,) = read_checked(table.spark, data_dir, table.source)
     landing_dir = new_folder(table.spark, "landing")
+    splits = max(rows.rdd.getNumPartitions(), 1)
+    partitions = min(splits, int(table.spark.conf.get(SHUFFLE_PARTITIONS)))
     cuts = rows.approxQuantile(by, [step / deliveries for step in range(1, deliveries)], 0.01)
     for low, high in pairwise([None, *sorted({int(cut) for cut in cuts}), None]):
         delivery = rows if low is None else rows.where(F.col(by) > low)
         delivery = delivery if high is None else delivery.where(F.col(by) <= high)
         delivery.write.parquet(landing_dir, mode="append")
-        table.catch_up(landing_dir)
+        table.catch_up(landing_dir, partitions)
     return table.read()
 
 

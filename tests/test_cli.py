@@ -24,6 +24,12 @@ def test_a_report_is_shown(awkward_dir, capsys):
     assert "late_arrival_pct" in capsys.readouterr().out
 
 
+def test_a_missing_table_ends_the_run_with_a_message(tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["report", "monthly_churn", "--data", str(tmp_path)])
+    assert "holds none of payments.parquet" in capsys.readouterr().err
+
+
 def test_filtered_slices_are_saved_as_csv(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "slices")
     filters = ["--start", "2024-12-01", "--channels", "North", "north"]

@@ -1,5 +1,7 @@
 """What the batch jobs publish, and how they behave when they are stopped or run again."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,7 +57,7 @@ class TestLoads:
     def test_a_second_load_replaces_the_tables_in_the_catalog(self, spark, tmp_path, out):
         for name in ("first", "second"):
             csv_dir = self.exports(tmp_path / name, [f"Solo,{name},2024-01-01,AA,ads,9.50"])
-            loads.load_exports(spark, "subs", csv_dir, out, catalog=True)
+            loads.load_exports(spark, "subs", csv_dir, os.path.relpath(out), catalog=True)
             assert values(spark.sql("SELECT customer_id FROM subs.subscribers")) == [name]
 
     def test_loaded_values_equal_the_exported_ones(self, spark, awkward_dir, out):

@@ -11,7 +11,7 @@ from tallyworks.sources.releases import latest
 from tallyworks.sources.schemas import PAYMENTS, SHIPMENTS_RAW
 from tallyworks.streaming import replay
 from tallyworks.streaming.feed import CleanedFeed, DailyQuality, WeeklyOnTime
-from tallyworks.streaming.live_table import STATE_SETTINGS
+from tallyworks.streaming.live_table import SHUFFLE_PARTITIONS, STATE_SETTINGS
 from tallyworks.streaming.payers import PayerState
 from tallyworks.streaming.revenue import DailyRevenue
 from tests.support import arrow_table, assert_matches_sql, records, stop_before_publishing, values
@@ -51,7 +51,7 @@ def test_stops_lose_and_double_nothing(spark, awkward_dir, tmp_path, land, kind,
         for start, end in [(0, 40), (40, 200), (200, len(rows))]
     )
 
-    table.catch_up(land(first))
+    table.catch_up(land(first), partitions=3)
     landing_dir = land(second)
     with stop_before_publishing():
         table.catch_up(landing_dir)
@@ -84,12 +84,14 @@ def test_a_running_query_rewrites_only_the_payers_that_it_touches(spark, tmp_pat
 
     table = PayerState(spark, str(tmp_path / "out"))
     landing_dir = land(payments((1, "A", "2024-05-01", "Team"), (2, "B", "2024-05-01", "Solo")))
-    query = table.start(landing_dir, interval="100 milliseconds")
+    query = table.start(landing_dir, interval="100 milliseconds", partitions=2)
     try:
         query.processAllAvailable()
         land(payments((3, "A", "2024-01-01", "Solo")))
         query.processAllAvailable()
-        assert "rocksdbSstFileSize" in query.recentProgress[0].stateOperators[0].customMetrics
+        (state,) = query.recentProgress[0].stateOperators
+        assert "rocksdbSstFileSize" in state.customMetrics
+        assert state.numShufflePartitions == 2
     finally:
         query.stop()
     assert values(table.read(), "customer_id active_months current_plan") == [
@@ -98,6 +100,7 @@ def test_a_running_query_rewrites_only_the_payers_that_it_touches(spark, tmp_pat
     ]
     assert values(latest(spark, table.output_dir).read("changes"), "customer_id") == ["A"]
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+    assert spark.conf.get(SHUFFLE_PARTITIONS) == "8"
 
 
 def test_batches_too_large_to_broadcast_give_the_same_revenue(spark, awkward_dir, monkeypatch):
