@@ -2,6 +2,7 @@
 
 import argparse
 import datetime as dt
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if arguments.command == "stream" and arguments.name == "daily_revenue" and not arguments.data:
         parser.error("daily_revenue needs --data, the folder that holds the orders")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tallyworks").setLevel(logging.INFO)
     try:
         arguments.run(build_session(), arguments)
     except (FileNotFoundError, FileExistsError, SchemaMismatch) as problem:

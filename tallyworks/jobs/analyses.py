@@ -106,8 +106,9 @@ def operations_analysis_run(
                 "stages": lead_times.bottleneck_stages(shipments, sample=True),
             }
         )
+        counts = release.read("rule_counts")
         figures = side_by_side(
-            checks.dq_score(release.read("rule_counts"), rules.ANALYSIS),
+            checks.dq_score(counts, rules.ANALYSIS),
             release.read("cleaned_feed").agg(F.count("*").alias("kept")),
             release.read("service"),
         )
@@ -121,5 +122,5 @@ def operations_analysis_run(
             "on_time_pct",
             "avg_lead_time_days",
         )
-        release.write("headline", headline)
+        release.write_all({"headline": headline, "rule_hits": checks.dq_rule_breakdown(counts)})
     return release.read("headline")

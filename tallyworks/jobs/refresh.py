@@ -6,6 +6,8 @@ refresh that built it, so a call that finds a refresh unfinished knows which das
 and the call after a finished one builds everything anew.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,9 @@ from tallyworks.sources.workspace import new_folder
 
 TARGETS = (*DASHBOARDS, ALL)
 
-_LOG = "refreshes"
+_FINISHED = "refreshes"
+
+logger = logging.getLogger(__name__)
 
 
 def refresh_dashboards(
@@ -35,21 +39,22 @@ def refresh_dashboards(
     if target not in TARGETS:
         raise ValueError(f"target must be one of {TARGETS}, not {target!r}")
     names = list(DASHBOARDS) if target == ALL else [target]
-    number = latest_number(spark, f"{output_dir}/{_LOG}") + 1
+    number = latest_number(spark, f"{output_dir}/{_FINISHED}") + 1
     pending = [name for name in names if latest_number(spark, f"{output_dir}/{name}") < number]
+    logger.info("refresh %d still lacks %s", number, ", ".join(pending) or "nothing")
     chosen = pending[:stop_after]
     for name in chosen:
         _publish(spark, DASHBOARDS[name], data_dir, f"{output_dir}/{name}", number)
     if chosen == pending:
         summaries = [latest(spark, f"{output_dir}/{name}").read("summary") for name in names]
-        with publish(spark, f"{output_dir}/{_LOG}", number) as release:
+        with publish(spark, f"{output_dir}/{_FINISHED}", number) as release:
             release.write("summary", stack(summaries))
     return chosen
 
 
 def last_refresh(spark: SparkSession, output_dir: str) -> DataFrame:
     """Per dashboard of the last finished refresh: its input rows, data date and headline."""
-    return latest(spark, f"{output_dir}/{_LOG}").read("summary")
+    return latest(spark, f"{output_dir}/{_FINISHED}").read("summary")
 
 
 def refresh_all_dashboards(
@@ -60,9 +65,9 @@ def refresh_all_dashboards(
     The second sitting knows of the first only through the output folder, as a restart would.
     """
     output_dir = output_dir or new_folder(spark, "dashboards")
-    number = latest_number(spark, f"{output_dir}/{_LOG}")
+    number = latest_number(spark, f"{output_dir}/{_FINISHED}")
     refresh_dashboards(spark, data_dir, output_dir, stop_after=1)
-    if latest_number(spark, f"{output_dir}/{_LOG}") == number:
+    if latest_number(spark, f"{output_dir}/{_FINISHED}") == number:
         refresh_dashboards(spark, data_dir, output_dir)
     return last_refresh(spark, output_dir)
 

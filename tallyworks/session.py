@@ -1,4 +1,4 @@
-"""The Spark session that the command line runs in, and running several actions in one."""
+"""Building a Spark session, adjusting its settings, and running several actions in it at once."""
 
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping

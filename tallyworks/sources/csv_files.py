@@ -7,8 +7,9 @@ fields, which may hold line breaks. Nothing is trimmed.
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyworks.sources.schemas import SchemaMismatch, TableSpec
+from tallyworks.sources.schemas import Field, SchemaMismatch, TableSpec
 
 MALFORMED = "malformed_record"
 
@@ -18,7 +19,7 @@ WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    # A file whose fields may hold line breaks is read by a single task, so it must stay small.
+    # A file with line breaks in its fields is read by a single task, so files must stay small.
     "maxRecordsPerFile": 1_000_000,
 }
 
@@ -43,28 +44,50 @@ def read_csv(
 
     A record that does not fit its types fails the read too, unless ``keep_malformed`` is set. The
     column ``MALFORMED`` then holds its text, and is null for all other records.
+
+    Large files are split between tasks, unless a scan finds line breaks inside their fields.
     """
+    lines = spark.read.text(path)
+    file_count = len(lines.inputFiles())
     header = spark.read.csv(path, header=True, escape='"').columns
-    declared = {field.csv_name: field for field in spec.fields if field.name not in header}
-    declared |= {field.name: field for field in spec.fields}
-    extra = [MALFORMED] if keep_malformed else []
-    types = {name: declared[name].type if name in declared else "string" for name in header + extra}
+    bound = _bind(header, spec)
 
+    sources = {field.name: f"`{name}`" for name, field in bound.items()}
+    is_complete = len(sources) == len(spec.fields)
+    if file_count == 1:
+        sources = _ARRIVAL_COLUMNS | sources
+    if missing := [name for name in spec.columns if name not in sources]:
+        raise SchemaMismatch(f"{path} lacks the {spec.name} columns {', '.join(missing)}")
+
+    has_large_files = lines.rdd.getNumPartitions() > file_count
+    extra = [MALFORMED] if keep_malformed else []
+    types = {name: bound[name].type if name in bound else "string" for name in header + extra}
     rows = spark.read.csv(
         path,
         schema=", ".join(f"`{name}` {column_type}" for name, column_type in types.items()),
         header=True,
         enforceSchema=False,
         escape='"',
-        multiLine=True,
+        multiLine=not (is_complete and has_large_files and _is_one_record_per_line(lines)),
         nullValue=_NEVER_IN_A_FILE,
         mode="PERMISSIVE" if keep_malformed else "FAILFAST",
         columnNameOfCorruptRecord=MALFORMED,
     )
-
-    sources = {declared[name].name: f"`{name}`" for name in header if name in declared}
-    if len(sources) < len(spec.fields) and len(rows.inputFiles()) == 1:
-        sources = _ARRIVAL_COLUMNS | sources
-    if missing := [name for name in spec.columns if name not in sources]:
-        raise SchemaMismatch(f"{path} lacks the {spec.name} columns {', '.join(missing)}")
     return rows.selectExpr(*(f"{sources[name]} AS {name}" for name in spec.columns), *extra)
+
+
+def _bind(header: list[str], spec: TableSpec) -> dict[str, Field]:
+    """The declared field for each name in the header that has one."""
+    known = {field.csv_name: field for field in spec.fields if field.name not in header}
+    known |= {field.name: field for field in spec.fields}
+    return {name: known[name] for name in header if name in known}
+
+
+def _is_one_record_per_line(lines: DataFrame) -> bool:
+    """Whether a task can start reading at any line.
+
+    A record that goes on in the next line leaves a quote open, and a task would swallow a byte
+    order mark that happened to begin its first line.
+    """
+    leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
+    return lines.where(leaves_quote_open | F.col("value").startswith("\ufeff")).isEmpty()

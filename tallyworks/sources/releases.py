@@ -10,6 +10,7 @@ deleted, so a run that stops half way harms nothing, and a query that is still r
 release can finish. An output folder must have one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -21,6 +22,8 @@ from tallyworks.sources import filesystem
 
 _MARKER = "_PUBLISHED"
 
+logger = logging.getLogger(__name__)
+
 TableOrBuilder = DataFrame | Callable[[], DataFrame]
 
 
@@ -100,3 +103,4 @@ def publish(spark: SparkSession, output_dir: str, number: int | None = None) ->
     release = Release(spark, f"{output_dir}/release-{number:010d}-{uuid.uuid4().hex[:8]}", number)
     yield release
     filesystem.touch(spark, release.path(_MARKER))
+    logger.info("published %s", release.folder)

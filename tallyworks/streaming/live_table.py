@@ -71,9 +71,9 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The table as of the last published batch."""
 
+    @abstractmethod
     def _transform(self, arrivals: DataFrame) -> DataFrame:
         """The part of the work that is done on the stream, where Spark keeps its state."""
-        return arrivals
 
     @abstractmethod
     def _store(self, batch: DataFrame, release: Release) -> None:

@@ -25,14 +25,12 @@ def replay(table: LiveTable, data_dir: str, by: str, deliveries: int = DELIVERIE
     """Land the table's source, unchanged, in deliveries of ascending ``by``, a required column.
 
     The stream is started anew for each delivery, and so resumes from its checkpoint every time.
-    Its state gets a partition per input split, up to the session's shuffle partitions.
     """
     if filesystem.exists(table.spark, f"{table.output_dir}/_checkpoint"):
         raise FileExistsError(f"a replay would double the rows of {table.output_dir}")
     (rows,) = read_checked(table.spark, data_dir, table.source)
     landing_dir = new_folder(table.spark, "landing")
-    splits = max(rows.rdd.getNumPartitions(), 1)
-    partitions = min(splits, int(table.spark.conf.get(SHUFFLE_PARTITIONS)))
+    partitions = _state_partitions(rows)
     cuts = rows.approxQuantile(by, [step / deliveries for step in range(1, deliveries)], 0.01)
     for low, high in pairwise([None, *sorted({int(cut) for cut in cuts}), None]):
         delivery = rows if low is None else rows.where(F.col(by) > low)
@@ -80,3 +78,10 @@ def stream_payer_state(
     """Keep each payer's value, recency and plan from a stream of payments."""
     table = PayerState(spark, output_dir or new_folder(spark, "payer-state"))
     return replay(table, data_dir, "transaction_id")
+
+
+def _state_partitions(rows: DataFrame) -> int:
+    """One per core or per input split, whichever is more, up to the session's own number."""
+    spark = rows.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+    return min(wanted, int(spark.conf.get(SHUFFLE_PARTITIONS)))

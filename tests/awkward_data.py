@@ -10,8 +10,13 @@ from collections.abc import Mapping
 from tallyworks.sources import schemas
 from tallyworks.sources.schemas import CARRIERS, TableSpec
 
-# The last two sort differently by code point than by UTF-16 unit.
-_IDS = ("a", "A", "a ", "", "é", "é", "x" * 17, "～", "\U0001f600")
+_IDS = (
+    *("a", "A", "a ", "", "x" * 17),
+    # These two look the same.
+    *("\N{LATIN SMALL LETTER E WITH ACUTE}", "e\N{COMBINING ACUTE ACCENT}"),
+    # These two sort differently by code point than by UTF-16 unit.
+    *("\N{FULLWIDTH TILDE}", "\N{GRINNING FACE}"),
+)
 _LABELS = ("North", "north", "North ", "", 'say "hi", twice', "two\r\nlines", "ß" * 32, "y" * 65)
 _AMOUNTS = ("0", "0.01", "-0.01", "10", "10", "-10", "10.05", "33.33", "250")
 _DURATIONS = ("0", "0.01", "-0.50", "1", "1", "2.25", "3.50", "6.99", "7", "30", "30.01")

@@ -14,19 +14,31 @@ from tallyworks.sources.schemas import (
     WAREHOUSES,
     SchemaMismatch,
 )
-from tests.support import day, frame, values
+from tests.support import day, frame, settings, values
 
 
 class TestCsv:
-    def test_every_value_survives_the_trip(self, spark, tmp_path):
-        # Made-up texts that CSV writers and readers tend to change.
-        texts = [None, "", " ", " a ", '"', '""', "a,b", "a\nb", "a\r\nb", "\r", "\\", '\\"', "\\N"]
-        texts += ["#a", "\ufeffa", "\0", "null", "😀", "é", "x" * 50_000]
-        rows = [(text, text, "2024-03-10 02:30:00.000001", "-0.01") for text in texts]
-        feed = frame(spark, SHIPMENTS_RAW, "shipment_id status ship_date shipping_cost", *rows)
+    # Made-up texts that CSV writers and readers tend to change.
+    TEXTS = (None, "", " ", " a ", "\t", '"', '""', "a,b", "\\", '\\"', "\\N", "#a", "\0", "null")
+    TEXTS += ("\U0001f600", "e\N{COMBINING ACUTE ACCENT}", "\N{LINE SEPARATOR}", "x" * 50_000)
+
+    @pytest.mark.parametrize(
+        "hazard", [None, "a\nb", "a\r\nb", "a\rb", "\r", "\n\n", "\N{ZERO WIDTH NO-BREAK SPACE}a"]
+    )
+    def test_values_survive_and_files_are_split_where_that_is_safe(self, spark, tmp_path, hazard):
+        texts = [*self.TEXTS, hazard, *reversed(self.TEXTS)]
+        rows = [(text, text, "2024-02-29", "-0.01") for text in texts]
+        shipments = frame(spark, SHIPMENTS, "shipment_id status ship_date shipping_cost", *rows)
+        tables.write_table(shipments.coalesce(1), f"{tmp_path}/shipments.csv", "csv")
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+            restored = tables.read_table(spark, str(tmp_path), SHIPMENTS)
+            assert (restored.rdd.getNumPartitions() > 1) == (hazard is None)
+            assert (restored.dtypes, values(restored)) == (shipments.dtypes, values(shipments))
+
+    def test_instants_survive_to_the_microsecond(self, spark, tmp_path):
+        feed = frame(spark, SHIPMENTS_RAW, "ship_date", "2024-03-10 02:30:00.000001", None)
         tables.write_table(feed, f"{tmp_path}/shipments_raw.csv", "csv")
-        restored = tables.read_table(spark, str(tmp_path), SHIPMENTS_RAW)
-        assert (restored.dtypes, values(restored)) == (feed.dtypes, values(feed))
+        assert values(tables.read_table(spark, str(tmp_path), SHIPMENTS_RAW)) == values(feed)
 
     def test_columns_are_bound_by_their_header(self, spark, tmp_path):
         (tmp_path / "daily_funnel.csv").write_bytes(
