@@ -11,7 +11,7 @@ from tallyworks.operators.sales import breakdowns, customers, facts, funnel, kpi
 from tallyworks.sources.releases import publish
 from tallyworks.sources.schemas import FULFILMENT_TABLES, SHOP_TABLES, SUBSCRIPTION_TABLES
 from tallyworks.sources.tables import read_checked
-from tallyworks.sources.workspace import cached, new_folder
+from tallyworks.sources.workspace import all_cached, cached, new_folder
 
 
 def sales_analysis_run(
@@ -35,10 +35,9 @@ def sales_analysis_run(
             }
         )
         fact = release.read("fact")
-        with (
-            cached(facts.product_months(fact, products)) as sold,
-            cached(facts.buyers_of_fact(fact, shop_customers)) as buyers,
-        ):
+        sold = facts.product_months(fact, products)
+        buyers = facts.buyers_of_fact(fact, shop_customers)
+        with all_cached(sold, buyers):
             headline = kpis.sales_headline(buyers, orders)
             release.write_all(
                 {

@@ -20,7 +20,7 @@ from tallyworks.sources import schemas
 from tallyworks.sources.releases import Release, publish
 from tallyworks.sources.schemas import TableSpec
 from tallyworks.sources.tables import read_checked
-from tallyworks.sources.workspace import cached, new_folder
+from tallyworks.sources.workspace import all_cached, cached, new_folder
 
 ALL = "all"
 
@@ -112,10 +112,8 @@ def _write_sales_panels(
 ) -> None:
     # Two aggregations of a few columns each cost less than keeping the wide fact between them.
     star = (items, orders, products, shop_customers)
-    with (
-        cached(facts.product_months(facts.sales_fact(*star), products)) as sold,
-        cached(facts.buyers(*star)) as buyers,
-    ):
+    sold, buyers = facts.product_months(facts.sales_fact(*star), products), facts.buyers(*star)
+    with all_cached(sold, buyers):
         release.write_all(
             {
                 "kpi": kpis.sales_headline(buyers, orders),
@@ -162,10 +160,8 @@ def _write_retention_panels(release: Release, payments: DataFrame, subscribers:
 def _write_operations_panels(release: Release, shipments: DataFrame, feed: DataFrame) -> None:
     tallies = scorecards.shipment_tallies(shipments)
     days = scorecards.daily_on_time(tallies, min_days=MIN_ROLLING_DAYS, rounded=False)
-    with (
-        cached(scorecards.lane_tallies(shipments)) as lanes,
-        cached(checks.rule_counts(feed)) as counts,
-    ):
+    lanes, counts = scorecards.lane_tallies(shipments), checks.rule_counts(feed)
+    with all_cached(lanes, counts):
         sites = scorecards.service_levels(lanes, "warehouse_id", "warehouse_city")
         score = checks.dq_score(counts, rules.DASHBOARD)
         release.write_all(

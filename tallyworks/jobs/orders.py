@@ -17,7 +17,7 @@ from tallyworks.sources.keyed_table import KeyedTable
 from tallyworks.sources.releases import publish
 from tallyworks.sources.schemas import ORDER_FILES, SHOP_ORDERS
 from tallyworks.sources.tables import read_checked
-from tallyworks.sources.workspace import cached, new_folder
+from tallyworks.sources.workspace import all_cached, cached, new_folder
 
 
 def ingest_order_files(
@@ -48,7 +48,8 @@ def upsert_orders(spark: SparkSession, data_dir: str, output_dir: str | None = N
     orders, files = read_checked(spark, data_dir, SHOP_ORDERS, ORDER_FILES)
     output_dir = output_dir or new_folder(spark, "upsert-orders")
     table = KeyedTable(spark, output_dir, SHOP_ORDERS.key)
-    with cached(unique_orders(orders)) as start, cached(parse_order_files(files)) as lines:
+    start, lines = unique_orders(orders), parse_order_files(files)
+    with all_cached(start, lines):
         accepted = accepted_lines(lines)
         if not table.exists():
             types = dict(accepted.dtypes)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import ColumnOrName, as_column, first_match
+from tallyworks.sources.workspace import checkpoint
 
 BANDS = ("critical", "warning", "on_target")
 
@@ -61,21 +62,21 @@ def calendar_gaps(
     The series has one row per ``by`` and period, and all its other columns are measures. Every
     group is filled from the first to the last period of the whole series.
 
-    Each row is expanded into itself and the gap after it. Joining to a calendar would need the
-    series twice, and so run the large aggregation behind it twice.
+    Each row is expanded into itself and the gap after it, so no calendar is joined. Groups need the
+    span of the whole series too, and for that the series is checkpointed.
     """
     if unit not in ("day", "month"):
         raise ValueError(f"unit must be 'day' or 'month', not {unit!r}")
     step = F.expr(f"INTERVAL 1 {unit}")
-    period = F.col(date_column)
-    whole_series = Window.partitionBy()
+    first = last = period = F.col(date_column)
+    if by:
+        series = checkpoint(series)
+        first, last = map(F.lit, series.agg(F.min(period), F.max(period)).first())
     in_group = Window.partitionBy(*by).orderBy(date_column)
-    opens_group = F.row_number().over(in_group) == 1
-    before_next = F.lead(period).over(in_group) - step
     spans = series.withColumns(
         {
-            "_from": F.when(opens_group, F.min(period).over(whole_series)).otherwise(period),
-            "_to": F.coalesce(before_next, F.max(period).over(whole_series)),
+            "_from": F.when(F.row_number().over(in_group) == 1, first).otherwise(period),
+            "_to": F.coalesce(F.lead(period).over(in_group) - step, last),
         }
     )
     is_gap = F.col("_period") != period

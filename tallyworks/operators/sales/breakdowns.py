@@ -8,6 +8,7 @@ from tallyworks.functions.columns import ColumnOrName, named
 from tallyworks.operators.reshape import grand_total, side_by_side
 from tallyworks.operators.sales.facts import (
     has_status,
+    join_on_order,
     line_sums,
     net_lines,
     summed_line_sums,
@@ -191,4 +192,4 @@ def _ordered_products(items: DataFrame, orders: DataFrame, products: DataFrame)
     """One row per order and known product, so no order has more rows than the price list."""
     pairs = with_category(items.select("order_id", "product_id").distinct(), products)
     headers = orders.select("order_id", "order_date", has_status(RETURNED).alias("is_returned"))
-    return pairs.join(unique_orders(headers), "order_id")
+    return join_on_order(pairs, unique_orders(headers))

@@ -55,9 +55,17 @@ def unique_orders(orders: DataFrame) -> DataFrame:
     return orders.dropDuplicates(["order_id"])
 
 
+def join_on_order(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join order headers and their lines, neither of which is ever broadcast.
+
+    Both grow with the data, and compress so well that Spark takes them for smaller than they are.
+    """
+    return left.join(right.hint("merge"), "order_id", how)
+
+
 def valued_orders(items: DataFrame, orders: DataFrame, how: str = "left") -> DataFrame:
     """One row per order with its ``line_sums``, which are null for an order without lines."""
-    return unique_orders(orders).join(items.groupBy("order_id").agg(*line_sums()), "order_id", how)
+    return join_on_order(unique_orders(orders), items.groupBy("order_id").agg(*line_sums()), how)
 
 
 def net_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -72,7 +80,7 @@ def net_lines(items: DataFrame, orders: DataFrame, *order_columns: str) -> DataF
     itself, which adaptive execution needs in order to split the lines of one huge order.
     """
     headers = orders.where(is_net()).select("order_id", "status", *order_columns).distinct()
-    return items.join(headers, "order_id")
+    return join_on_order(items, headers)
 
 
 def with_category(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -94,7 +102,7 @@ def sales_fact(
         .join(customers.select("customer_id", *CUSTOMER_ATTRIBUTES), "customer_id")
     )
     return (
-        items.join(headers, "order_id")
+        join_on_order(items, headers)
         .join(products.select("product_id", *PRODUCT_ATTRIBUTES), "product_id")
         .select(*items.columns, *ORDER_ATTRIBUTES, *PRODUCT_ATTRIBUTES, *CUSTOMER_ATTRIBUTES)
     )

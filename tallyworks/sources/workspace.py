@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.session import temporary_settings
+from tallyworks.session import in_parallel, temporary_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -45,10 +45,25 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute the rows once for all actions in the block. Lost parts are recomputed."""
-    with temporary_settings(rows.sparkSession, _ADAPTIVE_CACHING):
-        rows.persist()
-    try:
-        rows.select().write.format("noop").mode("append").save()
+    with all_cached(rows):
         yield rows
+
+
+@contextmanager
+def all_cached(*frames: DataFrame) -> Iterator[tuple[DataFrame, ...]]:
+    """Like ``cached``, for independent frames, which are computed at the same time."""
+    spark = frames[0].sparkSession
+    try:
+        with temporary_settings(spark, _ADAPTIVE_CACHING):
+            for rows in frames:
+                rows.persist()
+        in_parallel(spark, compute, [rows.select() for rows in frames])
+        yield frames
     finally:
-        rows.unpersist()
+        for rows in frames:
+            rows.unpersist()
+
+
+def compute(rows: DataFrame) -> None:
+    """Run a plan for its side effects alone."""
+    rows.write.format("noop").mode("append").save()

@@ -19,6 +19,7 @@ from tallyworks.session import temporary_settings
 from tallyworks.sources.keyed_table import KeyedTable
 from tallyworks.sources.releases import Release, latest_number, publish
 from tallyworks.sources.schemas import TableSpec
+from tallyworks.sources.workspace import compute
 
 # State has a row per shipment or payer ever seen, so it belongs on disk and not on the heap.
 STATE_SETTINGS = {
@@ -82,7 +83,7 @@ class LiveTable(ABC):
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
         if latest_number(self.spark, self.output_dir) > batch_id:
             # The state store only advances if the repeated batch is computed all the same.
-            batch.write.format("noop").mode("append").save()
+            compute(batch)
             return
         # A query with state has adaptive execution off. Storing a batch is plain batch work,
         # which needs it to fit its joins and output files to the batch's size.

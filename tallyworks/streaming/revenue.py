@@ -3,23 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.arithmetic import money
+from tallyworks.functions.arithmetic import money, or_zero
 from tallyworks.operators.sales.facts import net_orders, summed_line_sums
+from tallyworks.session import broadcast_limit
 from tallyworks.sources.releases import Release
 from tallyworks.sources.schemas import ORDER_ITEMS, SHOP_ORDERS
 from tallyworks.sources.tables import read_table
 from tallyworks.streaming.live_table import LiveTotals
 
-# The order ids of a batch of up to this many lines, some tens of megabytes, may be broadcast.
-MAX_BROADCAST_LINES = 1_000_000
+# What a row of one text column takes in memory on top of the text.
+ROW_OVERHEAD_BYTES = 24
 
 
 class DailyRevenue(LiveTotals):
     """Net lines, units, revenue and profit per order date and channel, as order lines land.
 
     Each batch is matched with the orders that ``data_dir`` holds at that time, so an order must
-    be there before its lines land. A small batch picks its orders out of the scan, so the order
-    table is not shuffled for it; a large one takes the ordinary join.
+    be there before its lines land. A batch whose order ids fit the session's broadcast limit picks
+    its orders out of the scan, so the order table is not shuffled for it. A larger one takes the
+    ordinary join.
     """
 
     source = ORDER_ITEMS
@@ -34,8 +36,10 @@ class DailyRevenue(LiveTotals):
 
     def _store(self, batch: DataFrame, release: Release) -> None:
         orders = read_table(self.spark, self.data_dir, SHOP_ORDERS)
-        if batch.count() <= MAX_BROADCAST_LINES:
-            orders = orders.join(F.broadcast(batch.select("order_id")), "order_id", "left_semi")
+        order_ids = batch.select("order_id").dropna()
+        size = or_zero(F.sum(F.octet_length("order_id") + ROW_OVERHEAD_BYTES))
+        if order_ids.agg(size).first()[0] <= broadcast_limit(self.spark):
+            orders = orders.join(F.broadcast(order_ids), "order_id", "left_semi")
         self._add(net_orders(batch, orders).groupBy(*self.key).agg(*summed_line_sums()), release)
 
     def _finish(self, totals: DataFrame) -> DataFrame:

@@ -43,8 +43,8 @@ def test_scans_read_only_what_is_needed(spark, data_dir):
 
 
 def test_order_totals_meet_their_orders_without_another_shuffle(spark, data_dir):
-    with settings(spark, NO_BROADCASTS):
-        plan = plan_of(sales.monthly_revenue(spark, data_dir))
+    plan = plan_of(sales.monthly_revenue(spark, data_dir))
+    assert "Broadcast" not in plan
     assert plan.count("Exchange hashpartitioning(order_id") == 2
 
 

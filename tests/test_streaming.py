@@ -14,7 +14,14 @@ from tallyworks.streaming.feed import CleanedFeed, DailyQuality, WeeklyOnTime
 from tallyworks.streaming.live_table import SHUFFLE_PARTITIONS, STATE_SETTINGS
 from tallyworks.streaming.payers import PayerState
 from tallyworks.streaming.revenue import DailyRevenue
-from tests.support import arrow_table, assert_matches_sql, records, stop_before_publishing, values
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    records,
+    settings,
+    stop_before_publishing,
+    values,
+)
 
 
 @pytest.fixture
@@ -103,9 +110,9 @@ def test_a_running_query_rewrites_only_the_payers_that_it_touches(spark, tmp_pat
     assert spark.conf.get(SHUFFLE_PARTITIONS) == "8"
 
 
-def test_batches_too_large_to_broadcast_give_the_same_revenue(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr("tallyworks.streaming.revenue.MAX_BROADCAST_LINES", 0)
-    result = replay.stream_daily_revenue(spark, awkward_dir)
+def test_batches_too_large_to_broadcast_give_the_same_revenue(spark, awkward_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = replay.stream_daily_revenue(spark, awkward_dir)
     assert_matches_sql(result, sql_definition(replay.stream_daily_revenue), awkward_dir)
 
 
