@@ -8,10 +8,10 @@ from tallyworks.operators.quality import checks, cleaning, profile, rules
 from tallyworks.operators.reshape import side_by_side
 from tallyworks.operators.retention import billing, churn, cohorts, segments, value
 from tallyworks.operators.sales import breakdowns, customers, facts, funnel, kpis, trends
-from tallyworks.sources.releases import publish
+from tallyworks.sinks.releases import publish
 from tallyworks.sources.schemas import FULFILMENT_TABLES, SHOP_TABLES, SUBSCRIPTION_TABLES
 from tallyworks.sources.tables import read_checked
-from tallyworks.sources.workspace import all_cached, cached, new_folder
+from tallyworks.workspace import all_cached, cached, new_folder
 
 
 def sales_analysis_run(

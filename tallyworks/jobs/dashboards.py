@@ -16,11 +16,11 @@ from tallyworks.operators.quality import checks, rules
 from tallyworks.operators.reshape import side_by_side, stack, threshold_bands
 from tallyworks.operators.retention import billing, churn, cohorts, revenue, segments, value
 from tallyworks.operators.sales import breakdowns, customers, facts, funnel, kpis, trends
+from tallyworks.sinks.releases import Release, publish
 from tallyworks.sources import schemas
-from tallyworks.sources.releases import Release, publish
 from tallyworks.sources.schemas import TableSpec
 from tallyworks.sources.tables import read_checked
-from tallyworks.sources.workspace import all_cached, cached, new_folder
+from tallyworks.workspace import all_cached, cached, new_folder
 
 ALL = "all"
 

@@ -9,11 +9,11 @@ from tallyworks.operators.quality.cleaning import KEPT
 from tallyworks.operators.quality.constraints import CHECK, NOT_NULL, first_broken
 from tallyworks.operators.quality.rules import FEED_KEY, FEED_SEQUENCE
 from tallyworks.operators.reshape import stack
-from tallyworks.sources.keyed_table import KeyedTable
-from tallyworks.sources.releases import latest, latest_number, publish
+from tallyworks.sinks.keyed_table import KeyedTable
+from tallyworks.sinks.releases import latest, latest_number, publish
 from tallyworks.sources.schemas import SHIPMENTS, SHIPMENTS_RAW
 from tallyworks.sources.tables import read_checked
-from tallyworks.sources.workspace import cached, new_folder
+from tallyworks.workspace import cached, new_folder
 
 
 def dq_check_suite(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -18,9 +18,9 @@ from tallyworks.operators.quality.cleaning import with_whole_dates
 from tallyworks.operators.quality.constraints import screen
 from tallyworks.operators.reshape import stack
 from tallyworks.session import in_parallel
+from tallyworks.sinks.releases import Release, publish
 from tallyworks.sources import schemas
 from tallyworks.sources.csv_files import MALFORMED, read_csv
-from tallyworks.sources.releases import Release, publish
 from tallyworks.sources.schemas import TableSpec
 from tallyworks.sources.tables import (
     locate,
@@ -29,7 +29,7 @@ from tallyworks.sources.tables import (
     register_tables,
     write_table,
 )
-from tallyworks.sources.workspace import cached, new_folder
+from tallyworks.workspace import cached, new_folder
 
 NAMESPACES = {
     "sales": schemas.SHOP_TABLES,

@@ -13,11 +13,11 @@ from tallyworks.operators.sales.order_exports import (
     parse_order_files,
     refused_lines,
 )
-from tallyworks.sources.keyed_table import KeyedTable
-from tallyworks.sources.releases import publish
+from tallyworks.sinks.keyed_table import KeyedTable
+from tallyworks.sinks.releases import publish
 from tallyworks.sources.schemas import ORDER_FILES, SHOP_ORDERS
 from tallyworks.sources.tables import read_checked
-from tallyworks.sources.workspace import all_cached, cached, new_folder
+from tallyworks.workspace import all_cached, cached, new_folder
 
 
 def ingest_order_files(

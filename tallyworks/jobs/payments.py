@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators.keys import count_orphans
 from tallyworks.operators.retention import billing
-from tallyworks.sources.releases import publish
+from tallyworks.sinks.releases import publish
 from tallyworks.sources.schemas import PAYMENTS, SUBSCRIBERS
 from tallyworks.sources.tables import read_checked
-from tallyworks.sources.workspace import new_folder
+from tallyworks.workspace import new_folder
 
 
 def clean_transactions(

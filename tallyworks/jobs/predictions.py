@@ -7,7 +7,7 @@ from tallyworks.models.churn_risk import churn_risk_scores
 from tallyworks.models.late_delivery import late_delivery_scores
 from tallyworks.models.revenue_forecast import backtest_errors, forecast_with_backtest
 from tallyworks.operators.sales.trends import daily_category_revenue
-from tallyworks.sources.releases import publish
+from tallyworks.sinks.releases import publish
 from tallyworks.sources.schemas import (
     ORDER_ITEMS,
     PAYMENTS,
@@ -17,7 +17,7 @@ from tallyworks.sources.schemas import (
     SUBSCRIBERS,
 )
 from tallyworks.sources.tables import read_checked
-from tallyworks.sources.workspace import new_folder
+from tallyworks.workspace import new_folder
 
 
 def churn_risk_model(

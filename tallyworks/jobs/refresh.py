@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tallyworks.functions.columns import named
 from tallyworks.jobs.dashboards import ALL, DASHBOARDS, Dashboard
 from tallyworks.operators.reshape import stack
-from tallyworks.sources.releases import latest, latest_number, publish
+from tallyworks.sinks.releases import latest, latest_number, publish
 from tallyworks.sources.tables import read_checked
-from tallyworks.sources.workspace import new_folder
+from tallyworks.workspace import new_folder
 
 TARGETS = (*DASHBOARDS, ALL)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.arithmetic import or_zero, ratio
 from tallyworks.functions.columns import named
-from tallyworks.sources.workspace import cached
+from tallyworks.workspace import cached
 
 # Effects are pulled towards 0 as if by this many neutral cases, which tames rare values.
 PRIOR_CASES = 10

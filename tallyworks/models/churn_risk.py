@@ -9,7 +9,7 @@ from tallyworks.models.categorical import fit_risk
 from tallyworks.operators.reshape import stack, threshold_bands
 from tallyworks.operators.retention.billing import latest_plan, payer_months
 from tallyworks.session import in_parallel
-from tallyworks.sources.workspace import checkpoint
+from tallyworks.workspace import checkpoint
 
 FEATURES = ("tenure", "billed_plan", "acq_channel", "bought_extras", "came_back")
 

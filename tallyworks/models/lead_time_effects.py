@@ -11,7 +11,7 @@ from tallyworks.functions.arithmetic import ratio
 from tallyworks.functions.columns import named
 from tallyworks.models.categorical import level_encoder, with_levels
 from tallyworks.operators.reshape import grand_total
-from tallyworks.sources.workspace import checkpoint
+from tallyworks.workspace import checkpoint
 
 EFFECTS = {
     "warehouse_id": "warehouse_effect",

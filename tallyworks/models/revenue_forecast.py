@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.arithmetic import money, or_zero, ratio, sum_where
 from tallyworks.functions.columns import named
 from tallyworks.functions.dates import month_of
-from tallyworks.sources.workspace import checkpoint
+from tallyworks.workspace import checkpoint
 
 HORIZON_DAYS = 56
 LEVEL_DAYS = 112

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.session import in_parallel
-from tallyworks.sources.workspace import checkpoint
+from tallyworks.workspace import checkpoint
 
 # Counts and amounts have long tails, so payers are compared by their logarithms.
 AXES = ("double(recency)", "ln(frequency)", "ln(1 + greatest(monetary, 0))")

@@ -10,7 +10,7 @@ from tallyworks.functions.columns import first_match, named
 from tallyworks.operators.keys import count_extra_rows, count_orphans, lookup_enrich
 from tallyworks.operators.reshape import stack
 from tallyworks.sources.schemas import TableSpec
-from tallyworks.sources.workspace import checkpoint
+from tallyworks.workspace import checkpoint
 
 PRIMARY_KEY, FOREIGN_KEY = "primary_key", "foreign_key"
 NOT_NULL, CHECK, LENGTH = "not_null", "check", "length"

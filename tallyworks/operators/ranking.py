@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.arithmetic import ratio, whole_quotient
 from tallyworks.functions.columns import ColumnOrName, named
-from tallyworks.sources.workspace import checkpoint
+from tallyworks.workspace import checkpoint
 
 RANKS_PER_BLOCK = 1_000_000
 

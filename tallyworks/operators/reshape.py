@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import ColumnOrName, as_column, first_match
-from tallyworks.sources.workspace import checkpoint
+from tallyworks.workspace import checkpoint
 
 BANDS = ("critical", "warning", "on_target")
 

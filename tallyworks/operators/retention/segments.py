@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.arithmetic import money, whole_quotient
 from tallyworks.functions.columns import first_match, named
 from tallyworks.operators.ranking import CutPoint, cut_points, with_rank
-from tallyworks.sources.workspace import checkpoint
+from tallyworks.workspace import checkpoint
 
 MEASURES = ("recency", "frequency", "monetary")
 

@@ -16,7 +16,7 @@ from tallyworks.functions.columns import named
 from tallyworks.operators.ranking import with_rank, with_running_total
 from tallyworks.operators.sales.facts import customer_totals, has_status, net_orders
 from tallyworks.sources.schemas import COMPLETED
-from tallyworks.sources.workspace import checkpoint
+from tallyworks.workspace import checkpoint
 
 
 def top_customers(

@@ -6,7 +6,7 @@ from tallyworks.models import rfm_clusters as clustering
 from tallyworks.operators.retention import billing, churn, cohorts, revenue, segments, value
 from tallyworks.sources.schemas import ACQUISITION_SPEND, PAYMENTS, SUBSCRIBERS
 from tallyworks.sources.tables import read_table, read_tables
-from tallyworks.sources.workspace import checkpoint
+from tallyworks.workspace import checkpoint
 
 
 def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.keys import first_per_key, overlay
 from tallyworks.operators.reshape import stack
-from tallyworks.sources.releases import Release, latest_number, published
+from tallyworks.sinks.releases import Release, latest_number, published
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 

@@ -1 +1 @@
-"""Declared input tables, and the ways in which results are kept and published."""
+"""The declared input tables, and their files as Parquet or CSV."""

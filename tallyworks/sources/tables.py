@@ -31,10 +31,9 @@ def read_checked(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[
     """Like ``read_tables``, but first compare what is stored with what is declared.
 
     Spark reads a column that a Parquet file lacks as nulls. Jobs check first, so that a changed
-    export stops them before they publish anything.
+    export stops them before they publish anything. A CSV header is checked on every read.
     """
-    in_parallel(spark, lambda spec: _check_schema(spark, data_dir, spec), specs)
-    return read_tables(spark, data_dir, *specs)
+    return in_parallel(spark, lambda spec: _read_checked(spark, data_dir, spec), specs)
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
@@ -91,12 +90,18 @@ def locate(
     raise FileNotFoundError(f"{data_dir} holds none of {', '.join(names)}")
 
 
-def _check_schema(spark: SparkSession, data_dir: str, spec: TableSpec) -> None:
-    stored = dict(read_as_stored(spark, data_dir, spec).dtypes)
+def _read_checked(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    path = locate(spark, data_dir, spec)
+    if not path.endswith(".csv"):
+        _check_types(dict(spark.read.parquet(path).dtypes), spec, path)
+    return read_table(spark, data_dir, spec)
+
+
+def _check_types(stored: Mapping[str, str], spec: TableSpec, path: str) -> None:
     problems = [
         f"{field.name} should be {field.type} but is {stored.get(field.name, 'missing')}"
         for field in spec.fields
         if stored.get(field.name) != field.type
     ]
     if problems:
-        raise SchemaMismatch(f"{spec.name} in {data_dir}: {'; '.join(problems)}")
+        raise SchemaMismatch(f"{path}: {'; '.join(problems)}")

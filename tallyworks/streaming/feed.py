@@ -25,10 +25,10 @@ from tallyworks.operators.quality.rules import (
     SCORE_TARGET_PCT,
 )
 from tallyworks.operators.reshape import stack
-from tallyworks.sources.releases import Release, read_all
+from tallyworks.sinks.releases import Release, read_all
 from tallyworks.sources.schemas import FAILED, ON_TIME, SHIPMENTS_RAW
-from tallyworks.sources.workspace import cached
 from tallyworks.streaming.live_table import LiveTable, LiveTotals
+from tallyworks.workspace import cached
 
 _RULE_COLUMNS = ("order_date", "delivery_date", "warehouse_city", "carrier", "shipping_cost")
 

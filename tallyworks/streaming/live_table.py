@@ -16,10 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.operators.reshape import stack
 from tallyworks.session import temporary_settings
-from tallyworks.sources.keyed_table import KeyedTable
-from tallyworks.sources.releases import Release, latest_number, publish
+from tallyworks.sinks.keyed_table import KeyedTable
+from tallyworks.sinks.releases import Release, latest_number, publish
 from tallyworks.sources.schemas import TableSpec
-from tallyworks.sources.workspace import compute
+from tallyworks.workspace import compute
 
 # State has a row per shipment or payer ever seen, so it belongs on disk and not on the heap.
 STATE_SETTINGS = {

@@ -7,8 +7,8 @@ from tallyworks.functions.arithmetic import money
 from tallyworks.functions.columns import named
 from tallyworks.functions.dates import month_of
 from tallyworks.operators.retention.billing import latest_plan, payment_sums
-from tallyworks.sources.keyed_table import KeyedTable
-from tallyworks.sources.releases import Release
+from tallyworks.sinks.keyed_table import KeyedTable
+from tallyworks.sinks.releases import Release
 from tallyworks.sources.schemas import PAYMENTS
 from tallyworks.streaming.live_table import LiveTable
 

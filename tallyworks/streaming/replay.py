@@ -1,4 +1,4 @@
-"""Replaying a stored table through a live table, to rebuild it or to try a change on history.
+"""Replaying a stored table through a live table, to try a change on history before it goes live.
 
 The functions below take a session, the data folder and an output folder that is not in use yet,
 and return the live table as it stands after the last row.
@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from tallyworks.operators.quality.rules import FEED_SEQUENCE
 from tallyworks.sources import filesystem
 from tallyworks.sources.tables import read_checked
-from tallyworks.sources.workspace import new_folder
 from tallyworks.streaming.feed import CleanedFeed, DailyQuality, WeeklyOnTime
 from tallyworks.streaming.live_table import SHUFFLE_PARTITIONS, LiveTable
 from tallyworks.streaming.payers import PayerState
 from tallyworks.streaming.revenue import DailyRevenue
+from tallyworks.workspace import new_folder
 
 DELIVERIES = 3
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.arithmetic import money, or_zero
 from tallyworks.operators.sales.facts import net_orders, summed_line_sums
 from tallyworks.session import broadcast_limit
-from tallyworks.sources.releases import Release
+from tallyworks.sinks.releases import Release
 from tallyworks.sources.schemas import ORDER_ITEMS, SHOP_ORDERS
 from tallyworks.sources.tables import read_table
 from tallyworks.streaming.live_table import LiveTotals

@@ -2,7 +2,7 @@ import pytest
 
 from tallyworks import cli
 from tallyworks.catalog import JOBS, REPORTS
-from tallyworks.sources.releases import latest
+from tallyworks.sinks.releases import latest
 from tallyworks.sources.schemas import PAYMENTS
 from tallyworks.streaming.payers import PayerState
 from tests.support import records, store, values

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyworks.jobs import analyses, dashboards, feed, loads, payments, refresh
 from tallyworks.plans import quality, retention
+from tallyworks.sinks.releases import latest, latest_number
 from tallyworks.sources import schemas
-from tallyworks.sources.releases import latest, latest_number
 from tallyworks.sources.schemas import PAYMENTS, SHIPMENTS_RAW, SUBSCRIBERS
 from tallyworks.sources.tables import read_table, write_table
 from tests.support import assert_same_rows, day, records, stop_before_publishing, store, values

@@ -14,7 +14,7 @@ from tallyworks.models.late_delivery import late_delivery_scores
 from tallyworks.models.lead_time_effects import EFFECTS, lead_time_effects
 from tallyworks.models.revenue_forecast import forecast_with_backtest
 from tallyworks.plans import retention
-from tallyworks.sources.releases import latest
+from tallyworks.sinks.releases import latest
 from tallyworks.sources.schemas import PAYMENTS, SHIPMENTS, SUBSCRIBERS
 from tallyworks.sources.tables import read_table, read_tables
 from tests.support import assert_same_rows, day, frame, records, store, values

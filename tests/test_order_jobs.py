@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyworks.jobs.orders import ingest_order_files, upsert_orders
-from tallyworks.sources.releases import latest
+from tallyworks.sinks.releases import latest
 from tallyworks.sources.schemas import ORDER_FILES, SHOP_ORDERS
 from tests.support import assert_same_rows, day, records, stop_before_publishing, store, values
 

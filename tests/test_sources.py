@@ -1,11 +1,7 @@
-from pathlib import Path
-from types import SimpleNamespace
-
 import pytest
 
-from tallyworks.sources import releases, tables, workspace
+from tallyworks.sources import tables
 from tallyworks.sources.csv_files import read_csv
-from tallyworks.sources.keyed_table import KeyedTable
 from tallyworks.sources.schemas import (
     DAILY_FUNNEL,
     PAYMENTS,
@@ -94,64 +90,3 @@ class TestTables:
             tables.write_table(spark.range(2), path)
         tables.write_table(spark.range(3), path, mode="overwrite")
         assert spark.read.parquet(path).count() == 3
-
-
-class TestReleases:
-    def test_a_run_that_stops_half_way_stays_invisible(self, spark, tmp_path):
-        folder = str(tmp_path)
-        with releases.publish(spark, folder) as release:
-            release.write("numbers", spark.range(1))
-        with pytest.raises(ZeroDivisionError), releases.publish(spark, folder) as release:
-            release.write_all({"numbers": spark.range(2), "broken": lambda: 1 / 0})
-        assert releases.latest(spark, folder).read("numbers").count() == 1
-
-        with releases.publish(spark, folder) as release:
-            release.write("numbers", spark.range(3))
-        assert releases.latest(spark, folder).read("numbers").count() == 3
-        assert releases.read_all(spark, folder, "numbers").count() == 4
-
-    def test_a_release_must_be_newer_than_the_current_one(self, spark, tmp_path):
-        folder = str(tmp_path)
-        with releases.publish(spark, folder, 10):
-            pass
-        with pytest.raises(ValueError, match="release 10"), releases.publish(spark, folder, 9):
-            pass
-
-    def test_upserts_write_only_changes_until_there_are_too_many(self, spark, tmp_path):
-        table = KeyedTable(spark, str(tmp_path), ["id"], max_change_sets=2)
-        expected, rewritten = {}, []
-        for version, ids in enumerate([[1, 2, None], [2, 3], [3, None], [4], [1], []]):
-            changes = dict.fromkeys(ids, version)
-            with releases.publish(spark, str(tmp_path)) as release:
-                table.upsert(release, spark.createDataFrame(changes.items(), "id int, version int"))
-            expected |= changes
-            rewritten.append(release.has("snapshot"))
-            stored = values(table.read())
-            assert (dict(stored), len(stored)) == (expected, len(expected))
-        assert rewritten == [True, False, False, True, False, False]
-
-
-class TestWorkspace:
-    @staticmethod
-    def session_without_shared_folder(master):
-        folders = [None]
-        context = SimpleNamespace(
-            master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append
-        )
-        return SimpleNamespace(conf={}, sparkContext=context)
-
-    @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
-    def test_a_cluster_must_name_its_shared_folder(self, master):
-        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-            workspace.shared_folder(self.session_without_shared_folder(master))
-
-    def test_a_single_machine_gets_one_temporary_folder(self):
-        session = self.session_without_shared_folder("local[2]")
-        folder = workspace.shared_folder(session)
-        assert Path(folder).is_dir() and workspace.shared_folder(session) == folder
-
-    def test_a_cache_is_released_after_an_error(self, spark):
-        with pytest.raises(KeyError), workspace.cached(spark.range(5)) as numbers:
-            assert numbers.is_cached
-            raise KeyError
-        assert not numbers.is_cached

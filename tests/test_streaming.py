@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyworks.catalog import sql_definition
-from tallyworks.sources.releases import latest
+from tallyworks.sinks.releases import latest
 from tallyworks.sources.schemas import PAYMENTS, SHIPMENTS_RAW
 from tallyworks.streaming import replay
 from tallyworks.streaming.feed import CleanedFeed, DailyQuality, WeeklyOnTime
