@@ -5,7 +5,6 @@ A release holds each table under its name, and the rows that were refused, with
 """
 
 from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
 from graphlib import TopologicalSorter
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.arithmetic import money, or_zero
 from tallyworks.functions.columns import named
-from tallyworks.operators.keys import repeated_keys
 from tallyworks.operators.quality.cleaning import with_whole_dates
 from tallyworks.operators.quality.constraints import screen
 from tallyworks.operators.reshape import stack
@@ -134,15 +132,9 @@ class CsvLoad:
         rows = read_csv(spark, path, spec, keep_malformed=True)
         if spec is schemas.SHIPMENTS_RAW:
             rows = with_whole_dates(rows)
-        with ExitStack() as caches:
-            repeated = None
-            if spec.key:
-                # Cached, their size is known, and Spark can choose to broadcast them.
-                keys = caches.enter_context(cached(repeated_keys(rows, spec.key)))
-                repeated = None if keys.isEmpty() else keys
-            reason = F.when(F.isnotnull(MALFORMED), "malformed").otherwise(F.col("reason"))
-            screened = screen(rows, spec, self.tables, repeated).withColumn("reason", reason)
-            self._store(spec, caches.enter_context(cached(screened)))
+        reason = F.when(F.isnotnull(MALFORMED), "malformed").otherwise(F.col("reason"))
+        with cached(screen(rows, spec, self.tables).withColumn("reason", reason)) as screened:
+            self._store(spec, screened)
 
     def _store(self, spec: TableSpec, screened: DataFrame) -> None:
         self.release.write_all(

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.arithmetic import ratio, rounded_ratio, standard_deviation
+from tallyworks.functions.arithmetic import ratio, rounded_ratio, standard_deviation, sum_where
 from tallyworks.functions.columns import named
 from tallyworks.operators.fulfilment.timeline import PROMISE_DAYS
 from tallyworks.operators.keys import lookup_enrich
@@ -104,21 +104,36 @@ def late_cause_by_warehouse(
 
     Processing is to blame if the shipment would have kept the promise, had the site met its
     processing target. The attribution is null for a site that the master does not list.
+
+    Targets are whole days, so shipments are first summed by the two whole numbers that decide
+    their case, and only those sums meet the master.
     """
-    targets = warehouses.select("warehouse_id", "processing_sla_days")
-    overrun = F.greatest(F.col("processing_days") - F.col("processing_sla_days"), F.lit(0))
-    is_late = F.col("status") == LATE
-    is_own_fault = (overrun > 0) & (F.col("total_days") - overrun <= promise_days)
+    processing = F.col("processing_days")
+    cases = shipments.groupBy(
+        "warehouse_id",
+        F.ceil(processing).alias("days_begun"),
+        F.floor(promise_days - F.col("total_days") + processing).alias("days_affordable"),
+    ).agg(
+        *named(
+            shipments=F.count("*"),
+            late=F.count_if(F.col("status") == LATE),
+            processing_days=F.sum(processing),
+        )
+    )
+    target = F.col("processing_sla_days")
+    overran = F.col("days_begun") > target
+    own_fault = sum_where(overran & (F.col("days_affordable") >= target), "late")
+    overrun = sum_where(overran, processing - target * F.col("shipments"))
     is_listed = F.bool_or("matched")
     return (
-        lookup_enrich(shipments, targets, "warehouse_id")
+        lookup_enrich(cases, warehouses, "warehouse_id")
         .groupBy("warehouse_id")
         .agg(
             *named(
-                late_shipments=F.count_if(is_late),
-                late_by_processing=F.when(is_listed, F.count_if(is_late & is_own_fault)),
-                late_by_transit=F.when(is_listed, F.count_if(is_late & ~is_own_fault)),
-                avg_overrun_days=F.when(is_listed, ratio(F.sum(overrun), F.count("*"))),
+                late_shipments=F.sum("late"),
+                late_by_processing=F.when(is_listed, own_fault),
+                late_by_transit=F.when(is_listed, F.sum("late") - own_fault),
+                avg_overrun_days=F.when(is_listed, ratio(overrun, F.sum("shipments"))),
             )
         )
     )

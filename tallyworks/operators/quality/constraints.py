@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import first_match, named
-from tallyworks.operators.keys import count_extra_rows, count_orphans, lookup_enrich
+from tallyworks.operators.keys import count_extra_rows, count_orphans, lookup_enrich, repeated_keys
 from tallyworks.operators.reshape import stack
 from tallyworks.sources.schemas import TableSpec
 from tallyworks.workspace import checkpoint
@@ -82,23 +82,18 @@ def constraint_violations(
     return stack(reports).select(F.lit(spec.name).alias("table_name"), F.inline("findings"))
 
 
-def screen(
-    rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame], repeated: DataFrame | None
-) -> DataFrame:
+def screen(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
     """The rows with the ``reason`` why each cannot be loaded, which is null for those that can.
 
-    ``repeated`` are the table's ``repeated_keys``, or None if it has none. Exact copies among
-    their rows become one row, and ``copies`` says how many it stands for. Rows that share a key
-    but differ are all refused, since nothing says which is right.
+    In a table with a key, exact copies become one row, and ``copies`` says how many it stands
+    for. Rows that share a key but differ are all refused, since nothing says which is right.
 
     ``parents`` are the loaded parent tables, so that a refusal cascades to the children.
     """
     columns = rows.columns
-    reasons = [first_broken(spec)]
-    rows = rows.withColumn("copies", F.lit(1).cast("bigint"))
-    if repeated is not None:
-        rows = _merge_copies(rows, list(spec.key), repeated)
-        reasons.append(F.when(F.col("is_contested"), f"{PRIMARY_KEY}:{','.join(spec.key)}"))
+    rows = _merge_copies(rows, list(spec.key))
+    contested = F.when(F.col("is_contested"), f"{PRIMARY_KEY}:{','.join(spec.key)}")
+    reasons = [first_broken(spec), contested]
     for field in spec.fields:
         if field.parent:
             is_known = f"_known_{field.name}"
@@ -109,12 +104,17 @@ def screen(
     return rows.select(*columns, "copies", F.coalesce(*reasons).alias("reason"))
 
 
-def _merge_copies(rows: DataFrame, key: list[str], repeated: DataFrame) -> DataFrame:
-    """Only the rows of repeated keys, usually few, are compared in all their columns."""
-    versions = checkpoint(
-        rows.join(repeated, key, "left_semi")
-        .groupBy(*rows.drop("copies").columns)
-        .agg(F.count("*").alias("copies"))
-    )
-    verdicts = versions.groupBy(*key).agg(F.expr("max(copies) < sum(copies) AS is_contested"))
-    return stack([rows.join(repeated, key, "left_anti"), versions.join(verdicts, key)])
+def _merge_copies(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Add ``copies`` and ``is_contested``, looking first so as to shuffle only what needs it.
+
+    Most tables repeat no key, and the keys alone show that. Otherwise copies are merged by an
+    aggregation, which shrinks even a huge group of them before the shuffle.
+    """
+    uncontested = {"is_contested": F.lit(False)}
+    if not key or count_extra_rows(rows, key, "extra").first().extra == 0:
+        return rows.withColumns({"copies": F.lit(1).cast("bigint"), **uncontested})
+    versions = checkpoint(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
+    contested = checkpoint(repeated_keys(versions, key).selectExpr(*key, "true AS is_contested"))
+    if contested.isEmpty():
+        return versions.withColumns(uncontested)
+    return versions.join(contested, key, "left")

@@ -3,7 +3,7 @@
 import pytest
 
 from tallyworks.operators.fulfilment import lead_times, scorecards, timeline
-from tallyworks.sources.schemas import SHIPMENTS, SHIPMENTS_RAW
+from tallyworks.sources.schemas import SHIPMENTS, SHIPMENTS_RAW, WAREHOUSES
 from tests.support import frame, values
 
 
@@ -61,6 +61,17 @@ def test_the_band_goes_by_the_unrounded_rate(spark):
     assert values(sites, "on_time_pct band") == [(90, "warning")]
 
 
+def test_a_site_is_to_blame_only_if_meeting_its_target_would_have_kept_the_promise(spark):
+    late = [("W1", "2.50", "7.50"), ("W1", "2.50", "7.51"), ("W1", "2.00", "7.00"), ("W9", 9, 10)]
+    rows = [(*row, "Late") for row in late] + [("W1", "2.01", 3, "On-time")]
+    shipments = frame(spark, SHIPMENTS, "warehouse_id processing_days total_days status", *rows)
+    warehouses = frame(spark, WAREHOUSES, "processing_sla_days", 2)
+    assert values(lead_times.late_cause_by_warehouse(shipments, warehouses)) == [
+        ("W1", 3, 1, 2, 1.01 / 4),
+        ("W9", 1, None, None, None),
+    ]
+
+
 def test_switching_is_priced_at_the_preferred_carriers_record_at_that_site(spark):
     shipments = tallies(
         spark,
