@@ -1,9 +1,9 @@
 """Run the reports, jobs and live tables from the command line."""
 
-import argparse
 import datetime as dt
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,19 +46,19 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.exit(1, f"{parser.prog}: {problem}\n")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyworks", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tallyworks", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    reads = argparse.ArgumentParser(add_help=False)
+    reads = ArgumentParser(add_help=False)
     reads.add_argument("--data", required=True, help="the folder that holds the input tables")
-    publishes = argparse.ArgumentParser(add_help=False)
+    publishes = ArgumentParser(add_help=False)
     publishes.add_argument("--output", required=True, help="the folder to publish in")
-    saves = argparse.ArgumentParser(add_help=False)
+    saves = ArgumentParser(add_help=False)
     saves.add_argument("--output", help="write the whole result to this new folder")
     saves.add_argument("--format", choices=FORMATS, default="parquet")
 
-    def command(name: str, run, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, *parents: ArgumentParser) -> ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, parents=parents)
         subparser.set_defaults(run=run)
         return subparser
@@ -75,6 +75,7 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = command("refresh", _refresh, reads, publishes)
     refresh.add_argument("--target", choices=TARGETS, default=ALL)
+    refresh.add_argument("--anew", action="store_true", help="don't resume an unfinished refresh")
 
     load = command("load", _load, reads, publishes)
     load.add_argument("namespace", choices=NAMESPACES)
@@ -97,29 +98,31 @@ def _list() -> None:
             print(f"  {name:30}{purpose(query)}")
 
 
-def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _report(spark: SparkSession, arguments: Namespace) -> None:
     """Show or save a report."""
     _deliver(REPORTS[arguments.name](spark, arguments.data), arguments)
 
 
-def _slices(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _slices(spark: SparkSession, arguments: Namespace) -> None:
     """Show or save the sales figures for chosen dates, regions and channels."""
     filters = {name: getattr(arguments, name) for name in ("start", "end", "regions", "channels")}
     _deliver(sales_kpi_slices(spark, arguments.data, **filters), arguments)
 
 
-def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _job(spark: SparkSession, arguments: Namespace) -> None:
     """Run a job that publishes tables."""
     _show(JOBS[arguments.name](spark, arguments.data, arguments.output))
 
 
-def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _refresh(spark: SparkSession, arguments: Namespace) -> None:
     """Refresh one or all dashboards, or finish a refresh that was stopped."""
-    refresh_dashboards(spark, arguments.data, arguments.output, arguments.target)
+    refresh_dashboards(
+        spark, arguments.data, arguments.output, arguments.target, resume=not arguments.anew
+    )
     _show(last_refresh(spark, arguments.output))
 
 
-def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _load(spark: SparkSession, arguments: Namespace) -> None:
     """Load CSV exports into typed, checked tables."""
     accounts = load_exports(
         spark, arguments.namespace, arguments.data, arguments.output, catalog=arguments.catalog
@@ -127,14 +130,14 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _show(accounts)
 
 
-def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _stream(spark: SparkSession, arguments: Namespace) -> None:
     """Bring a live table up to date, or keep it so."""
     kind = LIVE_TABLES[arguments.name]
     table = kind(spark, arguments.output, *([arguments.data] if kind is DailyRevenue else []))
     table.start(arguments.landing, arguments.interval, arguments.partitions).awaitTermination()
 
 
-def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
+def _deliver(result: DataFrame, arguments: Namespace) -> None:
     if arguments.output:
         write_table(result, arguments.output, arguments.format)
     else:

@@ -30,17 +30,25 @@ def refresh_dashboards(
     data_dir: str,
     output_dir: str,
     target: str = ALL,
+    *,
+    resume: bool = True,
     stop_after: int | None = None,
 ) -> list[str]:
     """Publish the target's dashboards that the open refresh lacks, and return their names.
 
+    Without ``resume`` an unfinished refresh is given up. Use that when new inputs have come in
+    since, so that one dashboard that keeps failing does not hold the others back.
+
     ``stop_after`` publishes at most that many and leaves the rest to the next call.
     """
     if target not in TARGETS:
         raise ValueError(f"target must be one of {TARGETS}, not {target!r}")
     names = list(DASHBOARDS) if target == ALL else [target]
-    number = latest_number(spark, f"{output_dir}/{_FINISHED}") + 1
-    pending = [name for name in names if latest_number(spark, f"{output_dir}/{name}") < number]
+    finished = _last_finished(spark, output_dir)
+    built_by = {name: latest_number(spark, f"{output_dir}/{name}") for name in DASHBOARDS}
+    begun = max(finished, *built_by.values())
+    number = begun if resume and begun > finished else begun + 1
+    pending = [name for name in names if built_by[name] < number]
     logger.info("refresh %d still lacks %s", number, ", ".join(pending) or "nothing")
     chosen = pending[:stop_after]
     for name in chosen:
@@ -65,13 +73,17 @@ def refresh_all_dashboards(
     The second sitting knows of the first only through the output folder, as a restart would.
     """
     output_dir = output_dir or new_folder(spark, "dashboards")
-    number = latest_number(spark, f"{output_dir}/{_FINISHED}")
+    before = _last_finished(spark, output_dir)
     refresh_dashboards(spark, data_dir, output_dir, stop_after=1)
-    if latest_number(spark, f"{output_dir}/{_FINISHED}") == number:
+    if _last_finished(spark, output_dir) == before:
         refresh_dashboards(spark, data_dir, output_dir)
     return last_refresh(spark, output_dir)
 
 
+def _last_finished(spark: SparkSession, output_dir: str) -> int:
+    return latest_number(spark, f"{output_dir}/{_FINISHED}")
+
+
 def _publish(
     spark: SparkSession, dashboard: Dashboard, data_dir: str, folder: str, number: int
 ) -> None:

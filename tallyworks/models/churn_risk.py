@@ -1,5 +1,7 @@
 """Which subscribers who paid in one month will not pay in the next."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ def churn_risk_scores(payments: DataFrame, subscribers: DataFrame) -> DataFrame:
     history = cells.join(billed, "target_month")
     target_month = F.col("target_month")
 
-    def score(month) -> DataFrame:
+    def score(month: dt.date | None) -> DataFrame:
         model = fit_risk(history.where(target_month < F.lit(month)), FEATURES)
         return model.score(steps.where(target_month == F.lit(month)), "churn_probability")
 

@@ -16,6 +16,7 @@ from tallyworks.functions.columns import named
 from tallyworks.operators.reshape import grand_total, threshold_bands
 from tallyworks.sources.schemas import FAILED, LATE, ON_TIME
 
+# A site is critical below 80% on time, and on target from 90%.
 ON_TIME_TARGET_PCT = 90
 ON_TIME_BANDS = (80, ON_TIME_TARGET_PCT)
 

@@ -79,6 +79,8 @@ def constraint_violations(
     if constraints := row_constraints(spec, kinds):
         hits = [finding(kind, column, F.count_if(broken)) for kind, column, broken in constraints]
         reports.append(report(rows, *hits))
+    if not reports:
+        raise ValueError(f"{spec.name} declares no constraint of the kinds {', '.join(kinds)}")
     return stack(reports).select(F.lit(spec.name).alias("table_name"), F.inline("findings"))
 
 

@@ -7,7 +7,10 @@ from tallyworks.sources.schemas import CARRIERS
 FEED_KEY = "shipment_id"
 FEED_SEQUENCE = "ingest_seq"
 
+# A trip longer than this is more likely a wrong date than a slow parcel.
 EXTREME_LEAD_DAYS = 30
+
+# The feed's score is critical below 90%, and on target from 95%.
 SCORE_TARGET_PCT = 95
 SCORE_BANDS = (90, SCORE_TARGET_PCT)
 

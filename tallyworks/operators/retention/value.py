@@ -13,6 +13,7 @@ from tallyworks.operators.ranking import exact_median
 from tallyworks.operators.reshape import grand_total, side_by_side
 from tallyworks.operators.retention.billing import latest_payment_date, payer_months
 
+# A subscriber counts as active for this many days after a payment.
 ACTIVE_DAYS = 60
 
 

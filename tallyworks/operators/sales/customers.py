@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.arithmetic import (
@@ -41,7 +41,7 @@ def top_customers_net(buyers: DataFrame, count: int = 10) -> DataFrame:
 def pareto_share(buyers: DataFrame, top_pcts: Sequence[int] = (10, 20)) -> DataFrame:
     """For each percentage, the share of revenue from that part of the ``buyers``, rounded down."""
 
-    def top_group(top_pct: int):
+    def top_group(top_pct: int) -> Column:
         is_top = F.col("rank") <= whole_quotient(F.col("population") * top_pct, 100)
         top_revenue = sum_where(is_top, "revenue")
         return F.struct(

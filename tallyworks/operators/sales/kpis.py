@@ -28,7 +28,9 @@ from tallyworks.operators.sales.facts import (
 )
 from tallyworks.sources.schemas import COMPLETED, RETURNED
 
+# A customer counts as active for this many days after completing an order.
 ACTIVE_DAYS = 90
+
 DAYS_TO_SAME_WEEK_LAST_YEAR = 364
 
 _ORDER_SUMS = (

@@ -21,6 +21,7 @@ from tallyworks.operators.sales.facts import (
     with_category,
 )
 
+# The year-end peak: November and December.
 PEAK_MONTHS = (11, 12)
 
 

@@ -148,6 +148,15 @@ class TestDashboards:
         assert refresh.refresh_dashboards(spark, awkward_dir, out, "operations") == ["operations"]
         assert values(refresh.last_refresh(spark, out)) == resumed[:1]
 
+    def test_a_failing_target_need_not_hold_the_others_back(self, spark, tmp_path, out):
+        only_the_shop = store(tmp_path / "data", dict.fromkeys(schemas.SHOP_TABLES, [{}]))
+        releases = []
+        for resume in (True, True, False):
+            with pytest.raises(FileNotFoundError, match="payments"):
+                refresh.refresh_dashboards(spark, only_the_shop, out, resume=resume)
+            releases.append(latest_number(spark, f"{out}/sales"))
+        assert releases == [1, 1, 2]
+
     def test_an_unknown_target_is_refused(self, spark, awkward_dir, out):
         with pytest.raises(ValueError, match="finance"):
             refresh.refresh_dashboards(spark, awkward_dir, out, "finance")
