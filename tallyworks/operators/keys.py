@@ -22,7 +22,7 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrN
 
 
 def first_arrivals(rows: DataFrame, key: str, sequence: str) -> DataFrame:
-    """The lowest ``sequence`` of each key, as ``first_arrival``. Works on streams too."""
+    """The lowest ``sequence`` of each key, as ``first_arrival``."""
     return rows.groupBy(key).agg(F.min(sequence).alias("first_arrival")).select("first_arrival")
 
 

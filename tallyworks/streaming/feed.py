@@ -1,6 +1,8 @@
 """Live tables over the warehouse feed.
 
-Files must land in the order of their ``ingest_seq``; within a batch rows may come in any order.
+The tables agree with the batch reports if files land in the order of their ``ingest_seq``; within
+a batch rows may come in any order. Whatever lands later for a shipment that an earlier batch has
+seen is a repeat, so a file that is sent again or out of turn doubles no shipment.
 """
 
 from abc import abstractmethod
@@ -14,7 +16,7 @@ from tallyworks.functions.columns import named
 from tallyworks.functions.dates import day_of, week_of
 from tallyworks.operators.fulfilment.scorecards import ON_TIME_TARGET_PCT
 from tallyworks.operators.fulfilment.timeline import sla_status
-from tallyworks.operators.keys import first_arrivals, mark_repeats
+from tallyworks.operators.keys import mark_repeats
 from tallyworks.operators.quality.checks import score_pct
 from tallyworks.operators.quality.cleaning import KEPT, cleaning_outcome, split_by_outcome
 from tallyworks.operators.quality.rules import (
@@ -36,18 +38,28 @@ _RULE_COLUMNS = ("order_date", "delivery_date", "warehouse_city", "carrier", "sh
 class _FeedTable(LiveTable):
     """A live table that must know of each feed row whether its shipment has been seen before.
 
-    The state store holds one number per shipment id, its lowest ``ingest_seq``. Each batch passes
-    on its rows together with that number for the ids among them, so telling firsts from repeats
-    costs as much as the batch, not the history. ``dropDuplicates`` would not do: it keeps any row
-    of a batch, loses the repeats, and sends every copy of a hot id to one task.
+    The state store holds two numbers per shipment id: its lowest ``ingest_seq`` and the time of the
+    batch that first saw it. Each batch passes on its rows together with the first number of every
+    id that is new, so telling firsts from repeats costs as much as the batch, not the history.
+
+    ``dropDuplicates`` would not do: it keeps any row of a batch, loses the repeats, and sends every
+    copy of a hot id to one task.
     """
 
     source = SHIPMENTS_RAW
     columns: Sequence[str]
 
     def _transform(self, arrivals: DataFrame) -> DataFrame:
-        rows = arrivals.select(FEED_SEQUENCE, *self.columns)
-        return stack([rows, first_arrivals(arrivals, FEED_KEY, FEED_SEQUENCE)])
+        # In a stream this is the batch's recorded time, which stays the same if it is run again.
+        this_batch = F.current_timestamp()
+        new_shipments = (
+            arrivals.withColumn("batch", this_batch)
+            .groupBy(FEED_KEY)
+            .agg(*named(first_arrival=F.min(FEED_SEQUENCE), first_batch=F.min("batch")))
+            .where(F.col("first_batch") == this_batch)
+            .select("first_arrival")
+        )
+        return stack([arrivals.select(FEED_SEQUENCE, *self.columns), new_shipments])
 
     def _store(self, batch: DataFrame, release: Release) -> None:
         with cached(batch):

@@ -84,6 +84,14 @@ def test_a_late_repeat_is_quarantined_even_if_the_first_was_bad(spark, tmp_path,
     ]
 
 
+def test_a_file_that_lands_twice_or_out_of_turn_doubles_no_shipment(spark, tmp_path, land):
+    table = CleanedFeed(spark, str(tmp_path / "out"))
+    for batch in [[(5, "S1"), (6, "S2")], [(5, "S1"), (1, "S2"), (2, "S3")]]:
+        rows = records("ingest_seq shipment_id", *batch)
+        table.catch_up(land(arrow_table(SHIPMENTS_RAW, rows)), partitions=2)
+    assert values(table.read(), "ingest_seq shipment_id") == [(2, "S3"), (5, "S1"), (6, "S2")]
+
+
 def test_a_running_query_rewrites_only_the_payers_that_it_touches(spark, tmp_path, land):
     def payments(*rows):
         columns = "transaction_id customer_id transaction_date plan"
