@@ -19,8 +19,9 @@ EFFECTS = {
     "product_line": "line_effect",
 }
 
-# Many sets of effects give the same fit. This penalty picks one without measurably moving the fit.
-TIE_BREAKING_PENALTY = 1e-10
+# Many sets of effects give the same fit. This penalty picks one, and is small enough that a single
+# shipment among billions still pulls the fit as it should.
+TIE_BREAKING_PENALTY = 1e-13
 
 
 def lead_time_effects(shipments: DataFrame) -> DataFrame:

@@ -138,6 +138,16 @@ class TestLeadTimeEffects:
     def test_awkward_data(self, spark, awkward_dir):
         self.assert_is_least_squares(read_table(spark, awkward_dir, SHIPMENTS))
 
+    def test_one_shipment_that_links_two_busy_lanes_is_fitted_exactly(self, spark):
+        shipments = spark.range(10_000_000).selectExpr(
+            "if(id % 2 = 0, 'W1', 'W2') AS warehouse_id",
+            "if(id % 2 = 0 AND id > 0, 'DHL', 'UPS') AS carrier",
+            "'Bulky' AS product_line",
+            "if(id = 0, 30, 3 + id % 2) AS total_days",
+        )
+        fitted = values(lead_time_effects(shipments), "fitted_days")
+        assert fitted == pytest.approx([3, 4, 30], abs=1e-4)
+
     @pytest.mark.parametrize(
         "rows",
         [
