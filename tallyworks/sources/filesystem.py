@@ -21,6 +21,23 @@ def touch(spark: SparkSession, path: str) -> None:
     storage.create(location, False).close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    storage, location = _resolve(spark, path)
+    storage.mkdirs(location)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that this run has made."""
+    storage, location = _resolve(spark, path)
+    storage.delete(location, True)
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Like ``remove``, when the application ends."""
+    storage, location = _resolve(spark, path)
+    storage.deleteOnExit(location)
+
+
 def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The names that match a glob pattern, last first, fetched only as far as they are read."""
     storage, location = _resolve(spark, pattern)

@@ -1,18 +1,27 @@
-"""Keeping intermediate results in ways that survive the loss of an executor."""
+"""Keeping intermediate results in ways that survive the loss of an executor.
+
+Scratch files go into folders that this module names and makes. Those alone are removed again: at
+the end of a block where the work is done by then, and otherwise when the application ends.
+"""
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.session import in_parallel, temporary_settings
+from tallyworks.sources import filesystem
+
+Store = Callable[[DataFrame], DataFrame]
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Without this, Spark neither merges the small partitions of a cached result nor splits hot ones.
 _ADAPTIVE_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+# Once a table is written, the shuffle files behind it need not wait for a garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,7 +34,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyworks-"))
+    folder = f"file:{tempfile.mkdtemp(prefix='tallyworks-')}"
+    filesystem.remove_at_exit(spark, folder)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -34,12 +45,49 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def session_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder in the shared folder, which lasts until the application ends."""
+    folder = new_folder(spark, purpose)
+    filesystem.make_folder(spark, folder)
+    filesystem.remove_at_exit(spark, folder)
+    return folder
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the shared folder, which lasts until the block ends."""
+    folder = new_folder(spark, purpose)
+    filesystem.make_folder(spark, folder)
+    try:
+        yield folder
+    finally:
+        filesystem.remove(spark, folder)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and keep them as a table until the application ends.
+
+    Unlike a checkpoint, the table is compressed, is read by column, and tells Spark its true size.
+    """
+    return _write_and_read(rows, session_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A function like ``stored``, whose tables last until the block ends."""
+    with scratch_folder(spark, purpose) as folder:
+        yield lambda rows: _write_and_read(rows, folder)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them, in their partitions, in the shared folder."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    files = kept._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    filesystem.remove_at_exit(rows.sparkSession, files)
+    return kept
 
 
 @contextmanager
@@ -67,3 +115,10 @@ def all_cached(*frames: DataFrame) -> Iterator[tuple[DataFrame, ...]]:
 def compute(rows: DataFrame) -> None:
     """Run a plan for its side effects alone."""
     rows.write.format("noop").mode("append").save()
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    spark, path = rows.sparkSession, f"{folder}/{uuid.uuid4().hex}"
+    with temporary_settings(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
