@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.columns import named
 from tallyworks.llm.columns import evaluated, lines_of, packed, unpacked, words_of
 from tallyworks.workspace import Store, scratch_tables, stored
 
