@@ -15,4 +15,9 @@ counts AS (
 )
 SELECT * EXCLUDE (hits),
     round((100 - 100 * hits / nullif(rows_total, 0))::DECIMAL(28,9), 3)::DOUBLE AS dq_score_pct
-FROM (SELECT *, list_sum([*COLUMNS('^n_')]) - n_null_delivery AS hits FROM counts)
+FROM (
+    SELECT *,
+        n_null_order_date + n_null_wh_city + n_bad_date + n_neg_cost + n_unknown_carrier
+            + n_dup_keys AS hits
+    FROM counts
+)

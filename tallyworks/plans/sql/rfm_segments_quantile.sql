@@ -20,9 +20,9 @@ SELECT customer_id, recency, frequency, monetary,
     CASE WHEN f <= low THEN 3 WHEN f <= high THEN 2 ELSE 1 END AS f_score,
     CASE WHEN m <= low THEN 3 WHEN m <= high THEN 2 ELSE 1 END AS m_score,
     CASE
-        WHEN concat(r_score, f_score, m_score) = '111' THEN 'Champions'
-        WHEN concat(r_score, f_score) IN ('11', '12') THEN 'Promising'
-        WHEN concat(r_score, f_score) = '31' THEN 'At Risk'
+        WHEN r_score = 1 AND f_score = 1 AND m_score = 1 THEN 'Champions'
+        WHEN r_score = 1 AND f_score <= 2 THEN 'Promising'
+        WHEN r_score = 3 AND f_score = 1 THEN 'At Risk'
         WHEN r_score = 3 THEN 'Lost'
         ELSE 'Loyal'
     END AS segment

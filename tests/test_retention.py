@@ -81,6 +81,16 @@ def test_only_equal_thirds_split_payers_of_equal_recency(spark):
     ]
 
 
+def test_six_payers_fall_into_all_five_segments(spark):
+    payers = [("A", 1, 9, 90), ("B", 2, 5, 10), ("C", 30, 4, 50)]
+    payers += [("D", 40, 2, 40), ("E", 80, 8, 80), ("F", 90, 1, 20)]
+    columns = "customer_id string, recency int, frequency long, monetary long"
+    rfm = spark.createDataFrame(payers, columns)
+    expected = ["Champions", "Promising", "Loyal", "Loyal", "At Risk", "Lost"]
+    for score in (segments.score_by_thirds, segments.score_by_quantiles):
+        assert values(score(rfm), "customer_id segment") == list(zip("ABCDEF", expected))
+
+
 def test_payback_is_the_first_month_in_which_revenue_covers_the_spend(spark, tmp_path):
     won = [("A", "ads"), ("idle", "ads"), ("B", "fair"), ("C", "friends")]
     tables = {
