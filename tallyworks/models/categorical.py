@@ -8,20 +8,22 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.arithmetic import or_zero, ratio
 from tallyworks.functions.columns import named
+from tallyworks.models.least_squares import NotConverged
 from tallyworks.workspace import cached
 
 # Effects are pulled towards 0 as if by this many neutral cases, which tames rare values.
 PRIOR_CASES = 10
+MAX_ITERATIONS = 2000
 
-# The most features that Spark fits by Newton steps. Rarer values count as unseen.
-MAX_RISK_LEVELS = 4096
+_EVERY_LEVEL = 2**31 - 1
 
 
 def with_levels(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -30,11 +32,6 @@ def with_levels(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn("levels", F.array(*words))
 
 
-def level_encoder() -> CountVectorizer:
-    """One indicator in ``features`` per word in ``levels``. An unseen word sets none."""
-    return CountVectorizer(inputCol="levels", outputCol="features")
-
-
 @dataclass(frozen=True)
 class RiskModel:
     """The probability of an event. Without examples of both outcomes it is a constant."""
@@ -47,21 +44,34 @@ class RiskModel:
         if self.regression is None:
             return rows.withColumn(name, F.lit(self.base_rate))
         scored = self.regression.transform(with_levels(rows, self.features))
-        return scored.select(*rows.columns, F.col("prediction").alias(name))
+        return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
 
 
 def fit_risk(history: DataFrame, features: Sequence[str]) -> RiskModel:
-    """Logistic regression on rows that each count ``events`` among ``cases``."""
+    """Logistic regression on rows that each count ``events`` among ``cases``.
+
+    Every value that occurs gets an effect of its own. One that is first seen in scoring has none.
+    """
     counts = history.groupBy(*features).agg(*named(events=F.sum("events"), cases=F.sum("cases")))
     with cached(with_levels(counts, features)) as cells:
         events, cases = cells.agg(or_zero(F.sum("events")), or_zero(F.sum("cases"))).first()
         base_rate = (events + 1) / (cases + 2)
         if events in (0, cases):
             return RiskModel(features, base_rate)
-        encoder = level_encoder().setVocabSize(MAX_RISK_LEVELS).fit(cells)
-        regression = GeneralizedLinearRegression(
-            family="binomial", weightCol="cases", regParam=PRIOR_CASES / cases
-        ).fit(encoder.transform(cells).withColumn("label", ratio("events", "cases")))
+        encoder = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=_EVERY_LEVEL)
+        encoder = encoder.fit(cells)
+        outcomes = encoder.transform(cells).selectExpr(
+            "features", "stack(2, 1, events, 0, cases - events) AS (label, weight)"
+        )
+        regression = LogisticRegression(
+            weightCol="weight",
+            regParam=PRIOR_CASES / cases,
+            standardization=False,
+            maxIter=MAX_ITERATIONS,
+            tol=1e-8,
+        ).fit(outcomes.where("weight > 0"))
+    if regression.summary.totalIterations >= MAX_ITERATIONS:
+        raise NotConverged(f"the risk model is still moving after {MAX_ITERATIONS} iterations")
     return RiskModel(features, base_rate, PipelineModel([encoder, regression]))
 
 

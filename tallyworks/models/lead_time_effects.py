@@ -1,16 +1,21 @@
 """How much of the lead time is due to the warehouse, the carrier and the product line.
 
 Plain means mislead here: a carrier looks slow if it mostly serves the slow sites.
+
+Spark sums the shipments into the normal equations of the fit, which have an entry for each two
+levels that occur together. Their size follows the network, not the number of shipments.
 """
 
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+import json
+from itertools import product
+
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.arithmetic import ratio
 from tallyworks.functions.columns import named
-from tallyworks.models.categorical import level_encoder, with_levels
-from tallyworks.operators.reshape import grand_total
+from tallyworks.models.least_squares import solve_normal_equations
 from tallyworks.workspace import checkpoint
 
 EFFECTS = {
@@ -19,43 +24,55 @@ EFFECTS = {
     "product_line": "line_effect",
 }
 
-# Many sets of effects give the same fit. This penalty picks one, and is small enough that a single
-# shipment among billions still pulls the fit as it should.
-TIE_BREAKING_PENALTY = 1e-13
-
 
 def lead_time_effects(shipments: DataFrame) -> DataFrame:
     """Per combination of the three: its mean days, and the additive least-squares fit.
 
     Carrier and line effects average 0 over all shipments, so a warehouse's effect is its lead
-    time with an average carrier and product line. Fitting the combinations' means, weighted by
-    their sizes, gives the same result as fitting the shipments one by one.
+    time with an average carrier and product line. Raises ``NotConverged`` rather than give a fit
+    that is not the best.
     """
     cells = checkpoint(
-        shipments.groupBy(*EFFECTS).agg(
-            *named(shipments=F.count("*"), avg_days=ratio(F.sum("total_days"), F.count("*")))
-        )
+        shipments.groupBy(*EFFECTS).agg(*named(shipments=F.count("*"), days=F.sum("total_days")))
+    )
+    schema = "array<struct<factor: string, level: string, effect: double>>"
+    listed = F.from_json(F.lit(json.dumps(_fit(cells))), schema)
+    effects = shipments.sparkSession.range(1, numPartitions=1).select(F.inline(listed))
+    for factor, name in EFFECTS.items():
+        own = effects.where(F.col("factor") == factor).select("level", F.col("effect").alias(name))
+        cells = cells.join(own, F.equal_null(factor, "level")).drop("level")
+    return cells.select(
+        *EFFECTS,
+        "shipments",
+        ratio("days", "shipments").alias("avg_days"),
+        *EFFECTS.values(),
+        F.expr(" + ".join(EFFECTS.values())).alias("fitted_days"),
     )
-    centred = {name: F.col(name) - _mean_per_shipment(name) for name in EFFECTS.values()}
-    centred["warehouse_effect"] += _mean_per_shipment("avg_days")
-    fitted = _with_uncentred_effects(cells).withColumns(centred)
-    return fitted.withColumn("fitted_days", F.expr(" + ".join(EFFECTS.values())))
-
-
-def _with_uncentred_effects(cells: DataFrame) -> DataFrame:
-    """Each factor's effect up to a constant: what the model predicts from that factor alone."""
-    if cells.isEmpty():
-        return cells.withColumns({name: F.lit(0.0) for name in EFFECTS.values()})
-    examples = with_levels(cells, list(EFFECTS))
-    encoder = level_encoder().fit(examples)
-    model = LinearRegression(
-        labelCol="avg_days", weightCol="shipments", regParam=TIE_BREAKING_PENALTY, tol=1e-12
-    ).fit(encoder.transform(examples))
-    for factor, effect in EFFECTS.items():
-        predicted = model.transform(encoder.transform(with_levels(cells, [factor])))
-        cells = predicted.select(*cells.columns, F.col("prediction").alias(effect))
-    return cells
-
-
-def _mean_per_shipment(value: str) -> Column:
-    return ratio(grand_total(F.col(value) * F.col("shipments")), grand_total("shipments"))
+
+
+def _fit(cells: DataFrame) -> list[dict]:
+    """The centred ``effect`` of each ``factor`` and ``level``."""
+    levels = [F.struct(*named(factor=F.lit(name), level=name)) for name in EFFECTS]
+    pairs = [F.struct(*named(row=row, column=column)) for row, column in product(levels, levels)]
+    # In hundredths of days the sums are whole numbers, which keeps the equations consistent.
+    entries = (
+        cells.select(F.inline(F.array(*pairs)), "shipments", "days")
+        .groupBy("row", "column")
+        .agg(F.sum("shipments").alias("shipments"), F.expr("bigint(100 * sum(days)) AS total"))
+        .collect()
+    )
+    entries.sort(key=repr)
+    diagonal = [entry for entry in entries if entry.row == entry.column]
+    if not diagonal:
+        return []
+    place = {entry.row: number for number, entry in enumerate(diagonal)}
+    matrix = np.array([(place[each.row], place[each.column], each.shipments) for each in entries])
+    effects = solve_normal_equations(*matrix.T, np.array([each.total for each in diagonal])) / 100
+
+    factors = np.array([entry.row.factor for entry in diagonal])
+    weights = np.array([entry.shipments for entry in diagonal])
+    base, *others = EFFECTS
+    for factor in others:
+        mean = np.average(effects, weights=weights * (factors == factor))
+        effects += mean * (factors == base) - mean * (factors == factor)
+    return [entry.row.asDict() | {"effect": effect} for entry, effect in zip(diagonal, effects)]

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.jobs import predictions
-from tallyworks.models.categorical import risk_quality
+from tallyworks.models.categorical import fit_risk, risk_quality
 from tallyworks.models.churn_risk import churn_risk_scores
 from tallyworks.models.late_delivery import late_delivery_scores
 from tallyworks.models.lead_time_effects import EFFECTS, lead_time_effects
+from tallyworks.models.least_squares import NotConverged, solve_normal_equations
 from tallyworks.models.revenue_forecast import forecast_with_backtest
 from tallyworks.plans import retention
 from tallyworks.sinks.releases import latest
@@ -33,6 +34,13 @@ def test_risk_quality_counts_ties_half_and_skips_unknown_outcomes(spark):
     assert tuple(quality) == pytest.approx((4, 0.5, 0.5, 3.5 / 4, 0.13))
 
 
+def test_every_one_of_thousands_of_values_gets_its_own_risk(spark):
+    history = spark.range(5000).selectExpr("id AS site", "100 + id % 9 * 100 AS events")
+    history = history.withColumn("cases", F.lit(1000))
+    scored = fit_risk(history, ["site"]).score(history, "risk")
+    assert scored.agg(F.expr("max(abs(risk - events / cases))")).first()[0] < 0.03
+
+
 class TestLateDelivery:
     def test_ranks_and_is_calibrated_on_the_held_out_month(self, spark, data_root, tmp_path):
         scores = predictions.late_delivery_model(spark, str(data_root / "sf0.1"), str(tmp_path))
@@ -138,6 +146,24 @@ class TestLeadTimeEffects:
     def test_awkward_data(self, spark, awkward_dir):
         self.assert_is_least_squares(read_table(spark, awkward_dir, SHIPMENTS))
 
+    def test_thousands_of_sites_in_a_thin_chain_are_fitted_exactly(self, spark):
+        lanes = spark.range(10_000).selectExpr("id DIV 2 AS site", "id DIV 50 + id % 2 AS haulier")
+        shipments = lanes.selectExpr(
+            "string(site) AS warehouse_id",
+            "string(haulier) AS carrier",
+            "string(pmod(hash(site, haulier), 3)) AS product_line",
+            "site % 7 + haulier * 0.25 + pmod(hash(site, haulier), 3) AS total_days",
+            "explode(sequence(1, if(site % 100 = 0, 5000, 1)))",
+        )
+        errors = lead_time_effects(shipments).selectExpr("max(abs(fitted_days - avg_days))")
+        assert errors.first()[0] < 1e-6
+
+    def test_a_fit_that_is_cut_short_is_refused(self):
+        matrix = np.array([(0, 0, 4), (0, 1, 1), (1, 0, 1), (1, 1, 3)])
+        assert solve_normal_equations(*matrix.T, np.array([6, 7])) == pytest.approx([1, 2])
+        with pytest.raises(NotConverged):
+            solve_normal_equations(*matrix.T, np.array([6, 7]), max_iterations=1)
+
     def test_one_shipment_that_links_two_busy_lanes_is_fitted_exactly(self, spark):
         shipments = spark.range(10_000_000).selectExpr(
             "if(id % 2 = 0, 'W1', 'W2') AS warehouse_id",
