@@ -16,6 +16,12 @@ def is_well_quoted(line: Column) -> Column:
     return ~line.contains('"') | line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
 
 
+def leaves_quote_open(line: Column) -> Column:
+    """Whether the line ends inside a quoted field. A quote within a field does not open one."""
+    closed_fields = r'(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+'
+    return line.contains('"') & line.rlike(rf'\A{closed_fields}"(?:[^"]++|"")*+\z')
+
+
 def split_fields(line: Column) -> Column:
     """The fields of a well-quoted line as an array, without their quoting and not trimmed."""
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"))

@@ -21,7 +21,8 @@ from tallyworks.sources import schemas
 from tallyworks.sources.csv_files import MALFORMED, read_csv
 from tallyworks.sources.schemas import TableSpec
 from tallyworks.sources.tables import (
-    locate,
+    DataSource,
+    locate_csv,
     point_catalog_at,
     read_checked,
     register_tables,
@@ -52,23 +53,25 @@ def load_exports(
     return stack(map(load.account, load.specs))
 
 
-def load_sales_star(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_sales_star(
+    spark: SparkSession, data_dir: DataSource, output_dir: str | None = None
+) -> DataFrame:
     """Export the shop's five tables as CSV and load them as ``sales_<name>``.
 
     Returns one row per table that accounts for every row read.
     """
-    load = _export_and_load(spark, "sales", data_dir, output_dir)
+    load = _publish_load(spark, "sales", data_dir, output_dir)
     return stack(map(load.account, load.specs))
 
 
 def load_subscription_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataSource, output_dir: str | None = None
 ) -> DataFrame:
     """Export subscribers and payments as CSV and load them as ``subs_<name>``.
 
     Returns one row per table with its row counts, and its dates and total as control figures.
     """
-    load = _export_and_load(spark, "subs", data_dir, output_dir)
+    load = _publish_load(spark, "subs", data_dir, output_dir)
     return stack(
         load.account(
             spec,
@@ -81,14 +84,14 @@ def load_subscription_tables(
 
 
 def load_shipment_tables(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataSource, output_dir: str | None = None
 ) -> DataFrame:
     """Export the feed and the curated shipments as CSV and load them as ``ops_<name>``.
 
     The feed lands with all its defects, except texts that are too long. Returns one row per table
     with its row counts, and its null cities and dispatch dates as control figures.
     """
-    load = _export_and_load(spark, "ops", data_dir, output_dir)
+    load = _publish_load(spark, "ops", data_dir, output_dir)
     return stack(
         load.account(
             spec,
@@ -128,7 +131,7 @@ class CsvLoad:
 
     def _load(self, spec: TableSpec) -> None:
         spark = self.release.spark
-        path = locate(spark, self.csv_dir, spec, formats=["csv"])
+        path = locate_csv(spark, self.csv_dir, spec)
         rows = read_csv(spark, path, spec, keep_malformed=True)
         if spec is schemas.SHIPMENTS_RAW:
             rows = with_whole_dates(rows)
@@ -153,17 +156,21 @@ class CsvLoad:
         self._counts[spec.name] = screened.agg(*counts).first().asDict()
 
 
-def _export_and_load(
-    spark: SparkSession, namespace: str, data_dir: str, output_dir: str | None
-) -> CsvLoad:
-    specs = NAMESPACES[namespace]
-    sources = dict(zip(specs, read_checked(spark, data_dir, *specs)))
-    with publish(spark, output_dir or new_folder(spark, f"load-{namespace}")) as release:
+def export_and_load(release: Release, data_dir: DataSource, specs: Sequence[TableSpec]) -> CsvLoad:
+    """Write the tables into the release as CSV, and load those files."""
+    sources = dict(zip(specs, read_checked(release.spark, data_dir, *specs)))
+
+    def export(spec: TableSpec) -> None:
+        write_table(sources[spec], release.path(f"csv/{spec.name}.csv"), "csv")
 
-        def export(spec: TableSpec) -> None:
-            write_table(sources[spec], release.path(f"csv/{spec.name}.csv"), "csv")
+    in_parallel(release.spark, export, specs)
+    return CsvLoad(release, release.path("csv"), specs).run()
 
-        in_parallel(spark, export, specs)
-        load = CsvLoad(release, release.path("csv"), specs).run()
+
+def _publish_load(
+    spark: SparkSession, namespace: str, data_dir: DataSource, output_dir: str | None
+) -> CsvLoad:
+    with publish(spark, output_dir or new_folder(spark, f"load-{namespace}")) as release:
+        load = export_and_load(release, data_dir, NAMESPACES[namespace])
     register_tables(namespace, load.tables)
     return load

@@ -16,12 +16,12 @@ from tallyworks.operators.sales.order_exports import (
 from tallyworks.sinks.keyed_table import KeyedTable
 from tallyworks.sinks.releases import publish
 from tallyworks.sources.schemas import ORDER_FILES, SHOP_ORDERS
-from tallyworks.sources.tables import read_checked
-from tallyworks.workspace import all_cached, cached, new_folder
+from tallyworks.sources.tables import DataSource, read_checked
+from tallyworks.workspace import cached, new_folder
 
 
 def ingest_order_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataSource, output_dir: str | None = None
 ) -> DataFrame:
     """Parse the order exports into ``orders``, and put bad lines in ``quarantine``.
 
@@ -38,7 +38,9 @@ def ingest_order_files(
     )
 
 
-def upsert_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_orders(
+    spark: SparkSession, data_dir: DataSource, output_dir: str | None = None
+) -> DataFrame:
     """Merge the order exports into the stored order table, which starts as the shop's orders.
 
     Each order takes the state of its last valid line. The table remembers which line that was, so
@@ -47,19 +49,27 @@ def upsert_orders(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     orders, files = read_checked(spark, data_dir, SHOP_ORDERS, ORDER_FILES)
     output_dir = output_dir or new_folder(spark, "upsert-orders")
-    table = KeyedTable(spark, output_dir, SHOP_ORDERS.key)
-    start, lines = unique_orders(orders), parse_order_files(files)
-    with all_cached(start, lines):
-        accepted = accepted_lines(lines)
+    table = KeyedTable(spark, output_dir, SHOP_ORDERS.key, SHOP_ORDERS.name)
+    with (
+        cached(parse_order_files(files)) as lines,
+        cached(latest_order_states(accepted_lines(lines))) as states,
+    ):
         if not table.exists():
-            types = dict(accepted.dtypes)
+            types = dict(states.dtypes)
             no_origin = {name: F.lit(None).cast(types[name]) for name in LINE_ORIGIN}
+            start = unique_orders(orders).withColumns({**no_origin, "outcome": F.lit(UNCHANGED)})
             with publish(spark, output_dir) as release:
-                table.upsert(release, start.withColumns({**no_origin, "outcome": F.lit(UNCHANGED)}))
-        newer = _newer_than_stored(latest_order_states(accepted), table.read())
+                table.upsert(release, start)
+
+        # The cache tells Spark how many orders change. If they are few, neither table is shuffled.
+        def changing(rows: DataFrame) -> DataFrame:
+            return rows.join(states.select("order_id"), "order_id", "left_semi")
+
+        newer = _newer_than_stored(states, changing(table.read()))
+        before = unique_orders(changing(orders))
         with publish(spark, output_dir) as release:
             release.write("quarantine", refused_lines(lines))
-            table.upsert(release, with_merge_outcome(newer, start, "order_id"))
+            table.upsert(release, with_merge_outcome(newer, before, "order_id"))
     return table.read().drop(*LINE_ORIGIN)
 
 

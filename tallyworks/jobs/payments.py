@@ -6,12 +6,12 @@ from tallyworks.operators.keys import count_orphans
 from tallyworks.operators.retention import billing
 from tallyworks.sinks.releases import publish
 from tallyworks.sources.schemas import PAYMENTS, SUBSCRIBERS
-from tallyworks.sources.tables import read_checked
+from tallyworks.sources.tables import DataSource, read_checked
 from tallyworks.workspace import new_folder
 
 
 def clean_transactions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataSource, output_dir: str | None = None
 ) -> DataFrame:
     """Publish and return ``payments``: one billing event per known subscriber and month.
 

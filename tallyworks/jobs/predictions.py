@@ -16,12 +16,12 @@ from tallyworks.sources.schemas import (
     SHOP_PRODUCTS,
     SUBSCRIBERS,
 )
-from tallyworks.sources.tables import read_checked
+from tallyworks.sources.tables import DataSource, read_checked
 from tallyworks.workspace import new_folder
 
 
 def churn_risk_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataSource, output_dir: str | None = None
 ) -> DataFrame:
     """Score paying subscribers by their risk of missing next month; tested on the latest month."""
     scores = churn_risk_scores(*read_checked(spark, data_dir, PAYMENTS, SUBSCRIBERS))
@@ -32,7 +32,7 @@ def churn_risk_model(
 
 
 def late_delivery_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataSource, output_dir: str | None = None
 ) -> DataFrame:
     """Score the latest month's shipments by their risk of missing the delivery promise."""
     scores = late_delivery_scores(*read_checked(spark, data_dir, SHIPMENTS))
@@ -43,7 +43,7 @@ def late_delivery_model(
 
 
 def category_revenue_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataSource, output_dir: str | None = None
 ) -> DataFrame:
     """Forecast each category's daily net revenue eight weeks ahead, after a backtest as long."""
     star = read_checked(spark, data_dir, ORDER_ITEMS, SHOP_ORDERS, SHOP_PRODUCTS)

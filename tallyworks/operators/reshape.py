@@ -1,7 +1,8 @@
 """Combining results and changing their shape."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,14 @@ def side_by_side(*frames: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     return rows.groupBy(*on).agg(*values)
 
 
+def in_ranges(rows: DataFrame, by: str, count: int) -> Iterator[DataFrame]:
+    """All rows in up to ``count`` parts of about equal size, by a required, ascending integer."""
+    cuts = rows.approxQuantile(by, [step / count for step in range(1, count)], 0.01)
+    for low, high in pairwise([None, *sorted({int(cut) for cut in cuts}), None]):
+        part = rows if low is None else rows.where(F.col(by) > low)
+        yield part if high is None else part.where(F.col(by) <= high)
+
+
 def grand_total(value: ColumnOrName) -> Column:
     """The sum over all rows, on every row.
 

@@ -9,22 +9,22 @@ from tallyworks.operators.reshape import stack
 from tallyworks.session import in_parallel
 from tallyworks.sources import schemas
 from tallyworks.sources.schemas import SHIPMENTS, SHIPMENTS_RAW
-from tallyworks.sources.tables import read_as_stored, read_table, read_tables
+from tallyworks.sources.tables import DataSource, read_as_stored, read_table, read_tables
 
 
-def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_profile(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """The size and date range of each of the nine input tables."""
     specs = (*schemas.SHOP_TABLES, *schemas.SUBSCRIPTION_TABLES, *schemas.FULFILMENT_TABLES)
     tables = in_parallel(spark, lambda spec: read_as_stored(spark, data_dir, spec), specs)
     return profile.table_profile(zip(specs, tables))
 
 
-def star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_integrity(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Unknown customers and products, repeated orders and impossible values in the shop."""
     return profile.star_integrity(*read_tables(spark, data_dir, *schemas.SALES_STAR))
 
 
-def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def constraint_violations(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Broken keys in the fact tables, and how far the feed is from the curated constraints."""
     specs = (*schemas.SHOP_TABLES, *schemas.SUBSCRIPTION_TABLES, SHIPMENTS_RAW)
     tables = {spec.name: read_table(spark, data_dir, spec) for spec in specs}
@@ -42,64 +42,64 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dq_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_completeness(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """The feed's null dates and cities, and the share of rows that lack a critical field."""
     return checks.dq_check(_rule_hits(spark, data_dir), "completeness")
 
 
-def dq_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_uniqueness(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """The feed's repeated shipment ids, and their rows beyond the first."""
     return checks.dq_check(_rule_counts(spark, data_dir), "uniqueness")
 
 
-def dq_validity(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_validity(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """The feed's deliveries before the order, negative costs and extreme lead times."""
     return checks.dq_check(_rule_hits(spark, data_dir), "validity")
 
 
-def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_accepted_values(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """The feed's rows that name a carrier outside the contracted ones."""
     return checks.dq_check(_rule_hits(spark, data_dir), "referential_integrity")
 
 
-def dq_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_scorecard(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """The feed's quality in one row, with a single score for alerting."""
     return checks.dq_scorecard(_rule_counts(spark, data_dir))
 
 
-def dq_rule_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_rule_breakdown(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """How many feed rows break each of the seven quality rules."""
     return checks.dq_rule_breakdown(_rule_counts(spark, data_dir))
 
 
-def dq_fix_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_fix_impact(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """What fixing each defect at its source would do to the score and to the rows kept."""
     return cleaning.dq_fix_impact(read_table(spark, data_dir, SHIPMENTS_RAW))
 
 
-def dq_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_freshness(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """How much of the feed lands more than a day after dispatch."""
     return checks.dq_freshness(read_table(spark, data_dir, SHIPMENTS_RAW))
 
 
-def clean_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_shipments(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """The feed rows that cleaning keeps, unchanged."""
     return cleaning.clean_shipments(read_table(spark, data_dir, SHIPMENTS_RAW))
 
 
-def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_summary(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """How many feed rows cleaning would keep, and the share it would drop."""
     return cleaning.cleaning_summary(read_table(spark, data_dir, SHIPMENTS_RAW))
 
 
-def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_reconciliation(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Every difference between the cleaned feed and the curated shipments."""
     return cleaning.feed_reconciliation(*read_tables(spark, data_dir, SHIPMENTS_RAW, SHIPMENTS))
 
 
-def _rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def _rule_hits(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     return checks.rule_hits(read_table(spark, data_dir, SHIPMENTS_RAW))
 
 
-def _rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _rule_counts(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     return checks.rule_counts(read_table(spark, data_dir, SHIPMENTS_RAW))

@@ -50,11 +50,6 @@ def temporary_settings(
             _apply(spark, before)
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that the session lets a join broadcast; negative if it allows none."""
-    return spark._jconf.autoBroadcastJoinThreshold()
-
-
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

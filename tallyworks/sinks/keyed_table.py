@@ -7,62 +7,70 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.keys import first_per_key, overlay
 from tallyworks.operators.reshape import stack
-from tallyworks.sinks.releases import Release, latest_number, published
-
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+from tallyworks.sinks.releases import Release, published
 
 
 class KeyedTable:
     """A table with one row per key, kept in the releases of an output folder.
 
-    A release holds either the whole table or only the rows that it changed. After
-    ``max_change_sets`` of the second kind the next upsert writes the whole table again, which
-    bounds the work of reading it.
+    A release holds either the whole table, as ``<name>.snapshot``, or the rows that it changed, as
+    ``<name>.changes``. After ``max_change_sets`` of the second kind the next upsert writes the
+    whole table again, which bounds the work of reading it.
     """
 
     def __init__(
-        self, spark: SparkSession, output_dir: str, key: Sequence[str], max_change_sets: int = 16
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        key: Sequence[str],
+        name: str = "table",
+        max_change_sets: int = 16,
     ):
         self.spark = spark
         self.output_dir = output_dir
         self.key = list(key)
         self.max_change_sets = max_change_sets
+        self._snapshot, self._changes = f"{name}.snapshot", f"{name}.changes"
 
     def exists(self) -> bool:
-        return latest_number(self.spark, self.output_dir) > 0
+        current = next(published(self.spark, self.output_dir), None)
+        return current is not None and (current.has(self._snapshot) or current.has(self._changes))
 
     def read(self) -> DataFrame:
         """The table as of the current release."""
         releases = self._since_snapshot()
         if not releases:
             raise FileNotFoundError(f"nothing has been published in {self.output_dir}")
-        snapshot = releases.pop().read(_SNAPSHOT)
+        snapshot = releases.pop().read(self._snapshot)
         if not releases:
             return snapshot
         reader = self.spark.read.schema(snapshot.schema)
         changes = stack(
-            reader.parquet(release.path(_CHANGES)).withColumn("_age", F.lit(age))
+            reader.parquet(release.path(self._changes)).withColumn("_age", F.lit(age))
             for age, release in enumerate(releases)
         )
         if len(releases) > 1:
             changes = first_per_key(changes, self.key, ["_age"])
         return overlay(snapshot, changes.drop("_age"), self.key)
 
-    def upsert(self, release: Release, rows: DataFrame) -> None:
-        """Add the rows, one per key, or let them replace stored ones once the release is out."""
+    def upsert(self, release: Release, rows: DataFrame) -> DataFrame:
+        """Add the rows, one per key, or let them replace stored ones once the release is out.
+
+        Returns the rows as they were written.
+        """
         stored = self._since_snapshot()
         if not stored:
-            release.write(_SNAPSHOT, rows)
-            return
-        changes = release.write(_CHANGES, rows)
+            return release.write(self._snapshot, rows)
+        changes = release.write(self._changes, rows)
         if len(stored) > self.max_change_sets:
-            release.write(_SNAPSHOT, overlay(self.read(), changes, self.key))
+            release.write(self._snapshot, overlay(self.read(), changes, self.key))
+        return changes
 
     def _since_snapshot(self) -> list[Release]:
         """The releases that make up the table, newest first; the last one holds the snapshot."""
         releases = []
-        for release in published(self.spark, self.output_dir):
+        for release in published(self.spark, self.output_dir) if self.exists() else ():
             releases.append(release)
-            if release.has(_SNAPSHOT):
+            if release.has(self._snapshot):
                 break
         return releases

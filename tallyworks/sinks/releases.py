@@ -2,15 +2,18 @@
 
 Each run writes its tables as Parquet into a folder of its own, and marks it when all are there::
 
-    <output folder>/release-0000000002-5f1c09ab/<table>/part-*.parquet
-    <output folder>/release-0000000002-5f1c09ab/_PUBLISHED
+    <output folder>/release-0000000102-5f1c09ab/<table>/part-*.parquet
+    <output folder>/_published/00/00/00/01/release-0000000102-5f1c09ab
 
-The marked release with the highest number replaces all before it. Nothing is changed in place or
-deleted, so a run that stops half way harms nothing, and a query that is still reading an older
-release can finish. An output folder must have one writer at a time.
+The marked release with the highest number replaces all before it. Marks are filed by their number's
+digits, so finding one lists five small folders, however many releases there have been.
+
+Nothing is changed in place or deleted, so a run that stops half way harms nothing, and a query that
+is still reading an older release can finish. An output folder must have one writer at a time.
 """
 
 import logging
+import textwrap
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -20,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.session import in_parallel
 from tallyworks.sources import filesystem
 
-_MARKER = "_PUBLISHED"
+_MARKS = "_published"
+_LAST_NUMBER = 10**10 - 1
 
 logger = logging.getLogger(__name__)
 
@@ -39,6 +43,10 @@ class Release:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"
 
+    def part(self, name: str) -> "Release":
+        """A folder of tables within this release, published together with it."""
+        return Release(self.spark, self.path(name), self.number)
+
     def has(self, table: str) -> bool:
         return filesystem.exists(self.spark, self.path(table))
 
@@ -66,12 +74,19 @@ class Release:
         in_parallel(self.spark, write, tables)
 
 
-def published(spark: SparkSession, output_dir: str) -> Iterator[Release]:
-    """The finished releases of an output folder, newest first."""
-    for name in filesystem.names_descending(spark, f"{output_dir}/release-*"):
-        release = Release(spark, f"{output_dir}/{name}", int(name.split("-")[1]))
-        if release.has(_MARKER):
-            yield release
+def published(spark: SparkSession, output_dir: str, up_to: int = _LAST_NUMBER) -> Iterator[Release]:
+    """The finished releases of an output folder, newest first, from number ``up_to`` down."""
+    last_shelf = _shelf(up_to)
+
+    def below(shelf: list[str]) -> Iterator[Release]:
+        for name in filesystem.names_descending(spark, "/".join([output_dir, _MARKS, *shelf])):
+            if len(shelf) < len(last_shelf):
+                if [*shelf, name] <= last_shelf:
+                    yield from below([*shelf, name])
+            elif (number := int(name.split("-")[1])) <= up_to:
+                yield Release(spark, f"{output_dir}/{name}", number)
+
+    return below([])
 
 
 def latest(spark: SparkSession, output_dir: str) -> Release:
@@ -86,13 +101,6 @@ def latest_number(spark: SparkSession, output_dir: str) -> int:
     return next((release.number for release in published(spark, output_dir)), 0)
 
 
-def read_all(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
-    """The rows of all releases, for a table to which each release adds instead of replacing it."""
-    schema = latest(spark, output_dir).read(table).schema
-    paths = [release.path(table) for release in published(spark, output_dir)]
-    return spark.read.schema(schema).parquet(*paths)
-
-
 @contextmanager
 def publish(spark: SparkSession, output_dir: str, number: int | None = None) -> Iterator[Release]:
     """A release to write into. It becomes the current one if the block ends without an error."""
@@ -100,7 +108,12 @@ def publish(spark: SparkSession, output_dir: str, number: int | None = None) ->
     number = current + 1 if number is None else number
     if number <= current:
         raise ValueError(f"release {number} would not replace release {current} of {output_dir}")
-    release = Release(spark, f"{output_dir}/release-{number:010d}-{uuid.uuid4().hex[:8]}", number)
-    yield release
-    filesystem.touch(spark, release.path(_MARKER))
-    logger.info("published %s", release.folder)
+    name = f"release-{number:010d}-{uuid.uuid4().hex[:8]}"
+    yield Release(spark, f"{output_dir}/{name}", number)
+    filesystem.touch(spark, "/".join([output_dir, _MARKS, *_shelf(number), name]))
+    logger.info("published %s/%s", output_dir, name)
+
+
+def _shelf(number: int) -> list[str]:
+    """The nested folders in which a release's mark is filed."""
+    return textwrap.wrap(f"{number:010d}", 2)[:-1]

@@ -1,37 +1,43 @@
 """CSV with a header, written and read so that every value survives the trip.
 
 An unquoted empty field is null and a quoted one is empty text. Quotes are doubled inside quoted
-fields, which may hold line breaks. Nothing is trimmed.
+fields, which may hold line breaks. Nothing is trimmed. Records end in LF or CRLF, in any mixture,
+and lines of white space between them are skipped.
+
+Spark's CSV source has one reader that splits files and another that allows line breaks in fields,
+and the two treat line ends and blank lines differently. So files are read as lines of text here,
+and every record goes through the same parser.
 """
 
+import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyworks.sources.schemas import Field, SchemaMismatch, TableSpec
+from tallyworks.functions.columns import named
+from tallyworks.functions.csv_text import leaves_quote_open
+from tallyworks.sources.schemas import ARRIVAL_COLUMNS, Field, SchemaMismatch, TableSpec
 
 MALFORMED = "malformed_record"
 
+# States that a feed without arrival columns came at this time, in the order of its files and lines.
+ARRIVED_AT_SETTING = "spark.tallyworks.feedArrivedAt"
+
 WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    # A file with line breaks in its fields is read by a single task, so files must stay small.
+    # A file with line breaks in its fields passes through a single task, so files must stay small.
     "maxRecordsPerFile": 1_000_000,
 }
 
-# Spark's reader turns unquoted empty fields into its ``nullValue``, and that text into null. With
+# Spark's parser turns unquoted empty fields into its ``nullValue``, and that text into null. With
 # a value that no file holds, quoted empty text is told apart from null.
 _NEVER_IN_A_FILE = uuid.uuid4().hex
-
-# What stands in for the arrival columns of a feed that was exported as one file without them.
-_ARRIVAL_COLUMNS = {
-    "ingest_seq": "monotonically_increasing_id()",
-    "load_timestamp": "CAST(_metadata.file_modification_time AS timestamp_ntz)",
-}
+_RECORDS_PER_FILE = 10**12
 
 
 def read_csv(
@@ -45,49 +51,102 @@ def read_csv(
     A record that does not fit its types fails the read too, unless ``keep_malformed`` is set. The
     column ``MALFORMED`` then holds its text, and is null for all other records.
 
-    Large files are split between tasks, unless a scan finds line breaks inside their fields.
+    A feed may lack its arrival columns. Whatever then uses one fails, unless the session has
+    ``ARRIVED_AT_SETTING``.
     """
-    lines = spark.read.text(path)
-    file_count = len(lines.inputFiles())
     header = spark.read.csv(path, header=True, escape='"').columns
     bound = _bind(header, spec)
-
-    sources = {field.name: f"`{name}`" for name, field in bound.items()}
-    is_complete = len(sources) == len(spec.fields)
-    if file_count == 1:
-        sources = _ARRIVAL_COLUMNS | sources
-    if missing := [name for name in spec.columns if name not in sources]:
+    values = {field.name: F.col(f"parsed._{place}") for place, field in bound.items()}
+    absent = [field for field in spec.fields if field.name not in values]
+    if missing := [field.name for field in absent if field.name not in ARRIVAL_COLUMNS]:
         raise SchemaMismatch(f"{path} lacks the {spec.name} columns {', '.join(missing)}")
 
-    has_large_files = lines.rdd.getNumPartitions() > file_count
-    extra = [MALFORMED] if keep_malformed else []
-    types = {name: bound[name].type if name in bound else "string" for name in header + extra}
-    rows = spark.read.csv(
-        path,
-        schema=", ".join(f"`{name}` {column_type}" for name, column_type in types.items()),
-        header=True,
-        enforceSchema=False,
-        escape='"',
-        multiLine=not (is_complete and has_large_files and _is_one_record_per_line(lines)),
-        nullValue=_NEVER_IN_A_FILE,
-        mode="PERMISSIVE" if keep_malformed else "FAILFAST",
-        columnNameOfCorruptRecord=MALFORMED,
+    arrived_at = spark.conf.get(ARRIVED_AT_SETTING, None)
+    values |= {field.name: _stated_arrival(field, arrived_at, path) for field in absent}
+    records = _records(spark, path, numbered=bool(absent and arrived_at))
+
+    extra = {MALFORMED: F.when(F.isnotnull("parsed.bad"), F.col("text"))} if keep_malformed else {}
+    types = [f"_{at} {bound[at].type if at in bound else 'string'}" for at in range(len(header))]
+    options = {
+        "escape": '"',
+        "nullValue": _NEVER_IN_A_FILE,
+        "mode": "PERMISSIVE" if keep_malformed else "FAILFAST",
+        "columnNameOfCorruptRecord": "bad",
+    }
+    # Behind an empty first field, the parser takes nothing for a comment or a byte order mark.
+    schema = f"padding string, {', '.join(types)}, bad string"
+    parsed = F.from_csv(F.concat(F.lit(","), "text"), schema, options)
+    return records.withColumn("parsed", parsed).select(
+        *(values[name].alias(name) for name in spec.columns), *named(**extra)
     )
-    return rows.selectExpr(*(f"{sources[name]} AS {name}" for name in spec.columns), *extra)
 
 
-def _bind(header: list[str], spec: TableSpec) -> dict[str, Field]:
-    """The declared field for each name in the header that has one."""
+def _bind(header: list[str], spec: TableSpec) -> dict[int, Field]:
+    """The declared field for each place in the header that has one."""
     known = {field.csv_name: field for field in spec.fields if field.name not in header}
     known |= {field.name: field for field in spec.fields}
-    return {name: known[name] for name in header if name in known}
+    return {place: known[name] for place, name in enumerate(header) if name in known}
+
 
+def _stated_arrival(field: Field, arrived_at: str | None, path: str) -> Column:
+    if arrived_at is None:
+        problem = f"{path} has no {field.name}; to state when it came, set {ARRIVED_AT_SETTING}"
+        return F.coalesce(F.raise_error(problem), F.lit(None).cast(field.type))
+    return F.col("number") if field.type == "bigint" else F.lit(arrived_at).cast(field.type)
 
-def _is_one_record_per_line(lines: DataFrame) -> bool:
-    """Whether a task can start reading at any line.
 
-    A record that goes on in the next line leaves a quote open, and a task would swallow a byte
-    order mark that happened to begin its first line.
+def _records(spark: SparkSession, path: str, numbered: bool) -> DataFrame:
+    """The ``text`` of every record below a header, and if asked its ``number`` in reading order.
+
+    A file is split between tasks, unless its lines must be put together or counted.
     """
-    leaves_quote_open = F.regexp_count("value", F.lit('"')) % 2 == 1
-    return lines.where(leaves_quote_open | F.col("value").startswith("\ufeff")).isEmpty()
+    lines = spark.read.text(path, lineSep="\n").select(
+        *named(text="value", file="_metadata.file_path", block="_metadata.file_block_start")
+    )
+    text, is_filled = F.col("text"), F.col("text").rlike(r"\S")
+    header = lines.where(is_filled).first().text.removesuffix("\r")
+    is_header = text.rlike(rf"\A{re.escape(header)}\r?\z")
+    files = (
+        lines.where(is_filled)
+        .groupBy("file")
+        .agg(*named(has_header=F.bool_or(is_header), spans=F.bool_or(leaves_quote_open(text))))
+        .collect()
+    )
+    if strays := [row.file for row in files if not row.has_header]:
+        raise SchemaMismatch(f"{strays[0]}: the header does not conform to {header!r}")
+
+    if whole := sorted(row.file for row in files if row.spans or numbered):
+        is_whole = F.col("file").isin(whole)
+        first_number = (F.array_position(F.lit(whole), F.col("file")) - 1) * _RECORDS_PER_FILE
+        joined = _join_lines(lines.where(is_whole))
+        joined = joined.withColumn("number", first_number + F.col("record"))
+        lines = lines.where(~is_whole).unionByName(joined, allowMissingColumns=True)
+    without_end = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return lines.where(is_filled & ~is_header).withColumn("text", without_end)
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """Put together the lines of each ``record``, which are numbered from 0 in each ``file``.
+
+    Some lines end inside or outside quotes however they begin. Each of the others keeps or flips
+    that state, so it follows from the last line of the first kind and the flips since.
+    """
+    in_file = Window.partitionBy("file").orderBy("block", "serial")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    opens, stays_open = F.col("opens"), F.col("stays_open")
+    lines = lines.withColumns(
+        {
+            "serial": F.monotonically_increasing_id(),
+            "opens": leaves_quote_open(F.col("text")),
+            "stays_open": leaves_quote_open(F.concat(F.lit('"'), "text")),
+        }
+    ).withColumn("flips", F.count_if(opens & ~stays_open).over(earlier))
+    settled = F.when(opens == stays_open, F.col("flips") + opens.cast("int"))
+    since = F.coalesce(F.last(settled, ignorenulls=True).over(earlier), F.lit(0))
+    starts = lines.withColumn("starts", (F.col("flips") + since) % 2 == 0)
+    parts = F.sort_array(F.collect_list(F.struct("block", "serial", "text")))
+    return (
+        starts.withColumn("record", F.count_if("starts").over(in_file) - 1)
+        .groupBy("file", "record")
+        .agg(F.array_join(parts.text, "\n").alias("text"))
+    )

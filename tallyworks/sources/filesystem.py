@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers don't offer, on any Hadoop storage."""
 
+import re
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -38,14 +39,22 @@ def remove_at_exit(spark: SparkSession, path: str) -> None:
     storage.deleteOnExit(location)
 
 
-def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """The names that match a glob pattern, last first, fetched only as far as they are read."""
-    storage, location = _resolve(spark, pattern)
+def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, if it exists, last first, fetched only as far as they are read."""
+    storage, location = _resolve(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + "/*")
     matches = storage.globStatus(location) or []
     for index in reversed(range(len(matches))):
         yield matches[index].getPath().getName()
 
 
+def parquet_columns(spark: SparkSession, path: str) -> set[str]:
+    """The column names in a Parquet file's footer. Spark would start a job to tell them."""
+    storage, location = _resolve(spark, path)
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    schema = reader.readFooter(storage.getConf(), location).getFileMetaData().getSchema()
+    return {schema.getFieldName(index) for index in range(schema.getFieldCount())}
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

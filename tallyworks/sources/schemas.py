@@ -176,10 +176,12 @@ PAYMENTS = TableSpec(
 ACQUISITION_SPEND = TableSpec(
     "acquisition_spend",
     (
-        Field("acq_channel", "string", max_length=32),
+        Field("spend_id", "bigint"),
+        Field("acq_channel", "string", required=False, max_length=32),
         Field("spend_date", "date"),
         Field("amount", "decimal(18,2)"),
     ),
+    key=("spend_id",),
     date_column="spend_date",
 )
 
@@ -219,6 +221,8 @@ SHIPMENTS = TableSpec(
 
 # The columns that the feed gives with a time of day, and the curated table as dates.
 FEED_INSTANTS = ("ship_date", "delivery_date")
+# The columns that the receiver adds to the feed: the order of arrival, and its time.
+ARRIVAL_COLUMNS = ("ingest_seq", "load_timestamp")
 
 
 def _as_received(field: Field) -> Field:

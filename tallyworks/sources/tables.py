@@ -1,45 +1,62 @@
-"""Reading the declared tables from a data folder, writing results and naming them for SQL.
+"""Reading the declared tables, writing results and naming them for SQL.
 
 A data folder holds each table as ``<name>.parquet`` or ``<name>.csv``, a file or a folder of files.
+Wherever one is asked for, any other *data source* will do:
+
+- the output folder of a load or a merge, for its current tables, or one of a load's releases;
+- a mapping from table names to DataFrames;
+- a list of sources, in which the first that has a table provides it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks.session import in_parallel
+from tallyworks.sinks.keyed_table import KeyedTable
+from tallyworks.sinks.releases import published
 from tallyworks.sources import filesystem
 from tallyworks.sources.csv_files import WRITE_OPTIONS, read_csv
-from tallyworks.sources.schemas import SchemaMismatch, TableSpec
+from tallyworks.sources.schemas import FEED_INSTANTS, SchemaMismatch, TableSpec
 
 FORMATS = ("parquet", "csv")
 
+DataSource = str | Mapping[str, DataFrame] | Sequence["DataSource"]
+
 
-def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """One table of a data folder, with its declared columns and types. Nothing is inferred."""
-    path = locate(spark, data_dir, spec)
-    if path.endswith(".csv"):
-        return read_csv(spark, path, spec)
-    return spark.read.schema(spec.ddl).parquet(path)
+def read_table(spark: SparkSession, data_dir: DataSource, spec: TableSpec) -> DataFrame:
+    """One table with its declared columns and types. One that lacks a column is refused.
+
+    A loaded feed has dispatch and delivery as dates. Each is read as the midnight that begins it.
+    """
+    found = _find(spark, data_dir, spec)
+    if isinstance(found, DataFrame):
+        return found.select(*(F.col(field.name).cast(field.type) for field in spec.fields))
+    if found.endswith(".csv"):
+        return read_csv(spark, found, spec)
+    rows = spark.read.schema(spec.ddl).parquet(found)
+    _check_columns(rows, spec)
+    return rows
 
 
-def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
+def read_tables(spark: SparkSession, data_dir: DataSource, *specs: TableSpec) -> list[DataFrame]:
     return [read_table(spark, data_dir, spec) for spec in specs]
 
 
-def read_checked(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
-    """Like ``read_tables``, but first compare what is stored with what is declared.
+def read_checked(spark: SparkSession, data_dir: DataSource, *specs: TableSpec) -> list[DataFrame]:
+    """Like ``read_tables``, but first compare the stored types with the declared ones.
 
-    Spark reads a column that a Parquet file lacks as nulls. Jobs check first, so that a changed
-    export stops them before they publish anything. A CSV header is checked on every read.
+    Otherwise a changed type shows only when its column is read, which may be late in a job.
     """
     return in_parallel(spark, lambda spec: _read_checked(spark, data_dir, spec), specs)
 
 
-def read_as_stored(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """One table with the columns and types of its Parquet files. CSV has only declared types."""
-    path = locate(spark, data_dir, spec)
-    return read_csv(spark, path, spec) if path.endswith(".csv") else spark.read.parquet(path)
+def read_as_stored(spark: SparkSession, data_dir: DataSource, spec: TableSpec) -> DataFrame:
+    """One table with the columns and types of its Parquet files, or else the declared ones."""
+    found = _find(spark, data_dir, spec)
+    return spark.read.parquet(found) if _is_parquet(found) else read_table(spark, data_dir, spec)
 
 
 def write_table(
@@ -77,31 +94,71 @@ def point_catalog_at(spark: SparkSession, namespace: str, paths: Mapping[str, st
             spark.catalog.createTable(table, path, "parquet")
 
 
-def locate(
-    spark: SparkSession, data_dir: str, spec: TableSpec, formats: Sequence[str] = FORMATS
-) -> str:
-    """Where a data folder holds a table, in the first of the formats that it has."""
-    names = [f"{spec.name}.{file_format}" for file_format in formats]
-    if spec.csv_name:
-        names.append(f"{spec.csv_name}.csv")
-    for name in names:
-        if filesystem.exists(spark, f"{data_dir}/{name}"):
-            return f"{data_dir}/{name}"
-    raise FileNotFoundError(f"{data_dir} holds none of {', '.join(names)}")
+def locate_csv(spark: SparkSession, folder: str, spec: TableSpec) -> str:
+    """Where a folder holds the CSV export of a table."""
+    if path := _first_in(spark, folder, _csv_names(spec)):
+        return path
+    raise FileNotFoundError(f"{folder} holds none of {', '.join(_csv_names(spec))}")
+
+
+def _find(spark: SparkSession, source: DataSource, spec: TableSpec) -> DataFrame | str:
+    """The table itself, or the path of its files."""
+    names = [f"{spec.name}.parquet", *_csv_names(spec), spec.name]
+    for place in _flattened(source):
+        if isinstance(place, Mapping):
+            if spec.name in place:
+                return place[spec.name]
+        elif path := _first_in(spark, place, names):
+            return path
+        elif (merged := KeyedTable(spark, place, spec.key, spec.name)).exists():
+            return merged.read()
+        elif (current := next(published(spark, place), None)) and current.has(spec.name):
+            return current.path(spec.name)
+    raise FileNotFoundError(f"{source} holds none of {', '.join(names)}")
+
+
+def _flattened(source: DataSource) -> Iterator[str | Mapping[str, DataFrame]]:
+    if isinstance(source, list | tuple):
+        for each in source:
+            yield from _flattened(each)
+    else:
+        yield source if isinstance(source, Mapping) else str(source)
 
 
-def _read_checked(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    path = locate(spark, data_dir, spec)
-    if not path.endswith(".csv"):
-        _check_types(dict(spark.read.parquet(path).dtypes), spec, path)
+def _csv_names(spec: TableSpec) -> list[str]:
+    return [f"{name}.csv" for name in (spec.name, spec.csv_name) if name]
+
+
+def _first_in(spark: SparkSession, folder: str, names: Sequence[str]) -> str | None:
+    paths = (f"{folder}/{name}" for name in names)
+    return next((path for path in paths if filesystem.exists(spark, path)), None)
+
+
+def _is_parquet(found: DataFrame | str) -> bool:
+    return isinstance(found, str) and not found.endswith(".csv")
+
+
+def _read_checked(spark: SparkSession, data_dir: DataSource, spec: TableSpec) -> DataFrame:
+    if _is_parquet(found := _find(spark, data_dir, spec)):
+        _check_types(dict(spark.read.parquet(found).dtypes), spec, found)
     return read_table(spark, data_dir, spec)
 
 
+def _check_columns(rows: DataFrame, spec: TableSpec) -> None:
+    """Spark would read a missing column as nulls. The first and the last file stand for all."""
+    files = rows._jdf.inputFiles()
+    for path in {files[0], files[len(files) - 1]} if len(files) else ():
+        stored = filesystem.parquet_columns(rows.sparkSession, unquote(path))
+        if missing := [name for name in spec.columns if name not in stored]:
+            raise SchemaMismatch(f"{path} lacks the {spec.name} columns {', '.join(missing)}")
+
+
 def _check_types(stored: Mapping[str, str], spec: TableSpec, path: str) -> None:
     problems = [
         f"{field.name} should be {field.type} but is {stored.get(field.name, 'missing')}"
         for field in spec.fields
         if stored.get(field.name) != field.type
+        and not (field.name in FEED_INSTANTS and stored.get(field.name) == "date")
     ]
     if problems:
         raise SchemaMismatch(f"{path}: {'; '.join(problems)}")

@@ -8,7 +8,7 @@ seen is a repeat, so a file that is sent again or out of turn doubles no shipmen
 from abc import abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.arithmetic import percent
@@ -27,7 +27,8 @@ from tallyworks.operators.quality.rules import (
     SCORE_TARGET_PCT,
 )
 from tallyworks.operators.reshape import stack
-from tallyworks.sinks.releases import Release, read_all
+from tallyworks.sinks.appended_table import AppendedTable
+from tallyworks.sinks.releases import Release
 from tallyworks.sources.schemas import FAILED, ON_TIME, SHIPMENTS_RAW
 from tallyworks.streaming.live_table import LiveTable, LiveTotals
 from tallyworks.workspace import cached
@@ -65,7 +66,11 @@ class _FeedTable(LiveTable):
         with cached(batch):
             rows = batch.where(F.isnotnull(FEED_SEQUENCE)).drop("first_arrival")
             firsts = batch.where(F.isnotnull("first_arrival"))
-            self._store_marked(mark_repeats(rows, firsts, FEED_SEQUENCE), release)
+            # A file that lands twice before one trigger brings each of its numbers twice.
+            copies = Window.partitionBy(FEED_SEQUENCE).orderBy(*self.columns)
+            is_repeat = F.col("is_repeat") | (F.row_number().over(copies) > 1)
+            marked = mark_repeats(rows, firsts, FEED_SEQUENCE)
+            self._store_marked(marked.withColumn("is_repeat", is_repeat), release)
 
     @abstractmethod
     def _store_marked(self, rows: DataFrame, release: Release) -> None:
@@ -78,14 +83,20 @@ class CleanedFeed(_FeedTable):
     columns = tuple(name for name in SHIPMENTS_RAW.columns if name != FEED_SEQUENCE)
 
     def read(self) -> DataFrame:
-        return read_all(self.spark, self.output_dir, "cleaned")
+        return self._appended("cleaned").read()
 
     def read_quarantine(self) -> DataFrame:
-        return read_all(self.spark, self.output_dir, "quarantine")
+        return self._appended("quarantine").read()
 
     def _store_marked(self, rows: DataFrame, release: Release) -> None:
         with cached(rows.withColumn("outcome", cleaning_outcome()).drop("is_repeat")) as judged:
-            release.write_all(split_by_outcome(judged))
+            added = split_by_outcome(judged)
+            release.write_all(
+                {name: self._appended(name).with_earlier(release, added[name]) for name in added}
+            )
+
+    def _appended(self, name: str) -> AppendedTable:
+        return AppendedTable(self.spark, self.output_dir, name)
 
 
 class DailyQuality(_FeedTable, LiveTotals):

@@ -43,17 +43,24 @@ class LiveTable(ABC):
         self.output_dir = output_dir
 
     def start(
-        self, landing_dir: str, interval: str | None = None, partitions: int | None = None
+        self,
+        landing_dir: str,
+        interval: str | None = None,
+        partitions: int | None = None,
+        batch_bytes: int | None = None,
     ) -> StreamingQuery:
         """Look for new files at every ``interval``, or without one take what is there and stop.
 
         The first start fixes for good how many ``partitions`` the state has; by default as many as
         the session has shuffle partitions. Each costs a little time in every batch.
+
+        With ``batch_bytes`` a backlog is taken in batches of about that size, oldest files first.
         """
-        arrivals = self.spark.readStream.schema(self.source.ddl).parquet(landing_dir)
+        limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+        reader = self.spark.readStream.schema(self.source.ddl).options(**limit)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
-            self._transform(arrivals)
+            self._transform(reader.parquet(landing_dir))
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.output_dir}/_checkpoint")
             .trigger(**trigger)
@@ -64,9 +71,11 @@ class LiveTable(ABC):
         with temporary_settings(self.spark, STATE_SETTINGS, spread):
             return writer.start()
 
-    def catch_up(self, landing_dir: str, partitions: int | None = None) -> None:
+    def catch_up(
+        self, landing_dir: str, partitions: int | None = None, batch_bytes: int | None = None
+    ) -> None:
         """Take in the files that have landed since the last run, and wait until that is done."""
-        self.start(landing_dir, partitions=partitions).awaitTermination()
+        self.start(landing_dir, None, partitions, batch_bytes).awaitTermination()
 
     @abstractmethod
     def read(self) -> DataFrame:

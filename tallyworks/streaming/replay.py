@@ -4,24 +4,24 @@ The functions below take a session, the data folder and an output folder that is
 and return the live table as it stands after the last row.
 """
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyworks.operators.quality.rules import FEED_SEQUENCE
+from tallyworks.operators.reshape import in_ranges
 from tallyworks.sources import filesystem
-from tallyworks.sources.tables import read_checked
+from tallyworks.sources.tables import DataSource, read_checked
 from tallyworks.streaming.feed import CleanedFeed, DailyQuality, WeeklyOnTime
 from tallyworks.streaming.live_table import SHUFFLE_PARTITIONS, LiveTable
 from tallyworks.streaming.payers import PayerState
 from tallyworks.streaming.revenue import DailyRevenue
-from tallyworks.workspace import new_folder
+from tallyworks.workspace import new_folder, scratch_folder
 
 DELIVERIES = 3
 
 
-def replay(table: LiveTable, data_dir: str, by: str, deliveries: int = DELIVERIES) -> DataFrame:
+def replay(
+    table: LiveTable, data_dir: DataSource, by: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Land the table's source, unchanged, in deliveries of ascending ``by``, a required column.
 
     The stream is started anew for each delivery, and so resumes from its checkpoint every time.
@@ -29,19 +29,16 @@ def replay(table: LiveTable, data_dir: str, by: str, deliveries: int = DELIVERIE
     if filesystem.exists(table.spark, f"{table.output_dir}/_checkpoint"):
         raise FileExistsError(f"a replay would double the rows of {table.output_dir}")
     (rows,) = read_checked(table.spark, data_dir, table.source)
-    landing_dir = new_folder(table.spark, "landing")
     partitions = _state_partitions(rows)
-    cuts = rows.approxQuantile(by, [step / deliveries for step in range(1, deliveries)], 0.01)
-    for low, high in pairwise([None, *sorted({int(cut) for cut in cuts}), None]):
-        delivery = rows if low is None else rows.where(F.col(by) > low)
-        delivery = delivery if high is None else delivery.where(F.col(by) <= high)
-        delivery.write.parquet(landing_dir, mode="append")
-        table.catch_up(landing_dir, partitions)
+    with scratch_folder(table.spark, "landing") as landing_dir:
+        for delivery in in_ranges(rows, by, deliveries):
+            delivery.write.parquet(landing_dir, mode="append")
+            table.catch_up(landing_dir, partitions)
     return table.read()
 
 
 def stream_curate_shipments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataSource, output_dir: str | None = None
 ) -> DataFrame:
     """Clean the warehouse feed as a stream, dropping repeats however late they come."""
     table = CleanedFeed(spark, output_dir or new_folder(spark, "cleaned-feed"))
@@ -49,7 +46,7 @@ def stream_curate_shipments(
 
 
 def stream_daily_dq_score(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataSource, output_dir: str | None = None
 ) -> DataFrame:
     """Score the warehouse feed per load day, as a stream."""
     table = DailyQuality(spark, output_dir or new_folder(spark, "daily-quality"))
@@ -57,7 +54,7 @@ def stream_daily_dq_score(
 
 
 def stream_weekly_on_time(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataSource, output_dir: str | None = None
 ) -> DataFrame:
     """Track each warehouse's weekly on-time rate against its target, as a stream."""
     table = WeeklyOnTime(spark, output_dir or new_folder(spark, "weekly-on-time"))
@@ -65,7 +62,7 @@ def stream_weekly_on_time(
 
 
 def stream_daily_revenue(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataSource, output_dir: str | None = None
 ) -> DataFrame:
     """Sum net revenue and profit per day and channel from a stream of order lines."""
     table = DailyRevenue(spark, output_dir or new_folder(spark, "daily-revenue"), data_dir)
@@ -73,7 +70,7 @@ def stream_daily_revenue(
 
 
 def stream_payer_state(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataSource, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each payer's value, recency and plan from a stream of payments."""
     table = PayerState(spark, output_dir or new_folder(spark, "payer-state"))

@@ -3,25 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.arithmetic import money, or_zero
-from tallyworks.operators.sales.facts import net_orders, summed_line_sums
-from tallyworks.session import broadcast_limit
+from tallyworks.functions.arithmetic import money
+from tallyworks.operators.sales.facts import is_net, line_sums, summed_line_sums
 from tallyworks.sinks.releases import Release
+from tallyworks.sources import filesystem
 from tallyworks.sources.schemas import ORDER_ITEMS, SHOP_ORDERS
 from tallyworks.sources.tables import read_table
 from tallyworks.streaming.live_table import LiveTotals
-
-# What a row of one text column takes in memory on top of the text.
-ROW_OVERHEAD_BYTES = 24
+from tallyworks.workspace import bucketed, session_folder
 
 
 class DailyRevenue(LiveTotals):
     """Net lines, units, revenue and profit per order date and channel, as order lines land.
 
     Each batch is matched with the orders that ``data_dir`` holds at that time, so an order must
-    be there before its lines land. A batch whose order ids fit the session's broadcast limit picks
-    its orders out of the scan, so the order table is not shuffled for it. A larger one takes the
-    ordinary join.
+    be there before its lines land. The net orders' dates and channels are put into buckets by
+    order once for each version of the orders, so a batch shuffles only its own lines.
     """
 
     source = ORDER_ITEMS
@@ -30,17 +27,37 @@ class DailyRevenue(LiveTotals):
     def __init__(self, spark: SparkSession, output_dir: str, data_dir: str):
         super().__init__(spark, output_dir)
         self.data_dir = data_dir
+        self._version = self._folder = self._headers = None
+
+    def net_sums(self, lines: DataFrame) -> DataFrame:
+        """What these order lines add to the table."""
+        per_order = lines.groupBy("order_id").agg(*line_sums()).hint("shuffle_hash")
+        net = per_order.join(self._net_headers(), "order_id")
+        return net.groupBy(*self.key).agg(*summed_line_sums())
 
     def _transform(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.select("order_id", "quantity", "gross_revenue", "gross_profit")
 
     def _store(self, batch: DataFrame, release: Release) -> None:
-        orders = read_table(self.spark, self.data_dir, SHOP_ORDERS)
-        order_ids = batch.select("order_id").dropna()
-        size = or_zero(F.sum(F.octet_length("order_id") + ROW_OVERHEAD_BYTES))
-        if order_ids.agg(size).first()[0] <= broadcast_limit(self.spark):
-            orders = orders.join(F.broadcast(order_ids), "order_id", "left_semi")
-        self._add(net_orders(batch, orders).groupBy(*self.key).agg(*summed_line_sums()), release)
+        self._add(self.net_sums(batch), release)
 
     def _finish(self, totals: DataFrame) -> DataFrame:
         return totals.withColumns({name: money(name) for name in ("revenue", "gross_profit")})
+
+    def _net_headers(self) -> DataFrame:
+        orders = read_table(self.spark, self.data_dir, SHOP_ORDERS)
+        if (version := _version_of(orders)) != self._version:
+            outdated, self._folder = self._folder, session_folder(self.spark, "net-orders")
+            headers = orders.where(is_net()).select("order_id", *self.key).distinct()
+            self._headers, self._version = bucketed(headers, "order_id", self._folder), version
+            if outdated:
+                filesystem.remove(self.spark, outdated)
+        return self._headers
+
+
+def _version_of(table: DataFrame) -> tuple:
+    """A value that changes when one of the table's files is added, removed or written again."""
+    if not (paths := table.inputFiles()):
+        return ()
+    files = table.sparkSession.read.format("binaryFile").load(paths)
+    return tuple(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())

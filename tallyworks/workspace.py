@@ -79,6 +79,18 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
         yield lambda rows: _write_and_read(rows, folder)
 
 
+def bucketed(rows: DataFrame, key: str, folder: str) -> DataFrame:
+    """Write the rows into a scratch folder in buckets, so that joins on the key don't move them."""
+    spark, name = rows.sparkSession, f"tallyworks_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+    writer.saveAsTable(name, "parquet", path=filesystem.absolute(spark, f"{folder}/{name}"))
+    # Only a catalog table can tell Spark of buckets. Once it is resolved, its entry can go.
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them, in their partitions, in the shared folder."""
     context = rows.sparkSession.sparkContext

@@ -98,7 +98,7 @@ def _subscriptions(rng: random.Random, size: int, people: list[str]) -> dict:
             for each in people
         ],
         schemas.PAYMENTS: payments,
-        schemas.ACQUISITION_SPEND: [{"acq_channel": channel} for channel in _LABELS[2:5]],
+        schemas.ACQUISITION_SPEND: [{"acq_channel": channel} for channel in (*_LABELS[2:5], None)],
     }
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_data import awkward_tables
 from tests.support import store
+from tests.worked_example import TABLES
 
 
 @pytest.fixture(scope="session")
@@ -33,9 +34,16 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables in sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def worked_dir(tmp_path_factory) -> str:
+    return store(tmp_path_factory.mktemp("worked"), TABLES)
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return store(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1, size=300))

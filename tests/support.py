@@ -40,7 +40,7 @@ _DEFAULTS = {
     "delivery_date": "2024-01-05",
 }
 _DEFAULTS_BY_TYPE = {"string": "x", "date": "2024-01-01", "timestamp_ntz": "2024-01-02"}
-_SERIAL_COLUMNS = ("order_item_id", "transaction_id", "ingest_seq", "file_id")
+_SERIAL_COLUMNS = ("order_item_id", "transaction_id", "ingest_seq", "file_id", "spend_id")
 
 
 def day(text: str) -> dt.date:

@@ -1,7 +1,9 @@
 import pytest
 
 from tallyworks.sinks import releases
+from tallyworks.sinks.appended_table import AppendedTable
 from tallyworks.sinks.keyed_table import KeyedTable
+from tallyworks.sources import filesystem
 from tests.support import values
 
 
@@ -16,7 +18,7 @@ def test_a_run_that_stops_half_way_stays_invisible(spark, tmp_path):
     with releases.publish(spark, folder) as release:
         release.write("numbers", spark.range(3))
     assert releases.latest(spark, folder).read("numbers").count() == 3
-    assert releases.read_all(spark, folder, "numbers").count() == 4
+    assert AppendedTable(spark, folder, "numbers").read().count() == 4
 
 
 def test_a_release_must_be_newer_than_the_current_one(spark, tmp_path):
@@ -35,7 +37,40 @@ def test_upserts_write_only_changes_until_there_are_too_many(spark, tmp_path):
         with releases.publish(spark, str(tmp_path)) as release:
             table.upsert(release, spark.createDataFrame(changes.items(), "id int, version int"))
         expected |= changes
-        rewritten.append(release.has("snapshot"))
+        rewritten.append(release.has("table.snapshot"))
         stored = values(table.read())
         assert (dict(stored), len(stored)) == (expected, len(expected))
     assert rewritten == [True, False, False, True, False, False]
+
+
+def test_finding_the_current_release_lists_no_more_after_200_than_after_20(
+    spark, tmp_path, monkeypatch
+):
+    folder, names_descending = str(tmp_path / "odd [name]"), filesystem.names_descending
+    listed, work = [], {}
+
+    def counting(*arguments):
+        listed.extend(names := list(names_descending(*arguments)))
+        return names
+
+    for number in range(1, 201):
+        with releases.publish(spark, folder):
+            pass
+        if number in (20, 200):
+            with monkeypatch.context() as patch:
+                patch.setattr(filesystem, "names_descending", counting)
+                assert releases.latest_number(spark, folder) == number
+            work[number] = len(listed)
+            listed.clear()
+    assert work[200] <= work[20]
+    earlier = releases.published(spark, folder, up_to=102)
+    assert [release.number for release in earlier] == list(range(102, 0, -1))
+
+
+def test_an_appended_table_is_compacted_and_loses_nothing(spark, tmp_path):
+    table = AppendedTable(spark, str(tmp_path), "numbers", fan_in=3)
+    for number in range(1, 14):
+        with releases.publish(spark, str(tmp_path)) as release:
+            release.write("numbers", table.with_earlier(release, spark.range(number, number + 1)))
+        assert values(table.read()) == list(range(1, number + 1))
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 3

@@ -1,7 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
+from tallyworks.plans import fulfilment, quality
 from tallyworks.sources import tables
-from tallyworks.sources.csv_files import read_csv
+from tallyworks.sources.csv_files import ARRIVED_AT_SETTING, MALFORMED, read_csv
 from tallyworks.sources.schemas import (
     DAILY_FUNNEL,
     PAYMENTS,
@@ -17,18 +19,19 @@ class TestCsv:
     # Made-up texts that CSV writers and readers tend to change.
     TEXTS = (None, "", " ", " a ", "\t", '"', '""', "a,b", "\\", '\\"', "\\N", "#a", "\0", "null")
     TEXTS += ("\U0001f600", "e\N{COMBINING ACUTE ACCENT}", "\N{LINE SEPARATOR}", "x" * 50_000)
+    HEADER = "processing_sla_days,warehouse_id,warehouse_city,region"
 
     @pytest.mark.parametrize(
         "hazard", [None, "a\nb", "a\r\nb", "a\rb", "\r", "\n\n", "\N{ZERO WIDTH NO-BREAK SPACE}a"]
     )
-    def test_values_survive_and_files_are_split_where_that_is_safe(self, spark, tmp_path, hazard):
+    def test_values_survive_in_files_that_are_read_in_parts(self, spark, tmp_path, hazard):
         texts = [*self.TEXTS, hazard, *reversed(self.TEXTS)]
         rows = [(text, text, "2024-02-29", "-0.01") for text in texts]
         shipments = frame(spark, SHIPMENTS, "shipment_id status ship_date shipping_cost", *rows)
         tables.write_table(shipments.coalesce(1), f"{tmp_path}/shipments.csv", "csv")
         with settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
             restored = tables.read_table(spark, str(tmp_path), SHIPMENTS)
-            assert (restored.rdd.getNumPartitions() > 1) == (hazard is None)
+            assert restored.rdd.getNumPartitions() > 1 or "\n" in hazard
             assert (restored.dtypes, values(restored)) == (shipments.dtypes, values(shipments))
 
     def test_instants_survive_to_the_microsecond(self, spark, tmp_path):
@@ -52,12 +55,53 @@ class TestCsv:
         payments = tables.read_table(spark, str(tmp_path), PAYMENTS)
         assert values(payments) == [(1, "C1", day("2024-01-02"), "Pro", 49.5, "renewal")]
 
-    def test_a_feed_in_one_file_arrives_in_the_order_of_its_lines(self, spark, tmp_path):
-        lines = [",".join(SHIPMENTS.columns), *(name + "," * 14 for name in ("S9", "S1", "S5"))]
-        (tmp_path / "shipments_raw.csv").write_text("\n".join(lines))
-        feed = tables.read_table(spark, str(tmp_path), SHIPMENTS_RAW)
+    @pytest.mark.parametrize("split_bytes", ["1k", "128m"])
+    @pytest.mark.parametrize("has_line_breaks", [False, True])
+    def test_line_ends_and_blank_lines_never_matter(
+        self, spark, tmp_path, split_bytes, has_line_breaks
+    ):
+        fields = {"North": "North", '"a,b"': "a,b", '5" disk': '5" disk', "": None}
+        if has_line_breaks:
+            fields |= {'"a\r\n \n\nb"': "a\r\n \n\nb", '"\n""x"",y\n"': '\n"x",y\n'}
+        ends = ["\n", "\r\n", "\n\n", "\r\n \r\n", "\n\t\n"]
+        cases = [(field, end) for field in fields for end in ends] * 10
+        body = "".join(f"{number},W,C,{field}{end}" for number, (field, end) in enumerate(cases))
+        (tmp_path / "warehouses.csv").write_bytes(f"﻿{self.HEADER}\r\n{body}".encode())
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            sites = tables.read_table(spark, str(tmp_path), WAREHOUSES)
+            found = values(sites, "processing_sla_days region")
+        assert found == [(number, fields[field]) for number, (field, _) in enumerate(cases)]
+
+    def test_a_large_file_is_split_whatever_lies_beside_it(self, spark, tmp_path):
+        (tmp_path / "large").write_text(f"{self.HEADER}\n" + "1,large,C,R\n" * 20_000)
+        for number in range(8):
+            (tmp_path / f"small {number}").write_text(f'{self.HEADER}\n1,small,C,"a\nb"\n')
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+            sites = read_csv(spark, str(tmp_path), WAREHOUSES)
+            per_task = values(sites.groupBy("region", F.spark_partition_id()).count())
+        assert [region for region, *_ in per_task].count("R") == 4
+        assert sum(count for *_, count in per_task) == 20_008
+
+    def test_a_record_that_does_not_fit_fails_or_is_kept_as_text(self, spark, tmp_path):
+        (tmp_path / "sites").write_text(f"{self.HEADER}\n1,W,C,R\none,W,C,R\r\n2,W,C\n3,W,C,R,R")
+        kept = read_csv(spark, str(tmp_path), WAREHOUSES, keep_malformed=True)
+        assert values(kept, MALFORMED) == [None, "2,W,C", "3,W,C,R,R", "one,W,C,R"]
+        with pytest.raises(Exception, match="MALFORMED_RECORD"):
+            read_csv(spark, str(tmp_path), WAREHOUSES).select("region").collect()
+
+    def test_a_feed_has_no_arrival_unless_it_is_stated(self, spark, tmp_path):
+        (tmp_path / "shipments_raw.csv").mkdir()
+        for name, ids in [("b", ["S5"]), ("a", ["S9", "S1"])]:
+            lines = [",".join(SHIPMENTS.columns), *(f"{s},,,2024-01-01{',' * 11}" for s in ids)]
+            (tmp_path / "shipments_raw.csv" / name).write_text("\n".join(lines))
+        assert values(quality.dq_scorecard(spark, str(tmp_path)), "rows_total") == [3]
+        for report in (quality.dq_freshness, quality.cleaning_summary):
+            with pytest.raises(Exception, match=ARRIVED_AT_SETTING):
+                report(spark, str(tmp_path)).collect()
+        with settings(spark, {ARRIVED_AT_SETTING: "2024-01-03"}):
+            feed = tables.read_table(spark, str(tmp_path), SHIPMENTS_RAW)
+            assert values(quality.dq_freshness(spark, str(tmp_path)), "late_rows") == [3]
         assert [row[1] for row in values(feed, "ingest_seq shipment_id")] == ["S9", "S1", "S5"]
-        assert None not in values(feed, "load_timestamp")
 
     def test_a_missing_column_is_refused(self, spark, tmp_path):
         (tmp_path / "warehouses.csv").write_text("warehouse_id,region\nW1,North\n")
@@ -79,6 +123,17 @@ class TestTables:
         with pytest.raises(SchemaMismatch, match="region .* missing; .* int but is string"):
             tables.read_checked(spark, str(tmp_path), WAREHOUSES)
 
+    def test_reports_refuse_parquet_that_lacks_a_column(self, spark, tmp_path):
+        renamed = frame(spark, SHIPMENTS, "status", "Late").withColumnRenamed("status", "state")
+        tables.write_table(renamed, f"{tmp_path}/a b/shipments.parquet")
+        with pytest.raises(SchemaMismatch, match="lacks the shipments columns status"):
+            fulfilment.operations_kpi_report(spark, f"{tmp_path}/a b")
+
+    def test_the_first_source_that_has_a_table_provides_it(self, spark, worked_dir, tmp_path):
+        source = [str(tmp_path), {"warehouses": frame(spark, WAREHOUSES, "warehouse_id", "W7")}]
+        sites, shipments = tables.read_tables(spark, [source, worked_dir], WAREHOUSES, SHIPMENTS)
+        assert (values(sites, "warehouse_id"), shipments.count()) == (["W7"], 4)
+
     def test_a_missing_table_is_named(self, spark, tmp_path):
         with pytest.raises(FileNotFoundError, match="warehouses.parquet"):
             tables.read_table(spark, str(tmp_path), WAREHOUSES)

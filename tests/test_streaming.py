@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyworks.catalog import sql_definition
-from tallyworks.sinks.releases import latest
-from tallyworks.sources.schemas import PAYMENTS, SHIPMENTS_RAW
+from tallyworks.sinks.releases import latest, latest_number
+from tallyworks.sources.schemas import ORDER_ITEMS, PAYMENTS, SHIPMENTS_RAW, SHOP_ORDERS
 from tallyworks.streaming import replay
 from tallyworks.streaming.feed import CleanedFeed, DailyQuality, WeeklyOnTime
 from tallyworks.streaming.live_table import SHUFFLE_PARTITIONS, STATE_SETTINGS
@@ -17,9 +17,11 @@ from tallyworks.streaming.revenue import DailyRevenue
 from tests.support import (
     arrow_table,
     assert_matches_sql,
+    frame,
     records,
     settings,
     stop_before_publishing,
+    store,
     values,
 )
 
@@ -92,6 +94,39 @@ def test_a_file_that_lands_twice_or_out_of_turn_doubles_no_shipment(spark, tmp_p
     assert values(table.read(), "ingest_seq shipment_id") == [(2, "S3"), (5, "S1"), (6, "S2")]
 
 
+def test_a_file_that_lands_twice_before_one_trigger_doubles_nothing(spark, tmp_path, land):
+    table = CleanedFeed(spark, str(tmp_path / "out"))
+    rows = arrow_table(SHIPMENTS_RAW, records("shipment_id", "S1", "S2"))
+    land(rows)
+    table.catch_up(land(rows), partitions=2)
+    assert values(table.read(), "ingest_seq") == [1, 2]
+    assert values(table.read_quarantine(), "outcome") == ["duplicate"] * 2
+
+
+def test_a_backlog_is_taken_in_several_batches_with_the_same_result(
+    spark, awkward_dir, tmp_path, land
+):
+    table = PayerState(spark, str(tmp_path / "out"))
+    rows = pq.read_table(f"{awkward_dir}/payments.parquet")
+    *_, landing_dir = (land(rows[start : start + 110]) for start in range(0, len(rows), 110))
+    table.catch_up(landing_dir, partitions=2, batch_bytes=1)
+    assert latest_number(spark, table.output_dir) == 3
+    assert_matches_sql(table.read(), sql_definition(replay.stream_payer_state), awkward_dir)
+
+
+def test_revenue_follows_changed_orders_and_never_shuffles_them(spark, tmp_path):
+    table = DailyRevenue(spark, str(tmp_path / "out"), str(tmp_path))
+    lines = frame(spark, ORDER_ITEMS, "order_id gross_revenue", ("O1", 4), ("O2", 5))
+    for status, revenue in [("Completed", 9), ("Cancelled", 4)]:
+        store(tmp_path, {SHOP_ORDERS: records("order_id status", ("O1", "Open"), ("O2", status))})
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            sums = table.net_sums(lines)
+            plan = sums._jdf.queryExecution().executedPlan().toString()
+        assert values(sums, "revenue") == [revenue]
+        assert "Bucketed: true" in plan and plan.count("hashpartitioning(order_id") == 1
+        assert table.net_sums(lines).inputFiles() == sums.inputFiles()
+
+
 def test_a_running_query_rewrites_only_the_payers_that_it_touches(spark, tmp_path, land):
     def payments(*rows):
         columns = "transaction_id customer_id transaction_date plan"
@@ -113,7 +148,7 @@ def test_a_running_query_rewrites_only_the_payers_that_it_touches(spark, tmp_pat
         ("A", 2, "Team"),
         ("B", 1, "Solo"),
     ]
-    assert values(latest(spark, table.output_dir).read("changes"), "customer_id") == ["A"]
+    assert values(latest(spark, table.output_dir).read("table.changes"), "customer_id") == ["A"]
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
     assert spark.conf.get(SHUFFLE_PARTITIONS) == "8"
 

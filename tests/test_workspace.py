@@ -1,3 +1,5 @@
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -21,10 +23,36 @@ def test_a_cluster_must_name_its_shared_folder(master):
         workspace.shared_folder(session_without_shared_folder(master))
 
 
-def test_a_single_machine_gets_one_temporary_folder():
-    session = session_without_shared_folder("local[2]")
-    folder = workspace.shared_folder(session)
-    assert Path(folder).is_dir() and workspace.shared_folder(session) == folder
+def local_path(folder: str) -> Path:
+    return Path(folder.removeprefix("file:"))
+
+
+def test_a_single_machine_gets_one_temporary_folder(spark):
+    folder = workspace.shared_folder(spark)
+    assert local_path(folder).is_dir() and workspace.shared_folder(spark) == folder
+
+
+def test_scratch_tables_go_after_an_error_and_take_nothing_else(spark):
+    kept = workspace.stored(spark.range(3))
+    with pytest.raises(KeyError), workspace.scratch_tables(spark, "doomed") as store:
+        assert store(spark.range(5)).count() == 5
+        raise KeyError
+    assert not list(local_path(workspace.shared_folder(spark)).glob("doomed-*"))
+    assert kept.count() == 3
+
+
+def test_an_application_leaves_only_what_was_in_the_shared_folder(tmp_path):
+    (tmp_path / "theirs").write_text("not the library's")
+    settings = {"spark.checkpoint.dir": str(tmp_path), "spark.ui.enabled": "false"}
+    program = (
+        "from tallyworks import session, workspace\n"
+        f"spark = session.build_session({settings})\n"
+        "assert workspace.stored(workspace.checkpoint(spark.range(9))).count() == 9"
+    )
+    # The output ends only when the JVM, which inherits it, has shut down too.
+    root = Path(workspace.__file__).parents[1]
+    subprocess.run([sys.executable, "-c", program], cwd=root, check=True, capture_output=True)
+    assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["theirs"]
 
 
 def test_a_cache_is_released_after_an_error(spark):
