@@ -1,22 +1,26 @@
 """Checking the warehouse feed, cleaning it, and merging it into the curated shipments."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.keys import UNCHANGED, overlay, with_merge_outcome
+from tallyworks.operators.keys import UNCHANGED, mark_repeats, overlay, with_merge_outcome
 from tallyworks.operators.quality import checks, cleaning
 from tallyworks.operators.quality.cleaning import KEPT
 from tallyworks.operators.quality.constraints import CHECK, NOT_NULL, first_broken
 from tallyworks.operators.quality.rules import FEED_KEY, FEED_SEQUENCE
 from tallyworks.operators.reshape import stack
 from tallyworks.sinks.keyed_table import KeyedTable
-from tallyworks.sinks.releases import latest, latest_number, publish
+from tallyworks.sinks.releases import Release, latest, latest_number, publish
 from tallyworks.sources.schemas import SHIPMENTS, SHIPMENTS_RAW
-from tallyworks.sources.tables import read_checked
+from tallyworks.sources.tables import DataSource, read_checked
 from tallyworks.workspace import cached, new_folder
 
 
-def dq_check_suite(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dq_check_suite(
+    spark: SparkSession, data_dir: DataSource, output_dir: str | None = None
+) -> DataFrame:
     """Run all checks on the feed and publish them as one ``metrics`` table, which is returned."""
     (feed,) = read_checked(spark, data_dir, SHIPMENTS_RAW)
     with publish(spark, output_dir or new_folder(spark, "dq-check-suite")) as release:
@@ -24,7 +28,9 @@ def dq_check_suite(spark: SparkSession, data_dir: str, output_dir: str | None =
     return release.read("metrics")
 
 
-def daily_dq_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def daily_dq_alerts(
+    spark: SparkSession, data_dir: DataSource, output_dir: str | None = None
+) -> DataFrame:
     """Score the feed per dispatch day into ``scorecard``, and list the poor days in ``alerts``.
 
     Days from earlier runs stay unless this feed has them too. Returns the scorecard.
@@ -41,7 +47,7 @@ def daily_dq_alerts(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def curate_shipments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataSource, output_dir: str | None = None
 ) -> DataFrame:
     """Split the feed into ``cleaned`` and ``quarantine``, with a ``summary`` of what was dropped.
 
@@ -59,32 +65,53 @@ def curate_shipments(
 
 
 def merge_shipment_feed(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataSource, output_dir: str | None = None
 ) -> DataFrame:
     """Merge the feed into the stored shipment table, which starts as the curated shipments.
 
     A row qualifies if cleaning keeps it and it has the curated table's required values and a
     valid status; the others go to the release's ``quarantine``. Only new and changed shipments
     are written, so merging the same feed again changes nothing. Returns the table, whose
-    ``outcome`` says what the last merge to touch a shipment did.
+    ``outcome`` says what the merge did to a shipment.
+
+    The output folder also keeps the first ``ingest_seq`` of every id, refused or not. Any other row
+    for that id in a later run is a duplicate, so a feed merged in parts, in the order of its
+    arrival, gives the same table as the feed merged whole.
     """
     shipments, feed = read_checked(spark, data_dir, SHIPMENTS, SHIPMENTS_RAW)
     output_dir = output_dir or new_folder(spark, "merge-shipment-feed")
-    table = KeyedTable(spark, output_dir, SHIPMENTS.key)
+    return merge_deliveries(shipments, [feed], output_dir)
+
+
+def merge_deliveries(
+    shipments: DataFrame, deliveries: Iterable[DataFrame], output_dir: str
+) -> DataFrame:
+    """Do what ``merge_shipment_feed`` does for each part of a feed in turn."""
+    spark = shipments.sparkSession
+    table = KeyedTable(spark, output_dir, SHIPMENTS.key, SHIPMENTS.name)
+    arrivals = KeyedTable(spark, output_dir, SHIPMENTS.key, "arrivals")
     if not table.exists():
         with publish(spark, output_dir) as release:
             table.upsert(release, shipments.withColumn("outcome", F.lit(UNCHANGED)))
+    for feed in deliveries:
+        with publish(spark, output_dir) as release:
+            _merge(feed, table, arrivals, release)
+    return table.read()
+
+
+def _merge(feed: DataFrame, table: KeyedTable, arrivals: KeyedTable, release: Release) -> None:
+    firsts = feed.groupBy(FEED_KEY).agg(F.min(FEED_SEQUENCE).alias("first_arrival"))
+    if arrivals.exists():
+        earlier = arrivals.read().toDF("seen", "seen_as")
+        is_late = F.equal_null(FEED_KEY, "seen") & F.expr("first_arrival != seen_as")
+        firsts = firsts.join(earlier, is_late, "left_anti")
+    marked = mark_repeats(feed, arrivals.upsert(release, firsts), FEED_SEQUENCE)
 
-    dropped_by_cleaning = F.nullif("outcome", F.lit(KEPT))
+    dropped_by_cleaning = F.nullif(cleaning.cleaning_outcome(), F.lit(KEPT))
     reason = F.coalesce(dropped_by_cleaning, first_broken(SHIPMENTS, [NOT_NULL, CHECK]))
-    with (
-        publish(spark, output_dir) as release,
-        cached(cleaning.with_outcome(feed).withColumn("reason", reason).drop("outcome")) as judged,
-    ):
+    with cached(marked.withColumn("reason", reason).drop("is_repeat")) as judged:
         qualifying = cleaning.with_whole_dates(judged.where(F.isnull("reason")))
-        compared = with_merge_outcome(
-            qualifying.select(SHIPMENTS.columns), table.read().drop("outcome"), FEED_KEY
-        )
+        stored = table.read().drop("outcome").join(qualifying, FEED_KEY, "left_semi")
+        compared = with_merge_outcome(qualifying.select(SHIPMENTS.columns), stored, FEED_KEY)
         release.write("quarantine", judged.where(F.isnotnull("reason")))
         table.upsert(release, compared.where(F.col("outcome") != UNCHANGED))
-    return table.read()

@@ -1,9 +1,8 @@
 """Refreshing one or all dashboards in a way that can be stopped and resumed.
 
-Each dashboard is published in ``<output folder>/<name>``. Refreshes are numbered, and a finished
-one is recorded in ``<output folder>/refreshes``. A dashboard's release carries the number of the
-refresh that built it, so a call that finds a refresh unfinished knows which dashboards to skip,
-and the call after a finished one builds everything anew.
+Each dashboard is published in ``<output folder>/<name>``. A refresh of all of them first notes, in
+``<output folder>/refreshes``, which release each one is at. It is open for as long as one of them
+has not moved on, and a restart builds only those. A refresh of one dashboard always builds it.
 """
 
 import logging
@@ -15,82 +14,88 @@ from tallyworks.functions.columns import named
 from tallyworks.jobs.dashboards import ALL, DASHBOARDS, Dashboard
 from tallyworks.operators.reshape import stack
 from tallyworks.sinks.releases import latest, latest_number, publish
-from tallyworks.sources.tables import read_checked
+from tallyworks.sources.tables import DataSource, read_checked
 from tallyworks.workspace import new_folder
 
 TARGETS = (*DASHBOARDS, ALL)
 
-_FINISHED = "refreshes"
-
 logger = logging.getLogger(__name__)
 
 
 def refresh_dashboards(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataSource,
     output_dir: str,
     target: str = ALL,
     *,
     resume: bool = True,
     stop_after: int | None = None,
 ) -> list[str]:
-    """Publish the target's dashboards that the open refresh lacks, and return their names.
+    """Publish one dashboard, or all that the open refresh lacks, and return their names.
 
-    Without ``resume`` an unfinished refresh is given up. Use that when new inputs have come in
-    since, so that one dashboard that keeps failing does not hold the others back.
+    Without ``resume`` an open refresh is given up. Use that when new inputs have come in since, so
+    that one dashboard that keeps failing does not hold the others back.
 
     ``stop_after`` publishes at most that many and leaves the rest to the next call.
     """
-    if target not in TARGETS:
-        raise ValueError(f"target must be one of {TARGETS}, not {target!r}")
-    names = list(DASHBOARDS) if target == ALL else [target]
-    finished = _last_finished(spark, output_dir)
-    built_by = {name: latest_number(spark, f"{output_dir}/{name}") for name in DASHBOARDS}
-    begun = max(finished, *built_by.values())
-    number = begun if resume and begun > finished else begun + 1
-    pending = [name for name in names if built_by[name] < number]
-    logger.info("refresh %d still lacks %s", number, ", ".join(pending) or "nothing")
-    chosen = pending[:stop_after]
-    for name in chosen:
-        _publish(spark, DASHBOARDS[name], data_dir, f"{output_dir}/{name}", number)
-    if chosen == pending:
-        summaries = [latest(spark, f"{output_dir}/{name}").read("summary") for name in names]
-        with publish(spark, f"{output_dir}/{_FINISHED}", number) as release:
-            release.write("summary", stack(summaries))
-    return chosen
-
-
-def last_refresh(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Per dashboard of the last finished refresh: its input rows, data date and headline."""
-    return latest(spark, f"{output_dir}/{_FINISHED}").read("summary")
+    pending = _open_refresh(spark, output_dir, resume) if target == ALL else _names(target)
+    logger.info("the refresh lacks %s", ", ".join(pending))
+    for name in pending[:stop_after]:
+        _publish(spark, DASHBOARDS[name], data_dir, f"{output_dir}/{name}")
+    return pending[:stop_after]
+
+
+def last_refresh(spark: SparkSession, output_dir: str, target: str = ALL) -> DataFrame:
+    """Per dashboard of the target, as it is published: its input rows, data date and headline."""
+    return stack(latest(spark, f"{output_dir}/{name}").read("summary") for name in _names(target))
 
 
 def refresh_all_dashboards(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataSource, output_dir: str | None = None
 ) -> DataFrame:
     """Refresh all dashboards in two sittings, the first one alone, and return the summary.
 
     The second sitting knows of the first only through the output folder, as a restart would.
     """
     output_dir = output_dir or new_folder(spark, "dashboards")
-    before = _last_finished(spark, output_dir)
     refresh_dashboards(spark, data_dir, output_dir, stop_after=1)
-    if _last_finished(spark, output_dir) == before:
+    if _still_lacking(spark, output_dir):
         refresh_dashboards(spark, data_dir, output_dir)
     return last_refresh(spark, output_dir)
 
 
-def _last_finished(spark: SparkSession, output_dir: str) -> int:
-    return latest_number(spark, f"{output_dir}/{_FINISHED}")
+def _names(target: str) -> list[str]:
+    if target not in TARGETS:
+        raise ValueError(f"target must be one of {TARGETS}, not {target!r}")
+    return list(DASHBOARDS) if target == ALL else [target]
+
+
+def _current_releases(spark: SparkSession, output_dir: str) -> dict[str, int]:
+    return {name: latest_number(spark, f"{output_dir}/{name}") for name in DASHBOARDS}
+
+
+def _still_lacking(spark: SparkSession, output_dir: str) -> list[str]:
+    if not latest_number(spark, f"{output_dir}/refreshes"):
+        return []
+    before = latest(spark, f"{output_dir}/refreshes").read("before").first()
+    current = _current_releases(spark, output_dir)
+    return [name for name in DASHBOARDS if current[name] == before[name]]
+
+
+def _open_refresh(spark: SparkSession, output_dir: str, resume: bool) -> list[str]:
+    if resume and (lacking := _still_lacking(spark, output_dir)):
+        return lacking
+    numbers = {name: F.lit(now) for name, now in _current_releases(spark, output_dir).items()}
+    with publish(spark, f"{output_dir}/refreshes") as release:
+        release.write("before", spark.range(1, numPartitions=1).select(*named(**numbers)))
+    return list(DASHBOARDS)
 
 
-def _publish(
-    spark: SparkSession, dashboard: Dashboard, data_dir: str, folder: str, number: int
-) -> None:
+def _publish(spark: SparkSession, dashboard: Dashboard, data_dir: DataSource, folder: str) -> None:
     inputs = read_checked(spark, data_dir, *dashboard.inputs)
     dated_table, date_column = dashboard.as_of
     dated = inputs[dashboard.inputs.index(dated_table)]
-    with publish(spark, folder, number) as release:
+    with publish(spark, folder) as release:
         dashboard.write_panels(release, *inputs)
         figures = named(
             target=F.lit(dashboard.name),

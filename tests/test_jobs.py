@@ -83,10 +83,18 @@ class TestFeedJobs:
             feed.merge_shipment_feed(spark, awkward_dir, out)
         assert values(feed.merge_shipment_feed(spark, awkward_dir, out)) == expected
         assert values(feed.merge_shipment_feed(spark, awkward_dir, out)) == expected
-        assert latest(spark, out).read("changes").isEmpty()
+        assert latest(spark, out).read("shipments.changes").isEmpty()
         reasons = set(values(latest(spark, out).read("quarantine"), "reason"))
         assert {"duplicate", "negative_cost", "not_null:order_id", "check:status"} <= reasons
 
+    def test_a_feed_merged_in_parts_equals_the_feed_merged_whole(self, spark, tmp_path, out):
+        rows = [(1, "S1", -1), (2, "S2", 7), (3, "S1", 5), (4, "S2", 9), (5, "S3", 1)]
+        for name, part in [("first", rows[:2]), ("second", rows[2:]), ("again", rows)]:
+            fed = records("ingest_seq shipment_id shipping_cost", *part)
+            data_dir = store(tmp_path / name, {SHIPMENTS_RAW: fed, schemas.SHIPMENTS: []})
+            merged = values(feed.merge_shipment_feed(spark, data_dir, out), "shipping_cost")
+            assert merged == ([7] if name == "first" else [1, 7])
+
     def test_rescoring_a_day_replaces_its_score_and_alert(self, spark, tmp_path, out):
         def score(name, *rows):
             tables = {SHIPMENTS_RAW: records("ship_date shipping_cost", *rows)}
@@ -136,7 +144,7 @@ class TestDashboards:
         assert values(read("quality"), "band") == ["critical"]
 
     def test_a_restart_skips_finished_targets_and_a_new_run_does_not(self, spark, awkward_dir, out):
-        with stop_before_publishing(after=1):
+        with stop_before_publishing(after=2):
             refresh.refresh_dashboards(spark, awkward_dir, out)
         assert latest_number(spark, f"{out}/sales") == 1
         assert latest_number(spark, f"{out}/retention") == 0
@@ -146,7 +154,16 @@ class TestDashboards:
         assert [row[0] for row in resumed] == ["operations", "retention", "sales"]
 
         assert refresh.refresh_dashboards(spark, awkward_dir, out, "operations") == ["operations"]
-        assert values(refresh.last_refresh(spark, out)) == resumed[:1]
+        assert values(refresh.last_refresh(spark, out, "operations")) == resumed[:1]
+
+    def test_one_target_is_built_anew_and_leaves_a_full_refresh_open(
+        self, spark, awkward_dir, worked_dir, out
+    ):
+        assert refresh.refresh_dashboards(spark, awkward_dir, out, stop_after=1) == ["sales"]
+        assert refresh.refresh_dashboards(spark, worked_dir, out, "sales") == ["sales"]
+        assert values(refresh.last_refresh(spark, out, "sales"), "headline") == [260]
+        assert refresh.refresh_dashboards(spark, worked_dir, out) == ["retention", "operations"]
+        assert refresh.refresh_dashboards(spark, worked_dir, out, stop_after=1) == ["sales"]
 
     def test_a_failing_target_need_not_hold_the_others_back(self, spark, tmp_path, out):
         only_the_shop = store(tmp_path / "data", dict.fromkeys(schemas.SHOP_TABLES, [{}]))
