@@ -13,9 +13,11 @@ from tallyworks.jobs import (
     feed,
     loads,
     orders,
+    packs,
     payments,
     predictions,
     refresh,
+    reviews,
 )
 from tallyworks.plans import fulfilment, quality, retention, sales
 from tallyworks.streaming import replay
@@ -37,7 +39,10 @@ def _runnable(*modules: ModuleType) -> dict[str, Query]:
 
 
 REPORTS = _runnable(sales, retention, fulfilment, quality)
-JOBS = _runnable(loads, orders, payments, feed, analyses, dashboards, refresh, predictions, replay)
+JOBS = _runnable(
+    *(loads, orders, payments, feed, analyses, dashboards, refresh),
+    *(reviews, packs, predictions, replay),
+)
 
 
 def purpose(query: Query) -> str:

@@ -4,6 +4,7 @@ import datetime as dt
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,8 +12,9 @@ from tallyworks.catalog import JOBS, REPORTS, purpose
 from tallyworks.jobs.dashboards import ALL
 from tallyworks.jobs.loads import NAMESPACES, load_exports
 from tallyworks.jobs.refresh import TARGETS, last_refresh, refresh_dashboards
-from tallyworks.plans.sales import sales_kpi_slices
+from tallyworks.plans import retention, sales
 from tallyworks.session import build_session
+from tallyworks.sources.csv_files import ARRIVED_AT_SETTING
 from tallyworks.sources.schemas import SchemaMismatch
 from tallyworks.sources.tables import FORMATS, write_table
 from tallyworks.streaming.feed import CleanedFeed, DailyQuality, WeeklyOnTime
@@ -36,12 +38,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.command == "list":
         _list()
         return
-    if arguments.command == "stream" and arguments.name == "daily_revenue" and not arguments.data:
-        parser.error("daily_revenue needs --data, the folder that holds the orders")
+    if misuse := _misuse(arguments):
+        parser.error(misuse)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tallyworks").setLevel(logging.INFO)
+    spark = build_session()
+    if arrived_at := getattr(arguments, "feed_arrived_at", None):
+        spark.conf.set(ARRIVED_AT_SETTING, arrived_at.isoformat())
     try:
-        arguments.run(build_session(), arguments)
+        arguments.run(spark, arguments)
     except (FileNotFoundError, FileExistsError, SchemaMismatch) as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")
 
@@ -51,7 +56,17 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     reads = ArgumentParser(add_help=False)
-    reads.add_argument("--data", required=True, help="the folder that holds the input tables")
+    reads.add_argument(
+        "--data",
+        required=True,
+        action="append",
+        help="a data folder, or the output of a load or merge; repeat it to search several in turn",
+    )
+    reads.add_argument(
+        "--feed-arrived-at",
+        type=dt.datetime.fromisoformat,
+        help="when a CSV feed without arrival columns came, in the order of its files and lines",
+    )
     publishes = ArgumentParser(add_help=False)
     publishes.add_argument("--output", required=True, help="the folder to publish in")
     saves = ArgumentParser(add_help=False)
@@ -64,15 +79,21 @@ def _parser() -> ArgumentParser:
         return subparser
 
     command("list", _list)
-    command("report", _report, reads, saves).add_argument("name", choices=REPORTS, metavar="NAME")
+    report = command("report", _report, reads, saves)
+    report.add_argument("name", choices=REPORTS, metavar="NAME")
+    report.add_argument("--start", type=dt.date.fromisoformat, help="sales: the first order date")
+    report.add_argument("--end", type=dt.date.fromisoformat, help="sales: the last order date")
+    report.add_argument("--regions", nargs="+", help="sales: the customers' regions")
+    report.add_argument("--channels", nargs="+", help="sales: the orders' channels")
+    report.add_argument(
+        "--cost-per-signup",
+        nargs="+",
+        type=_channel_cost,
+        metavar="CHANNEL=COST",
+        help="acquisition_payback: use these costs instead of the spend ledger",
+    )
     command("job", _job, reads, publishes).add_argument("name", choices=JOBS, metavar="NAME")
 
-    slices = command("slices", _slices, reads, saves)
-    slices.add_argument("--start", type=dt.date.fromisoformat, help="the first order date")
-    slices.add_argument("--end", type=dt.date.fromisoformat, help="the last order date")
-    slices.add_argument("--regions", nargs="+")
-    slices.add_argument("--channels", nargs="+")
-
     refresh = command("refresh", _refresh, reads, publishes)
     refresh.add_argument("--target", choices=TARGETS, default=ALL)
     refresh.add_argument("--anew", action="store_true", help="don't resume an unfinished refresh")
@@ -87,9 +108,36 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--data", help="for daily_revenue: the folder that holds the orders")
     stream.add_argument("--interval", help="keep running and look this often, e.g. '1 minute'")
     stream.add_argument("--partitions", type=int, help="of the state; fixed by the first start")
+    stream.add_argument("--batch-bytes", type=int, help="take a backlog in batches of this size")
     return parser
 
 
+def _channel_cost(text: str) -> tuple[str, Decimal]:
+    channel, cost = text.rsplit("=", 1)
+    return channel, Decimal(f"{float(cost):.2f}")
+
+
+def _filters(arguments: Namespace) -> dict:
+    given = {name: getattr(arguments, name) for name in ("start", "end", "regions", "channels")}
+    return {name: value for name, value in given.items() if value is not None}
+
+
+def _misuse(arguments: Namespace) -> str | None:
+    """What is wrong with a combination of options, if anything."""
+    if arguments.command == "stream" and arguments.name == "daily_revenue" and not arguments.data:
+        return "daily_revenue needs --data, the folder that holds the orders"
+    if arguments.command == "load" and len(arguments.data) > 1:
+        return "load takes one folder of exports"
+    if arguments.command == "report":
+        report = REPORTS[arguments.name]
+        has_dates = report.__module__ == sales.__name__ and report is not sales.line_economics
+        if _filters(arguments) and not has_dates:
+            return f"{arguments.name} reads neither orders nor visits, so it takes no filters"
+        if arguments.cost_per_signup and report is not retention.acquisition_payback:
+            return "only acquisition_payback takes --cost-per-signup"
+    return None
+
+
 def _list() -> None:
     """Name every report and job."""
     for heading, queries in [("Reports", REPORTS), ("Jobs", JOBS)]:
@@ -100,13 +148,11 @@ def _list() -> None:
 
 def _report(spark: SparkSession, arguments: Namespace) -> None:
     """Show or save a report."""
-    _deliver(REPORTS[arguments.name](spark, arguments.data), arguments)
-
-
-def _slices(spark: SparkSession, arguments: Namespace) -> None:
-    """Show or save the sales figures for chosen dates, regions and channels."""
-    filters = {name: getattr(arguments, name) for name in ("start", "end", "regions", "channels")}
-    _deliver(sales_kpi_slices(spark, arguments.data, **filters), arguments)
+    data, filters = arguments.data, _filters(arguments)
+    if filters:
+        data = sales.selected(spark, data, **filters)
+    costs = [dict(arguments.cost_per_signup)] if arguments.cost_per_signup else []
+    _deliver(REPORTS[arguments.name](spark, data, *costs), arguments)
 
 
 def _job(spark: SparkSession, arguments: Namespace) -> None:
@@ -119,7 +165,7 @@ def _refresh(spark: SparkSession, arguments: Namespace) -> None:
     refresh_dashboards(
         spark, arguments.data, arguments.output, arguments.target, resume=not arguments.anew
     )
-    _show(last_refresh(spark, arguments.output))
+    _show(last_refresh(spark, arguments.output, arguments.target))
 
 
 def _load(spark: SparkSession, arguments: Namespace) -> None:

@@ -10,12 +10,12 @@ from tallyworks.operators.retention import billing, churn, cohorts, segments, va
 from tallyworks.operators.sales import breakdowns, customers, facts, funnel, kpis, trends
 from tallyworks.sinks.releases import publish
 from tallyworks.sources.schemas import FULFILMENT_TABLES, SHOP_TABLES, SUBSCRIPTION_TABLES
-from tallyworks.sources.tables import read_checked
+from tallyworks.sources.tables import DataSource, read_checked
 from tallyworks.workspace import all_cached, cached, new_folder
 
 
 def sales_analysis_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataSource, output_dir: str | None = None
 ) -> DataFrame:
     """Check the shop's tables, build the sales fact, and report on it.
 
@@ -43,7 +43,7 @@ def sales_analysis_run(
                 {
                     "concentration": lambda: customers.pareto_share(buyers),
                     "headline": side_by_side(headline, funnel.overall_conversion(visits)),
-                    "months": trends.monthly_revenue_of_products(sold),
+                    "months": trends.monthly_revenue_of_totals(sold),
                     "categories": breakdowns.category_performance(sold),
                     "top_products": breakdowns.top_product_names(sold),
                     "regions": breakdowns.region_share(buyers),
@@ -53,7 +53,7 @@ def sales_analysis_run(
 
 
 def retention_analysis_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataSource, output_dir: str | None = None
 ) -> DataFrame:
     """Report cohorts, churn, lifetime value and segments over the payments of known subscribers.
 
@@ -87,7 +87,7 @@ def retention_analysis_run(
 
 
 def operations_analysis_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataSource, output_dir: str | None = None
 ) -> DataFrame:
     """Score and clean the raw feed, and report on the curated shipments."""
     shipments, feed = read_checked(spark, data_dir, *FULFILMENT_TABLES)

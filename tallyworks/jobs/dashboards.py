@@ -19,8 +19,8 @@ from tallyworks.operators.sales import breakdowns, customers, facts, funnel, kpi
 from tallyworks.sinks.releases import Release, publish
 from tallyworks.sources import schemas
 from tallyworks.sources.schemas import TableSpec
-from tallyworks.sources.tables import read_checked
-from tallyworks.workspace import all_cached, cached, new_folder
+from tallyworks.sources.tables import DataSource, read_checked
+from tallyworks.workspace import cached, new_folder
 
 ALL = "all"
 
@@ -46,7 +46,7 @@ class Dashboard:
 
 
 def sales_dashboard_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataSource, output_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the sales dashboard: headline, months, categories, regions, top lists and funnel."""
     read = _refresh(spark, SALES, data_dir, output_dir).read
@@ -73,7 +73,7 @@ def sales_dashboard_refresh(
 
 
 def retention_dashboard_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataSource, output_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the retention dashboard: headline, months, channels, cohort heatmap and segments."""
     read = _refresh(spark, RETENTION, data_dir, output_dir).read
@@ -87,7 +87,7 @@ def retention_dashboard_refresh(
 
 
 def operations_dashboard_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: DataSource, output_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the fulfilment dashboard: headline, sites, carriers, days and feed quality."""
     read = _refresh(spark, OPERATIONS, data_dir, output_dir).read
@@ -110,14 +110,12 @@ def _write_sales_panels(
     shop_customers: DataFrame,
     visits: DataFrame,
 ) -> None:
-    # Two aggregations of a few columns each cost less than keeping the wide fact between them.
-    star = (items, orders, products, shop_customers)
-    sold, buyers = facts.product_months(facts.sales_fact(*star), products), facts.buyers(*star)
-    with all_cached(sold, buyers):
+    with cached(facts.fact_totals(items, orders, products, shop_customers)) as totals:
+        sold, buyers = facts.split_totals(totals, products, shop_customers)
         release.write_all(
             {
                 "kpi": kpis.sales_headline(buyers, orders),
-                "month": trends.monthly_revenue_of_products(sold),
+                "month": trends.monthly_revenue_of_totals(sold),
                 "category": breakdowns.category_performance(sold),
                 "top_product": breakdowns.top_product_names(sold),
                 "region": breakdowns.region_share(buyers),
@@ -145,7 +143,7 @@ def _write_retention_panels(release: Release, payments: DataFrame, subscribers:
             payers.agg(ratio(F.sum("total_revenue"), F.count("*")).alias("avg_ltv")),
             recent_churn.select(F.col("avg_churn_pct").alias("churn_pct")),
         )
-        rfm = segments.rfm_metrics(payers, billing.latest_payment_date(payments))
+        rfm = segments.rfm_metrics(payers, billed.agg(F.max("last_payment")).scalar())
         release.write_all(
             {
                 "segment": lambda: segments.segment_sizes(segments.score_by_quantiles(rfm)),
@@ -158,10 +156,16 @@ def _write_retention_panels(release: Release, payments: DataFrame, subscribers:
 
 
 def _write_operations_panels(release: Release, shipments: DataFrame, feed: DataFrame) -> None:
-    tallies = scorecards.shipment_tallies(shipments)
-    days = scorecards.daily_on_time(tallies, min_days=MIN_ROLLING_DAYS, rounded=False)
-    lanes, counts = scorecards.lane_tallies(shipments), checks.rule_counts(feed)
-    with all_cached(lanes, counts):
+    with cached(scorecards.lane_tallies(shipments)) as lanes:
+        write_service_panels(release, lanes, scorecards.shipment_tallies(shipments), feed)
+
+
+def write_service_panels(
+    release: Release, lanes: DataFrame, dated: DataFrame, feed: DataFrame
+) -> None:
+    """The fulfilment dashboard's panels, from tallies by lane and tallies with a dispatch date."""
+    days = scorecards.daily_on_time(dated, min_days=MIN_ROLLING_DAYS, rounded=False)
+    with cached(checks.rule_counts(feed)) as counts:
         sites = scorecards.service_levels(lanes, "warehouse_id", "warehouse_city")
         score = checks.dq_score(counts, rules.DASHBOARD)
         release.write_all(
@@ -202,7 +206,7 @@ DASHBOARDS = {dashboard.name: dashboard for dashboard in (SALES, RETENTION, OPER
 
 
 def _refresh(
-    spark: SparkSession, dashboard: Dashboard, data_dir: str, output_dir: str | None
+    spark: SparkSession, dashboard: Dashboard, data_dir: DataSource, output_dir: str | None
 ) -> Release:
     inputs = read_checked(spark, data_dir, *dashboard.inputs)
     with publish(spark, output_dir or new_folder(spark, f"{dashboard.name}-dashboard")) as release:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.arithmetic import money, percent, ratio, rounded_percent, rounded_ratio
 from tallyworks.functions.columns import named
+from tallyworks.functions.dates import week_of
 from tallyworks.operators.reshape import grand_total, threshold_bands
 from tallyworks.sources.schemas import FAILED, LATE, ON_TIME
 
@@ -36,14 +37,14 @@ def add_up(tallies: DataFrame, *by: str) -> DataFrame:
     return tallies.groupBy(*by).agg(*map(F.expr, sums))
 
 
-def lane_tallies(shipments: DataFrame) -> DataFrame:
-    """One tally per site, carrier and product line: enough for every report but the daily one."""
+def lane_tallies(shipments: DataFrame, *by: str) -> DataFrame:
+    """One tally per site, carrier, product line and ``by``. Those over time need the date."""
     lane = ("warehouse_id", "warehouse_city", "carrier", "product_line")
-    return add_up(shipment_tallies(shipments), *lane)
+    return add_up(shipment_tallies(shipments), *lane, *by)
 
 
 def service_levels(tallies: DataFrame, *by: str) -> DataFrame:
-    """Unrounded punctuality, failure rate, cost and lead time per group, for charts."""
+    """Unrounded punctuality, failure rate, cost, lead and stage times per group, for charts."""
     return add_up(tallies, *by).select(
         *by,
         "shipments",
@@ -52,6 +53,8 @@ def service_levels(tallies: DataFrame, *by: str) -> DataFrame:
             failed_pct=percent("failed", "shipments"),
             avg_cost=ratio("shipping_cost", "shipments"),
             avg_lead_time=ratio("total_days", "shipments"),
+            avg_processing_days=ratio("processing_days", "shipments"),
+            avg_transit_days=ratio("transit_days", "shipments"),
         ),
     )
 
@@ -151,6 +154,23 @@ def daily_on_time(
     )
 
 
+def weekly_service(tallies: DataFrame) -> DataFrame:
+    """Each dispatch week's punctuality and stage times: by site, carrier and line, and overall."""
+    labels = {
+        "warehouse": "warehouse_id",
+        "carrier": "carrier",
+        "product_line": "product_line",
+        "all": F.lit("all"),
+    }
+    views = [F.struct(*named(dimension=F.lit(name), label=by)) for name, by in labels.items()]
+    weeks = tallies.select("*", week_of("ship_date").alias("week_start"), F.inline(F.array(*views)))
+    return (
+        service_levels(weeks, "week_start", "dimension", "label")
+        .drop("avg_cost", "avg_lead_time")
+        .withColumn("below_target", F.col("on_time_pct") < ON_TIME_TARGET_PCT)
+    )
+
+
 def status_mix(tallies: DataFrame, by: str = "product_line") -> DataFrame:
     """The count and unrounded share of each outcome per group."""
     shares = [percent(outcome, "shipments").alias(f"{outcome}_pct") for outcome in _OUTCOMES]

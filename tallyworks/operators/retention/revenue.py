@@ -6,14 +6,17 @@ from pyspark.sql import functions as F
 from tallyworks.functions.arithmetic import money, or_zero, percent, sum_where
 from tallyworks.functions.columns import named
 from tallyworks.functions.dates import month_of
-from tallyworks.operators.reshape import fill_calendar, side_by_side
+from tallyworks.operators.reshape import fill_calendar, side_by_side, stack
 from tallyworks.operators.retention.billing import latest_plan, payer_months
+from tallyworks.operators.retention.churn import monthly_churn
+
+DUPLICATE = "duplicate"
 
 
 def billed_months(payments: DataFrame, flows: DataFrame) -> DataFrame:
-    """The ``payer_flows`` with ``mrr``, for every month with a payment, even with no payer."""
+    """The ``payer_flows`` with ``mrr`` and ``last_payment``, also for months without a payer."""
     revenue = payments.groupBy(month_of("transaction_date").alias("month")).agg(
-        money(F.sum("amount")).alias("mrr")
+        *named(mrr=money(F.sum("amount")), last_payment=F.max("transaction_date"))
     )
     months = side_by_side(revenue, flows, on=["month"])
     return months.fillna(0, ["active_customers", "new_customers"])
@@ -28,6 +31,30 @@ def mrr_trend(payments: DataFrame) -> DataFrame:
     )
 
 
+def month_close(kept: DataFrame, set_aside: DataFrame, flows: DataFrame) -> DataFrame:
+    """Each month's billed amount, split into rejected, duplicate and recurring, with its churn.
+
+    ``kept`` has one payment per payer and month, and ``flows`` are its ``payer_flows``.
+    ``set_aside`` has all others; those whose ``reason`` is not ``DUPLICATE`` were rejected.
+    """
+    reason = F.col("reason")
+    months = stack([kept, set_aside]).groupBy(month_of("transaction_date").alias("month"))
+    amounts = months.agg(
+        *named(
+            billed_amount=money(F.sum("amount")),
+            rejected_amount=money(sum_where(reason != DUPLICATE, "amount")),
+            duplicate_amount=money(sum_where(reason == DUPLICATE, "amount")),
+            mrr=money(sum_where(reason.isNull(), "amount")),
+            active_customers=F.count_if(reason.isNull()),
+        )
+    )
+    return amounts.join(monthly_churn(flows), F.expr("month = churn_month"), "left").select(
+        *amounts.columns,
+        or_zero("churned_customers").alias("churned_customers"),
+        percent("churned_customers", "active_in_prev_month").alias("churn_pct"),
+    )
+
+
 def mrr_movements(payments: DataFrame) -> DataFrame:
     """The bridge from each calendar month's opening MRR to its closing MRR.
 

@@ -3,6 +3,9 @@
 ``payers`` are the ``payer_totals`` throughout.
 """
 
+from collections.abc import Mapping
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -117,6 +120,13 @@ def ltv_by_plan(payers: DataFrame, subscribers: DataFrame) -> DataFrame:
     return ltv_index(payers, subscribers, "plan").drop("total_revenue")
 
 
+def spend_at_rates(subscribers: DataFrame, cost_per_signup: Mapping[str, Decimal]) -> DataFrame:
+    """The spend that follows from each channel's cost per signup, as a booking per subscriber."""
+    channel = F.col("acq_channel")
+    rates = [F.when(channel == name, money(F.lit(cost))) for name, cost in cost_per_signup.items()]
+    return subscribers.select(channel, *named(spend_date="signup_date", amount=F.coalesce(*rates)))
+
+
 def acquisition_payback(payments: DataFrame, subscribers: DataFrame, spend: DataFrame) -> DataFrame:
     """What each channel's monthly cohort cost to win, what it has paid, and when that was enough.
 

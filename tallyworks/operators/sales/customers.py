@@ -24,7 +24,12 @@ def top_customers(
 ) -> DataFrame:
     """The customers with most revenue from completed orders, and their share of all of it."""
     completed = customer_totals(net_orders(items, orders.where(has_status(COMPLETED))), customers)
-    totals = checkpoint(completed.select("customer_id", "country", "segment", "revenue"))
+    return top_of_totals(completed, count)
+
+
+def top_of_totals(totals: DataFrame, count: int = 20) -> DataFrame:
+    """The ``customer_totals`` with most revenue, and their share of all of it."""
+    totals = checkpoint(totals.select("customer_id", "country", "segment", "revenue"))
     share = rounded_percent("revenue", totals.agg(F.sum("revenue")).scalar(), places=4)
     return _largest(totals, count).withColumns(
         {"revenue": money("revenue"), "share_of_total_pct": share}

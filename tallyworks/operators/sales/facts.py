@@ -141,6 +141,42 @@ def product_months(fact: DataFrame, products: DataFrame) -> DataFrame:
     return product_totals(fact, products, month_of("order_date").alias("month"))
 
 
+def fact_totals(
+    items: DataFrame, orders: DataFrame, products: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """The fact lines summed per customer, and per product and month, from one narrow join.
+
+    Keep the result, which is far smaller than the fact, and take it apart with ``split_totals``.
+    """
+    headers = (
+        orders.where(is_net())
+        .select("order_id", "customer_id", month_of("order_date").alias("month"))
+        .distinct()
+        .join(customers.select("customer_id"), "customer_id", "left_semi")
+    )
+    known = items.join(products.select("product_id"), "product_id", "left_semi")
+    per_order, per_product = ("order_id", "customer_id"), ("product_id", "month")
+    return (
+        join_on_order(known, headers)
+        .groupingSets([per_order, per_product], *per_order, *per_product)
+        .agg(*line_sums())
+        .groupBy("customer_id", *per_product)
+        .agg(F.count("order_id").alias("order_count"), *summed_line_sums())
+    )
+
+
+def split_totals(
+    totals: DataFrame, products: DataFrame, customers: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The ``product_months`` and the ``buyers`` among the ``fact_totals``."""
+    sold = totals.drop("customer_id", "order_count")
+    bought = totals.drop("product_id", "month")
+    return (
+        sold.join(products.select("product_id", *PRODUCT_ATTRIBUTES), "product_id"),
+        bought.join(customers.select("customer_id", *CUSTOMER_ATTRIBUTES), "customer_id"),
+    )
+
+
 def line_economics(items: DataFrame, products: DataFrame) -> DataFrame:
     """Each line of a known product priced at the current list, and the gap to what was booked."""
     lines = items.select("order_item_id", "product_id", "quantity", "gross_revenue")

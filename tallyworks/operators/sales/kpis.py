@@ -14,13 +14,16 @@ from tallyworks.functions.arithmetic import (
     ratio,
     rounded_percent,
     rounded_ratio,
+    sum_where,
 )
 from tallyworks.functions.columns import named
 from tallyworks.functions.dates import month_of, week_of
-from tallyworks.operators.reshape import side_by_side
+from tallyworks.operators.reshape import side_by_side, stack
 from tallyworks.operators.sales.facts import (
     has_status,
     is_net,
+    join_on_order,
+    line_sums,
     net_orders,
     slice_orders,
     valued_orders,
@@ -80,8 +83,12 @@ def active_customers(orders: DataFrame, days: int = ACTIVE_DAYS) -> DataFrame:
 
 def sales_kpi_report(items: DataFrame, orders: DataFrame) -> DataFrame:
     """One row with the four figures above, from a single join of lines and orders."""
-    totals = valued_orders(items, orders).agg(*_order_sums())
-    figures = totals.select(
+    return kpis_of_orders(valued_orders(items, orders), orders)
+
+
+def kpis_of_orders(valued: DataFrame, orders: DataFrame) -> DataFrame:
+    """The ``sales_kpi_report`` of orders whose ``valued_orders`` are at hand."""
+    figures = valued.agg(*_order_sums()).select(
         *named(
             net_revenue=money("net_revenue"), gross_profit=money("gross_profit"), **_order_rates()
         )
@@ -214,6 +221,28 @@ def weekly_trading_review(
     )
 
 
+def restatement(items: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Orders, returns and net revenue per month and channel, in two states of the order table.
+
+    Both states meet the lines in one join.
+    """
+    states = {"before": before, "after": after}
+    orders = stack(rows.withColumn("state", F.lit(name)) for name, rows in states.items())
+    orders = orders.select("order_id", "state", "order_date", "channel", "status").distinct()
+    measures = {
+        "orders": lambda in_state: F.count_if(in_state),
+        "returned": lambda in_state: F.count_if(in_state & has_status(RETURNED)),
+        "revenue": lambda in_state: money(sum_where(in_state & is_net(), "revenue")),
+    }
+    columns = [
+        measure(F.col("state") == state).alias(f"{name}_{state}")
+        for name, measure in measures.items()
+        for state in states
+    ]
+    valued = join_on_order(orders, items.groupBy("order_id").agg(*line_sums()), "left")
+    return valued.groupBy(month_of("order_date").alias("month"), "channel").agg(*columns)
+
+
 def _order_sums() -> list[Column]:
     """Additive aggregates of ``valued_orders``, from which every headline figure follows."""
     completed_revenue = F.when(has_status(COMPLETED), F.col("revenue"))

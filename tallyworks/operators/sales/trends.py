@@ -30,9 +30,9 @@ def monthly_revenue(items: DataFrame, orders: DataFrame) -> DataFrame:
     return _month_on_month(_net_by(items, orders, month=month_of("order_date")))
 
 
-def monthly_revenue_of_products(product_months: DataFrame) -> DataFrame:
-    """Rows like those of ``monthly_revenue``, from the ``product_months`` of a sales fact."""
-    return _month_on_month(product_months.groupBy("month").agg(*summed_line_sums()))
+def monthly_revenue_of_totals(totals: DataFrame) -> DataFrame:
+    """Rows like those of ``monthly_revenue``, from any rows with a ``month`` and ``line_sums``."""
+    return _month_on_month(totals.groupBy("month").agg(*summed_line_sums()))
 
 
 def yoy_growth(items: DataFrame, orders: DataFrame) -> DataFrame:

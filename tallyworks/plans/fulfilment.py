@@ -3,90 +3,100 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.models import lead_time_effects as effects
-from tallyworks.operators.fulfilment import lead_times, scorecards, timeline
+from tallyworks.operators.fulfilment import backlog, lead_times, scorecards, timeline
 from tallyworks.sources.schemas import SHIPMENTS, SHIPMENTS_RAW, WAREHOUSES
-from tallyworks.sources.tables import read_table, read_tables
+from tallyworks.sources.tables import DataSource, read_table, read_tables
 
 
-def enrich_feed_warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_feed_warehouses(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Each feed row with its site's target, and missing cities and regions filled in."""
     return timeline.enrich_feed_warehouses(*read_tables(spark, data_dir, SHIPMENTS_RAW, WAREHOUSES))
 
 
-def shipment_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def shipment_timeline(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Dispatch and delivery instants from the stage durations, against the stored dates."""
     return timeline.shipment_timeline(read_table(spark, data_dir, SHIPMENTS))
 
 
-def classify_sla(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_sla(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Every feed row judged against the seven-day promise and against its reported status."""
     return timeline.classify_sla(read_table(spark, data_dir, SHIPMENTS_RAW))
 
 
-def operations_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def operations_kpi_report(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """On-time, late and failed rates, lead times and shipping cost."""
     return scorecards.operations_headline(_tallies(spark, data_dir))
 
 
-def warehouse_sla(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_sla(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Each warehouse's punctuality, stage times and cost, banded against the 90% target."""
     return scorecards.warehouse_sla(_tallies(spark, data_dir))
 
 
-def carrier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_backlog(spark: SparkSession, data_dir: DataSource) -> DataFrame:
+    """Each warehouse's daily queue of undispatched shipments, and its age."""
+    return backlog.warehouse_backlog(*read_tables(spark, data_dir, SHIPMENTS, WAREHOUSES))
+
+
+def carrier_scorecard(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Each carrier's punctuality, failures, speed and cost per on-time delivery."""
     return scorecards.carrier_scorecard(_tallies(spark, data_dir))
 
 
-def daily_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_on_time(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """The on-time rate per dispatch day, with its thirty-day rolling rate."""
     return scorecards.daily_on_time(_tallies(spark, data_dir))
 
 
-def status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_service(spark: SparkSession, data_dir: DataSource) -> DataFrame:
+    """Each week's punctuality and stage times against the target, by site, carrier and line."""
+    return scorecards.weekly_service(_tallies(spark, data_dir))
+
+
+def status_mix(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """The mix of on-time, late and failed shipments per product line."""
     return scorecards.status_mix(_tallies(spark, data_dir))
 
 
-def on_time_excluding(spark: SparkSession, data_dir: str) -> DataFrame:
+def on_time_excluding(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """What the overall on-time rate would be without each warehouse."""
     return scorecards.on_time_excluding(_tallies(spark, data_dir))
 
 
-def failure_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_hotspots(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """The warehouse and carrier pairs where failed deliveries cluster."""
     return scorecards.failure_hotspots(_tallies(spark, data_dir))
 
 
-def carrier_switch_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+def carrier_switch_savings(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """What moving each carrier's volume to the preferred one would do to failures and cost."""
     return scorecards.carrier_switch_savings(_tallies(spark, data_dir))
 
 
-def bottleneck_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+def bottleneck_stages(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Processing against transit, by mean, spread and long tail."""
     return lead_times.bottleneck_stages(read_table(spark, data_dir, SHIPMENTS))
 
 
-def approx_lead_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_lead_time_percentiles(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """The estimated median and tail of each stage, per warehouse and carrier."""
     return lead_times.approx_lead_time_percentiles(read_table(spark, data_dir, SHIPMENTS))
 
 
-def lead_time_variability(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_time_variability(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """How long and how predictable each region's lead times are."""
     return lead_times.lead_time_variability(read_table(spark, data_dir, SHIPMENTS))
 
 
-def late_cause_by_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_cause_by_warehouse(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Each warehouse's late shipments, put down to slow processing or to transit."""
     return lead_times.late_cause_by_warehouse(*read_tables(spark, data_dir, SHIPMENTS, WAREHOUSES))
 
 
-def lead_time_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_time_effects(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """How much of the lead time is due to the warehouse, the carrier and the product line."""
     return effects.lead_time_effects(read_table(spark, data_dir, SHIPMENTS))
 
 
-def _tallies(spark: SparkSession, data_dir: str) -> DataFrame:
+def _tallies(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     return scorecards.shipment_tallies(read_table(spark, data_dir, SHIPMENTS))

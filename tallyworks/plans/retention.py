@@ -1,172 +1,184 @@
 """Reports on the subscription service. ``operators.retention.billing`` defines a *payer*."""
 
+from collections.abc import Mapping
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.models import rfm_clusters as clustering
 from tallyworks.operators.retention import billing, churn, cohorts, revenue, segments, value
 from tallyworks.sources.schemas import ACQUISITION_SPEND, PAYMENTS, SUBSCRIBERS
-from tallyworks.sources.tables import read_table, read_tables
+from tallyworks.sources.tables import DataSource, read_table, read_tables
 from tallyworks.workspace import checkpoint
 
 
-def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_transactions(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Every payment with its month and its subscriber's cohort, channel and plan."""
     return billing.enrich_transactions(*read_tables(spark, data_dir, PAYMENTS, SUBSCRIBERS))
 
 
-def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_activity(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """The months in which each payer paid."""
     return billing.monthly_activity(read_table(spark, data_dir, PAYMENTS))
 
 
-def billing_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+def billing_schedule(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """The monthly charges due over each subscription's lifetime."""
     return billing.billing_schedule(*read_tables(spark, data_dir, PAYMENTS, SUBSCRIBERS))
 
 
-def subscription_headline(spark: SparkSession, data_dir: str) -> DataFrame:
+def subscription_headline(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Customers, revenue, mean and median lifetime value, and the latest month's billing."""
     payments, subscribers = read_tables(spark, data_dir, PAYMENTS, SUBSCRIBERS)
     payers = billing.of_subscribers(billing.payer_totals(payments), subscribers)
     return value.subscription_headline(payments, subscribers, checkpoint(payers.drop("months")))
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """How much of each signup cohort pays in each month after signup."""
     return cohorts.cohort_retention(_cohort_cells(spark, data_dir))
 
 
-def cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_matrix(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """The retention of the latest eighteen cohorts over their first thirteen months."""
     return cohorts.cohort_matrix(_cohort_cells(spark, data_dir))
 
 
-def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_curve(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """The cohorts averaged into one curve over the first eighteen months after signup."""
     return cohorts.retention_curve(_cohort_cells(spark, data_dir))
 
 
-def monthly_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_churn(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Payers of one calendar month who did not pay in the next."""
     return churn.monthly_churn(_flows(spark, data_dir))
 
 
-def monthly_churn_observed(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_churn_observed(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Churn between consecutive billed months, so that pauses and the open month don't count."""
     return churn.monthly_churn_observed(_flows(spark, data_dir))
 
 
-def trailing_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_churn(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """The mean churn of the last twelve billed months."""
     return churn.trailing_churn(monthly_churn_observed(spark, data_dir))
 
 
-def expected_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_lifetime(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """How many months a customer stays at the last twelve months' mean churn."""
     return churn.expected_lifetime(monthly_churn_observed(spark, data_dir))
 
 
-def churn_reduction_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_reduction_value(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """How much longer customers would stay with half a point, one or two points less churn."""
     return churn.churn_reduction_value(monthly_churn_observed(spark, data_dir))
 
 
-def new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_vs_returning(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Each month's payers, split into first-time and returning ones."""
     return churn.new_vs_returning(_flows(spark, data_dir))
 
 
-def mrr_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def mrr_trend(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Recurring revenue and payers by month."""
     return revenue.mrr_trend(read_table(spark, data_dir, PAYMENTS))
 
 
-def mrr_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+def mrr_movements(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Each month's change in recurring revenue, by the kind of payer that caused it."""
     return revenue.mrr_movements(read_table(spark, data_dir, PAYMENTS))
 
 
-def plan_migrations(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_migrations(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """How often payers stay on a plan, move to another or stop from one month to the next."""
     return revenue.plan_migrations(read_table(spark, data_dir, PAYMENTS))
 
 
-def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_summary(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Each paying subscriber's first and last payment, revenue, lifespan and status."""
     payments, subscribers = read_tables(spark, data_dir, PAYMENTS, SUBSCRIBERS)
     as_of = billing.latest_payment_date(payments)
     return value.customer_summary(billing.payer_totals(payments), subscribers, as_of)
 
 
-def ltv_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+def ltv_by_channel(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Lifetime value per acquisition channel, against the overall mean and the best channel."""
     return value.ltv_by_channel(*_payers_and_subscribers(spark, data_dir))
 
 
-def ltv_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def ltv_by_plan(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Lifetime value per plan, against the overall mean and the best plan."""
     return value.ltv_by_plan(*_payers_and_subscribers(spark, data_dir))
 
 
-def ltv_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def ltv_by_country(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Lifetime value per country, against the overall mean and the best country."""
     return value.ltv_index(*_payers_and_subscribers(spark, data_dir), by="country")
 
 
-def plan_upsell_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def plan_upsell_value(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Whether upgrading a plan's payers is worth more than winning as many new ones."""
     return value.plan_upsell_value(*_payers_and_subscribers(spark, data_dir))
 
 
-def acquisition_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+def acquisition_payback(
+    spark: SparkSession, data_dir: DataSource, cost_per_signup: Mapping[str, Decimal] | None = None
+) -> DataFrame:
     """Lifetime value against acquisition cost per channel and cohort, and when it is paid back.
 
-    This report also needs the table ``acquisition_spend``.
+    The cost is what ``acquisition_spend`` books. Without that ledger, state ``cost_per_signup`` for
+    each channel; one that is left out has no cost, and so no payback.
     """
-    tables = read_tables(spark, data_dir, PAYMENTS, SUBSCRIBERS, ACQUISITION_SPEND)
-    return value.acquisition_payback(*tables)
+    payments, subscribers = read_tables(spark, data_dir, PAYMENTS, SUBSCRIBERS)
+    if cost_per_signup:
+        spend = value.spend_at_rates(subscribers, cost_per_signup)
+    else:
+        spend = read_table(spark, data_dir, ACQUISITION_SPEND)
+    return value.acquisition_payback(payments, subscribers, spend)
 
 
-def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_metrics(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Each payer's recency, frequency and spend."""
     payments = read_table(spark, data_dir, PAYMENTS)
     as_of = billing.latest_payment_date(payments)
     return segments.rfm_metrics(billing.payer_totals(payments), as_of)
 
 
-def rfm_segments_ntile(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_segments_ntile(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """The sizes of five segments, from equal thirds by recency, frequency and spend."""
     return segments.segment_sizes(segments.score_by_thirds(rfm_metrics(spark, data_dir)))
 
 
-def rfm_segments_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_segments_quantile(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Each payer's recency, frequency and spend, with tertile scores and a segment."""
     return segments.score_by_quantiles(rfm_metrics(spark, data_dir))
 
 
-def approx_rfm_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rfm_edges(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Estimated tertile cuts and medians of recency, frequency and spend."""
     return segments.approx_rfm_edges(rfm_metrics(spark, data_dir))
 
 
-def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_clusters(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Five natural groups of payers by recency, frequency and spend."""
     return clustering.rfm_clusters(rfm_metrics(spark, data_dir))
 
 
-def at_risk_save_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def at_risk_save_list(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Once frequent payers who have gone quiet, most valuable first."""
     return segments.at_risk_save_list(*_payers_and_subscribers(spark, data_dir))
 
 
-def _payers_and_subscribers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _payers_and_subscribers(
+    spark: SparkSession, data_dir: DataSource
+) -> tuple[DataFrame, DataFrame]:
     payments, subscribers = read_tables(spark, data_dir, PAYMENTS, SUBSCRIBERS)
     return billing.payer_totals(payments), subscribers
 
 
-def _cohort_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def _cohort_cells(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     return cohorts.cohort_cells(*_payers_and_subscribers(spark, data_dir))
 
 
-def _flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _flows(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     return churn.payer_flows(billing.payer_totals(read_table(spark, data_dir, PAYMENTS)))

@@ -1,9 +1,22 @@
 """Reports on the shop. ``operators.sales.facts`` defines *net* and *fact* lines."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks.functions.dates import month_of
-from tallyworks.operators.sales import activity, breakdowns, customers, facts, funnel, kpis, trends
+from tallyworks.operators.sales import (
+    activity,
+    baskets,
+    breakdowns,
+    customers,
+    facts,
+    funnel,
+    kpis,
+    margins,
+    trends,
+)
 from tallyworks.sources.schemas import (
     DAILY_FUNNEL,
     ORDER_ITEMS,
@@ -12,57 +25,74 @@ from tallyworks.sources.schemas import (
     SHOP_ORDERS,
     SHOP_PRODUCTS,
 )
-from tallyworks.sources.tables import read_table, read_tables
+from tallyworks.sources.tables import DataSource, read_table, read_tables
 
 _SALES = (ORDER_ITEMS, SHOP_ORDERS)
 
 
-def sales_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def selected(spark: SparkSession, data_dir: DataSource, **filters) -> DataSource:
+    """The data with only some orders and visits in it, to pass to any of these reports.
+
+    The optional filters are ``start``, ``end``, ``regions`` and ``channels``. Visits have no
+    region, so a report that counts them fails when regions are chosen.
+    """
+    orders, shop_customers = read_tables(spark, data_dir, SHOP_ORDERS, SHOP_CUSTOMERS)
+    tables = {SHOP_ORDERS.name: facts.slice_orders(orders, shop_customers, **filters)}
+    with suppress(FileNotFoundError):
+        visits = read_table(spark, data_dir, DAILY_FUNNEL)
+        if filters.pop("regions", None) is not None:
+            visits = visits.where(F.isnull(F.raise_error("visits cannot be chosen by region")))
+        dated = visits.withColumn("order_date", F.col("funnel_date"))
+        tables[DAILY_FUNNEL.name] = facts.slice_orders(dated, shop_customers, **filters)
+    return [tables, data_dir]
+
+
+def sales_fact(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Order lines net of cancellations, with their order, product and customer attributes."""
     return facts.sales_fact(*read_tables(spark, data_dir, *SALES_STAR))
 
 
-def line_economics(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_economics(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Every order line priced at the product list, and the gap to its booked revenue."""
     return facts.line_economics(*read_tables(spark, data_dir, ORDER_ITEMS, SHOP_PRODUCTS))
 
 
-def sales_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_kpi_report(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Net revenue, margin, order value, return rate and recently active customers."""
     return kpis.sales_kpi_report(*read_tables(spark, data_dir, *_SALES))
 
 
-def revenue_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_margin(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Net revenue, gross profit and gross margin."""
     return kpis.revenue_margin(*read_tables(spark, data_dir, *_SALES))
 
 
-def average_order_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def average_order_value(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """The mean revenue of a completed order."""
     return kpis.average_order_value(*read_tables(spark, data_dir, *_SALES))
 
 
-def return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def return_rate(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """The percentage of all orders that were returned."""
     return kpis.return_rate(read_table(spark, data_dir, SHOP_ORDERS))
 
 
-def active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_customers(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """The exact number of customers who completed an order in the last ninety days."""
     return kpis.active_customers(read_table(spark, data_dir, SHOP_ORDERS))
 
 
-def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_customers(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """The estimated ninety-day active customers on every day, overall and per channel."""
     return activity.approx_active_customers(read_table(spark, data_dir, SHOP_ORDERS))
 
 
-def sales_headline(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_headline(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """The dashboard's unrounded headline figures, over the fact lines."""
     return kpis.sales_headline(_buyers(spark, data_dir), read_table(spark, data_dir, SHOP_ORDERS))
 
 
-def sales_kpi_slices(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+def sales_kpi_slices(spark: SparkSession, data_dir: DataSource, **filters) -> DataFrame:
     """The headline figures by month, region and channel, with all subtotals.
 
     The optional filters are ``start``, ``end``, ``regions`` and ``channels``.
@@ -70,126 +100,136 @@ def sales_kpi_slices(spark: SparkSession, data_dir: str, **filters) -> DataFrame
     return kpis.sales_kpi_slices(*read_tables(spark, data_dir, *_SALES, SHOP_CUSTOMERS), **filters)
 
 
-def weekly_trading_review(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_trading_review(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Weekly trading figures per channel, with an alert for a weak start to November."""
     return kpis.weekly_trading_review(*read_tables(spark, data_dir, *_SALES, DAILY_FUNNEL))
 
 
-def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_revenue(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Net revenue and profit by month, with growth over the month before."""
     return trends.monthly_revenue(*read_tables(spark, data_dir, *_SALES))
 
 
-def yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def yoy_growth(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Each month's net revenue against the same month a year earlier."""
     return trends.yoy_growth(*read_tables(spark, data_dir, *_SALES))
 
 
-def trailing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_revenue(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Daily net revenue with its totals over thirty trading days and thirty calendar days."""
     return trends.trailing_revenue(*read_tables(spark, data_dir, *_SALES))
 
 
-def seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonality(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """The share of November and December, and each month's lift over the quarter before."""
     return trends.seasonality(*read_tables(spark, data_dir, *_SALES))
 
 
-def fill_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_calendar(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Each category's daily and monthly net revenue, without gaps."""
     daily = trends.daily_category_revenue(*read_tables(spark, data_dir, *_SALES, SHOP_PRODUCTS))
     return trends.category_calendar(daily)
 
 
-def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_performance(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Net revenue, profit, margin and units per category."""
     return breakdowns.category_performance(_product_totals(spark, data_dir))
 
 
-def category_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_assortment(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Each category's share of net revenue beside the depth and prices of its range."""
     products = read_table(spark, data_dir, SHOP_PRODUCTS)
     return breakdowns.category_assortment(_product_totals(spark, data_dir), products)
 
 
-def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def margin_bridge(spark: SparkSession, data_dir: DataSource) -> DataFrame:
+    """Each category's change in monthly profit over a year: volume, mix, price, cost and range."""
+    return margins.margin_bridge(*read_tables(spark, data_dir, *_SALES, SHOP_PRODUCTS))
+
+
+def product_affinity(spark: SparkSession, data_dir: DataSource) -> DataFrame:
+    """The products that are bought together, with confidence and lift."""
+    return baskets.product_affinity(*read_tables(spark, data_dir, *_SALES, SHOP_PRODUCTS))
+
+
+def top_products(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """The ten products with most net revenue, each with its rank in its category."""
     return breakdowns.top_products(_product_totals(spark, data_dir))
 
 
-def top_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_product_names(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """The ten product names, within a category, with most revenue in the fact."""
     products = read_table(spark, data_dir, SHOP_PRODUCTS)
     return breakdowns.top_product_names(facts.product_totals(sales_fact(spark, data_dir), products))
 
 
-def region_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_share(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Net revenue, buying customers and share of revenue per region."""
     orders = facts.net_orders(*read_tables(spark, data_dir, *_SALES))
     totals = facts.customer_totals(orders, read_table(spark, data_dir, SHOP_CUSTOMERS))
     return breakdowns.region_share(totals)
 
 
-def mix_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def mix_index(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Which categories, regions and segments earn more than their share of customers."""
     return breakdowns.mix_index(*read_tables(spark, data_dir, *SALES_STAR))
 
 
-def return_rate_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+def return_rate_drilldown(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """The return rate by category, by product and by month."""
     return breakdowns.return_rate_drilldown(*read_tables(spark, data_dir, *_SALES, SHOP_PRODUCTS))
 
 
-def monthly_category_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_category_returns(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """The return rate of each category in each month, to see where a change began."""
     tables = read_tables(spark, data_dir, *_SALES, SHOP_PRODUCTS)
     return breakdowns.return_rate_by(*tables, category="category", month=month_of("order_date"))
 
 
-def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_customers(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """The twenty customers with most revenue from completed orders, and their share of it."""
     return customers.top_customers(*read_tables(spark, data_dir, *_SALES, SHOP_CUSTOMERS))
 
 
-def top_customers_net(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_customers_net(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """The ten customers with most net revenue, with their order counts."""
     return customers.top_customers_net(_buyers(spark, data_dir))
 
 
-def pareto_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def pareto_share(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """The share of net revenue that comes from the top tenth and top fifth of customers."""
     return customers.pareto_share(_buyers(spark, data_dir))
 
 
-def vip_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def vip_customers(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """The top tenth of customers by net revenue, with their running share."""
     return customers.vip_customers(_buyers(spark, data_dir))
 
 
-def daily_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_purchases(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Orders of every status per day and channel."""
     return funnel.daily_purchases(read_table(spark, data_dir, SHOP_ORDERS))
 
 
-def channel_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_funnel(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Each channel's funnel totals and the conversion between them."""
     return funnel.channel_funnel(read_table(spark, data_dir, DAILY_FUNNEL))
 
 
-def funnel_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_stages(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """Each channel's funnel as ordered stages, with the share of sessions that reach each."""
     return funnel.funnel_stages(read_table(spark, data_dir, DAILY_FUNNEL))
 
 
-def funnel_uplift_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_uplift_value(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     """What one more point of add-to-cart rate would bring each channel, in orders and money."""
     return funnel.funnel_uplift_value(*read_tables(spark, data_dir, DAILY_FUNNEL, *_SALES))
 
 
-def _buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def _buyers(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     return facts.buyers(*read_tables(spark, data_dir, *SALES_STAR))
 
 
-def _product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def _product_totals(spark: SparkSession, data_dir: DataSource) -> DataFrame:
     lines = facts.net_lines(*read_tables(spark, data_dir, *_SALES))
     return facts.product_totals(lines, read_table(spark, data_dir, SHOP_PRODUCTS))

@@ -33,7 +33,8 @@ def test_a_missing_table_ends_the_run_with_a_message(tmp_path, capsys):
 def test_filtered_slices_are_saved_as_csv(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "slices")
     filters = ["--start", "2024-12-01", "--channels", "North", "north"]
-    cli.main(["slices", "--data", awkward_dir, "--output", output, "--format", "csv", *filters])
+    files = ["--data", awkward_dir, "--output", output, "--format", "csv"]
+    cli.main(["report", "sales_kpi_slices", *files, *filters])
     saved = spark.read.csv(output, header=True)
     assert set(values(saved, "month")) == {None, "2024-12-01"}
     assert set(values(saved, "channel")) <= {None, "North", "north"}
@@ -47,7 +48,7 @@ def test_a_job_publishes_in_the_output_folder(spark, awkward_dir, tmp_path):
 def test_one_dashboard_is_refreshed_alone(awkward_dir, tmp_path):
     folders = ["--data", awkward_dir, "--output", str(tmp_path)]
     cli.main(["refresh", *folders, "--target", "operations"])
-    assert {folder.name for folder in tmp_path.iterdir()} == {"operations", "refreshes"}
+    assert {folder.name for folder in tmp_path.iterdir()} == {"operations"}
 
 
 def test_a_stream_takes_what_has_landed_and_stops(spark, tmp_path):
@@ -60,3 +61,48 @@ def test_the_revenue_stream_asks_for_its_orders(capsys):
     with pytest.raises(SystemExit):
         cli.main(["stream", "daily_revenue", "--landing", "in", "--output", "out"])
     assert "needs --data" in capsys.readouterr().err
+
+
+def saved_report(spark, folder, *arguments):
+    cli.main(["report", *arguments, "--output", str(folder / "report")])
+    return spark.read.parquet(str(folder / "report"))
+
+
+def test_a_report_runs_on_what_a_load_has_published(spark, worked_dir, tmp_path):
+    loaded = str(tmp_path / "loaded")
+    cli.main(["job", "load_subscription_tables", "--data", worked_dir, "--output", loaded])
+    for name, source in [("output", loaded), ("release", latest(spark, loaded).folder)]:
+        trend = saved_report(spark, tmp_path / name, "mrr_trend", "--data", source)
+        assert values(trend, "mrr") == [13, 30, 50, 65]
+
+
+def test_a_dashboard_runs_on_merged_shipments_and_a_loaded_feed(spark, worked_dir, tmp_path):
+    loaded, merged, panels = (str(tmp_path / name) for name in ("loaded", "merged", "panels"))
+    cli.main(["job", "load_shipment_tables", "--data", worked_dir, "--output", loaded])
+    cli.main(["job", "merge_shipment_feed", "--data", loaded, "--output", merged])
+    sources = ["--data", merged, "--data", loaded]
+    cli.main(["refresh", *sources, "--output", panels, "--target", "operations"])
+    read = latest(spark, f"{panels}/operations").read
+    assert values(read("kpi"), "shipments on_time_pct") == [(5, 60)]
+    assert values(read("quality"), "dq_score_pct") == [25]
+
+
+@pytest.mark.parametrize(
+    ("arguments", "column", "expected"),
+    [
+        (["category_performance", "--end", "2024-11-30"], "revenue", [50, 110]),
+        (["monthly_revenue", "--regions", "South"], "revenue", [60]),
+        (["channel_funnel", "--start", "2025-01-01"], "sessions", [300]),
+        (["acquisition_payback", "--cost-per-signup", "ads=12.5"], "cac", [None, 12.5, 12.5]),
+    ],
+)
+def test_reports_take_their_options(spark, worked_dir, tmp_path, arguments, column, expected):
+    report = saved_report(spark, tmp_path, *arguments, "--data", worked_dir)
+    assert values(report, column) == expected
+
+
+def test_a_filter_that_cannot_apply_is_refused(worked_dir):
+    with pytest.raises(SystemExit):
+        cli.main(["report", "mrr_trend", "--data", worked_dir, "--start", "2024-01-01"])
+    with pytest.raises(Exception, match="visits cannot be chosen by region"):
+        cli.main(["report", "channel_funnel", "--data", worked_dir, "--regions", "South"])

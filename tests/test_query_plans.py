@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.catalog import REPORTS
+from tallyworks.operators.quality.constraints import screen
 from tallyworks.operators.retention import billing
 from tallyworks.operators.sales import facts
 from tallyworks.plans import quality, sales
 from tallyworks.session import in_parallel
-from tallyworks.sources.schemas import SALES_STAR, SUBSCRIPTION_TABLES
+from tallyworks.sources.schemas import SALES_STAR, SHOP_ORDERS, SUBSCRIPTION_TABLES
 from tallyworks.sources.tables import read_tables
-from tests.support import settings
+from tests.support import day, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -24,7 +25,8 @@ def data_dir(data_root) -> str:
 
 
 def plan_of(result: DataFrame) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
+    with settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        return result._jdf.queryExecution().executedPlan().toString()
 
 
 def test_no_report_pairs_all_rows_or_leaves_the_jvm(spark, awkward_dir):
@@ -48,6 +50,17 @@ def test_order_totals_meet_their_orders_without_another_shuffle(spark, data_dir)
     assert plan.count("Exchange hashpartitioning(order_id") == 2
 
 
+def test_filters_on_a_report_reach_the_scan(spark, data_dir):
+    chosen = sales.selected(spark, data_dir, start=day("2025-01-01"), channels=["Phone App"])
+    plan = plan_of(sales.top_products(spark, chosen))
+    assert re.search(r"DataFilters: \[[^\n]*order_date#\d+ >= 2025-01-01[^\n]*Phone App", plan)
+
+
+def test_the_sales_dashboard_scans_and_joins_the_lines_once(spark, data_dir):
+    plan = plan_of(facts.fact_totals(*read_tables(spark, data_dir, *SALES_STAR)))
+    assert plan.count("order_items.parquet") == plan.count("SortMergeJoin") == 1
+
+
 def test_copies_of_a_shipment_are_dropped_before_the_shuffle(spark, data_dir):
     _, before_shuffle = plan_of(quality.clean_shipments(spark, data_dir)).split("Exchange")
     assert re.search("WindowGroupLimit .* Partial", before_shuffle)
@@ -84,6 +97,14 @@ class TestHotKeysAreSplit:
         items, *rest = read_tables(spark, data_dir, *SALES_STAR)
         self.assert_splits(facts.sales_fact(self.with_hot(items, key), *rest), key)
 
+    def test_a_customer_with_half_of_the_orders(self, spark, data_dir):
+        items, orders, products, customers = read_tables(spark, data_dir, *SALES_STAR)
+        orders = orders.select(F.hash("order_id").alias("serial"), "*")
+        orders = self.with_hot(orders.dropna(), "customer_id").drop("serial")
+        self.assert_splits(facts.sales_fact(items, orders, products, customers), "customer_id")
+        screened = screen(orders, SHOP_ORDERS, {"shop_customers": customers})
+        self.assert_splits(screened, "customer_id")
+
     def test_product_totals(self, spark, data_dir):
         items, orders, products, _ = read_tables(spark, data_dir, *SALES_STAR)
         lines = facts.net_lines(self.with_hot(items, "order_id"), orders)

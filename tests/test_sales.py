@@ -2,8 +2,15 @@
 
 import pytest
 
-from tallyworks.operators.sales import customers, facts, kpis, trends
-from tallyworks.sources.schemas import DAILY_FUNNEL, ORDER_ITEMS, SHOP_CUSTOMERS, SHOP_ORDERS
+from tallyworks.operators.sales import baskets, customers, facts, kpis, trends
+from tallyworks.sources.schemas import (
+    DAILY_FUNNEL,
+    ORDER_ITEMS,
+    SHOP_CUSTOMERS,
+    SHOP_ORDERS,
+    SHOP_PRODUCTS,
+)
+from tallyworks.sources.tables import read_tables
 from tests.support import day, frame, values
 
 
@@ -94,3 +101,25 @@ def test_filters_narrow_any_figure_and_the_slices_alike(spark, filters, revenue)
     assert values(kpis.revenue_margin(items, chosen), "net_revenue") == [revenue]
     slices = kpis.sales_kpi_slices(items, orders, people, **filters)
     assert values(slices, "month region channel net_revenue")[0] == (None, None, None, revenue)
+
+
+def test_the_top_tenth_of_twenty_buyers(spark):
+    buyers = spark.range(1, 21).selectExpr(
+        "string(id) AS customer_id", "'R' AS region", "'S' AS segment", "id AS revenue"
+    )
+    assert values(customers.pareto_share(buyers), "top_pct top_buyers top_revenue") == [
+        (10, 2, 39),
+        (20, 4, 74),
+    ]
+    vips = values(customers.vip_customers(buyers), "revenue_rank customer_id cumulative_share_pct")
+    assert vips == [(1, "20", 2000 / 210), (2, "19", 3900 / 210)]
+
+
+@pytest.mark.parametrize("products_per_task", [1, 256])
+def test_pairs_of_products_in_five_baskets(spark, worked_dir, monkeypatch, products_per_task):
+    monkeypatch.setattr(baskets, "PRODUCTS_PER_TASK", products_per_task)
+    tables = read_tables(spark, worked_dir, ORDER_ITEMS, SHOP_ORDERS, SHOP_PRODUCTS)
+    assert values(baskets.product_affinity(*tables, min_baskets=1)) == [
+        ("P1", "P2", 4, 2, 2, 0.5, 1, 1.25),
+        ("P1", "P3", 4, 2, 1, 0.25, 0.5, 0.625),
+    ]
