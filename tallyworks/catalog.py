@@ -25,7 +25,7 @@ from tallyworks.streaming import replay
 Query = Callable[..., DataFrame]
 
 
-def _runnable(*modules: ModuleType) -> dict[str, Query]:
+def runnable(*modules: ModuleType) -> dict[str, Query]:
     """The public functions of the modules that turn a session and a data folder into a result."""
     return {
         name: function
@@ -38,8 +38,8 @@ def _runnable(*modules: ModuleType) -> dict[str, Query]:
     }
 
 
-REPORTS = _runnable(sales, retention, fulfilment, quality)
-JOBS = _runnable(
+REPORTS = runnable(sales, retention, fulfilment, quality)
+JOBS = runnable(
     *(loads, orders, payments, feed, analyses, dashboards, refresh),
     *(reviews, packs, predictions, replay),
 )

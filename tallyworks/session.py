@@ -38,7 +38,7 @@ def temporary_settings(
 ) -> Iterator[None]:
     """Within the block, apply the overrides, and the defaults that the session has no value for.
 
-    Threads take turns, so that none takes the settings away from another. Keep the block short.
+    Threads take turns in such blocks, so that none takes the settings away from another.
     """
     with _CHANGING_SETTINGS:
         applied = {**_unset(spark, defaults), **(overrides or {})}
