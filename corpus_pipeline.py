@@ -4,6 +4,9 @@ Each stage takes the documents that the stage before it kept. All but the last r
 that they were given.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,8 +15,10 @@ from tallyworks.llm.decontamination import find_leaks
 from tallyworks.llm.mixing import apply_mix, cycling_weights, plan_mix
 from tallyworks.llm.near_duplicates import group_near_duplicates
 from tallyworks.llm.quality import assess_quality
-from tallyworks.llm.queries import SHARDS, SOURCE_WEIGHTS, read_corpus_table
-from tallyworks.llm.sharding import shuffle_into_shards
+from tallyworks.llm.queries import SHARDS, SOURCE_WEIGHTS
+from tallyworks.llm.sharding import shuffle_into_shards, write_shards
+from tallyworks.llm.tables import read_corpus_table
+from tallyworks.session import build_session
 from tallyworks.workspace import scratch_tables, stored
 
 
@@ -70,15 +75,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a data folder's documents, each through Parquet in the shared folder."""
+def run(
+    spark: SparkSession, sf_dir: str, write: Callable[[DataFrame], DataFrame] = stored
+) -> DataFrame:
+    """Apply all stages to a data folder's documents, each through Parquet in the shared folder.
+
+    ``write`` stores the last stage's rows and returns them; the earlier tables are then removed.
+    """
     *earlier, (_, last) = STAGES
     docs = read_corpus_table(spark, sf_dir)
     with scratch_tables(spark, "corpus-pipeline") as store:
         for _, stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
-        return stored(last(spark, docs, sf_dir))
+        return write(last(spark, docs, sf_dir))
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return unpacked(packed(docs).join(dropped, F.expr("row.doc_id <=> doc_id"), "anti"))
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="the folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the shards")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, lambda rows: write_shards(rows, arguments.output))
+
+
+if __name__ == "__main__":
+    main()

@@ -26,8 +26,10 @@ def count_matches(text: ColumnOrName, pattern: str) -> Column:
     return F.regexp_count(or_empty(text), F.lit(pattern)).cast("long")
 
 
-def ids_and_texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+def ids_and_texts(rows: DataFrame, *more: Column, key: str = "doc_id") -> DataFrame:
+    """What the code inside tasks is given. Bytes that are not UTF-8 become U+FFFD."""
+    text = F.make_valid_utf8(F.col("text").cast("string"))
+    return rows.select(F.col(key).cast("long"), text.alias("text"), *more)
 
 
 def evaluated(rows: DataFrame, **columns: ColumnOrName) -> DataFrame:

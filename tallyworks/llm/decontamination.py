@@ -164,7 +164,7 @@ def _distinct_items(benchmark: DataFrame, log_shares: np.ndarray, rule: LeakRule
                 {"item_id": chunk["item_id"], "item_words": _packed_words(words), "grams": grams}
             )
 
-    described = benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(
+    described = ids_and_texts(benchmark, key="item_id").mapInArrow(
         describe,
         "item_id long, item_words binary,"
         " grams array<struct<seed: long, offset: long, log_chance: double>>",

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.columns import named
 from tallyworks.llm.arrays import bounds_of, chunks
+from tallyworks.llm.columns import ids_and_texts
 from tallyworks.llm.lattice import Lattice, Vocabulary
 from tallyworks.llm.shipping import broadcast
 from tallyworks.llm.words import words_and_end
@@ -58,7 +59,7 @@ def score_documents(
     """
     spark = docs.sparkSession
     is_held_out = F.lit(False) if held_out is None else held_out.eqNullSafe(True)
-    texts = docs.select(F.col("doc_id").cast("long"), "text", is_held_out.alias("held_out"))
+    texts = ids_and_texts(docs, is_held_out.alias("held_out"))
     with scratch_tables(spark, "likelihood") as store:
         counts = store(
             texts.mapInArrow(_count_tokens, "token string, seen long, trained long")

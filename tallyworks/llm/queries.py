@@ -19,6 +19,7 @@ from tallyworks.llm.near_duplicates import group_near_duplicates
 from tallyworks.llm.quality import assess_quality
 from tallyworks.llm.sharding import shuffle_into_shards, write_shards
 from tallyworks.llm.substrings import remove_repeated_passages
+from tallyworks.llm.tables import read_corpus_table
 from tallyworks.llm.token_files import read_token_files, write_token_files
 from tallyworks.workspace import session_folder
 
@@ -30,10 +31,6 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each document whether a benchmark item leaked into it, and which one where."""
     docs = read_corpus_table(spark, data_dir)

@@ -24,9 +24,9 @@ _RECORD = ("conv_id", "turn", "step", "kind", "call_id", "problems", "json")
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     """A record for each message, call and result, ordered by ``conv_id``, ``turn`` and ``step``.
 
-    ``messages`` has ``conv_id``, ``turn``, ``role``, ``text``, ``tool_calls`` (see ``TOOL_CALLS``)
-    and ``tool_call_id``. A message with the role ``tool`` is the result of the call with that id in
-    its conversation. ``tools`` gives the JSON Schema of each tool's arguments.
+    ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``, and may have ``tool_calls`` (see
+    ``TOOL_CALLS``) and ``tool_call_id``. A message with the role ``tool`` is the result of the call
+    with that id in its conversation. ``tools`` gives the JSON Schema of each tool's arguments.
 
     A record has ``kind`` (message, call or result), ``call_id``, ``json`` and ``problems``. A
     message has step 0. Its calls follow in topological order, ties as listed, and a result moves to
@@ -41,6 +41,9 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     Null ids link nothing, null dependencies are ignored, and null fields are left out of the JSON.
     Repeated rows give repeated records; order ties by ``json``. Other columns are not carried.
     """
+    for name, absent in {"tool_calls": TOOL_CALLS, "tool_call_id": "string"}.items():
+        if name not in messages.columns:
+            messages = messages.withColumn(name, F.lit(None).cast(absent))
     is_result = F.col("role").eqNullSafe("tool")
     spoken = messages.where(~is_result).select("conv_id", "turn", "role", "text", "tool_calls")
     results = messages.where(is_result).select(

@@ -117,6 +117,12 @@ def test_odd_rows_in_both_tables(spark):
     ]
 
 
+def test_bytes_that_are_not_utf8_hide_no_leak(spark):
+    # Corrupted on purpose.
+    docs = documents(spark, [text(ITEM)]).selectExpr("doc_id", "text || string(x'20ffc3') AS text")
+    assert values(find_leaks(docs, benchmark(spark, [text(ITEM)])), "similarity") == [1]
+
+
 @pytest.mark.parametrize(("texts", "items"), [([], [text(ITEM)]), ([text(ITEM)], [])])
 def test_an_empty_table_has_no_leaks(spark, texts, items):
     assert find_leaks(documents(spark, texts), benchmark(spark, items)).collect() == []

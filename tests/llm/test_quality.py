@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 
 from tallyworks.llm.quality import RULES, QualityRules, assess_quality
-from tallyworks.llm.queries import quality_verdicts, read_corpus_table
+from tallyworks.llm.queries import quality_verdicts
+from tallyworks.llm.tables import read_corpus_table
 from tests.llm.corpora import (
     ODD_TEXTS,
     documents,

@@ -162,3 +162,8 @@ def test_nulls_link_nothing(spark):
         ("result", ["orphan_result"]),
     ]
     assert linked(spark).collect() == []
+
+
+def test_conversations_without_tool_columns_are_formatted_too(spark):
+    turns = spark.sql("SELECT 1 AS conv_id, 0 AS turn, 'user' AS role, 'Hello' AS text")
+    assert values(link_tool_calls(turns, {}), "json") == ['{"content":"Hello","role":"user"}']
