@@ -5,9 +5,9 @@ whole texts of any length, and give an empty result for an empty table. Each sta
 nulls, ties, repeated rows and further columns. ``queries`` binds them to a data folder.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# Tasks carry this package's functions with them, so executors need no installed copy of it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import tallyworks
+
+# Tasks carry the library's functions with them, so executors need no installed copy of it.
+cloudpickle.register_pickle_by_value(tallyworks)
