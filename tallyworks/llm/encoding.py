@@ -1,12 +1,13 @@
 """Turning texts into token ids with a tokenizer file of the ``tokenizers`` library."""
 
+from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from tallyworks.llm.arrays import bounds_of, chunks
 from tallyworks.llm.words import END, words_and_end
@@ -14,7 +15,8 @@ from tallyworks.llm.words import END, words_and_end
 REMEMBERED_WORDS = 1 << 20
 
 # The library's results take hundreds of bytes per token, so it gets little text at a time.
-_CALL_BYTES = 1 << 16
+_CALL_BYTES = 1 << 11
+_BETWEEN_WORDS = "\n"
 
 
 class TextEncoder:
@@ -27,10 +29,8 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and the bounds of each text in them. Null is empty."""
-        lists = self._tokenize(texts.fill_null(""))
-        lengths = lists.value_lengths().to_numpy()
-        ids = np.insert(lists.flatten().to_numpy(), np.cumsum(lengths), self.end_id)
-        return ids, bounds_of(lengths + 1)
+        encoded = [np.append(self._ids_of(text or ""), self.end_id) for text in texts.to_pylist()]
+        return np.concatenate(encoded), bounds_of([len(ids) for ids in encoded])
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -42,14 +42,9 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _tokenize(self, texts: pa.Array) -> pa.ListArray:
-        id_lists, parts = pa.list_(pa.uint32()), []
-        for chunk in chunks([pa.record_batch({"text": texts})], size=_CALL_BYTES):
-            encodings = self._tokenizer.encode_batch_fast(
-                chunk["text"].to_pylist(), add_special_tokens=False
-            )
-            parts.append(pa.array([encoding.ids for encoding in encodings], id_lists))
-        return pa.chunked_array(parts, id_lists).combine_chunks()
+    def _ids_of(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32)
 
 
 class WordEncoder(TextEncoder):
@@ -74,21 +69,37 @@ class WordEncoder(TextEncoder):
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = words_and_end(texts)
         words = split.flatten().dictionary_encode()
-        slots = self._remember(words.dictionary)[words.indices.to_numpy()]
-        lists = self._ids.take(slots)
+        slots = self._remember(words.dictionary)
+        lists = self._ids.take(slots).take(words.indices)
         return lists.flatten().to_numpy(), lists.offsets.take(split.offsets).to_numpy()
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        """With a token of its own between them, one call can encode many words apart."""
+        tokenizer = self._new_tokenizer()
+        tokenizer.add_special_tokens([AddedToken(_BETWEEN_WORDS, normalized=False)])
+        return tokenizer
+
     def _remember(self, words: pa.Array) -> np.ndarray:
         """Make sure that these distinct words are in the memory, and tell where."""
         if len(self._words) > self._memory:
             kept = np.argsort(-self._uses)[: (self._memory + 1) // 2]
             self._words, self._ids = self._words.take(kept), self._ids.take(kept)
             self._uses = self._uses[kept]
-        slots = np.array(pc.index_in(words, self._words).fill_null(-1))
+        slots = np.full(len(words), -1)
+        met_again = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        slots[met_again[met_again >= 0]] = np.flatnonzero(met_again >= 0)
         new = words.filter(slots < 0)
         slots[slots < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._tokenize(new)])
+        self._ids = pa.concat_arrays([self._ids, *self._encode_apart(new)])
         self._uses = np.append(self._uses, np.zeros(len(new)))
         self._uses[slots] += 1
         return slots
+
+    def _encode_apart(self, words: pa.Array) -> Iterator[pa.ListArray]:
+        separator = self._tokenizer.token_to_id(_BETWEEN_WORDS)
+        for chunk in chunks([pa.record_batch({"text": words})], size=_CALL_BYTES):
+            ids = self._ids_of(_BETWEEN_WORDS.join(["", *chunk["text"].to_numpy(False), ""]))
+            bounds = np.flatnonzero(ids == separator) - np.arange(len(chunk) + 1)
+            yield pa.ListArray.from_arrays(bounds.astype(np.int32), ids[ids != separator])
