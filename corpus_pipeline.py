@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.columns import packed, unpacked
 from tallyworks.llm.decontamination import find_leaks
+from tallyworks.llm.hash_filter import may_be_in
 from tallyworks.llm.mixing import apply_mix, cycling_weights, plan_mix
 from tallyworks.llm.near_duplicates import group_near_duplicates
 from tallyworks.llm.quality import assess_quality
@@ -91,7 +92,11 @@ def run(
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return unpacked(packed(docs).join(dropped, F.expr("row.doc_id <=> doc_id"), "anti"))
+    """The documents whose id is not dropped. Only those that may be are shuffled to find out."""
+    is_suspect = may_be_in(dropped, "doc_id")
+    suspects = packed(docs.where(is_suspect))
+    cleared = suspects.join(dropped.hint("merge"), F.expr("row.doc_id <=> doc_id"), "anti")
+    return docs.where(~is_suspect).union(unpacked(cleared))
 
 
 def main() -> None:

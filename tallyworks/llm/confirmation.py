@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.columns import named
 from tallyworks.llm.arrays import chunks, owners
 from tallyworks.llm.components import local_roots
+from tallyworks.llm.hash_filter import may_be_in
 from tallyworks.llm.shingles import ShingleSets
 from tallyworks.workspace import Store
 
@@ -57,8 +58,9 @@ def confirmed_links(
 ) -> DataFrame:
     """Links of ``node`` and ``root`` that connect what the true links of each neighbourhood do."""
     centres = neighbourhoods.select(F.col("root").alias("node"), "root").distinct()
-    membership = neighbourhoods.union(centres).toDF("doc_id", "neighbourhood")
-    members = _in_blocks(store(texts.join(store(membership), "doc_id")), rule, store)
+    membership = store(neighbourhoods.union(centres).toDF("doc_id", "neighbourhood"))
+    wanted = texts.where(may_be_in(membership, "doc_id"))
+    members = _in_blocks(store(wanted.join(membership.hint("merge"), "doc_id")), rule, store)
     within_blocks = store(_compare(members, rule, "block"))
     links = within_blocks.where("node != root").select("node", "root")
     crowded = members.where("blocks > 1")

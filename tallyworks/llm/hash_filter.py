@@ -1,12 +1,15 @@
-"""A Bloom filter of bounded size over 64-bit hashes, built by Spark and probed with NumPy."""
+"""A Bloom filter of bounded size, to keep texts out of a join that cannot match them."""
 
 import operator
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.functions.columns import ColumnOrName, as_column
+
 MAX_CELLS = 1 << 21
 
 _CELLS_PER_KEY = 4
@@ -15,22 +18,40 @@ _BIT_PLACES = (34, 40, 46, 52, 58)
 
 
 class HashFilter:
-    """Passes every hash of a column, and few others.
+    """Passes every 64-bit hash of a column, and few others.
 
     It never exceeds ``max_cells`` times eight bytes. More keys only make it pass more others.
     """
 
-    def __init__(self, rows: DataFrame, column: str, max_cells: int = MAX_CELLS):
+    def __init__(self, rows: DataFrame, hashes: ColumnOrName, max_cells: int = MAX_CELLS):
         size = 1 << min(_CELLS_PER_KEY * rows.count(), max_cells // 2).bit_length()
-        bits = (F.expr(f"1L << int(({column} >> {at}) & 63)") for at in _BIT_PLACES)
-        filled = rows.groupBy(F.col(column).bitwiseAND(size - 1)).agg(
-            F.bit_or(reduce(lambda mask, bit: mask.bitwiseOR(bit), bits))
-        )
+        self._cells, hashes = np.zeros(size, np.uint64), as_column(hashes)
+        filled = rows.groupBy(self._cell(hashes)).agg(F.bit_or(_mask(hashes)))
         numbers, masks = filled.toArrow().columns
-        self._cells = np.zeros(size, np.uint64)
         self._cells[numbers.to_numpy()] = masks.to_numpy().view(np.uint64)
 
     def passes(self, hashes: np.ndarray) -> np.ndarray:
         cells = self._cells[hashes.view(np.int64) & (len(self._cells) - 1)]
         bits = (cells >> ((hashes >> at) & 63) for at in _BIT_PLACES)
         return (reduce(operator.and_, bits) & 1).astype(bool)
+
+    def condition(self, spark: SparkSession, hashes: Column) -> Column:
+        """Like ``passes``, for Spark to evaluate. A subquery brings the cells to the tasks."""
+        one_list = pa.ListArray.from_arrays([0, len(self._cells)], self._cells.view(np.int64))
+        cells = spark.createDataFrame(pa.table({"cells": one_list})).scalar()
+        return F.get(cells, self._cell(hashes)).bitwiseAND(_mask(hashes)) == _mask(hashes)
+
+    def _cell(self, hashes: Column) -> Column:
+        return hashes.bitwiseAND(len(self._cells) - 1).cast("int")
+
+
+def may_be_in(keys: DataFrame, key: str) -> Column:
+    """True where the integer ``key``, null or not, is among those in ``keys``; seldom elsewhere."""
+    hashes = F.xxhash64(F.col(key).cast("long"))
+    return HashFilter(keys, hashes).condition(keys.sparkSession, hashes)
+
+
+def _mask(hashes: Column) -> Column:
+    places = (F.shiftright(hashes, at).bitwiseAND(63).cast("int") for at in _BIT_PLACES)
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)

@@ -87,7 +87,8 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Every row, unchanged, as often as the plan takes its document."""
     same_id = F.col("row.doc_id").eqNullSafe(F.col("doc_id"))
     same_source = F.col("row.source").eqNullSafe(F.col("source"))
-    taken = packed(docs).join(plan.where("copies > 0"), same_id & same_source)
+    # The plan has a row per document, so it is never broadcast, however well it compresses.
+    taken = packed(docs).join(plan.where("copies > 0").hint("merge"), same_id & same_source)
     return unpacked(taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))))
 
 

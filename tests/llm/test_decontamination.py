@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyworks.llm.alignment import align
 from tallyworks.llm.decontamination import find_leaks, flag_contaminated
@@ -132,5 +133,9 @@ def test_an_empty_table_has_no_leaks(spark, texts, items):
 def test_the_filter_passes_all_its_keys_at_any_size(spark, max_cells, others_passed):
     hashes = np.random.default_rng(1).integers(0, 1 << 64, 50_000, np.uint64)
     keys = spark.createDataFrame(pa.table({"key": hashes[:2000].view(np.int64)}))
-    passed = HashFilter(keys, "key", max_cells).passes(hashes)
+    bloom = HashFilter(keys, "key", max_cells)
+    passed = bloom.passes(hashes)
     assert passed[:2000].all() and passed[2000:].mean() < others_passed
+    probes = spark.createDataFrame(pa.table({"key": hashes.view(np.int64)}))
+    in_spark = values(probes.where(bloom.condition(spark, F.col("key"))))
+    assert in_spark == sorted(hashes.view(np.int64)[passed])
