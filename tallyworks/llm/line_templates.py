@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.columns import evaluated, lines_of, packed, unpacked, words_of
+from tallyworks.llm.hash_filter import may_be_in
 from tallyworks.workspace import Store, scratch_tables, stored
 
 WILDCARD = "<*>"
@@ -48,7 +49,9 @@ def find_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -
     with scratch_tables(docs.sparkSession, "line-templates") as store:
         busy_leaves = store(_recurring(lines, "leaf", tree))
         candidates = store(
-            lines.join(busy_leaves, "leaf", "semi").select(
+            lines.where(may_be_in(busy_leaves, "leaf"))
+            .join(busy_leaves.hint("merge"), "leaf", "semi")
+            .select(
                 "doc_id",
                 "text_hash",
                 "line",
@@ -97,7 +100,7 @@ def _lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     split = texts.select("doc_id", "text_hash", numbered)
     leaf = F.xxhash64(F.size("tokens"), _masked(F.slice("tokens", 1, tree.leading_tokens)))
     tokenised = evaluated(split, tokens=words_of("content")).where(F.size("tokens") > 0)
-    return tokenised.select(*split.columns, leaf.alias("leaf"))
+    return evaluated(tokenised, leaf=leaf).drop("tokens")
 
 
 def _masked(tokens: Column) -> Column:
