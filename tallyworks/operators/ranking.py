@@ -5,6 +5,7 @@ are sorted into ranges, and only the size of each range goes through one task.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,9 @@ from tallyworks.workspace import checkpoint
 
 RANKS_PER_BLOCK = 1_000_000
 
+# Into how many equal steps a quantile sketch divides an order.
+_STEPS = 500
+
 
 class CutPoint(NamedTuple):
     """The row at a chosen position of an order: its measure and its tie-breaking id."""
@@ -80,22 +84,54 @@ def cut_points(
     """For each numeric measure, the rows at a few positions of its ascending order.
 
     ``positions`` maps the number of rows to the positions wanted, counted from 0. Comparing rows
-    with these cut points places them in exact quantiles without joining ranks back to them. All
-    measures share one sort, and only a row per measure and position is fetched.
+    with these cut points places them in exact quantiles without joining ranks back to them.
+
+    A sketch narrows each position down to a bracket of values. The rows below a bracket are only
+    counted, and those in it, under one percent and their ties, are all that is sorted.
     """
-    values = rows.select(tie_break, *named(**measures)).unpivot(
-        tie_break, list(measures), "measure", "value"
-    )
-    ranked = with_rank(values, "measure", "value", tie_break)
-    row_count = whole_quotient("population", len(measures))
-    position = (F.col("rank") - 1) % row_count
-    wanted = positions(row_count)
-    found = (
-        ranked.where(position.isin(*wanted))
-        .withColumn("wanted", F.explode(F.array(*wanted)))
-        .where(position == F.col("wanted"))
-    )
-    cuts = {measure: [] for measure in measures}
-    for row in sorted(found.collect(), key=lambda row: row.rank):
-        cuts[row.measure].append(CutPoint(row.value, row[tie_break]))
+    cuts = {name: [] for name in measures}
+    if not (brackets := _brackets(rows, measures, positions)):
+        return cuts
+    inside = [measures[each.measure].between(each.low, each.high) for each in brackets]
+    below = [measures[each.measure] < each.low for each in brackets]
+    sizes, skipped = rows.agg(*(F.array(*map(F.count_if, c)) for c in (inside, below))).first()
+    wanted = [
+        start + bracket.position - count + 1
+        for bracket, start, count in zip(brackets, accumulate(sizes, initial=0), skipped)
+    ]
+    values = [F.when(holds, measures[each.measure]) for each, holds in zip(brackets, inside)]
+    near = rows.select(tie_break, F.posexplode(F.array(*values)).alias("bracket", "value"))
+    ranked = with_rank(near.dropna(subset="value"), "bracket", "value", tie_break)
+    at_cuts = ranked.where(F.col("rank").isin(wanted)).collect()
+    found = {(row.bracket, row.rank): row for row in at_cuts}
+    for bracket, place in zip(brackets, enumerate(wanted)):
+        cuts[bracket.measure].append(CutPoint(found[place].value, found[place][tie_break]))
     return cuts
+
+
+class _Bracket(NamedTuple):
+    """Two values of a measure between which the row at a position is sure to lie."""
+
+    measure: str
+    position: int
+    low: Any
+    high: Any
+
+
+def _brackets(
+    rows: DataFrame, measures: Mapping[str, Column], positions: Callable[[Column], Sequence[Column]]
+) -> list[_Bracket]:
+    """The sketch errs by a tenth of a step at most, so a whole step to either side is safe."""
+    steps = F.expr(f"array({', '.join(str(step / _STEPS) for step in range(_STEPS + 1))})")
+    sketches = [F.percentile_approx(each, steps, 10 * _STEPS) for each in measures.values()]
+    count, wanted, *grids = rows.agg(
+        F.count("*"), F.array(*positions(F.count("*"))), *sketches
+    ).first()
+    if not count:
+        return []
+    reached = [(position, position * _STEPS // count) for position in wanted]
+    return [
+        _Bracket(name, position, grid[max(step - 1, 0)], grid[min(step + 2, _STEPS)])
+        for name, grid in zip(measures, grids)
+        for position, step in reached
+    ]

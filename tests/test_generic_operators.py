@@ -38,7 +38,7 @@ class TestRanking:
         expected = statistics.median(amounts) if amounts else None
         assert values(ranking.exact_median(table, "amount", "id", "median")) == [expected]
 
-    @pytest.mark.parametrize("size", [1, 200])
+    @pytest.mark.parametrize("size", [1, 2, 200, 30_001])
     def test_cut_points_fall_inside_ties(self, spark, size):
         rows, table = self.tied_rows(spark, size)
         measures = {"up": F.col("amount"), "down": -F.col("amount")}
@@ -46,6 +46,14 @@ class TestRanking:
         up, down = sorted(rows), sorted((-amount, name) for amount, name in rows)
         assert cuts == {"up": [up[size // 2], up[-1]], "down": [down[size // 2], down[-1]]}
 
+    def test_cut_points_among_many_distinct_values(self, spark):
+        table = spark.range(1_000_003).selectExpr("id", "id * 7919 % 1000003 AS amount")
+        wanted = [0, 333_334, 1_000_002]
+        cuts = ranking.cut_points(
+            table, {"amount": F.col("amount")}, "id", lambda _: list(map(F.lit, wanted))
+        )
+        assert [cut.value for cut in cuts["amount"]] == wanted
+
 
 class TestKeys:
     @pytest.fixture
