@@ -7,41 +7,29 @@ from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    storage, location = _resolve(spark, path)
+    storage, location = resolve(spark, path)
     return storage.exists(location)
 
 
 def absolute(spark: SparkSession, path: str) -> str:
-    storage, location = _resolve(spark, path)
+    storage, location = resolve(spark, path)
     return storage.makeQualified(location).toString()
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file. Unlike a rename, this is atomic on object stores too."""
-    storage, location = _resolve(spark, path)
+    storage, location = resolve(spark, path)
     storage.create(location, False).close()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    storage, location = _resolve(spark, path)
+    storage, location = resolve(spark, path)
     storage.mkdirs(location)
 
 
-def remove(spark: SparkSession, path: str) -> None:
-    """Remove a scratch folder that this run has made."""
-    storage, location = _resolve(spark, path)
-    storage.delete(location, True)
-
-
-def remove_at_exit(spark: SparkSession, path: str) -> None:
-    """Like ``remove``, when the application ends."""
-    storage, location = _resolve(spark, path)
-    storage.deleteOnExit(location)
-
-
 def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names in a folder, if it exists, last first, fetched only as far as they are read."""
-    storage, location = _resolve(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + "/*")
+    storage, location = resolve(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + "/*")
     matches = storage.globStatus(location) or []
     for index in reversed(range(len(matches))):
         yield matches[index].getPath().getName()
@@ -49,12 +37,13 @@ def names_descending(spark: SparkSession, folder: str) -> Iterator[str]:
 
 def parquet_columns(spark: SparkSession, path: str) -> set[str]:
     """The column names in a Parquet file's footer. Spark would start a job to tell them."""
-    storage, location = _resolve(spark, path)
+    storage, location = resolve(spark, path)
     reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
     schema = reader.readFooter(storage.getConf(), location).getFileMetaData().getSchema()
     return {schema.getFieldName(index) for index in range(schema.getFieldCount())}
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path as its object."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -14,7 +14,7 @@ from tallyworks.streaming.feed import CleanedFeed, DailyQuality, WeeklyOnTime
 from tallyworks.streaming.live_table import SHUFFLE_PARTITIONS, LiveTable
 from tallyworks.streaming.payers import PayerState
 from tallyworks.streaming.revenue import DailyRevenue
-from tallyworks.workspace import new_folder, scratch_folder
+from tallyworks.workspace import ScratchFolder, new_folder
 
 DELIVERIES = 3
 
@@ -30,7 +30,7 @@ def replay(
         raise FileExistsError(f"a replay would double the rows of {table.output_dir}")
     (rows,) = read_checked(table.spark, data_dir, table.source)
     partitions = _state_partitions(rows)
-    with scratch_folder(table.spark, "landing") as landing_dir:
+    with ScratchFolder(table.spark, "landing") as landing_dir:
         for delivery in in_ranges(rows, by, deliveries):
             delivery.write.parquet(landing_dir, mode="append")
             table.catch_up(landing_dir, partitions)

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from tallyworks.functions.arithmetic import money
 from tallyworks.operators.sales.facts import is_net, line_sums, summed_line_sums
 from tallyworks.sinks.releases import Release
-from tallyworks.sources import filesystem
 from tallyworks.sources.schemas import ORDER_ITEMS, SHOP_ORDERS
 from tallyworks.sources.tables import read_table
 from tallyworks.streaming.live_table import LiveTotals
-from tallyworks.workspace import bucketed, session_folder
+from tallyworks.workspace import ScratchFolder, bucketed
 
 
 class DailyRevenue(LiveTotals):
@@ -47,11 +46,11 @@ class DailyRevenue(LiveTotals):
     def _net_headers(self) -> DataFrame:
         orders = read_table(self.spark, self.data_dir, SHOP_ORDERS)
         if (version := _version_of(orders)) != self._version:
-            outdated, self._folder = self._folder, session_folder(self.spark, "net-orders")
+            outdated, self._folder = self._folder, ScratchFolder(self.spark, "net-orders")
             headers = orders.where(is_net()).select("order_id", *self.key).distinct()
-            self._headers, self._version = bucketed(headers, "order_id", self._folder), version
+            self._headers, self._version = bucketed(headers, "order_id", self._folder.path), version
             if outdated:
-                filesystem.remove(self.spark, outdated)
+                outdated.remove()
         return self._headers
 
 

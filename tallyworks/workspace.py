@@ -35,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     folder = f"file:{tempfile.mkdtemp(prefix='tallyworks-')}"
-    filesystem.remove_at_exit(spark, folder)
+    _remove_at_exit(spark, folder)
     context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
@@ -45,23 +45,27 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def session_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder in the shared folder, which lasts until the application ends."""
-    folder = new_folder(spark, purpose)
-    filesystem.make_folder(spark, folder)
-    filesystem.remove_at_exit(spark, folder)
-    return folder
+class ScratchFolder:
+    """A folder that this object makes in the shared folder, under a name of its own.
 
+    It lasts until it is removed, a ``with`` block around it ends, or the application does.
+    """
 
-@contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new folder in the shared folder, which lasts until the block ends."""
-    folder = new_folder(spark, purpose)
-    filesystem.make_folder(spark, folder)
-    try:
-        yield folder
-    finally:
-        filesystem.remove(spark, folder)
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.path = new_folder(spark, purpose)
+        self._storage, self._location = filesystem.resolve(spark, self.path)
+        self._storage.mkdirs(self._location)
+        self._storage.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._storage.delete(self._location, True)
+        self._storage.cancelDeleteOnExit(self._location)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_) -> None:
+        self.remove()
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -69,13 +73,13 @@ def stored(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the table is compressed, is read by column, and tells Spark its true size.
     """
-    return _write_and_read(rows, session_folder(rows.sparkSession, "table"))
+    return _write_and_read(rows, ScratchFolder(rows.sparkSession, "table").path)
 
 
 @contextmanager
 def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
     """A function like ``stored``, whose tables last until the block ends."""
-    with scratch_folder(spark, purpose) as folder:
+    with ScratchFolder(spark, purpose) as folder:
         yield lambda rows: _write_and_read(rows, folder)
 
 
@@ -98,7 +102,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     kept = rows.checkpoint()
     files = kept._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
-    filesystem.remove_at_exit(rows.sparkSession, files)
+    _remove_at_exit(rows.sparkSession, files)
     return kept
 
 
@@ -129,6 +133,11 @@ def compute(rows: DataFrame) -> None:
     rows.write.format("noop").mode("append").save()
 
 
+def _remove_at_exit(spark: SparkSession, just_made: str) -> None:
+    storage, location = filesystem.resolve(spark, just_made)
+    storage.deleteOnExit(location)
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     spark, path = rows.sparkSession, f"{folder}/{uuid.uuid4().hex}"
     with temporary_settings(spark, _FREE_SHUFFLE_FILES):
