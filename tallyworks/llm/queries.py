@@ -21,7 +21,7 @@ from tallyworks.llm.sharding import shuffle_into_shards, write_shards
 from tallyworks.llm.substrings import remove_repeated_passages
 from tallyworks.llm.tables import read_corpus_table
 from tallyworks.llm.token_files import read_token_files, write_token_files
-from tallyworks.workspace import session_folder
+from tallyworks.workspace import ScratchFolder
 
 SHARDS = 8
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -41,7 +41,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def shuffled_shards(spark: SparkSession, data_dir: str, files_dir: str | None = None) -> DataFrame:
     """Write the documents in random order into eight shards, and list what each shard holds."""
     sharded = shuffle_into_shards(read_corpus_table(spark, data_dir), SHARDS)
-    written = write_shards(sharded, files_dir or f"{session_folder(spark, 'shards')}/shards")
+    written = write_shards(sharded, files_dir or f"{ScratchFolder(spark, 'shards').path}/shards")
     return written.select(
         "doc_id",
         *named(
@@ -88,7 +88,7 @@ def token_file_index(
     tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Write the documents as flat token files, and read back each one's place and checksum."""
-    folder = files_dir or session_folder(spark, "tokens")
+    folder = files_dir or ScratchFolder(spark, "tokens").path
     encoder = WordEncoder(_tokenizer_file(tokenizer_dir, WORD_TOKENIZER), END_ID)
     write_token_files(read_corpus_table(spark, data_dir), folder, encoder)
     return read_token_files(spark, folder).select(
