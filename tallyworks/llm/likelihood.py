@@ -30,7 +30,7 @@ BROADCAST_WORDS = 1 << 21
 SMOOTHING = 0.1
 
 _MEASURES = ("n_known", "base_score", "score", "prior_score")
-_COUNT_BYTES = 16 << 20
+_COUNT_BYTES = 8 << 20
 _LOOKUP_BYTES = 4 << 20
 _LATTICE_BYTES = 1 << 16
 
