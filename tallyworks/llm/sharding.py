@@ -34,6 +34,9 @@ def shuffle_into_shards(
     columns, so copies of a text go their own ways. Rows with equal or null keys all get a slot, but
     in the same bucket; give many such rows a key that tells them apart. Null texts are kept. Input
     columns are carried, except those named like a result column.
+
+    A bucket is one task's work and is held in its memory a few times over. Make ``bucket_bytes`` as
+    large as that allows for a corpus of many terabytes, so that the tasks stay few enough.
     """
     if shards < 1 or bucket_bytes < 1:
         raise ValueError("shards and bucket_bytes must be positive")
