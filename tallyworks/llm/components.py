@@ -29,10 +29,10 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     while True:
         dealt = edges.repartition("node").sortWithinPartitions("node")
         edges = store(dealt.mapInArrow(_contract, LINKS))
-        if _are_stars(edges):
+        shortcuts = store(_shortcuts(edges))
+        if shortcuts.isEmpty():
             return edges
-        parents = edges.groupBy(F.col("node").alias("root")).agg(F.min(edges.root).alias("next"))
-        edges = edges.join(store(parents), "root", "left").select(
+        edges = edges.join(shortcuts, "root", "left").select(
             "node", F.coalesce("next", "root").alias("root")
         )
 
@@ -68,8 +68,11 @@ def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield spanning_links(*np.hstack(held))
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that points to another is in no further edge."""
-    ends = edges.select(F.posexplode(F.array("node", "root")).alias("side", "end"))
-    degrees = ends.groupBy("end").agg(*named(degree=F.count("*"), points=F.min("side") == 0))
-    return degrees.where("points AND degree > 1").count() == 0
+def _shortcuts(edges: DataFrame) -> DataFrame:
+    """The nodes that point to another and are in a further edge, which stars have none of.
+
+    Each is listed as ``root``, with the smallest node that it points to as ``next``.
+    """
+    ends = edges.selectExpr("stack(2, node, root, root, NULL) AS (root, next)")
+    degrees = ends.groupBy("root").agg(*named(degree=F.count("*"), next=F.min("next")))
+    return degrees.where("degree > 1 AND next IS NOT NULL").drop("degree")

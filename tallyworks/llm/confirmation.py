@@ -3,31 +3,29 @@
 A neighbourhood that fits one block is settled by one task. A larger one is dealt into blocks, and
 most comparisons between blocks are then shown to be needless:
 
-1. Every block is compared with the neighbourhood's most central document. Those that reach it are
-   connected, so links among them would add nothing.
-2. A document with too many shingles that no other has can be linked with none.
-3. Only the documents left over are compared with every block.
+1. Every block is compared with the hub, the neighbourhood's most central document. Those that reach
+   it are connected, so links among them would add nothing.
+2. Each of the others is compared with the few that a prefix filter cannot rule out.
 """
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.columns import named
-from tallyworks.llm.arrays import chunks, owners
+from tallyworks.llm.arrays import bounds_of
 from tallyworks.llm.components import local_roots
 from tallyworks.llm.hash_filter import may_be_in
+from tallyworks.llm.prefix_filter import groups_to_compare
 from tallyworks.llm.shingles import ShingleSets
+from tallyworks.operators.reshape import stack
 from tallyworks.workspace import Store
 
-_MEMBER = ("neighbourhood", "doc_id", "text")
-_COMPARED = "neighbourhood long, node long, root long, n_shingles long, centrality double"
+_COMPARED = "neighbourhood long, node long, root long, centrality double"
+_COMPARED_WITH_HUB = f"{_COMPARED}, size long, novel array<long>"
 
 
 @dataclass(frozen=True)
@@ -47,10 +45,10 @@ class LinkRule:
         if not 0 < self.threshold <= 1 or self.shingle_words < 1:
             raise ValueError("threshold must be in (0, 1], and shingle_words positive")
 
-    def links(self, intersection: np.ndarray | Column, union: np.ndarray | Column):
-        """Whether sets with such sizes are linked, decided in whole numbers."""
-        least = Fraction(self.threshold).limit_denominator()
-        return intersection * least.denominator >= union * least.numerator
+    @property
+    def exact_threshold(self) -> Fraction:
+        """The threshold as a fraction, so that links are decided in whole numbers."""
+        return Fraction(self.threshold).limit_denominator()
 
 
 def confirmed_links(
@@ -60,113 +58,100 @@ def confirmed_links(
     centres = neighbourhoods.select(F.col("root").alias("node"), "root").distinct()
     membership = store(neighbourhoods.union(centres).toDF("doc_id", "neighbourhood"))
     wanted = texts.where(may_be_in(membership, "doc_id"))
-    members = _in_blocks(store(wanted.join(membership.hint("merge"), "doc_id")), rule, store)
+    members = store(wanted.join(membership.hint("merge"), "doc_id"))
+    counts = store(_block_counts(members, rule))
+    members = _in_one_block(members, counts, "block")
     within_blocks = store(_compare(members, rule, "block"))
     links = within_blocks.where("node != root").select("node", "root")
-    crowded = members.where("blocks > 1")
-    if crowded.isEmpty():
+    if counts.isEmpty():
         return links
-    return links.union(_links_between_blocks(store(crowded), within_blocks, rule, store))
+    central = F.max_by("node", F.struct("centrality", "node")).alias("doc_id")
+    hubs = within_blocks.groupBy("neighbourhood").agg(central).join(counts, "neighbourhood", "semi")
+    crowded = members.join(counts, "neighbourhood", "semi")
+    return links.union(_links_between_blocks(store(crowded), counts, store(hubs), rule, store))
 
 
 def _links_between_blocks(
-    members: DataFrame, within_blocks: DataFrame, rule: LinkRule, store: Store
+    members: DataFrame, counts: DataFrame, hubs: DataFrame, rule: LinkRule, store: Store
 ) -> DataFrame:
-    hubs = store(
-        within_blocks.join(members.select("neighbourhood").distinct(), "neighbourhood", "semi")
-        .groupBy("neighbourhood")
-        .agg(
-            F.max_by("node", F.struct("centrality", "node")).alias("hub"),
-            F.min("n_shingles").alias("fewest_shingles"),
-        )
+    hub_copies = _in_every_block(members.join(hubs, "doc_id", "semi"), counts, "block")
+    via_hubs = store(
+        stack([members, hub_copies.withColumn("is_hub", F.lit(True))])
+        .groupBy("neighbourhood", "block")
+        .applyInArrow(lambda rows: _compare_with_hub(rows, rule), _COMPARED_WITH_HUB)
+        .withColumnRenamed("node", "doc_id")
     )
-    hub_texts = members.join(hubs.select("hub"), F.expr("doc_id = hub"))
-    with_hubs = members.select(*_MEMBER, "block").union(_in_every(hub_texts, "block"))
-    via_hubs = store(_compare(with_hubs, rule, "block"))
-    roots_of_hubs = via_hubs.join(hubs.select("hub"), F.expr("node = hub")).select("root")
-    apart = via_hubs.join(roots_of_hubs, "root", "anti").join(hubs, "neighbourhood")
-
-    # A document shares at most what others hold too, with a partner no smaller than the smallest.
-    shared = F.col("n_shingles") - F.coalesce("n_private", F.lit(0))
-    least_union = F.col("n_shingles") + F.greatest("fewest_shingles", shared) - shared
-    undecided = (
-        apart.join(_private_shingles(members, rule), "node", "left")
-        .where(rule.links(shared, least_union))
-        .select(F.col("node").alias("doc_id"))
-    )
-    left_over = store(members.join(undecided, "doc_id", "semi").select(*_MEMBER))
-    if not left_over.isEmpty():
-        dealt = _in_blocks(left_over, rule, store)
-        via_hubs = via_hubs.union(_compare_with_all(dealt, members, rule))
-    return via_hubs.where("node != root").select("node", "root")
-
+    roots_of_hubs = via_hubs.join(hubs, "doc_id", "semi").select("root")
+    apart = via_hubs.join(roots_of_hubs, "root", "anti").select("doc_id")
 
-def _compare_with_all(some: DataFrame, members: DataFrame, rule: LinkRule) -> DataFrame:
-    """Compare every block of ``some`` with every block of its neighbourhood's ``members``."""
+    groups = groups_to_compare(via_hubs, apart, rule.exact_threshold, store)
+    regrouped = groups.join(members.select("doc_id", "text").hint("merge"), "doc_id")
+    regrouped = store(regrouped.withColumnRenamed("group", "neighbourhood"))
+    rest = _compare_sides(regrouped.where("seeks"), regrouped.where("is_partner"), rule, store)
+    links = rest.select("node", "root").union(via_hubs.select("doc_id", "root"))
+    return links.where("node != root")
 
-    def facing(rows: DataFrame, own: str, others: DataFrame, other: str) -> DataFrame:
-        counts = others.select("neighbourhood", "blocks").distinct()
-        rows = rows.select(*_MEMBER, F.col("block").alias(own)).join(counts, "neighbourhood")
-        return _in_every(rows, other, own)
 
-    rows, columns = facing(some, "row", members, "column"), facing(members, "column", some, "row")
-    return _compare(rows.unionByName(columns), rule, "row", "column")
+def _compare_sides(left: DataFrame, right: DataFrame, rule: LinkRule, store: Store) -> DataFrame:
+    """In each neighbourhood, compare every block of one side with every block of the other."""
+    rows, columns = (store(_block_counts(side, rule)) for side in (left, right))
+    left = _in_every_block(_in_one_block(left, rows, "row"), columns, "column")
+    right = _in_every_block(_in_one_block(right, columns, "column"), rows, "row")
+    return _compare(left.unionByName(right), rule, "row", "column")
 
 
-def _in_blocks(members: DataFrame, rule: LinkRule, store: Store) -> DataFrame:
-    """Add ``blocks``, how many the neighbourhood needs, and the ``block`` of each document."""
+def _block_counts(members: DataFrame, rule: LinkRule) -> DataFrame:
+    """The number of ``blocks`` of each neighbourhood that needs more than one."""
     load = F.greatest(
         F.count("*") / rule.block_documents, F.sum(F.octet_length("text")) / rule.block_bytes
     )
-    counts = members.groupBy("neighbourhood").agg(F.ceil(load).alias("blocks"))
-    dealt = members.join(store(counts.where("blocks > 1")), "neighbourhood", "left")
-    return dealt.fillna({"blocks": 1}).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    return members.groupBy("neighbourhood").agg(F.ceil(load).alias("blocks")).where("blocks > 1")
+
 
+def _in_one_block(members: DataFrame, counts: DataFrame, name: str) -> DataFrame:
+    counted = members.join(counts, "neighbourhood", "left").fillna({"blocks": 1})
+    return counted.withColumn(name, F.pmod(F.xxhash64("doc_id"), "blocks")).drop("blocks")
 
-def _in_every(rows: DataFrame, block: str, *carried: str) -> DataFrame:
-    """A copy of each member for each of its ``blocks``."""
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias(block)
-    return rows.select(*_MEMBER, *carried, every_block)
+
+def _in_every_block(members: DataFrame, counts: DataFrame, name: str) -> DataFrame:
+    counted = members.join(counts, "neighbourhood", "left").fillna({"blocks": 1})
+    return counted.withColumn(name, F.expr("explode(sequence(0, blocks - 1))")).drop("blocks")
 
 
 def _compare(members: DataFrame, rule: LinkRule, *tile: str) -> DataFrame:
-    tiles = members.select(*_MEMBER, *tile).groupBy("neighbourhood", *tile)
+    tiles = members.select("neighbourhood", "doc_id", "text", *tile).groupBy("neighbourhood", *tile)
     return tiles.applyInArrow(lambda rows: _compare_tile(rows, rule), _COMPARED)
 
 
 def _compare_tile(tile: pa.Table, rule: LinkRule) -> pa.Table:
-    """Each document's smallest connected one in the tile, and its mean similarity to all there."""
+    tile = tile.sort_by("doc_id")
+    return _connect(tile, ShingleSets(tile["text"].combine_chunks(), rule.shingle_words), rule)
+
+
+def _compare_with_hub(tile: pa.Table, rule: LinkRule) -> pa.Table:
+    """Also gives each set's ``size``, and as ``novel`` its shingles that the hub lacks."""
     tile = tile.sort_by("doc_id")
     sets = ShingleSets(tile["text"].combine_chunks(), rule.shingle_words)
+    hub = tile["is_hub"].index(True).as_py()
+    is_novel = ~np.isin(sets.hashes, sets.hashes[sets.bounds[hub] : sets.bounds[hub + 1]])
+    novel = pa.ListArray.from_arrays(
+        bounds_of(is_novel)[sets.bounds].astype(np.int32), sets.hashes[is_novel].view(np.int64)
+    )
+    return _connect(tile, sets, rule, size=sets.sizes, novel=novel)
+
+
+def _connect(tile: pa.Table, sets: ShingleSets, rule: LinkRule, **further) -> pa.Table:
+    """Each document's smallest connected one in the tile, and its mean similarity to all there."""
     intersections = sets.overlaps()
     unions = sets.sizes[:, None] + sets.sizes - intersections
-    roots = local_roots(len(tile), *np.nonzero(rule.links(intersections, unions)))
+    part, whole = rule.exact_threshold.as_integer_ratio()
+    roots = local_roots(len(tile), *np.nonzero(intersections * whole >= unions * part))
     return pa.table(
         {
             "neighbourhood": tile["neighbourhood"],
             "node": tile["doc_id"],
             "root": tile["doc_id"].take(roots),
-            "n_shingles": sets.sizes,
             "centrality": (intersections / unions).mean(axis=1),
+            **further,
         }
     )
-
-
-def _private_shingles(members: DataFrame, rule: LinkRule) -> DataFrame:
-    """For each ``node`` that has any, ``n_private``: its shingles that no other member has."""
-    shingles = members.select(*_MEMBER).mapInArrow(
-        partial(_list_shingles, rule.shingle_words), "neighbourhood long, node long, shingle long"
-    )
-    holders = shingles.groupBy("neighbourhood", "shingle").agg(
-        *named(node=F.min("node"), last=F.max("node"))
-    )
-    return holders.where("node = last").groupBy("node").agg(F.count("*").alias("n_private"))
-
-
-def _list_shingles(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
-        sets = ShingleSets(chunk["text"], width)
-        holders = chunk.select(["neighbourhood", "doc_id"]).take(owners(sets.bounds))
-        yield pa.record_batch(
-            [*holders.columns, sets.hashes.view(np.int64)], ["neighbourhood", "node", "shingle"]
-        )
