@@ -203,7 +203,7 @@ def with_region(rows: DataFrame, customers: DataFrame) -> DataFrame:
 
 def slice_orders(
     orders: DataFrame,
-    customers: DataFrame,
+    customers: DataFrame | None,
     start: dt.date | None = None,
     end: dt.date | None = None,
     regions: Sequence[str] | None = None,
@@ -211,7 +211,7 @@ def slice_orders(
 ) -> DataFrame:
     """The orders within the given dates, both included, regions and channels.
 
-    The result can stand in for the orders of any sales operator.
+    The result can stand in for the orders of any sales operator. Only regions need the customers.
     """
     if start is not None:
         orders = orders.where(F.col("order_date") >= start)

@@ -36,14 +36,16 @@ def selected(spark: SparkSession, data_dir: DataSource, **filters) -> DataSource
     The optional filters are ``start``, ``end``, ``regions`` and ``channels``. Visits have no
     region, so a report that counts them fails when regions are chosen.
     """
-    orders, shop_customers = read_tables(spark, data_dir, SHOP_ORDERS, SHOP_CUSTOMERS)
+    by_region = filters.get("regions") is not None
+    orders = read_table(spark, data_dir, SHOP_ORDERS)
+    shop_customers = read_table(spark, data_dir, SHOP_CUSTOMERS) if by_region else None
     tables = {SHOP_ORDERS.name: facts.slice_orders(orders, shop_customers, **filters)}
     with suppress(FileNotFoundError):
         visits = read_table(spark, data_dir, DAILY_FUNNEL)
-        if filters.pop("regions", None) is not None:
+        if by_region:
             visits = visits.where(F.isnull(F.raise_error("visits cannot be chosen by region")))
         dated = visits.withColumn("order_date", F.col("funnel_date"))
-        tables[DAILY_FUNNEL.name] = facts.slice_orders(dated, shop_customers, **filters)
+        tables[DAILY_FUNNEL.name] = facts.slice_orders(dated, None, **filters | {"regions": None})
     return [tables, data_dir]
 
 
