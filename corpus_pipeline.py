@@ -7,7 +7,7 @@ that they were given.
 from argparse import ArgumentParser
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm.columns import packed, unpacked
@@ -60,11 +60,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def shuffle_and_shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row a ``shard`` and a ``slot`` in a random order, whatever nulls it has.
 
-    ``copy`` numbers the rows of a document, so that each is placed independently of the others.
+    ``copy`` numbers the repeats of a document, each of which is placed independently of the others.
     These three replace columns of the same name.
     """
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))) - 1
-    return shuffle_into_shards(docs.withColumn("copy", copy), SHARDS, key=("doc_id", "copy"))
+    return shuffle_into_shards(docs, SHARDS)
 
 
 STAGES = [

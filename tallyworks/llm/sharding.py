@@ -3,6 +3,7 @@
 The first pass scatters the records by a seeded hash into buckets that fit in memory. The second
 shuffles each bucket with Spark's ``shuffle`` function, which is Fisher and Yates's algorithm. The
 buckets laid end to end are a uniformly random permutation, for one exchange and no global sort.
+A table with repeated rows takes a second exchange, to tell them apart.
 """
 
 import math
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from tallyworks.functions.arithmetic import whole_quotient
 from tallyworks.functions.columns import named
 from tallyworks.llm.columns import or_empty, packed, unpacked
+from tallyworks.llm.copies import number_copies
+from tallyworks.workspace import stored
 
 BUCKET_BYTES = 16 << 20
 # What a record is taken to need in memory beside its text.
@@ -27,12 +30,12 @@ def shuffle_into_shards(
     key: Sequence[str] = ("doc_id",),
     bucket_bytes: int = BUCKET_BYTES,
 ) -> DataFrame:
-    """Every row with its ``shard`` and its ``slot`` there, from 0 without gaps.
+    """Every row with its ``shard``, its ``slot`` there and its ``copy``, each from 0 without gaps.
 
-    The shards' row counts are at most one apart. The order depends on the rows, ``seed`` and
-    ``bucket_bytes``, not on the cluster or the input's layout. Rows are scattered by the ``key``
-    columns, so copies of a text go their own ways. Rows with equal or null keys all get a slot, but
-    in the same bucket; give many such rows a key that tells them apart. Null texts are kept. Input
+    The shards' row counts are at most one apart. Rows are scattered by their ``key`` columns, their
+    text, and ``copy``, which numbers the rows that agree in both. So every row goes its own way,
+    however many share a key, null or not. The order of keys and texts depends on the rows, ``seed``
+    and ``bucket_bytes``, not on the cluster or the input's layout. Null texts are kept. Input
     columns are carried, except those named like a result column.
 
     A bucket is one task's work and is held in its memory a few times over. Make ``bucket_bytes`` as
@@ -40,18 +43,24 @@ def shuffle_into_shards(
     """
     if shards < 1 or bucket_bytes < 1:
         raise ValueError("shards and bucket_bytes must be positive")
-    size = F.octet_length(or_empty("text")).cast("long") + _RECORD_OVERHEAD
-    total_rows, total_bytes = docs.agg(F.count("*"), F.sum(size)).first()
-    buckets = math.ceil((total_bytes or 1) / bucket_bytes)
-
-    draw = F.xxhash64(F.lit(seed).cast("long"), *(F.col("row")[name] for name in key))
-    scattered = packed(docs).select(
-        F.pmod(draw, F.lit(buckets)).cast("int").alias("bucket"),
-        F.struct(*named(rank=F.xxhash64(draw, "row.text"), row="row")).alias("record"),
-    )
+    fields = (F.col("row")[name] for name in (*key, "text"))
+    records = packed(docs).withColumn("identity", F.xxhash64(F.lit(seed).cast("long"), *fields))
+    size = F.octet_length(or_empty("row.text")).cast("long") + _RECORD_OVERHEAD
+    tally = stored(records.groupBy("identity").agg(*named(count=F.count("*"), bytes=F.sum(size))))
+    totals = tally.agg(F.sum("count"), F.sum("bytes")).first()
+    total_rows, total_bytes = (total or 1 for total in totals)
+    buckets = math.ceil(total_bytes / bucket_bytes)
+
+    # Spark can neither sort nor hash every type, but it can print them all.
+    other_columns = F.col("row").withField("text", F.lit("")).cast("string")
+    numbered = number_copies(records, tally, other_columns, bucket_bytes)
+    draw = F.xxhash64("identity", "copy")
+    bucket = F.pmod(draw, F.lit(buckets)).cast("int").alias("bucket")
+    record = F.struct(*named(rank=draw, row=F.col("row").withField("copy", F.col("copy"))))
     # Spark seeds the shuffle by partition number, so each bucket is the partition of its number.
     gathered = (
-        scattered.unionByName(_bucket_bases(scattered), allowMissingColumns=True)
+        numbered.records.select(bucket, record.alias("record"))
+        .unionByName(_bucket_bases(numbered.keys.select(bucket)), allowMissingColumns=True)
         .repartitionById(buckets, "bucket")
         .groupBy("bucket")
         .agg(*named(base=F.max("base"), records=F.collect_list("record")))
@@ -60,7 +69,7 @@ def shuffle_into_shards(
     placed = shuffled.select("base", F.posexplode("records.row").alias("index", "row"))
 
     position = F.col("base") + F.col("index")
-    shard = whole_quotient(position * shards, max(total_rows, 1))
+    shard = whole_quotient(position * shards, total_rows)
     first_of_shard = whole_quotient(shard * total_rows + shards - 1, shards)
     return unpacked(placed, shard=shard.cast("int"), slot=position - first_of_shard)
 
@@ -75,7 +84,7 @@ def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
 
 
 def _bucket_bases(scattered: DataFrame) -> DataFrame:
-    """For each bucket, the number of records in the buckets before it. Reads the keys alone."""
+    """For each bucket, the number of records in the buckets before it."""
     sizes = scattered.groupBy("bucket").count()
     base = F.sum("count").over(Window.orderBy("bucket")) - F.col("count")
     return sizes.select("bucket", base.alias("base"))

@@ -75,3 +75,28 @@ def test_odd_rows_and_other_columns_are_all_placed(spark):
     carried = "doc_id text bucket row record base tags.a"
     assert values(sharded, carried) == values(docs, carried)
     assert not runs_python(sharded)
+
+
+@pytest.mark.parametrize("crowd_text", ["'same'", "string(id)"])
+@pytest.mark.parametrize("crowd_id", ["NULL", "-1"])
+def test_a_third_of_the_rows_under_one_id_are_spread_like_any_others(spark, crowd_id, crowd_text):
+    docs = spark.range(6000).selectExpr(
+        f"if(id % 3 = 0, {crowd_id}, id) AS doc_id", f"{crowd_text} AS text", "id AS serial"
+    )
+    sharded = shuffle_into_shards(docs, 4, bucket_bytes=156_000)
+    assert_even_and_gapless(sharded, 4)
+    assert values(sharded, "serial") == list(range(6000))
+    bucket_sizes = values(sharded.groupBy(F.spark_partition_id()).count(), "count")
+    assert len(bucket_sizes) == 10 and max(bucket_sizes) < 720
+
+
+def test_repeated_rows_are_numbered_and_placed_alike_in_any_layout(spark):
+    repeats = {1: 200, 2: 3, 3: 1, 4: 90}
+    docs = documents(spark, ["same"] * 294, ids=list(Counter(repeats).elements()))
+    first = shuffle_into_shards(docs, 3, bucket_bytes=9000)
+    numbered = [(doc_id, copy) for doc_id, count in repeats.items() for copy in range(count)]
+    assert values(first, "doc_id copy") == numbered
+    assert not runs_python(first)
+    with settings(spark, SPREAD_OUT):
+        second = shuffle_into_shards(docs.repartition(7), 3, bucket_bytes=9000)
+        assert values(second, "shard slot doc_id copy") == values(first, "shard slot doc_id copy")
