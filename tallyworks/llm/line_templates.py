@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.columns import named
 from tallyworks.llm.columns import evaluated, lines_of, packed, unpacked, words_of
 from tallyworks.llm.hash_filter import may_be_in
 from tallyworks.workspace import Store, scratch_tables, stored
@@ -136,13 +137,21 @@ def _templates(shapes: DataFrame, tree: TemplateTree, store: Store) -> DataFrame
     shapes = shapes.join(supported, "key", "left")
     shapes = evaluated(shapes, backbone=F.get("cells", needed - 1).support)
     constants = F.filter("cells", lambda cell: 2 * cell.support >= F.col("backbone")).place
-    shapes = evaluated(shapes, constants=constants)
-
-    def generalised(token: Column, place: Column) -> Column:
-        is_fixed = F.col("backbone").isNull() | (place < tree.leading_tokens)
-        return F.when(is_fixed | F.array_contains("constants", place), token).otherwise(WILDCARD)
-
-    shapes = evaluated(shapes, template=F.transform("tokens", generalised))
+    places = F.sequence(F.lit(0), F.size("tokens") - 1)
+    variable = F.array_except(F.slice(places, tree.leading_tokens + 1, F.size("tokens")), constants)
+    has_backbone = F.col("backbone").isNotNull()
+    shapes = evaluated(shapes, fields=F.when(has_backbone, variable).otherwise(F.array()))
+
+    # Merged by a sort: searching the fields for every token would be quadratic in a long line.
+    wildcards = F.transform("fields", lambda place: _placed(place, F.lit(WILDCARD)))
+    fixed = F.transform(
+        F.array_except(places, "fields"), lambda place: _placed(place, F.col("tokens")[place])
+    )
+    shapes = evaluated(shapes, template=F.sort_array(F.concat(wildcards, fixed)).token)
     return shapes.where(F.exists("template", lambda token: token != WILDCARD)).select(
         "shape", F.array_join("template", " ").alias("template")
     )
+
+
+def _placed(place: Column, token: Column) -> Column:
+    return F.struct(*named(place=place, token=token))

@@ -99,5 +99,12 @@ def test_only_lines_in_five_documents_recur(spark):
     assert set(values(result, "line lines row removed")) == {("mine",) * 4}
 
 
+def test_a_very_long_line_is_generalised_like_a_short_one(spark):
+    shared = prose(3, 100_000)
+    docs = documents(spark, [text(shared[:9], [own], shared[9:]) for own in prose(4, 5)])
+    template = text(shared[:9], ["<*>"], shared[9:])
+    assert values(find_recurring_lines(docs), "template") == [template] * 5
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_recurring_lines(documents(spark, [])).collect() == []
