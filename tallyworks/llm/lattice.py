@@ -2,6 +2,9 @@
 
 A word's lattice has a node at every byte boundary and an edge for every piece that fits between
 two. The forward recursion sums the probabilities of all paths through it, in log space.
+
+Where no piece spans a boundary, all paths meet, so the stretches between such places are summed
+side by side. A text without spaces is one huge word, but takes only its longest stretch's steps.
 """
 
 from collections.abc import Mapping
@@ -78,26 +81,30 @@ class Lattice:
         token_at = owners(bounds)
         starts, lengths, pieces = vocabulary.find(data, bounds[1:][token_at] - np.arange(len(data)))
 
-        # Edges that leave their tokens at the same byte depend only on earlier ones.
-        steps = starts - bounds[token_at[starts]]
+        cuts = _unspanned_boundaries(starts, starts + lengths, len(data))
+        stretch_at, stretches = owners(cuts), np.arange(len(cuts) - 1)
+        self._token_of = token_at[cuts[:-1]]
+
+        # Edges that leave their stretches at the same byte depend only on earlier ones.
+        steps = starts - cuts[stretch_at[starts]]
         order = np.argsort(steps.astype(np.min_scalar_type(steps.max())), kind="stable")
         self._steps = [slice(*step) for step in pairwise(run_bounds(steps[order]))]
-        self._pieces, self._tokens = pieces[order], token_at[starts[order]]
-        self._sources = starts[order] + self._tokens
+        self._pieces, self._stretches = pieces[order], stretch_at[starts[order]]
+        self._sources = starts[order] + self._stretches
         self._targets = self._sources + lengths[order]
-        self._first = bounds[:-1] + np.arange(len(tokens))
-        self._last = bounds[1:] + np.arange(len(tokens))
+        self._first, self._last = cuts[:-1] + stretches, cuts[1:] + stretches
 
     def log_probabilities(self, weights: np.ndarray) -> np.ndarray:
         """Each token's natural log probability, given that of each piece."""
-        return self._forward(weights[self._pieces])[self._last]
+        return np.bincount(self._token_of, self._forward(weights[self._pieces])[self._last])
 
     def expected_uses(self, weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected in a corpus that holds the tokens ``counts`` times."""
         edges = weights[self._pieces]
         before, after = self._forward(edges), self._backward(edges)
         through = before[self._sources] + edges + after[self._targets]
-        uses = np.exp(through - before[self._last][self._tokens]) * counts[self._tokens]
+        shares = np.exp(through - before[self._last][self._stretches])
+        uses = shares * counts[self._token_of][self._stretches]
         return np.bincount(self._pieces, uses, len(weights))
 
     def _forward(self, edges: np.ndarray) -> np.ndarray:
@@ -119,3 +126,9 @@ class Lattice:
         for step in steps:
             np.logaddexp.at(totals, far[step], totals[near[step]] + edges[step])
         return totals
+
+
+def _unspanned_boundaries(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """The byte boundaries from 0 to ``size`` that lie inside none of the edges."""
+    entered = np.bincount(starts + 1, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
+    return np.flatnonzero(np.cumsum(entered) == 0)

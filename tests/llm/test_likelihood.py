@@ -72,6 +72,20 @@ def base_columns(result) -> list[tuple]:
     return values(result, "doc_id held_out n_tokens n_known train_tokens base_score")
 
 
+def test_a_text_without_spaces_is_the_product_of_its_stretches():
+    # No piece spans the edge of an é, so each further "ababé" adds the same.
+    repeats = 200_000
+    once, twice, huge = (f"é{'ababé' * count}" for count in (1, 2, repeats))
+    lattice = Lattice(SMALL, pa.array([huge]))
+
+    one, two = (math.log(sum(p for _, p in paths(each, SMALL.prior))) for each in (once, twice))
+    score = lattice.log_probabilities(SMALL.prior)
+    assert score == pytest.approx(one + (repeats - 1) * (two - one))
+    one, two = (expected_uses({each: 3}, SMALL.prior) for each in (once, twice))
+    uses = lattice.expected_uses(SMALL.prior, np.array([3]))
+    assert uses == pytest.approx(one + (repeats - 1) * (two - one))
+
+
 def test_the_recursions_match_a_list_of_all_segmentations():
     counts = {"ababab": 3, "": 2, "b": 1, "éab?": 5, "aba": 1}
     lattice = Lattice(SMALL, pa.array(list(counts)))
