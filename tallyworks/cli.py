@@ -100,7 +100,9 @@ def _parser() -> ArgumentParser:
 
     load = command("load", _load, reads, publishes)
     load.add_argument("namespace", choices=NAMESPACES)
-    load.add_argument("--catalog", action="store_true", help="also name the tables in the catalog")
+    layout = load.add_mutually_exclusive_group()
+    layout.add_argument("--catalog", action="store_true", help="name the tables in the catalog too")
+    layout.add_argument("--by-date", action="store_true", help="store each day in its own folder")
 
     stream = command("stream", _stream, publishes)
     stream.add_argument("name", choices=LIVE_TABLES)
@@ -171,7 +173,12 @@ def _refresh(spark: SparkSession, arguments: Namespace) -> None:
 def _load(spark: SparkSession, arguments: Namespace) -> None:
     """Load CSV exports into typed, checked tables."""
     accounts = load_exports(
-        spark, arguments.namespace, arguments.data, arguments.output, catalog=arguments.catalog
+        spark,
+        arguments.namespace,
+        arguments.data[0],
+        arguments.output,
+        catalog=arguments.catalog,
+        by_date=arguments.by_date,
     )
     _show(accounts)
 

@@ -15,12 +15,17 @@ from tallyworks.workspace import all_cached, cached, new_folder
 
 
 def sales_analysis_run(
-    spark: SparkSession, data_dir: DataSource, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataSource,
+    output_dir: str | None = None,
+    *,
+    by_date: bool = False,
 ) -> DataFrame:
     """Check the shop's tables, build the sales fact, and report on it.
 
     Failed checks are published in ``integrity`` and don't stop the run. The breakdowns read the
     written fact, so the star is joined once and their revenues all add up to the headline's.
+    ``by_date`` stores the fact in a folder per order date, for readers who want only some days.
     """
     inputs = read_checked(spark, data_dir, *SHOP_TABLES)
     *star, visits = inputs
@@ -32,7 +37,8 @@ def sales_analysis_run(
                 "inputs": profile.table_profile(zip(SHOP_TABLES, inputs)),
                 "integrity": profile.star_integrity(*star),
                 "funnel": funnel.channel_funnel(visits),
-            }
+            },
+            partition_by={"fact": "order_date"} if by_date else None,
         )
         fact = release.read("fact")
         sold = facts.product_months(fact, products)

@@ -38,15 +38,26 @@ NAMESPACES = {
 
 
 def load_exports(
-    spark: SparkSession, namespace: str, csv_dir: str, output_dir: str, *, catalog: bool = False
+    spark: SparkSession,
+    namespace: str,
+    csv_dir: str,
+    output_dir: str,
+    *,
+    catalog: bool = False,
+    by_date: bool = False,
 ) -> DataFrame:
     """Load the CSV tables of one of the ``NAMESPACES``, and account for every row read.
 
     SQL can then query them as ``<namespace>_<name>`` in this session, and with ``catalog`` also as
     ``<namespace>.<name>`` in every session that shares the catalog.
+
+    ``by_date`` stores each dated table in a folder per day, so that a report on some dates opens
+    only their files. A catalog cannot move all those folders at once, so it excludes ``catalog``.
     """
+    if catalog and by_date:
+        raise ValueError("tables that are stored by date cannot be named in the catalog")
     with publish(spark, output_dir) as release:
-        load = CsvLoad(release, csv_dir, NAMESPACES[namespace]).run()
+        load = CsvLoad(release, csv_dir, NAMESPACES[namespace], by_date=by_date).run()
     register_tables(namespace, load.tables)
     if catalog:
         point_catalog_at(spark, namespace, {name: release.path(name) for name in load.tables})
@@ -106,10 +117,13 @@ def load_shipment_tables(
 class CsvLoad:
     """Loads CSV tables from a folder into a release, parents before their children."""
 
-    def __init__(self, release: Release, csv_dir: str, specs: Sequence[TableSpec]):
+    def __init__(
+        self, release: Release, csv_dir: str, specs: Sequence[TableSpec], *, by_date: bool = False
+    ):
         self.release = release
         self.csv_dir = csv_dir
         self.specs = specs
+        self.by_date = by_date
         self.tables: dict[str, DataFrame] = {}
         self._counts: dict[str, Mapping[str, int]] = {}
 
@@ -144,7 +158,8 @@ class CsvLoad:
             {
                 spec.name: screened.where(F.isnull("reason")).select(spec.columns),
                 f"rejected/{spec.name}": screened.where(F.isnotnull("reason")),
-            }
+            },
+            partition_by={spec.name: spec.date_column} if self.by_date else None,
         )
         self.tables[spec.name] = self.release.read(spec.name)
         rows_read = or_zero(F.sum("copies"))

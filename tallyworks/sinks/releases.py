@@ -55,21 +55,38 @@ class Release:
             return self._written[table]
         return self.spark.read.parquet(self.path(table))
 
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
-        """Write a table and return it as stored, so that later steps don't compute it again."""
-        rows.write.parquet(self.path(table))
-        self._written[table] = self.spark.read.schema(rows.schema).parquet(self.path(table))
+    def write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Write a table and return it as stored, so that later steps don't compute it again.
+
+        With ``partition_by``, each value of that column gets a folder, which filters can skip. The
+        rows are first rebalanced, so a rare value makes one file and a frequent one many.
+        """
+        path = self.path(table)
+        if partition_by:
+            rows.hint("rebalance", partition_by).write.parquet(path, partitionBy=partition_by)
+            # Without rows there would be no file to tell readers the columns.
+            if not any("=" in name for name in filesystem.names_descending(self.spark, path)):
+                rows.limit(0).write.parquet(path, "append")
+        else:
+            rows.write.parquet(path)
+        stored = self.spark.read.schema(rows.schema).parquet(path)
+        self._written[table] = stored.select(rows.columns) if partition_by else stored
         return self._written[table]
 
-    def write_all(self, tables: Mapping[str, TableOrBuilder]) -> None:
+    def write_all(
+        self,
+        tables: Mapping[str, TableOrBuilder],
+        partition_by: Mapping[str, str | None] | None = None,
+    ) -> None:
         """Write independent tables at the same time.
 
         Give a function for a table whose building already runs Spark jobs, as ranking does.
+        ``partition_by`` names the partition column of the tables that have one.
         """
 
         def write(table: str) -> None:
-            rows = tables[table]
-            self.write(table, rows if isinstance(rows, DataFrame) else rows())
+            rows, column = tables[table], (partition_by or {}).get(table)
+            self.write(table, rows if isinstance(rows, DataFrame) else rows(), column)
 
         in_parallel(self.spark, write, tables)
 

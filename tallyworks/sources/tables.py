@@ -1,13 +1,15 @@
 """Reading the declared tables, writing results and naming them for SQL.
 
 A data folder holds each table as ``<name>.parquet`` or ``<name>.csv``, a file or a folder of files.
-Wherever one is asked for, any other *data source* will do:
+Parquet may be partitioned into ``<column>=<value>`` folders, which filters on that column skip.
+Wherever a data folder is asked for, any other *data source* will do:
 
 - the output folder of a load or a merge, for its current tables, or one of a load's releases;
 - a mapping from table names to DataFrames;
 - a list of sources, in which the first that has a table provides it.
 """
 
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from urllib.parse import unquote
 
@@ -37,8 +39,8 @@ def read_table(spark: SparkSession, data_dir: DataSource, spec: TableSpec) -> Da
     if found.endswith(".csv"):
         return read_csv(spark, found, spec)
     rows = spark.read.schema(spec.ddl).parquet(found)
-    _check_columns(rows, spec)
-    return rows
+    _check_columns(rows, spec, found)
+    return rows if rows.columns == spec.columns else rows.select(spec.columns)
 
 
 def read_tables(spark: SparkSession, data_dir: DataSource, *specs: TableSpec) -> list[DataFrame]:
@@ -140,20 +142,37 @@ def _is_parquet(found: DataFrame | str) -> bool:
 
 def _read_checked(spark: SparkSession, data_dir: DataSource, spec: TableSpec) -> DataFrame:
     if _is_parquet(found := _find(spark, data_dir, spec)):
-        _check_types(dict(spark.read.parquet(found).dtypes), spec, found)
+        _check_types(spark.read.parquet(found), spec, found)
     return read_table(spark, data_dir, spec)
 
 
-def _check_columns(rows: DataFrame, spec: TableSpec) -> None:
-    """Spark would read a missing column as nulls. The first and the last file stand for all."""
+def _outer_files(rows: DataFrame) -> set[str]:
+    """The first and the last file of a table, which stand for all."""
     files = rows._jdf.inputFiles()
-    for path in {files[0], files[len(files) - 1]} if len(files) else ():
-        stored = filesystem.parquet_columns(rows.sparkSession, unquote(path))
+    return {unquote(files[0]), unquote(files[len(files) - 1])} if len(files) else set()
+
+
+def _partition_columns(spark: SparkSession, table: str, file: str) -> set[str]:
+    """The columns that the folders between a table and one of its files stand for."""
+    root = filesystem.absolute(spark, table).partition(":")[2].lstrip("/")
+    return set(re.findall(r"/([^/=]+)=[^/]*(?=/)", file.partition(root)[2]))
+
+
+def _check_columns(rows: DataFrame, spec: TableSpec, path: str) -> None:
+    """Spark would read a missing column as nulls."""
+    spark = rows.sparkSession
+    for file in _outer_files(rows):
+        stored = filesystem.parquet_columns(spark, file) | _partition_columns(spark, path, file)
         if missing := [name for name in spec.columns if name not in stored]:
-            raise SchemaMismatch(f"{path} lacks the {spec.name} columns {', '.join(missing)}")
+            raise SchemaMismatch(f"{file} lacks the {spec.name} columns {', '.join(missing)}")
 
 
-def _check_types(stored: Mapping[str, str], spec: TableSpec, path: str) -> None:
+def _check_types(rows: DataFrame, spec: TableSpec, path: str) -> None:
+    """A folder's name has no type; Spark parses it as the declared one, or fails."""
+    stored = dict(rows.dtypes)
+    for file in _outer_files(rows):
+        in_folders = _partition_columns(rows.sparkSession, path, file)
+        stored |= {field.name: field.type for field in spec.fields if field.name in in_folders}
     problems = [
         f"{field.name} should be {field.type} but is {stored.get(field.name, 'missing')}"
         for field in spec.fields
