@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm.arrays import as_binaries, chunks, run_bounds
 from tallyworks.llm.columns import ids_and_texts
 from tallyworks.llm.encoding import TextEncoder
+from tallyworks.llm.shared_ids import number_shared_ids
 from tallyworks.llm.shipping import broadcast
 from tallyworks.sources import filesystem
 
@@ -38,15 +39,18 @@ _PARTS = "part long, name string, id_bytes long, n_documents long, n_tokens long
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 _ENCODE_BYTES = 8 << 20
 _READ_TOKENS = 1 << 20
+# Spark fetches a sample of the sort keys to choose the ranges, so whole texts cannot be keys.
+_SORT_CHARS = 64
 
 
 def write_token_files(docs: DataFrame, folder: str, encoder: TextEncoder) -> None:
     """Encode all texts into a new corpus folder, in ascending order of ``doc_id``.
 
     The folder must be on storage that PyArrow reaches from every executor: a shared mount, HDFS or
-    an object store. Every row is a document: null ids come first, and rows that share an id are
-    ordered by text. A null or empty text is the end id alone. Other columns are not written. An
-    empty table gives an empty manifest.
+    an object store. Every row is a document, and null ids come first. Rows that share an id are
+    ordered by their first 64 characters and then by a hash of the text, and may span many parts. A
+    null or empty text is the end id alone. Other columns are not written. An empty table gives an
+    empty manifest.
     """
     spark = docs.sparkSession
     folder = filesystem.absolute(spark, folder)
@@ -55,12 +59,8 @@ def write_token_files(docs: DataFrame, folder: str, encoder: TextEncoder) -> Non
     filesystem.make_folder(spark, f"{folder}/parts")
     # One vocabulary. A worker keeps its copy, and the words it remembers, from task to task.
     shared_encoder = broadcast(spark, encoder)
-    parts = (
-        ids_and_texts(docs)
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(partial(_write_part, folder, shared_encoder), _PARTS)
-    )
+    ranges = _in_sorted_ranges(ids_and_texts(docs))
+    parts = ranges.mapInArrow(partial(_write_part, folder, shared_encoder), _PARTS)
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = {
         f"{unit}_base": F.coalesce(F.sum(f"n_{unit}s").over(earlier), F.lit(0))
@@ -100,6 +100,14 @@ class TokenPart:
         return np.frombuffer(self._tokens.read_buffer(stop - start), f"<u{self._id_bytes}")
 
 
+def _in_sorted_ranges(texts: DataFrame) -> DataFrame:
+    """No two rows have the same sort key, so a range can end anywhere, also among equal rows."""
+    rows, any_shared = number_shared_ids(texts)
+    ties = [F.substring("text", 1, _SORT_CHARS), F.xxhash64("text"), "serial"] if any_shared else []
+    ordered = rows.repartitionByRange("doc_id", *ties).sortWithinPartitions("doc_id", *ties)
+    return ordered.drop("serial")
+
+
 def _locate(folder: str, name: str) -> tuple[arrow_fs.FileSystem, str]:
     scheme, _, rest = f"{folder}/parts/{name}".partition(":")
     if scheme == "file" or not rest:

@@ -60,6 +60,17 @@ def test_odd_rows_make_the_round_trip_in_order(spark, tmp_path, encoder, name, e
     assert read_back(spark, tmp_path / "a b") == list(zip(starts(encoded), ids, encoded))
 
 
+@pytest.mark.parametrize("hot_id", [None, 7])
+def test_the_rows_of_one_id_are_spread_over_the_parts(spark, tmp_path, hot_id):
+    texts = [*(text(prose(seed, 3)) for seed in range(100)), *["one more copy"] * 400]
+    encoder = WordEncoder(tokenizer_file(WORD_TOKENIZER), 2)
+    with settings(spark, SPREAD_OUT):
+        write_token_files(documents(spark, texts, [hot_id] * 500), str(tmp_path), encoder)
+    encoded = library_ids(WORD_TOKENIZER, sorted(texts))
+    assert read_back(spark, tmp_path) == list(zip(starts(encoded), [hot_id] * 500, encoded))
+    assert max(values(spark.read.parquet(f"{tmp_path}/manifest"), "n_documents")) < 150
+
+
 def test_forgetting_words_changes_no_id():
     encoder = WordEncoder(tokenizer_file(WORD_TOKENIZER), 2, memory=20)
     for seed in (1, 2, 1, 1, 3):
