@@ -10,6 +10,7 @@ a key for one word in thirteen.
 
 Each level is an aggregate that reduces a key to its first and last document and reports to the
 first. A passage in a third of all documents is therefore one row per task, and is never joined on.
+Findings go to a row's address: its id, or a hash of its own if other rows have that id too.
 """
 
 import math
@@ -22,11 +23,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.columns import named
 from tallyworks.llm.arrays import as_binaries, as_lists, bounds_of, chunks, run_bounds, scramble
 from tallyworks.llm.columns import ids_and_texts
+from tallyworks.llm.shared_ids import number_shared_ids
 from tallyworks.llm.words import Words, window_hashes
+from tallyworks.workspace import stored
 
-_KEYS = "doc_id long, key long, check long"
+_KEYS = "doc_id long, address long, key long, check long"
 _RESULT = (
     "doc_id long, text string, n_words long, n_removed long,"
     " removed_spans array<struct<start: long, end: long>>"
@@ -49,19 +53,38 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, doublings: int =
     if window < 1 or doublings < 0:
         raise ValueError("window must be positive, and doublings not negative")
     lengths = sorted({math.ceil(window / 2**level) for level in range(doublings + 1)})
+    texts, any_shared = number_shared_ids(ids_and_texts(docs))
+    address = F.when(F.isnull("serial"), F.col("doc_id")).otherwise(F.xxhash64("doc_id", "serial"))
     # All levels read this one shuffle of the texts, and bring their findings to it.
-    texts = ids_and_texts(docs).repartition("doc_id")
+    texts = texts.select("doc_id", "text", address.alias("address")).repartition("address")
     for length in lengths:
         keys = texts.mapInArrow(partial(_candidate_keys, lengths, length), _KEYS)
-        holders = keys.groupBy("key", "check").agg(
-            F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")
-        )
-        cleared = holders if length == window else holders.where("doc_id = last")
-        findings = cleared.groupBy("doc_id").agg(F.collect_list("key").alias(f"cleared_{length}"))
-        texts = texts.join(findings.hint("merge"), "doc_id", "left")
+        cleared = _in_one_row(keys) if length < window else _in_first_document(keys, any_shared)
+        findings = cleared.groupBy("address").agg(F.collect_list("key").alias(f"cleared_{length}"))
+        texts = texts.join(findings.hint("merge"), "address", "left")
     return texts.mapInArrow(partial(_cut_repeats, lengths), _RESULT)
 
 
+def _in_one_row(keys: DataFrame) -> DataFrame:
+    """Each ``key`` that only one row has, with that row's ``address``."""
+    ends = named(address=F.min("address"), last=F.max("address"))
+    return keys.groupBy("key", "check").agg(*ends).where("address = last")
+
+
+def _in_first_document(keys: DataFrame, any_shared: bool) -> DataFrame:
+    """Each ``key`` with the ``address`` of every row that has it under the smallest id.
+
+    One address cannot stand for the rows that share an id, so those alone look their keys up.
+    """
+    if not any_shared:
+        return keys.groupBy("key", "check").agg(F.min("doc_id").alias("address"))
+    is_alone = F.col("address") == F.col("doc_id")
+    smallest = named(doc_id=F.min("doc_id"), address=F.min(F.when(is_alone, F.col("address"))))
+    firsts = stored(keys.groupBy("key", "check").agg(*smallest))
+    sharing = keys.where(~is_alone).join(firsts.hint("merge"), ["key", "check", "doc_id"], "semi")
+    return firsts.where(is_alone).unionByName(sharing)
+
+
 class _Candidates:
     """The windows of a chunk of documents that may be repeated, given the levels done so far."""
 
@@ -119,6 +142,7 @@ def _candidate_keys(
         yield pa.record_batch(
             {
                 "doc_id": candidates.doc_ids[words.text[starts]],
+                "address": chunk["address"].take(words.text[starts]),
                 "key": keys.view(np.int64),
                 "check": checks.view(np.int64),
             }

@@ -1,6 +1,8 @@
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyworks.catalog import sql_definition
 from tallyworks.llm.queries import repeated_passages
@@ -69,6 +71,31 @@ def test_only_a_smaller_id_removes_a_passage(spark):
     ]
 
 
+def test_rows_that_share_ids_match_brute_force(spark):
+    draws = random.Random(3)
+    texts = 2 * [text(draws.choices(["a", "B"], k=draws.randrange(40))) for _ in range(45)]
+    ids = [draws.choice([None, 20, 20, 50, own, own]) for own in range(len(texts))]
+    with settings(spark, SPREAD_OUT):
+        result = remove_repeated_passages(documents(spark, texts, ids), 11).collect()
+
+    def kept(doc_id: int | None, own: str) -> str:
+        earlier = [t for i, t in zip(ids, texts) if None not in (i, doc_id) and i < doc_id]
+        return text(brute_force([*earlier, own], 11)[-1])
+
+    found = Counter((row.doc_id, text(words(row.text))) for row in result)
+    assert found == Counter(zip(ids, map(kept, ids, texts)))
+
+
+@pytest.mark.parametrize("hot_id", [None, 7])
+def test_the_rows_of_one_id_are_spread_over_the_tasks(spark, hot_id):
+    docs = documents(spark, [text(prose(1, 60))] * 500, [hot_id] * 500)
+    with settings(spark, SPREAD_OUT):
+        result = remove_repeated_passages(docs).select(F.spark_partition_id(), "n_removed")
+        tasks, removed = zip(*result.collect())
+    assert removed == (0,) * 500
+    assert max(Counter(tasks).values()) < 150
+
+
 def test_a_very_long_text_is_searched_to_its_end(spark):
     docs = documents(spark, [text(prose(1, 55)), text(prose(2, 200_000), prose(1, 55))])
     assert values(remove_repeated_passages(docs), "removed_spans") == [[], [(200_000, 200_055)]]
