@@ -83,7 +83,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
         aligned = (
             _seeded_passages(suspects, seeds)
             .join(items.select("item", "item_id", "item_words"), "item")
-            .repartition("doc_id", "item")
+            .repartition("row", "item")
             .sortWithinPartitions("item")
             .mapInArrow(
                 _align_passages,
@@ -224,9 +224,8 @@ def _seeded_passages(suspects: DataFrame, seeds: DataFrame) -> DataFrame:
         )
     )
     first, end = (_WORD_BYTES * F.col(name) for name in ("first", "end"))
-    return places.join(suspects, "row").select(
-        "doc_id", "item", "first", F.substring("words", first + 1, end - first).alias("passage")
-    )
+    passage = F.substring("words", first + 1, end - first).alias("passage")
+    return places.join(suspects, "row").select("row", "doc_id", "item", "first", passage)
 
 
 def _align_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
