@@ -6,6 +6,9 @@ most comparisons between blocks are then shown to be needless:
 1. Every block is compared with the hub, the neighbourhood's most central document. Those that reach
    it are connected, so links among them would add nothing.
 2. Each of the others is compared with the few that a prefix filter cannot rule out.
+
+What is dealt and compared is a *member*, one distinct text under one id. So an id with very many
+rows is spread over the blocks like any other crowd.
 """
 
 from dataclasses import dataclass
@@ -24,7 +27,7 @@ from tallyworks.llm.shingles import ShingleSets
 from tallyworks.operators.reshape import stack
 from tallyworks.workspace import Store
 
-_COMPARED = "neighbourhood long, node long, root long, centrality double"
+_COMPARED = "neighbourhood long, member long, node long, root long, centrality double"
 _COMPARED_WITH_HUB = f"{_COMPARED}, size long, novel array<long>"
 
 
@@ -57,7 +60,8 @@ def confirmed_links(
     """Links of ``node`` and ``root`` that connect what the true links of each neighbourhood do."""
     centres = neighbourhoods.select(F.col("root").alias("node"), "root").distinct()
     membership = store(neighbourhoods.union(centres).toDF("doc_id", "neighbourhood"))
-    wanted = texts.where(may_be_in(membership, "doc_id"))
+    wanted = texts.where(may_be_in(membership, "doc_id")).distinct()
+    wanted = wanted.withColumn("member", F.xxhash64("doc_id", "text"))
     members = store(wanted.join(membership.hint("merge"), "doc_id"))
     counts = store(_block_counts(members, rule))
     members = _in_one_block(members, counts, "block")
@@ -65,7 +69,7 @@ def confirmed_links(
     links = within_blocks.where("node != root").select("node", "root")
     if counts.isEmpty():
         return links
-    central = F.max_by("node", F.struct("centrality", "node")).alias("doc_id")
+    central = F.max_by("member", F.struct("centrality", "member")).alias("member")
     hubs = within_blocks.groupBy("neighbourhood").agg(central).join(counts, "neighbourhood", "semi")
     crowded = members.join(counts, "neighbourhood", "semi")
     return links.union(_links_between_blocks(store(crowded), counts, store(hubs), rule, store))
@@ -74,21 +78,20 @@ def confirmed_links(
 def _links_between_blocks(
     members: DataFrame, counts: DataFrame, hubs: DataFrame, rule: LinkRule, store: Store
 ) -> DataFrame:
-    hub_copies = _in_every_block(members.join(hubs, "doc_id", "semi"), counts, "block")
+    hub_copies = _in_every_block(members.join(hubs, "member", "semi"), counts, "block")
     via_hubs = store(
         stack([members, hub_copies.withColumn("is_hub", F.lit(True))])
         .groupBy("neighbourhood", "block")
         .applyInArrow(lambda rows: _compare_with_hub(rows, rule), _COMPARED_WITH_HUB)
-        .withColumnRenamed("node", "doc_id")
     )
-    roots_of_hubs = via_hubs.join(hubs, "doc_id", "semi").select("root")
-    apart = via_hubs.join(roots_of_hubs, "root", "anti").select("doc_id")
+    roots_of_hubs = via_hubs.join(hubs, "member", "semi").select("root")
+    apart = via_hubs.join(roots_of_hubs, "root", "anti").select("member")
 
     groups = groups_to_compare(via_hubs, apart, rule.exact_threshold, store)
-    regrouped = groups.join(members.select("doc_id", "text").hint("merge"), "doc_id")
+    regrouped = groups.join(members.select("member", "doc_id", "text").hint("merge"), "member")
     regrouped = store(regrouped.withColumnRenamed("group", "neighbourhood"))
     rest = _compare_sides(regrouped.where("seeks"), regrouped.where("is_partner"), rule, store)
-    links = rest.select("node", "root").union(via_hubs.select("doc_id", "root"))
+    links = rest.select("node", "root").union(via_hubs.select("node", "root"))
     return links.where("node != root")
 
 
@@ -110,7 +113,7 @@ def _block_counts(members: DataFrame, rule: LinkRule) -> DataFrame:
 
 def _in_one_block(members: DataFrame, counts: DataFrame, name: str) -> DataFrame:
     counted = members.join(counts, "neighbourhood", "left").fillna({"blocks": 1})
-    return counted.withColumn(name, F.pmod(F.xxhash64("doc_id"), "blocks")).drop("blocks")
+    return counted.withColumn(name, F.pmod("member", "blocks")).drop("blocks")
 
 
 def _in_every_block(members: DataFrame, counts: DataFrame, name: str) -> DataFrame:
@@ -119,7 +122,8 @@ def _in_every_block(members: DataFrame, counts: DataFrame, name: str) -> DataFra
 
 
 def _compare(members: DataFrame, rule: LinkRule, *tile: str) -> DataFrame:
-    tiles = members.select("neighbourhood", "doc_id", "text", *tile).groupBy("neighbourhood", *tile)
+    members = members.select("neighbourhood", "member", "doc_id", "text", *tile)
+    tiles = members.groupBy("neighbourhood", *tile)
     return tiles.applyInArrow(lambda rows: _compare_tile(rows, rule), _COMPARED)
 
 
@@ -149,6 +153,7 @@ def _connect(tile: pa.Table, sets: ShingleSets, rule: LinkRule, **further) -> pa
     return pa.table(
         {
             "neighbourhood": tile["neighbourhood"],
+            "member": tile["member"],
             "node": tile["doc_id"],
             "root": tile["doc_id"].take(roots),
             "centrality": (intersections / unions).mean(axis=1),

@@ -33,19 +33,19 @@ def group_near_duplicates(
     ``component_id`` is the smallest id that links lead to, and only that document is kept. No link
     is false; ``LshForest`` says how seldom one is missed. Other columns are not carried. A null
     text, or one without words, has no shingles and is linked with nothing. So is a row without an
-    id, which is kept. Rows that share an id are one document, and do not remove each other.
+    id, which is kept. Rows that share an id are one document, which has the links of them all.
     """
     texts = ids_and_texts(docs)
     with scratch_tables(docs.sparkSession, "near-duplicates") as store:
         sketch = partial(_sketch, rule.shingle_words, forest.signature_length)
         sketches = store(texts.mapInArrow(sketch, _SKETCHES))
+        linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
         distinct_sets = store(
-            sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-            .groupBy("digest", "signature")
-            .agg(F.min("doc_id").alias("doc_id"))
+            linkable.groupBy("digest", "signature").agg(F.min("doc_id").alias("doc_id"))
         )
         candidates = forest.candidate_links(distinct_sets, rule.threshold)
         links = confirmed_links(texts, connected_components(candidates, store), rule, store)
+        links = links.union(_links_of_shared_ids(linkable, distinct_sets))
         components = connected_components(links, store)
 
         set_components = distinct_sets.join(components, F.expr("doc_id = node"), "left").select(
@@ -61,6 +61,13 @@ def group_near_duplicates(
         )
 
 
+def _links_of_shared_ids(sketches: DataFrame, distinct_sets: DataFrame) -> DataFrame:
+    """An id on several rows connects the documents that stand for those rows' sets."""
+    shared = sketches.groupBy("doc_id").count().where("count > 1")
+    held = sketches.join(shared, "doc_id", "semi").selectExpr("digest", "doc_id AS node").distinct()
+    return held.join(distinct_sets, "digest").selectExpr("node", "doc_id AS root")
+
+
 def _sketch(width: int, length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         sets, rows = ShingleSets(chunk["text"], width), np.arange(len(chunk) + 1)

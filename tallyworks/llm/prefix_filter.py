@@ -24,14 +24,15 @@ _GROUP = ["neighbourhood", "shingle"]
 def groups_to_compare(
     members: DataFrame, seekers: DataFrame, threshold: Fraction, store: Store
 ) -> DataFrame:
-    """Rows of ``group``, ``doc_id``, ``seeks`` and ``is_partner``.
+    """Rows of ``group``, ``member``, ``seeks`` and ``is_partner``.
 
-    ``members`` have ``neighbourhood``, ``doc_id``, the ``size`` of their set, and its ``novel``
-    shingles: those outside a set that is taken as common in the neighbourhood. ``seekers`` are some
-    of their ids. A seeker that is linked with a member seeks in a group where that is a partner.
+    ``members`` have ``neighbourhood``, the key ``member``, the ``size`` of their set, and its
+    ``novel`` shingles: those outside a set that is taken as common in the neighbourhood.
+    ``seekers`` are some of their keys. A seeker that is linked with a member seeks in a group where
+    that is a partner.
     """
     seeking = seekers.distinct().withColumn("is_seeker", F.lit(True))
-    entries = store(_prefixes(members, threshold, store).join(seeking, "doc_id", "left"))
+    entries = store(_prefixes(members, threshold, store).join(seeking, "member", "left"))
     limits = entries.groupBy(_GROUP).agg(
         *named(
             documents=F.count("*"),
@@ -43,12 +44,12 @@ def groups_to_compare(
     seeks = F.expr("is_seeker IS TRUE AND smallest <= largest_partner AS seeks")
     roles = store(
         entries.join(limits, _GROUP)
-        .select(*_GROUP, "doc_id", seeks, F.expr("size <= sought_up_to AS is_partner"))
+        .select(*_GROUP, "member", seeks, F.expr("size <= sought_up_to AS is_partner"))
         .where("seeks OR is_partner")
         .distinct()
     )
     # The shingles of one edit give the same group several times. Naming it by content merges them.
-    content = ("doc_id", "seeks", "is_partner")
+    content = ("member", "seeks", "is_partner")
     names = roles.groupBy(_GROUP).agg(F.bit_xor(F.xxhash64(*content)).alias("group"))
     return roles.join(store(names), _GROUP).select("group", *content).distinct()
 
@@ -58,8 +59,7 @@ def _prefixes(members: DataFrame, threshold: Fraction, store: Store) -> DataFram
 
     ``largest_partner`` is the most shingles that such a one can have. Common shingles are 0.
     """
-    sets = members.select("*", F.xxhash64("novel").alias("digest"))
-    postings = sets.select("*", F.explode_outer("novel").alias("shingle"))
+    postings = members.select("*", F.explode_outer("novel").alias("shingle"))
     crowds = members.groupBy("neighbourhood").agg(F.count("*").alias("crowd"))
     is_rare = F.col("count") <= F.greatest(COMMON_SHARE * F.col("crowd"), F.lit(1))
     counts = postings.dropna(subset="shingle").groupBy(_GROUP).count()
@@ -69,14 +69,14 @@ def _prefixes(members: DataFrame, threshold: Fraction, store: Store) -> DataFram
     common = F.struct(*named(count=F.lit(None).cast("long"), shingle=F.lit(0).cast("long")))
     ordered = (
         postings.join(rare, _GROUP, "left")
-        .groupBy("neighbourhood", "doc_id", "digest", "size")
+        .groupBy("neighbourhood", "member", "size")
         .agg(F.concat(F.sort_array(F.collect_set(rarity)), F.array(common)).alias("order"))
-        .select("neighbourhood", "doc_id", "size", F.posexplode("order").alias("place", "first"))
+        .select("neighbourhood", "member", "size", F.posexplode("order").alias("place", "first"))
     )
     size, overlap = F.col("size"), F.col("size") - F.col("place")
     part, whole = threshold.as_integer_ratio()
     largest_partner = whole_quotient(overlap * (whole + part), part) - size
     is_shared = ~F.col("first.count").eqNullSafe(1)
     return ordered.where(is_shared & (overlap * whole >= size * part)).select(
-        "neighbourhood", "first.shingle", "doc_id", "size", largest_partner.alias("largest_partner")
+        "neighbourhood", "first.shingle", "member", "size", largest_partner.alias("largest_partner")
     )

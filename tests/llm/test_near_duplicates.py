@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tallyworks.llm.components import LINKS, connected_components
-from tallyworks.llm.confirmation import LinkRule
+from tallyworks.llm.confirmation import LinkRule, confirmed_links
 from tallyworks.llm.lsh_forest import LshForest
 from tallyworks.llm.near_duplicates import group_near_duplicates
 from tallyworks.llm.queries import near_duplicate_groups
@@ -95,6 +95,40 @@ def test_rows_without_an_id_stay_and_repeated_rows_are_treated_alike(spark):
     assert group_near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_an_id_has_the_links_of_all_its_rows(spark):
+    first, second = prose(1, 200), prose(2, 200)
+    texts = [first, second, first, second, edited(second, [7]), prose(3, 200)]
+    docs = documents(spark, list(map(text, texts)), ids=[1, 2, 5, 5, 9, 10])
+    assert values(group_near_duplicates(docs), "doc_id component_id kept") == [
+        (1, 1, True),
+        (2, 1, False),
+        (5, 1, False),
+        (5, 1, False),
+        (9, 1, False),
+        (10, 10, True),
+    ]
+
+
+def test_the_many_rows_of_one_id_are_compared_in_small_blocks(spark):
+    crowd = [text(prose(seed, 100)) for seed in range(60)]
+    others = [text(edited(prose(41, 100), [7])), text(prose(99, 100))]
+    docs = documents(spark, [*crowd, *crowd[:1] * 200, *others], ids=[*[5] * 260, 8, 9])
+    candidates = spark.createDataFrame([(8, 5), (9, 5)], LINKS)
+    tables = []
+
+    def store(rows):
+        tables.append(stored(rows))
+        return tables[-1]
+
+    links = confirmed_links(docs, candidates, LinkRule(block_documents=8), store)
+    assert values(links.distinct()) == [(8, 5)]
+    # Among unrelated texts, the mean similarity is one over the number of texts in the block.
+    compared = next(table for table in tables if "centrality" in table.columns)
+    centralities = values(compared, "centrality")
+    assert len(centralities) == 62
+    assert min(centralities) > 1 / 20
+
+
 def test_signatures_agree_as_independent_draws_would():
     agreements = []
     for seed in range(400):
