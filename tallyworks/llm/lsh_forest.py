@@ -2,7 +2,8 @@
 
 Each tree reads the MinHash signatures from another position on. Sorting them lays the tree out
 flat: documents that share a long prefix end up side by side. The sort is by range, so a region
-with a third of all documents is spread over a third of the tasks.
+with a third of all documents is spread over a third of the tasks. The rows at both ends of each
+task then meet once more, which mends the regions that the ranges cut.
 """
 
 import math
@@ -16,8 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import bytes_of
+from tallyworks.llm.arrays import as_binaries, bytes_of
 from tallyworks.llm.components import LINKS, spanning_links
+from tallyworks.workspace import Store
+
+# A row with a path is no link: its node is a document at one end of a task.
+_LINKS_AND_ENDS = f"{LINKS}, path binary"
 
 
 @dataclass(frozen=True)
@@ -30,6 +35,10 @@ class LshForest:
     A candidate is dismissed if the signatures agree so little that a true link would do so with a
     probability below ``dismissal_risk``.
 
+    Going deeper can part a linked pair, with any number of unlike documents between the two. So a
+    region of ``min_depth`` with more than ``region_size`` documents is also connected as a whole,
+    with none dismissed, and left to the exact comparison.
+
     With the defaults, a pair of similarity 0.85 shares no region of ``min_depth`` 7 times in a
     million, and a pair of 0.8 twice in ten thousand.
     """
@@ -48,21 +57,30 @@ class LshForest:
     def signature_length(self) -> int:
         return self.trees * self.stride
 
-    def candidate_links(self, signed: DataFrame, threshold: float) -> DataFrame:
+    def candidate_links(self, signed: DataFrame, threshold: float, store: Store) -> DataFrame:
         """Links that connect all candidates among rows of ``doc_id`` and ``signature``."""
         twice, length = F.concat("signature", "signature"), self.signature_length
         paths = [
             F.concat(F.lit(bytes([tree])), twice.substr(1 + tree * self.stride, length))
             for tree in range(self.trees)
         ]
-        # Equal signatures come in another order in each tree, so no cut between tasks parts them.
+        # The hash lets a crowd of equal signatures span several tasks.
         order = [F.col("path"), F.xxhash64("path", "doc_id")]
-        return (
+        link = partial(self._link_neighbours, self.least_agreement(threshold))
+        within_tasks = store(
             signed.select("doc_id", F.explode(F.array(*paths)).alias("path"))
             .repartitionByRange(*order)
             .sortWithinPartitions(*order)
-            .mapInArrow(partial(self._link_neighbours, self.least_agreement(threshold)), LINKS)
+            .mapInArrow(link, _LINKS_AND_ENDS)
         )
+        across_cuts = (
+            within_tasks.where("path IS NOT NULL")
+            .selectExpr("node AS doc_id", "path")
+            .repartition(F.col("path").substr(1, 1 + self.min_depth))
+            .sortWithinPartitions(*order)
+            .mapInArrow(link, _LINKS_AND_ENDS)
+        )
+        return within_tasks.union(across_cuts).where("path IS NULL").drop("path")
 
     def least_agreement(self, threshold: float) -> int:
         """In how many labels two signatures must agree to remain candidates."""
@@ -84,20 +102,41 @@ class LshForest:
     def _link_neighbours(
         self, least_agreement: int, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
+        """The links among sorted paths, and the first and last ``region_size`` of those paths.
+
+        The ends hold all of a small region that is cut, and enough of a crowded one to tell it.
+        """
         width, carried = 1 + self.signature_length, slice(-self.region_size, None)
-        doc_ids, paths = np.empty(0, np.int64), np.empty((0, width), np.uint8)
+        doc_ids, paths, seen = np.empty(0, np.int64), np.empty((0, width), np.uint8), 0
         for batch in batches:
             doc_ids = np.append(doc_ids[carried], batch["doc_id"])
             paths = np.vstack([paths[carried], bytes_of(batch["path"])[0].reshape(-1, width)])
-            left, right = self._candidate_pairs(paths)
-            agree = (paths[left, 1:] == paths[right, 1:]).sum(axis=1) >= least_agreement
-            yield spanning_links(doc_ids[left[agree]], doc_ids[right[agree]])
-
-    def _candidate_pairs(self, paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            left, right = self._candidate_pairs(paths, least_agreement)
+            links = spanning_links(doc_ids[left], doc_ids[right])
+            yield links.append_column("path", pa.nulls(len(links), pa.binary()))
+            if seen < self.region_size:
+                yield _ends(doc_ids[seen : self.region_size], paths[seen : self.region_size])
+            seen += len(batch)
+        if (last := min(seen - self.region_size, self.region_size)) > 0:
+            yield _ends(doc_ids[-last:], paths[-last:])
+
+    def _candidate_pairs(
+        self, paths: np.ndarray, least_agreement: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         differs = paths[1:] != paths[:-1]
         common = np.where(differs.any(axis=1), differs.argmax(axis=1) - 1, self.signature_length)
         regions = self.regions(common)
         lefts = [np.flatnonzero(common >= self.min_depth)]
         lefts += [np.flatnonzero(regions[k:] == regions[:-k]) for k in range(2, self.region_size)]
         rights = [left + distance for distance, left in enumerate(lefts, start=1)]
-        return np.concatenate(lefts), np.concatenate(rights)
+        left, right = np.concatenate(lefts), np.concatenate(rights)
+
+        shallow = np.cumsum(np.append(False, common < self.min_depth))
+        is_crowded = (np.bincount(shallow) > self.region_size)[shallow[left]]
+        stays = is_crowded | ((paths[left, 1:] == paths[right, 1:]).sum(axis=1) >= least_agreement)
+        return left[stays], right[stays]
+
+
+def _ends(doc_ids: np.ndarray, paths: np.ndarray) -> pa.RecordBatch:
+    packed = as_binaries(paths.ravel(), paths.shape[1] * np.arange(len(paths) + 1))
+    return pa.record_batch({"node": doc_ids, "root": doc_ids, "path": packed})

@@ -43,7 +43,7 @@ def group_near_duplicates(
         distinct_sets = store(
             linkable.groupBy("digest", "signature").agg(F.min("doc_id").alias("doc_id"))
         )
-        candidates = forest.candidate_links(distinct_sets, rule.threshold)
+        candidates = forest.candidate_links(distinct_sets, rule.threshold, store)
         links = confirmed_links(texts, connected_components(candidates, store), rule, store)
         links = links.union(_links_of_shared_ids(linkable, distinct_sets))
         components = connected_components(links, store)

@@ -80,6 +80,34 @@ def test_crowds_around_the_threshold_match_brute_force(spark, block_documents):
     assert values(result) == brute_force(dict(enumerate(texts)), "0.85")
 
 
+@pytest.mark.parametrize("crowd", [2000, 100_000])
+def test_a_pair_at_the_threshold_is_found_among_many_that_share_its_passage(spark, crowd):
+    passage = prose(1, 44)
+    # With these endings, others sort between the two in every tree.
+    texts = [text(passage, prose(seed, 5)) for seed in (1220, 1221)]
+    assert brute_force(dict(enumerate(texts)), "0.8")[1] == (1, 45, 0, False)
+    texts += [text(passage, prose(10_000 + number, 40)) for number in range(crowd)]
+    result = group_near_duplicates(documents(spark, texts))
+    assert values(result.where("NOT kept")) == [(1, 45, 0, False)]
+
+
+@pytest.mark.parametrize("tasks", [1, 5, 40])
+def test_cuts_between_tasks_and_batches_do_not_change_the_candidates(spark, tasks):
+    forest = LshForest(trees=1, stride=96)
+    labels = np.random.default_rng(1).integers(1, 255, (165, 96), np.uint8)
+    labels[:, :4] = np.repeat([1, 2, 3], [32, 33, 100])[:, None]
+    # Only the first and the last of the small region agree.
+    labels[31] = labels[0]
+    labels[[0, 31], 4] = 0, 255
+    signed = spark.createDataFrame(
+        pa.table({"doc_id": range(165), "signature": [row.tobytes() for row in labels]})
+    )
+    with settings(spark, {**SPREAD_OUT, "spark.sql.shuffle.partitions": str(tasks)}):
+        links = values(forest.candidate_links(signed, 0.8, stored))
+    roots = smallest_reachable(range(165), links)
+    assert list(roots.values()) == [*range(31), 0, *[32] * 33, *[65] * 100]
+
+
 def test_odd_and_very_long_texts_match_brute_force(spark):
     long = prose(1, 100_000)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "one one", "a b c d", "a b c d e", "ä b", "Ä b"]
