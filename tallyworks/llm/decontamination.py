@@ -41,12 +41,15 @@ class LeakRule:
     """Which n-grams are seeds, and which alignments are leaks.
 
     A seed has ``seed_words`` words, whose shares of the corpus multiply to ``max_seed_chance`` or
-    less, and is in at most ``max_seed_items`` items. An item's ``min_seeds`` rarest n-grams are
-    seeds in any case.
+    less. An n-gram is shared if more than ``max_seed_items`` distinct items have it. An item's
+    ``min_seeds`` rarest shared n-grams are seeds in any case, and so are as many of its others.
 
     An alignment scores 2 for an equal word and -1 for a changed, added or dropped one. Its
     similarity is its share of the score of an exact copy. It is a leak if it has ``min_similarity``
     and the score of ``min_words`` exact words, or, for a part of an item, that of ``sure_words``.
+
+    Shared n-grams that make up half of an item or less are taken for an instruction, which is no
+    leak by itself. A passage with no other seed is aligned too, but must have ``min_similarity``.
     """
 
     seed_words: int = 3
@@ -87,13 +90,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
             .sortWithinPartitions("item")
             .mapInArrow(
                 _align_passages,
-                "doc_id long, item_id long, score long, similarity double, start long, end long",
+                "doc_id long, item_id long, score long, similarity double, start long, end long,"
+                " is_instruction boolean",
             )
         )
         is_similar = F.col("similarity") >= rule.min_similarity
         needed = F.when(is_similar, rule.min_words).otherwise(rule.sure_words)
         best = F.max(F.struct("score", "similarity", "start", "end")).alias("best")
-        leaks = aligned.where(F.col("score") >= MATCH * needed).groupBy("doc_id", "item_id")
+        is_leak = (F.col("score") >= MATCH * needed) & (is_similar | ~F.col("is_instruction"))
+        leaks = aligned.where(is_leak).groupBy("doc_id", "item_id")
         return stored(leaks.agg(best).select("doc_id", "item_id", "best.*"))
 
 
@@ -183,15 +188,18 @@ def _packed_words(words: Words) -> pa.Array:
 def _rare_seeds(items: DataFrame, rule: LeakRule) -> DataFrame:
     length = F.expr(f"length(item_words) DIV {_WORD_BYTES} AS length")
     grams = items.select("item", length, F.inline("grams"))
-    sharing = grams.groupBy("seed").agg(F.count("*").alias("items"))
-    is_template = F.col("items") > rule.max_seed_items
-    rarest_first = Window.partitionBy("item").orderBy(is_template, "log_chance", "offset")
-    is_rare = ~is_template & (F.exp("log_chance") <= rule.max_seed_chance)
+    is_shared = F.count_distinct("item") > rule.max_seed_items
+    sharing = grams.groupBy("seed").agg(is_shared.alias("is_shared"))
+    of_item = Window.partitionBy("item")
+    is_mostly_shared = 2 * F.count_if("is_shared").over(of_item) > F.count("*").over(of_item)
+    rarest_first = Window.partitionBy("item", "is_shared").orderBy("log_chance", "offset")
+    is_rare = F.exp("log_chance") <= rule.max_seed_chance
     return (
         grams.join(sharing, "seed")
+        .withColumn("is_instruction", F.col("is_shared") & ~is_mostly_shared)
         .withColumn("rank", F.row_number().over(rarest_first))
         .where(is_rare | (F.col("rank") <= rule.min_seeds))
-        .select("seed", "item", "length", "offset")
+        .select("seed", "item", "length", "offset", "is_instruction")
     )
 
 
@@ -211,7 +219,8 @@ def _find_seeds(
 def _seeded_passages(suspects: DataFrame, seeds: DataFrame) -> DataFrame:
     """The words around each place where seeds say that an item would start.
 
-    The margin on either side allows for as many added words as the item has.
+    The margin on either side allows for as many added words as the item has. ``is_instruction``
+    says that all those seeds lie in a shared instruction.
     """
     item_start, length = F.col("place") - F.col("offset"), F.col("length")
     places = (
@@ -221,11 +230,14 @@ def _seeded_passages(suspects: DataFrame, seeds: DataFrame) -> DataFrame:
         .agg(
             F.greatest(F.min(item_start) - length, F.lit(0)).alias("first"),
             (F.max(item_start) + 2 * length).alias("end"),
+            F.bool_and("is_instruction").alias("is_instruction"),
         )
     )
     first, end = (_WORD_BYTES * F.col(name) for name in ("first", "end"))
     passage = F.substring("words", first + 1, end - first).alias("passage")
-    return places.join(suspects, "row").select("row", "doc_id", "item", "first", passage)
+    return places.join(suspects, "row").select(
+        "row", "doc_id", "item", "first", "is_instruction", passage
+    )
 
 
 def _align_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,5 +255,6 @@ def _align_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                     "similarity": scores / (MATCH * len(item)),
                     "start": starts + rows["first"].to_numpy(),
                     "end": ends + rows["first"].to_numpy(),
+                    "is_instruction": rows["is_instruction"],
                 }
             )

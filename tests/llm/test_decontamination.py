@@ -86,6 +86,39 @@ def test_an_instruction_that_all_items_share_is_no_leak(spark):
     assert values(find_leaks(docs, benchmark(spark, items)), "doc_id item_id") == [(1, 4)]
 
 
+@pytest.mark.parametrize("family", [16, 17, 60])
+def test_a_copy_with_other_names_is_a_leak_of_every_item_of_its_family(spark, family):
+    items = [edited(ITEM, [10, 25], f"name{number}") for number in range(family)]
+    copies = [edited(ITEM, [10, 25]), items[-1], ITEM[26:]]
+    texts = [text(prose(2, 50), copy, prose(3, 50)) for copy in copies]
+    found = find_leaks(documents(spark, texts), benchmark(spark, list(map(text, items))))
+    assert values(found, "doc_id item_id score") == [
+        (doc_id, item_id, smith_waterman(item, plain(each)))
+        for doc_id, each in enumerate(texts)
+        for item_id, item in enumerate(items)
+    ]
+
+
+def test_a_family_is_found_where_its_shared_words_are_frequent(spark):
+    items = [text(edited(ITEM, [10, 25], f"name{number}")) for number in range(17)]
+    docs = documents(spark, [text(edited(ITEM, [10, 25]))] * 300)
+    assert find_leaks(docs, benchmark(spark, items)).count() == 300 * 17
+
+
+def test_a_shared_instruction_leads_to_a_copy_that_has_no_other_seed(spark):
+    items = [prose(2, 15) + prose(seed, 30) for seed in range(10, 40)]
+    docs = documents(spark, [text(edited(items[4], range(15, 45, 3)))])
+    found = find_leaks(docs, benchmark(spark, list(map(text, items))))
+    assert values(found, "doc_id item_id score") == [(0, 4, 60)]
+
+
+def test_a_refrain_within_one_item_is_not_taken_for_a_shared_instruction(spark):
+    refrain = prose(2, 3) * 20
+    docs = documents(spark, [text(refrain[:15])])
+    found = find_leaks(docs, benchmark(spark, [text(refrain, prose(3, 100))]))
+    assert values(found, "doc_id score") == [(0, 30)]
+
+
 def test_the_sample_agrees_with_a_search_for_shared_words(spark, sample_dir, sample_texts):
     items = pq.read_table(f"{sample_dir}/benchmark.parquet")["text"].to_pylist()
 
