@@ -11,6 +11,15 @@ from tallyworks.functions.columns import ColumnOrName, first_match
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """The rows as one side of a join that shuffles and sorts both sides, and so can spill.
+
+    This is for tables that grow with the data. Spark judges a table by its compressed size, and
+    a few megabytes of ids in Parquet take hundreds in the memory of a broadcast.
+    """
+    return rows.hint("merge")
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The first row of each key, in an order without ties. Null keys form one group.
 

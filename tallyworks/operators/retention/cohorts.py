@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.arithmetic import percent, rounded_percent
 from tallyworks.functions.columns import named
 from tallyworks.functions.dates import month_of, months_apart
+from tallyworks.operators.keys import never_broadcast
 
 
 def cohort_cells(payers: DataFrame, subscribers: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def cohort_cells(payers: DataFrame, subscribers: DataFrame) -> DataFrame:
     cohorts = subscribers.select("customer_id", month_of("signup_date").alias("cohort_month"))
     sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
     return (
-        payers.join(cohorts, "customer_id")
+        payers.join(never_broadcast(cohorts), "customer_id")
         .select("cohort_month", F.explode("months").alias("month"))
         .groupBy("cohort_month", "month")
         .agg(F.count("*").alias("customers"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.arithmetic import money, or_zero, ratio, rounded_ratio
 from tallyworks.functions.columns import named
 from tallyworks.functions.dates import month_of, months_apart
+from tallyworks.operators.keys import never_broadcast
 from tallyworks.operators.ranking import exact_median
 from tallyworks.operators.reshape import grand_total, side_by_side
 from tallyworks.operators.retention.billing import latest_payment_date, payer_months
@@ -91,7 +92,7 @@ def customer_summary(
 def ltv_index(payers: DataFrame, subscribers: DataFrame, by: str) -> DataFrame:
     """Mean LTV by an attribute of the subscribers, against the overall mean and the best group."""
     groups = (
-        payers.join(subscribers, "customer_id")
+        payers.join(never_broadcast(subscribers), "customer_id")
         .groupBy(by)
         .agg(*named(customers=F.count("*"), total_revenue=F.sum("total_revenue")))
     )

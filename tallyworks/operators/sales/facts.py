@@ -6,6 +6,8 @@ exact copies, and an order counts once.
 
 Lines are summed per order, and orders per customer, before they are joined wherever a report
 allows it. That shrinks the shuffle, and a bulk order or a wholesale customer becomes one row.
+
+Customers grow in number with the orders, while the price list stays small enough to broadcast.
 """
 
 import datetime as dt
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.arithmetic import money
 from tallyworks.functions.columns import named
 from tallyworks.functions.dates import month_of
+from tallyworks.operators.keys import never_broadcast
 from tallyworks.sources.schemas import CANCELLED
 
 UNKNOWN_REGION = "(unknown)"
@@ -60,7 +63,7 @@ def join_on_order(left: DataFrame, right: DataFrame, how: str = "inner") -> Data
 
     Both grow with the data, and compress so well that Spark takes them for smaller than they are.
     """
-    return left.join(right.hint("merge"), "order_id", how)
+    return left.join(never_broadcast(right), "order_id", how)
 
 
 def valued_orders(items: DataFrame, orders: DataFrame, how: str = "left") -> DataFrame:
@@ -88,6 +91,12 @@ def with_category(lines: DataFrame, products: DataFrame) -> DataFrame:
     return lines.join(products.select("product_id", "category"), "product_id")
 
 
+def with_customer(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """The rows that have a known customer, with that customer's attributes."""
+    attributes = customers.select("customer_id", *CUSTOMER_ATTRIBUTES)
+    return rows.join(never_broadcast(attributes), "customer_id")
+
+
 def sales_fact(
     items: DataFrame, orders: DataFrame, products: DataFrame, customers: DataFrame
 ) -> DataFrame:
@@ -148,11 +157,13 @@ def fact_totals(
 
     Keep the result, which is far smaller than the fact, and take it apart with ``split_totals``.
     """
+    # Each task hashes its share of the ids, which spares both a broadcast and a sort of the orders.
+    customer_ids = customers.select("customer_id").hint("shuffle_hash")
     headers = (
         orders.where(is_net())
         .select("order_id", "customer_id", month_of("order_date").alias("month"))
         .distinct()
-        .join(customers.select("customer_id"), "customer_id", "left_semi")
+        .join(customer_ids, "customer_id", "left_semi")
     )
     known = items.join(products.select("product_id"), "product_id", "left_semi")
     per_order, per_product = ("order_id", "customer_id"), ("product_id", "month")
@@ -173,7 +184,7 @@ def split_totals(
     bought = totals.drop("product_id", "month")
     return (
         sold.join(products.select("product_id", *PRODUCT_ATTRIBUTES), "product_id"),
-        bought.join(customers.select("customer_id", *CUSTOMER_ATTRIBUTES), "customer_id"),
+        with_customer(bought, customers),
     )
 
 
