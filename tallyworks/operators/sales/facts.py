@@ -119,11 +119,8 @@ def sales_fact(
 
 def customer_totals(order_totals: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders with ``line_sums``, summed per known customer, with attributes and ``order_count``."""
-    return (
-        order_totals.groupBy("customer_id")
-        .agg(F.count("*").alias("order_count"), *summed_line_sums())
-        .join(customers.select("customer_id", *CUSTOMER_ATTRIBUTES), "customer_id")
-    )
+    sums = [F.count("*").alias("order_count"), *summed_line_sums()]
+    return with_customer(order_totals.groupBy("customer_id").agg(*sums), customers)
 
 
 def buyers(
@@ -208,8 +205,8 @@ def line_economics(items: DataFrame, products: DataFrame) -> DataFrame:
 
 def with_region(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """All rows with their customer's region, or ``UNKNOWN_REGION`` for guests and unknown ids."""
-    joined = rows.join(customers.select("customer_id", "region"), "customer_id", "left")
-    return joined.fillna({"region": UNKNOWN_REGION})
+    regions = never_broadcast(customers.select("customer_id", "region"))
+    return rows.join(regions, "customer_id", "left").fillna({"region": UNKNOWN_REGION})
 
 
 def slice_orders(

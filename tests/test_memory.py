@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tallyworks.jobs import refresh
+from tallyworks.jobs import packs, refresh
 from tallyworks.sinks.releases import Release
 from tests.test_query_plans import plan_of
 
@@ -25,3 +25,8 @@ def broadcast_keys(monkeypatch) -> set[str]:
 def test_dashboards_broadcast_no_customers_or_subscribers(spark, awkward_dir, broadcast_keys):
     refresh.refresh_all_dashboards(spark, awkward_dir)
     assert broadcast_keys == {"product_id", "cohort_month"}
+
+
+def test_report_packs_broadcast_only_the_price_list(spark, awkward_dir, broadcast_keys):
+    packs.sales_report_packs(spark, awkward_dir, selections={"north": {"regions": ["North Arc"]}})
+    assert broadcast_keys == {"product_id"}
