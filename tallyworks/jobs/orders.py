@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.keys import UNCHANGED, with_merge_outcome
+from tallyworks.operators.keys import UNCHANGED, are_few, never_broadcast, with_merge_outcome
 from tallyworks.operators.reshape import stack
 from tallyworks.operators.sales.facts import unique_orders
 from tallyworks.operators.sales.order_exports import (
@@ -61,9 +61,11 @@ def upsert_orders(
             with publish(spark, output_dir) as release:
                 table.upsert(release, start)
 
-        # The cache tells Spark how many orders change. If they are few, neither table is shuffled.
+        # If few orders change, neither table is shuffled.
+        changed = states if are_few(states) else never_broadcast(states)
+
         def changing(rows: DataFrame) -> DataFrame:
-            return rows.join(states.select("order_id"), "order_id", "left_semi")
+            return rows.join(changed.select("order_id"), "order_id", "left_semi")
 
         newer = _newer_than_stored(states, changing(table.read()))
         before = unique_orders(changing(orders))
@@ -77,4 +79,5 @@ def _newer_than_stored(states: DataFrame, stored: DataFrame) -> DataFrame:
     origin = F.struct(*LINE_ORIGIN)
     applied = stored.where(F.isnotnull("file_id")).select("order_id", origin.alias("applied"))
     is_newer = F.isnull("applied") | (origin > F.col("applied"))
-    return states.join(applied, "order_id", "left").where(is_newer).select(states.columns)
+    compared = states.join(never_broadcast(applied), "order_id", "left")
+    return compared.where(is_newer).select(states.columns)

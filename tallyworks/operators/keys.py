@@ -10,6 +10,8 @@ from tallyworks.functions.columns import ColumnOrName, first_match
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
+MAX_BROADCAST_KEYS = 100_000
+
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """The rows as one side of a join that shuffles and sorts both sides, and so can spill.
@@ -20,6 +22,11 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def are_few(rows: DataFrame) -> bool:
+    """Whether the rows' keys are safe to broadcast. They are counted, so store or cache them."""
+    return rows.count() <= MAX_BROADCAST_KEYS
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The first row of each key, in an order without ties. Null keys form one group.
 
@@ -97,12 +104,20 @@ def with_merge_outcome(incoming: DataFrame, stored: DataFrame, key: str) -> Data
     values = F.struct(*(name for name in stored.columns if name != key))
     before = F.col("_before")
     outcome = first_match([(INSERTED, before.isNull()), (UPDATED, before != values)], UNCHANGED)
-    joined = incoming.join(stored.select(key, values.alias("_before")), key, "left")
+    earlier = never_broadcast(stored.select(key, values.alias("_before")))
+    joined = incoming.join(earlier, key, "left")
     return joined.select(*incoming.columns, outcome.alias("outcome"))
 
 
-def overlay(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The changes, and the stored rows whose key has none. A null key matches a null key."""
+def overlay(
+    stored: DataFrame, changes: DataFrame, key: Sequence[str], *, may_broadcast: bool = True
+) -> DataFrame:
+    """The changes, and the stored rows whose key has none. A null key matches a null key.
+
+    ``may_broadcast`` lets Spark broadcast the changed keys, which spares the stored rows a shuffle.
+    """
     changed = changes.select(*(F.col(name).alias(f"_changed_{name}") for name in key))
+    if not may_broadcast:
+        changed = never_broadcast(changed)
     same_key = [F.col(name).eqNullSafe(F.col(f"_changed_{name}")) for name in key]
     return stored.join(changed, same_key, "left_anti").unionByName(changes)

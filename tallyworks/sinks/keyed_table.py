@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.keys import first_per_key, overlay
+from tallyworks.operators.keys import are_few, first_per_key, overlay
 from tallyworks.operators.reshape import stack
 from tallyworks.sinks.releases import Release, published
 
@@ -49,9 +49,10 @@ class KeyedTable:
             reader.parquet(release.path(self._changes)).withColumn("_age", F.lit(age))
             for age, release in enumerate(releases)
         )
+        few = are_few(changes)
         if len(releases) > 1:
             changes = first_per_key(changes, self.key, ["_age"])
-        return overlay(snapshot, changes.drop("_age"), self.key)
+        return overlay(snapshot, changes.drop("_age"), self.key, may_broadcast=few)
 
     def upsert(self, release: Release, rows: DataFrame) -> DataFrame:
         """Add the rows, one per key, or let them replace stored ones once the release is out.
@@ -63,7 +64,8 @@ class KeyedTable:
             return release.write(self._snapshot, rows)
         changes = release.write(self._changes, rows)
         if len(stored) > self.max_change_sets:
-            release.write(self._snapshot, overlay(self.read(), changes, self.key))
+            whole = overlay(self.read(), changes, self.key, may_broadcast=are_few(changes))
+            release.write(self._snapshot, whole)
         return changes
 
     def _since_snapshot(self) -> list[Release]:

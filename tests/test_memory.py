@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyworks.jobs import packs, refresh
+from tallyworks.jobs import packs, refresh, reviews
 from tallyworks.sinks.releases import Release
+from tallyworks.sources.schemas import ORDER_FILES
+from tests.support import records, store, values
 from tests.test_query_plans import plan_of
 
 
@@ -30,3 +33,19 @@ def test_dashboards_broadcast_no_customers_or_subscribers(spark, awkward_dir, br
 def test_report_packs_broadcast_only_the_price_list(spark, awkward_dir, broadcast_keys):
     packs.sales_report_packs(spark, awkward_dir, selections={"north": {"regions": ["North Arc"]}})
     assert broadcast_keys == {"product_id"}
+
+
+@pytest.mark.parametrize(
+    ("new_orders", "expected"), [(3, {"product_id", "order_id"}), (100_001, {"product_id"})]
+)
+def test_a_restatement_broadcasts_changed_orders_only_if_they_are_few(
+    spark, awkward_dir, tmp_path, broadcast_keys, new_orders, expected
+):
+    # This export is made up for the test.
+    lines = [f"new-{number},2031-01-05,,Kiosk,Completed" for number in range(new_orders)]
+    content = "\n".join(["order_id,order_date,customer_id,channel,status", *lines])
+    files = records("file_id file_name received_at content", (1, "a.csv", "2031-01-06", content))
+    result = reviews.sales_restatement(spark, [store(tmp_path, {ORDER_FILES: files}), awkward_dir])
+    added = result.where(F.col("channel") == "Kiosk")
+    assert values(added, "orders_before orders_after") == [(0, new_orders)]
+    assert broadcast_keys == expected
