@@ -17,6 +17,8 @@ from tallyworks.operators.sales.facts import (
 )
 from tallyworks.sources.schemas import RETURNED
 
+ROWS_PER_TASK = 500_000
+
 
 def category_performance(totals: DataFrame) -> DataFrame:
     """Revenue, profit, margin and units per category of the ``product_totals``, largest first."""
@@ -189,7 +191,15 @@ def return_rate_drilldown(items: DataFrame, orders: DataFrame, products: DataFra
 
 
 def _ordered_products(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per order and known product, so no order has more rows than the price list."""
-    pairs = with_category(items.select("order_id", "product_id").distinct(), products)
+    """One row per order and known product, so no order has more rows than the price list.
+
+    Few rows are repeats, so a task that looks for them holds nearly all that it reads. The rows
+    are therefore dealt out first, to a number of tasks that grows with them. The result is
+    partitioned by order, and later steps within an order run in the same tasks.
+    """
+    needed = (items.count() + orders.count()) // ROWS_PER_TASK + 1
+    tasks = max(needed, items.sparkSession.sparkContext.defaultParallelism)
+    lines = items.select("order_id", "product_id").repartition(tasks, "order_id", "product_id")
+    pairs = with_category(lines.distinct(), products).repartition(tasks, "order_id")
     headers = orders.select("order_id", "order_date", has_status(RETURNED).alias("is_returned"))
-    return join_on_order(pairs, unique_orders(headers))
+    return join_on_order(pairs, unique_orders(headers.repartition(tasks, "order_id")))

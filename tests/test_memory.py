@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.jobs import packs, refresh, reviews
+from tallyworks.operators.sales import breakdowns
 from tallyworks.sinks.releases import Release
 from tallyworks.sources.schemas import ORDER_FILES
 from tests.support import records, store, values
@@ -49,3 +50,15 @@ def test_a_restatement_broadcasts_changed_orders_only_if_they_are_few(
     added = result.where(F.col("channel") == "Kiosk")
     assert values(added, "orders_before orders_after") == [(0, new_orders)]
     assert broadcast_keys == expected
+
+
+@pytest.mark.parametrize("lines", [200_000_000, 1_000_000_000])
+def test_return_rates_get_more_tasks_as_the_lines_grow(spark, lines):
+    items = spark.range(lines).selectExpr("id DIV 3 AS order_id", "id % 5 AS product_id")
+    orders = spark.range(lines // 3).selectExpr(
+        "id AS order_id", "DATE '2025-01-01' AS order_date", "'Returned' AS status"
+    )
+    products = spark.range(5).selectExpr("id AS product_id", "string(id % 2) AS category")
+    plan = plan_of(breakdowns.return_rate_by(items, orders, products, category="category"))
+    tasks = re.findall(r"Exchange hashpartitioning\(order_id#.*, (\d+)\)", plan)
+    assert lines / min(map(int, tasks)) <= 500_000
